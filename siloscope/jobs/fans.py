@@ -9,7 +9,10 @@ from siloscope.operators import fan_backtest, fan_policies
 from siloscope.operators.fan_backtest import backtest, candidate, observed_steps, with_baseline
 from siloscope.operators.fan_policies import WEIGHTS, Policy
 from siloscope.session import cached
-from siloscope.sources.storage import Workspace
+from siloscope.sources.storage import Workspace, exists
+from siloscope.sources.tables import read_table, table_path
+
+_NONE_SAVED = "No fan controller is saved. Train one first."
 
 
 def optimise_fans(readings: DataFrame, policies: DataFrame, workspace: Workspace) -> DataFrame:
@@ -41,9 +44,18 @@ def optimise_fans(readings: DataFrame, policies: DataFrame, workspace: Workspace
     return workspace.save("recommended_settings", recommended)
 
 
+def saved_controllers(workspace: Workspace, data_dir: str | None = None) -> DataFrame:
+    """The controllers trained in ``workspace``, or else the table in ``data_dir``."""
+    if workspace.table("controllers").exists():
+        return workspace.read("controllers")
+    if data_dir and exists(workspace.spark, table_path(data_dir, "fan_controllers")):
+        return read_table(workspace.spark, data_dir, "fan_controllers")
+    raise MissingInputError(_NONE_SAVED)
+
+
 def _saved_candidates(controllers: DataFrame) -> DataFrame:
     if controllers.isEmpty():
-        raise MissingInputError("No fan controller is saved. Train one first.")
+        raise MissingInputError(_NONE_SAVED)
     current = fan_policies.current_controllers(controllers)
     return with_baseline(current, candidate(F.col("controller_id"), F.array(*WEIGHTS)))
 

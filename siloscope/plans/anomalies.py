@@ -26,7 +26,7 @@ def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 features of every complete reading, which expose slowly developing anomalies."""
-    return feature_series(read_readings(spark, data_dir)).select(*READING_ID, *FEATURES)
+    return features.feature_table(read_readings(spark, data_dir))
 
 
 def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from siloscope.models.recurrent import Training
 from siloscope.operators import mold, sequences
 from siloscope.operators.cleaning import READING_ID
 from siloscope.operators.resampling import SERIES_ID, recent_bins, regular_series
-from siloscope.session import cached
 from siloscope.settings import CLIMATE
 from siloscope.sources.storage import Workspace
 from siloscope.sources.tables import read_readings

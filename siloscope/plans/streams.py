@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siloscope.jobs.anomalies import train_fleet_detector
-from siloscope.operators.cleaning import READING_ID
-from siloscope.operators.features import FEATURES, feature_series
+from siloscope.operators.features import feature_table
 from siloscope.sources.storage import Workspace
 from siloscope.sources.tables import read_readings, read_table
 from siloscope.streaming.anomalies import AnomalyScoring, RollingFeatures
@@ -61,6 +60,5 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live anomaly scores under a fleet detector that is trained and saved beforehand."""
     readings, workspace = read_readings(spark, data_dir), Workspace.fresh(spark, "stream")
-    history = feature_series(readings, adaptive=False).select(*READING_ID, *FEATURES)
-    train_fleet_detector(history, workspace)
+    train_fleet_detector(feature_table(readings, adaptive=False), workspace)
     return AnomalyScoring(workspace).replay(readings)

@@ -49,10 +49,7 @@ class Segments:
         """
         segment = F.col(SEGMENT)
         rows = rows.withColumns({SEGMENT: F.lit(UNSPLIT), "_sort_key": F.struct(*order)})
-        n_passed = sum(
-            F.when(F.get("_cuts", index) <= F.col("_sort_key"), 1).otherwise(0)
-            for index in range(SEARCH_WIDTH - 1)
-        )
+        n_passed = F.expr(f"if(_cuts IS NULL, 0, {_binary_search(0, SEARCH_WIDTH - 1)})")
         strides = [1]
         while strides[0] * SEARCH_WIDTH <= self.most_per_series:
             strides.insert(0, strides[0] * SEARCH_WIDTH)
@@ -76,6 +73,15 @@ class Segments:
         return per_series.join(numbers, list(self.keys), "left").fillna({SEGMENT: UNSPLIT})
 
 
+def _binary_search(low: int, high: int) -> str:
+    """SQL for how many of the sorted ``_cuts`` are at or below ``_sort_key``, within bounds."""
+    if low == high:
+        return str(low)
+    middle = (low + high) // 2
+    above, below = _binary_search(middle + 1, high), _binary_search(low, middle)
+    return f"if(get(_cuts, {middle}) <= _sort_key, {above}, {below})"
+
+
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
     """Choose cuts for the series of ``rows`` that are too long for one task, if there are any."""
     rows = rows.select(*keys, *order)

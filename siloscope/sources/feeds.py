@@ -4,12 +4,13 @@ A response is ``{"channel": {...}, "feeds": [entry, ...]}``. Each entry has an `
 ``created_at`` time and up to four fields, which arrive as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloscope.functions import parsing
 from siloscope.functions.values import holds
 from siloscope.settings import CHANNEL_FIELDS, SENSORS
+from siloscope.sources.storage import require
 
 # The channel never returns more entries than this in one response.
 RESPONSE_LIMIT = 8000
@@ -24,6 +25,22 @@ _STRICT_JSON = {
 _ENTRY = "entry_id variant, created_at string, " + ", ".join(f"{f} string" for f in CHANNEL_FIELDS)
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved response, or a folder of them, in the layout of ``feed_pulls``.
+
+    The silo is the channel that a response names, and 0 if it names none.
+    """
+    files = spark.read.text(require(spark, path, "The feed input"), wholetext=True)
+    channel = F.get_json_object("value", "$.channel.id").try_cast("bigint")
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("pull_id"),
+        F.coalesce(channel, F.lit(0)).alias("silo_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def _responses(pulls: DataFrame) -> DataFrame:
     """Each pull with its ``verdict`` and, if that is 'ok', its entries as JSON texts."""
     # from_json ignores what follows a first value. Inside an envelope, any such rest is an error.

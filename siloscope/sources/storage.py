@@ -138,6 +138,8 @@ class Table:
 
     def _append(self, rows: DataFrame, batch_id: int, versions: list[Version]) -> list[Version]:
         if versions and versions[0].number >= batch_id:
+            # A stream's own state only moves on if the batch is computed.
+            rows.write.save(format="noop", mode="append")
             return versions
         return [self._write(rows, batch_id, whole=False), *versions]
 

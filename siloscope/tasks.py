@@ -41,7 +41,9 @@ def per_group_pair(
     """Like :func:`per_group` for the keys that two tables have in common."""
     schema = schema.toNullable()
     conform = _conforming(schema)
-    pairs = rows.groupBy(*keys).cogroup(others.groupBy(*keys))
+    # Renaming gives the columns new identities, in case both tables stem from the same one.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (rows, others))
+    pairs = left.cogroup(right)
     return pairs.applyInArrow(lambda a, b: conform(work(a, b) if a and b else None), schema)
 
 

@@ -29,8 +29,11 @@ def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return table.cast(pa.schema(fields)).to_pandas(integer_object_nulls=True)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7
+) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
+    close = {"rtol": tolerance / 100, "atol": tolerance}
     actual, expected = frame(actual), frame(expected)
     assert sorted(actual.columns) == sorted(expected.columns)
     assert len(actual) == len(expected)
@@ -42,9 +45,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in order:
         assert actual[name].dtype == expected[name].dtype, name
         if actual[name].dtype.kind == "f":
-            np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-7, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], err_msg=name, **close)
         else:
             assert actual[name].equals(expected[name]), actual[name].compare(expected[name])
     for name in nested:
         cells = [[np.array(list(cell)) for cell in rows[name]] for rows in (actual, expected)]
-        np.testing.assert_allclose(*map(np.concatenate, cells), 1e-9, 1e-7, err_msg=name)
+        np.testing.assert_allclose(*map(np.concatenate, cells), err_msg=name, **close)
