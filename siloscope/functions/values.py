@@ -38,8 +38,3 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def fixed_point(value: Column | str, decimals: int) -> Column:
     """The value as text with exactly ``decimals`` decimals, halves going away from zero."""
     return F.format_string(f"%.{decimals}f", F.round(value, decimals))
-
-
-def population_deviation(value: Column | str) -> Column:
-    """Aggregate: the population deviation, exactly 0 for equal values however they are merged."""
-    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from siloscope.models.detectors import FleetDetector, fit_forests, score_per_silo
 from siloscope.operators import anomalies
 from siloscope.operators.cleaning import READING_ID
-from siloscope.operators.features import FEATURES, feature_series, fit_scaler
-from siloscope.session import cached
+from siloscope.operators.features import FEATURES, feature_series, feature_table, fit_scaler
+from siloscope.series.quantiles import quantile_table
+from siloscope.session import broadcast_if_small, cached
 from siloscope.settings import CONTAMINATION
 from siloscope.sources.storage import Workspace
 
@@ -21,31 +22,23 @@ def detect_anomalies(
 ) -> DataFrame:
     """Fit a forest per silo and return every complete reading with features, score and category.
 
-    Writes that table as ``annotated``, the ``scalers``, ``forests`` and ``anomaly_log``, and the
-    reports ``anomaly_rate`` (with each silo's cut-off) and ``category_counts``.
+    Writes that table as ``annotated``, the models (``scalers``, ``forests``, ``cutoffs``), the
+    ``anomaly_log``, and the reports ``anomaly_rate`` and ``category_counts``.
     """
     anomalies.check_contamination(contamination)
     features = feature_series(readings)
     with cached(features.rows):
         scalers = workspace.save("scalers", fit_scaler(features.rows, ["silo_id"]))
-        scalable = features.attach(scalers)
-        forests = workspace.save("forests", fit_forests(scalable.rows, ["silo_id"]))
-        flagged = anomalies.cut(score_per_silo(scalable, forests), contamination, "raw_score")
-        annotated = workspace.save(
-            "annotated",
-            flagged.select(
-                *READING_ID,
-                *FEATURES,
-                "raw_score",
-                "cutoff",
-                (F.col("raw_score") - F.col("cutoff")).alias("anomaly_score"),
-                "anomaly",
-                anomalies.category().alias("category"),
-            ),
-        )
+        forests = fit_forests(features.rows, scalers, "silo_id", n_readings=F.col("length"))
+        scored = score_per_silo(features, workspace.save("forests", forests))
+        with cached(scored.rows):
+            cutoffs = quantile_table(scored, "raw_score", contamination, "cutoff")
+            cutoffs = broadcast_if_small(scored.per_segment(workspace.save("cutoffs", cutoffs)))
+            flagged = _annotate(scored.rows.join(cutoffs, scored.parts), F.col("cutoff"))
+            annotated = workspace.save("annotated", flagged)
     found = save_log(annotated.where(F.col("anomaly") == 1), workspace)
     reports = workspace.child("reports").save_all(
-        anomaly_rate=annotated.groupBy("silo_id", "cutoff").agg(*anomalies.rate_aggregates()),
+        anomaly_rate=annotated.groupBy("silo_id").agg(*anomalies.rate_aggregates()),
         category_counts=anomalies.category_counts(found),
     )
     if log.isEnabledFor(logging.INFO):
@@ -54,6 +47,13 @@ def detect_anomalies(
     return annotated
 
 
+def _annotate(scored: DataFrame, cutoff: Column) -> DataFrame:
+    verdict = anomalies.verdict(cutoff)
+    return scored.withColumns(verdict).select(
+        *READING_ID, *FEATURES, "raw_score", *verdict, anomalies.category().alias("category")
+    )
+
+
 def save_log(found: DataFrame, workspace: Workspace) -> DataFrame:
     """Write ``anomaly_log`` if it has rows, or if an earlier run's log would otherwise linger."""
     table = workspace.table("anomaly_log")
@@ -80,12 +80,11 @@ def train_fleet_detector(
         detector = FleetDetector.load(workspace)
         scores = workspace.save("raw_scores", detector.score(features).drop(*FEATURES))
     detector.calibrate(scores.where(is_training), contamination)
-    return scores.withColumns(detector.verdict())
+    return scores.withColumns(anomalies.verdict(detector.cutoff()))
 
 
 def score_with_saved_detector(readings: DataFrame, workspace: Workspace) -> DataFrame:
-    """Score readings with the fleet detector saved in ``workspace`` and write them as ``scores``."""
+    """Score readings with the fleet detector saved in ``workspace``, and write ``scores``."""
     detector = FleetDetector.load(workspace)
-    scored = detector.score(feature_series(readings).select(*READING_ID, *FEATURES))
-    explained = scored.withColumns(detector.verdict()).withColumn("category", anomalies.category())
-    return workspace.save("scores", explained)
+    scored = detector.score(feature_table(readings))
+    return workspace.save("scores", _annotate(scored, detector.cutoff()))

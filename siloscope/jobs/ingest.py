@@ -73,7 +73,9 @@ def merge_feeds(readings: DataFrame, pulls: DataFrame, workspace: Workspace) ->
         return history.merge(winners.select(*snapshots.SNAPSHOT_COLUMNS))
 
 
-def export_snapshot(readings: DataFrame, workspace: Workspace, output: str | None = None) -> DataFrame:
+def export_snapshot(
+    readings: DataFrame, workspace: Workspace, output: str | None = None
+) -> DataFrame:
     """Publish the stored history as CSV, and return the latest copy as read back."""
     with cached(cleaning.distinct_readings(readings)) as distinct:
         return snapshots.publish(distinct, workspace, output)
@@ -96,5 +98,5 @@ def merge_csv(files: DataFrame, workspace: Workspace) -> DataFrame:
     winners = cleaning.newest(
         lines, keys, ["saved_at", "snapshot_id", "line_no"], n_copies=F.count("*")
     )
-    history = KeyedTable(workspace, "csv_history", keys)
-    return history.merge(winners.select(*keys, *MEASURES, "snapshot_id", "n_copies")).drop("outcome")
+    rows = winners.select(*keys, *MEASURES, "snapshot_id", "n_copies")
+    return KeyedTable(workspace, "csv_history", keys).merge(rows).drop("outcome")

@@ -68,13 +68,21 @@ def fit_arma(differences: np.ndarray) -> Fit:
         slopes = _undo_ma(np.column_stack([earlier[1:-1], earlier[:-2], lagged[:, 1:]]), best.ma)
         step = np.linalg.lstsq(slopes, best.errors)[0][:MA_TERMS]
         step /= max(1.0, np.abs(step).max())
-        trials = (_best_ar(lagged, _invertible(best.ma + step / 2**k)) for k in range(_MAX_HALVINGS))
-        previous, best = best, next((trial for trial in trials if trial.sse < best.sse), best)
+        previous, best = best, _descend(lagged, best, step)
         if best.sse >= previous.sse * (1 - _TOLERANCE):
             break
     return best
 
 
+def _descend(lagged: np.ndarray, fit: Fit, step: np.ndarray) -> Fit:
+    """The first of ever shorter steps that lowers the error, or else the fit as it is."""
+    for halvings in range(_MAX_HALVINGS):
+        trial = _best_ar(lagged, _invertible(fit.ma + step / 2**halvings))
+        if trial.sse < fit.sse:
+            return trial
+    return fit
+
+
 def _invertible(ma: np.ndarray) -> np.ndarray:
     """Move coefficients into the triangle within which past errors die out."""
     second = min(max(ma[1], -_MA_LIMIT), _MA_LIMIT)

@@ -5,18 +5,28 @@ however long one silo's history is. Each generation tries variations of every si
 controller on all its episodes; Spark adds up the rewards and keeps the winner.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions import ventilation
+from siloscope.functions.ventilation import (
+    MAX_HUMIDITY,
+    MAX_SINCE_TOGGLE,
+    MIN_HUMIDITY,
+    comfort_of_array,
+    dried,
+    drifted,
+    fan_cost,
+)
 from siloscope.operators.fan_backtest import STEP_COLUMNS, backtest, candidate, with_baseline
 from siloscope.operators.fan_policies import WEIGHTS
 from siloscope.series import Series, running_count
 from siloscope.session import cached, checkpoint, spread
 from siloscope.settings import FAN_HUMIDITY, SEED
-from siloscope.tasks import as_matrix
+from siloscope.tasks import as_matrix, blocks
 
 GENERATIONS = 5
 POPULATION = 48
@@ -65,10 +75,10 @@ def _episode_rewards(episodes: pa.ListArray, weights: np.ndarray) -> np.ndarray:
         urge = bias + w_humidity * humidity + w_temperature * temperature[step] + w_gas * gas[step]
         was_on, on = on, urge + w_fan * on + w_since * since > 0
         toggled = on != was_on
-        since = np.minimum(since + 1, ventilation.MAX_SINCE_TOGGLE) * ~toggled
-        moved = np.where(on, ventilation.dried(humidity), ventilation.drifted(humidity, outside[step]))
-        humidity = moved.clip(ventilation.MIN_HUMIDITY, ventilation.MAX_HUMIDITY)
-        reward += counts * (ventilation.comfort_of_array(humidity) - ventilation.fan_cost(on, toggled))
+        since = np.minimum(since + 1, MAX_SINCE_TOGGLE) * ~toggled
+        moved = np.where(on, dried(humidity), drifted(humidity, outside[step]))
+        humidity = moved.clip(MIN_HUMIDITY, MAX_HUMIDITY)
+        reward += counts * (comfort_of_array(humidity) - fan_cost(on, toggled))
     return reward
 
 
@@ -78,13 +88,31 @@ def _try_variations(variations: np.ndarray) -> Column:
     @F.arrow_udf("array<bigint>")
     def rewards(episodes: pa.Array, best: pa.Array) -> pa.Array:
         weights = as_matrix(best, len(WEIGHTS))[:, None] + variations
-        blocks = [slice(at, at + _EPISODES_PER_BLOCK) for at in range(0, len(best), _EPISODES_PER_BLOCK)]
-        earned = np.concatenate([_episode_rewards(episodes[rows], weights[rows]) for rows in blocks])
-        return pa.array(list(np.rint(earned * _REWARD_UNIT).astype(np.int64)))
+        earned = [
+            _episode_rewards(episodes[block], weights[block])
+            for block in blocks(len(best), _EPISODES_PER_BLOCK)
+        ]
+        return pa.array(list(np.rint(np.concatenate(earned) * _REWARD_UNIT).astype(np.int64)))
 
     return rewards("steps", "weights")
 
 
+def _next_generation(episodes: DataFrame, best: DataFrame, variations: np.ndarray) -> DataFrame:
+    """Move each silo's ``weights`` by the variation that earns most over all its episodes."""
+    per_episode = best.withColumn("episode", F.explode(F.sequence(F.lit(0), "last_episode")))
+    sums = ", ".join(f"sum(rewards[{index}])" for index in range(len(variations)))
+    winner = F.array_position("totals", F.array_max("totals")).cast("int")
+    options = F.from_json(F.lit(json.dumps(variations.tolist())), "array<array<double>>")
+    moved = F.zip_with("weights", F.element_at(options, winner), lambda old, by: old + by)
+    return (
+        episodes.join(per_episode, ["silo_id", "episode"])
+        .withColumn("rewards", _try_variations(variations))
+        .groupBy(*best.columns)
+        .agg(F.expr(f"array({sums}) AS totals"))
+        .select("silo_id", "last_episode", moved.alias("weights"))
+    )
+
+
 def search(observed: Series, generations: int = GENERATIONS, seed: int = SEED) -> DataFrame:
     """The best ``weights`` found for each silo with steps."""
     episode = F.floor((F.col("position") - 1) / EPISODE_STEPS).alias("episode")
@@ -99,21 +127,7 @@ def search(observed: Series, generations: int = GENERATIONS, seed: int = SEED) -
             F.max("episode").alias("last_episode"), F.lit(BASELINE_WEIGHTS).alias("weights")
         )
         for generation in range(generations):
-            variations = _variations(generation, seed)
-            totals = F.array(*[F.expr(f"sum(rewards[{index}])") for index in range(len(variations))])
-            winner = F.array_position("totals", F.array_max("totals")).cast("int")
-            options = F.from_json(F.lit(str(variations.tolist())), "array<array<double>>")
-            moved = F.zip_with("weights", F.element_at(options, winner), lambda old, by: old + by)
-            best = checkpoint(
-                episodes.join(
-                    best.withColumn("episode", F.explode(F.sequence(F.lit(0), "last_episode"))),
-                    ["silo_id", "episode"],
-                )
-                .withColumn("rewards", _try_variations(variations))
-                .groupBy("silo_id", "last_episode", "weights")
-                .agg(totals.alias("totals"))
-                .select("silo_id", "last_episode", moved.alias("weights"))
-            )
+            best = checkpoint(_next_generation(episodes, best, _variations(generation, seed)))
     return best.drop("last_episode")
 
 

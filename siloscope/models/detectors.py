@@ -4,7 +4,7 @@ A forest only ever looks at a fixed number of readings, so Spark draws them by h
 grows it. Scoring covers every reading and is spread over segments or partitions.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,41 +16,42 @@ from pyspark.sql import functions as F
 
 from siloscope.errors import MissingInputError
 from siloscope.models import isolation
-from siloscope.operators.features import FEATURES, fit_scaler, standardised
+from siloscope.operators.features import FEATURES, MIN_DEVIATION, fit_scaler
 from siloscope.series import Series
 from siloscope.series.quantiles import overall_quantile
 from siloscope.session import spread
 from siloscope.settings import CONTAMINATION, SEED
 from siloscope.sources.storage import Workspace
-from siloscope.tasks import as_matrix, ascending, extended, per_group, per_group_pair
+from siloscope.tasks import ascending, extended, per_group_pair, small_table
 
 POOL_SIZE = isolation.N_TREES * isolation.TREE_SAMPLES
 
 _NODE_COLUMNS = "tree_id int, node_id int, depth int, feature int, threshold double, n_samples int"
 
 
-def _point() -> Column:
-    return F.array(*standardised().values()).alias("point")
+def _points(rows: pa.Table | pa.RecordBatch, scaler: dict) -> np.ndarray:
+    """The standardised features of rows as a matrix."""
+    mean, deviation = ([scaler[part][name] for name in FEATURES] for part in ("mean", "deviation"))
+    values = np.column_stack([rows[name].to_numpy() for name in FEATURES])
+    return (values - mean) / np.where(np.less(deviation, MIN_DEVIATION), np.inf, deviation)
 
 
-def fit_forests(features: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
-    """One serialised ``forest`` per key, from feature rows that carry their scaler's columns.
+def fit_forests(
+    features: DataFrame, scalers: DataFrame, key: str, n_readings: Column, seed: int = SEED
+) -> DataFrame:
+    """Add to each key's scaler a serialised ``forest``, grown on the key's ``n_readings``.
 
     A hash of the ids puts about ``POOL_SIZE`` readings of a key into the pool from which its trees
     draw, so neither row order nor partitioning has a say.
     """
-    chance = F.xxhash64("silo_id", "entry_id", F.lit(seed)) / 2.0**64 + 0.5
-    pool = features.where(chance * F.col("n_readings") <= POOL_SIZE).select(
-        *dict.fromkeys([*keys, "silo_id", "entry_id"]), _point()
-    )
 
-    def grow(rows: pa.Table) -> pa.Table:
-        rows = ascending(rows, "silo_id", "entry_id")
-        nodes = isolation.grow(as_matrix(rows["point"], len(FEATURES)), seed)
-        return rows.select(keys).slice(0, 1).append_column("forest", [[nodes.tobytes()]])
+    def grow(rows: pa.Table, scaler: pa.Table) -> pa.Table:
+        points = _points(ascending(rows, "silo_id", "entry_id"), scaler.to_pylist()[0])
+        return scaler.append_column("forest", [[isolation.grow(points, seed).tobytes()]])
 
-    schema = extended(pool.select(*keys).schema, "forest binary")
-    return per_group(spread(pool, *keys), keys, grow, schema)
+    chance = F.xxhash64("silo_id", "entry_id", F.lit(seed)) / 2.0**64 + 0.5
+    pool = spread(features.where(chance * n_readings <= POOL_SIZE), key)
+    return per_group_pair(pool, scalers, [key], grow, extended(scalers.schema, "forest binary"))
 
 
 def node_table(forests: DataFrame) -> DataFrame:
@@ -80,22 +81,19 @@ def node_table(forests: DataFrame) -> DataFrame:
 
 
 def score_per_silo(features: Series, forests: DataFrame) -> Series:
-    """Add each reading's ``raw_score`` under its silo's forest; rows carry their scaler's columns.
+    """Add each reading's ``raw_score`` under its silo's row of :func:`fit_forests`.
 
     The forests grow with the fleet, so they are shuffled to their segments rather than broadcast.
     """
-    plain = features.rows.drop("n_readings", "mean", "deviation")
 
-    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        scorer = isolation.Scorer(np.frombuffer(model["forest"][0].as_py(), isolation.NODE))
-        scores = scorer.raw_scores(as_matrix(rows["point"], len(FEATURES)))
-        return rows.drop_columns("point").append_column("raw_score", [scores])
+    def score(rows: pa.Table, models: pa.Table) -> pa.Table:
+        (model,) = models.to_pylist()
+        scorer = isolation.Scorer(np.frombuffer(model["forest"], isolation.NODE))
+        return rows.append_column("raw_score", [scorer.raw_scores(_points(rows, model))])
 
-    parts = features.parts
-    points = spread(features.select(*plain.columns, _point()), *parts)
-    models = features.per_segment(forests).select(*parts, "forest")
-    schema = extended(plain.schema, "raw_score double")
-    return features.with_rows(per_group_pair(points, models, parts, score, schema))
+    rows, models = spread(features.rows, *features.parts), features.per_segment(forests)
+    schema = extended(rows.schema, "raw_score double")
+    return features.with_rows(per_group_pair(rows, models, features.parts, score, schema))
 
 
 @dataclass(frozen=True)
@@ -112,10 +110,11 @@ class FleetDetector:
     @classmethod
     def fit(cls, features: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
         """Fit and save scaler and forest. Returns the saved nodes; none without training rows."""
-        scaler = workspace.save("scaler", fit_scaler(features)).first()
-        pooled = _with_scaler(features, scaler).withColumn("fleet", F.lit(0))
-        nodes = node_table(fit_forests(pooled, ["fleet"], seed).drop("fleet"))
-        return workspace.save("nodes", nodes)
+        scaler = workspace.save("scaler", fit_scaler(features))
+        n_readings = F.lit(scaler.first().n_readings)
+        pooled = [rows.withColumn("fleet", F.lit("all")) for rows in (features, scaler)]
+        forest = fit_forests(*pooled, "fleet", n_readings, seed).select("forest")
+        return workspace.save("nodes", node_table(forest))
 
     @classmethod
     def load(cls, workspace: Workspace) -> "FleetDetector":
@@ -131,32 +130,22 @@ class FleetDetector:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``raw_score``. A detector that saw no training rows scores nothing."""
-        nodes = self.nodes
+        nodes, scaler = self.nodes, self.scaler.asDict(recursive=True)
 
         @F.arrow_udf("double")
         def raw_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scorer = isolation.Scorer(nodes.value)
-            for points in batches:
-                yield pa.array(scorer.raw_scores(as_matrix(points, len(FEATURES))))
+            for rows in map(pa.RecordBatch.from_struct_array, batches):
+                yield pa.array(scorer.raw_scores(_points(rows, scaler)))
 
-        rows = _with_scaler(features.where(F.lit(self.scaler.n_readings > 0)), self.scaler)
-        return rows.select(*features.columns, raw_score(_point()).alias("raw_score"))
+        scorable = features.where(F.lit(self.scaler.n_readings > 0))
+        return scorable.withColumn("raw_score", raw_score(F.struct(*FEATURES)))
 
     def calibrate(self, scored: DataFrame, contamination: float = CONTAMINATION) -> None:
         """Save the cut-off below which the given share of the ``scored`` training rows lies."""
-        cutoff = F.lit(overall_quantile(scored, "raw_score", contamination)).cast("double")
-        one_row = self.workspace.spark.range(1, numPartitions=1)
-        self.workspace.save("cutoff", one_row.select(cutoff.alias("cutoff")))
-
-    def verdict(self) -> dict[str, Column]:
-        """``anomaly_score`` and ``anomaly`` of a scored row under the saved cut-off."""
-        margin = F.col("raw_score") - F.lit(self.workspace.read("cutoff").first().cutoff)
-        return {"anomaly_score": margin, "anomaly": (margin < 0).cast("int")}
-
-
-def _with_scaler(features: DataFrame, scaler: Row) -> DataFrame:
-    constants = {
-        part: F.struct(*[F.lit(scaler[part][name]).cast("double").alias(name) for name in FEATURES])
-        for part in ("mean", "deviation")
-    }
-    return features.withColumns({"n_readings": F.lit(scaler.n_readings), **constants})
+        row = (overall_quantile(scored, "raw_score", contamination),)
+        self.workspace.save("cutoff", small_table(self.workspace.spark, [row], "cutoff double"))
+
+    def cutoff(self) -> Column:
+        """The saved cut-off, as a constant."""
+        return F.lit(self.workspace.table("cutoff", schema="cutoff double").read().first().cutoff)

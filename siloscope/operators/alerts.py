@@ -53,14 +53,13 @@ def daily_alerting_silos(states: Series) -> DataFrame:
 
 def episodes(states: Series) -> DataFrame:
     """Each run of readings with the same alarm, with its peaks and the state that ended it."""
-    runs = states.scan(next_status=following("status")).runs(
-        "status",
+    marked = states.with_runs("status", rules.ALARM_STATUSES, next_status=following("status"))
+    runs = marked.per_run(
         *run_bounds(),
         F.first("status").alias("status"),
         F.max_by("next_status", states.sort_key).alias("next_status"),
         F.max("gas_value").alias("peak_gas"),
         F.max("humidity").alias("peak_humidity"),
-        of=rules.ALARM_STATUSES,
     )
     leading = ["silo_id", "start_entry_id", "status"]
     return runs.select(*leading, *runs.drop(*leading).columns)

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from siloscope.errors import JobError
 from siloscope.functions.clock import HOUR, seconds_between, shifted, utc_day
 from siloscope.functions.values import percent
-from siloscope.operators.cleaning import READING_ID, READING_ORDER, normalise, run_bounds, silo_series
+from siloscope.operators.cleaning import (
+    READING_ID,
+    READING_ORDER,
+    normalise,
+    run_bounds,
+    silo_series,
+)
 from siloscope.operators.features import complete_series
 from siloscope.series import Series
 from siloscope.series.asof import first_at_or_after
@@ -25,7 +31,11 @@ REASONS = {
 }
 NO_SINGLE_REASON = "MULTI_SENSOR_PATTERN"
 
-SENSOR_PAIRS = (("gas_value", "humidity"), ("temperature", "humidity"), ("gas_value", "temperature"))
+SENSOR_PAIRS = (
+    ("gas_value", "humidity"),
+    ("temperature", "humidity"),
+    ("gas_value", "temperature"),
+)
 
 
 def deviation_scores(readings: DataFrame) -> Series:
@@ -46,14 +56,20 @@ def check_contamination(contamination: float) -> None:
         raise JobError(f"The contamination must be above 0 and at most 0.5, not {contamination}.")
 
 
-def cut(scores: Series, contamination: float = CONTAMINATION, score: str = "score") -> Series:
+def cut(scores: Series, contamination: float = CONTAMINATION) -> Series:
     """Add the silo's ``cutoff`` at the expected anomaly rate, and ``anomaly`` for scores below."""
     check_contamination(contamination)
-    return with_quantile(scores, score, contamination, "cutoff").with_columns(
-        anomaly=(F.col(score) < F.col("cutoff")).cast("int")
+    return with_quantile(scores, "score", contamination, "cutoff").with_columns(
+        anomaly=F.expr("int(score < cutoff)")
     )
 
 
+def verdict(cutoff: Column) -> dict[str, Column]:
+    """How far a forest's ``raw_score`` lies above the cut-off, and whether it is below."""
+    margin = F.col("raw_score") - cutoff
+    return {"anomaly_score": margin, "anomaly": (margin < 0).cast("int")}
+
+
 def approximate_cutoffs(scores: DataFrame, percents: tuple[int, ...] = (3, 5)) -> DataFrame:
     """Fleet-wide cut-offs from a sketch, each with the exact number of scores below it."""
     scores = checkpoint(scores.select("score"))
@@ -120,8 +136,7 @@ def pair_grids(flagged: DataFrame) -> DataFrame:
 
 def incidents(flagged: Series) -> DataFrame:
     """Each run of consecutive anomalies, with its worst moment."""
-    return flagged.runs(
-        F.col("anomaly") == 1,
+    return flagged.with_runs("anomaly", of=[1]).per_run(
         *run_bounds(),
         F.min("score").alias("min_score"),
         F.min_by("entry_id", F.struct("score", *READING_ORDER)).alias("worst_entry_id"),
@@ -155,8 +170,8 @@ def gas_creep(readings: DataFrame, hours: float = 2, min_rise: float = 40) -> Da
 def warning_lead_times(readings: DataFrame) -> DataFrame:
     """Each run of gas above the early-warning level, and how long it took to reach the alarm."""
     gas = F.col("gas_value")
-    runs = silo_series(readings, ["gas_value"], required=["gas_value"]).runs(
-        gas > WARNING_GAS,
+    series = silo_series(readings, ["gas_value"], required=["gas_value"])
+    runs = series.with_runs(gas > WARNING_GAS).per_run(
         *run_bounds(),
         F.max(gas).alias("peak_gas"),
         F.min(F.when(gas > ALARM_GAS, F.col("ts"))).alias("alarm_ts"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siloscope.functions.clock import DAY
 from siloscope.functions.parsing import motion_flag
 from siloscope.functions.values import finite
-from siloscope.series import Series, following, latest, running_count
+from siloscope.series import Series, following, latest, located
 from siloscope.settings import CLIMATE, MEASURES, SENSORS
 
 READING_ID = ("silo_id", "entry_id", "ts")
@@ -31,8 +31,7 @@ def silo_series(
     readings: DataFrame, measures: Sequence[str] = MEASURES, required: Sequence[str] = ()
 ) -> Series:
     """Each silo's distinct readings in time order, without those lacking a ``required`` value."""
-    rows = normalise(readings, measures).dropna(subset=list(required))
-    return Series.of(rows, ["silo_id"], READING_ORDER)
+    return Series.of(normalise(readings, measures), ["silo_id"], READING_ORDER, required=required)
 
 
 def run_bounds() -> list[Column]:
@@ -68,15 +67,16 @@ def fill_gaps(series: Series, limit: int = MAX_FILLED) -> Series:
     for name in CLIMATE:
         value = F.col(name)
         known = F.when(value.isNotNull(), F.struct(position.alias("at"), value.alias("value")))
-        neighbours[f"_{name}_before"] = latest(known)
-        neighbours[f"_{name}_after"] = following(known)
+        neighbours[f"_{name}_before"] = located(latest(known))
+        neighbours[f"_{name}_after"] = located(following(known))
         before, after = F.col(f"_{name}_before"), F.col(f"_{name}_after")
         distance = position - before["at"]
         rise = (after["value"] - before["value"]) * distance / (after["at"] - before["at"])
         estimate = before["value"] + F.coalesce(rise, F.lit(0.0))
         repairs[f"{name}_filled"] = value.isNull()
         repairs[name] = F.coalesce(value, F.when(distance <= limit, estimate))
-    repaired = series.scan(_position=running_count()).scan(**neighbours).with_columns(**repairs)
+    placed = series.with_columns(_position=F.row_number().over(series.window))
+    repaired = placed.scan(**neighbours).with_columns(**repairs)
     return series.with_rows(repaired.rows.dropna(subset=CLIMATE).drop("_position", *neighbours))
 
 
@@ -110,13 +110,11 @@ def most_recent(readings: DataFrame, count: int) -> DataFrame:
     threshold = readings.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if count <= int(threshold):
         newest_first = Window.partitionBy("silo_id").orderBy(*map(F.desc, READING_ORDER))
-        ranked = distinct_readings(readings).withColumn("recency", F.row_number().over(newest_first))
+        rows, recency = distinct_readings(readings), F.row_number().over(newest_first)
     else:
-        numbered = silo_series(readings).numbered().rows
-        ranked = numbered.withColumn("recency", F.col("length") - F.col("position") + 1)
-    return ranked.where(F.col("recency") <= count).select(
-        *READING_ID, *MEASURES, F.col("recency").cast("int")
-    )
+        rows, recency = silo_series(readings).numbered().rows, F.expr("length - position + 1")
+    recent = rows.withColumn("recency", recency).where(F.col("recency") <= count)
+    return recent.select(*READING_ID, *MEASURES, F.col("recency").cast("int"))
 
 
 def before_last_reading(readings: DataFrame, days: float) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from siloscope.functions import rules
 from siloscope.functions.values import finite, percent
 from siloscope.operators.alerts import apply_rules
-from siloscope.series import Series, following, latest, previous, running_count
+from siloscope.series import Series, following, latest, running_count
 from siloscope.series.throttle import Timer, throttle
-from siloscope.settings import CLIMATE, NOTIFICATION_COOLDOWN_MS, UPLOAD_INTERVAL_MS
+from siloscope.session import checkpoint
+from siloscope.settings import ALARM_GAS, CLIMATE, NOTIFICATION_COOLDOWN_MS, UPLOAD_INTERVAL_MS
 
 BOOT = ("silo_id", "boot_id")
 SAMPLE_ID = (*BOOT, "uptime_ms", "sampled_at")
@@ -43,7 +44,7 @@ def with_timers(states: Series, notify: bool = True, upload: bool = True) -> Ser
         timers["notified"] = notification_timer(rules.is_alarm())
     if upload:
         timers["uploaded"] = UPLOAD_TIMER
-    return throttle(states, F.col("uptime_ms"), **timers).drop("notified_before", "uploaded_before")
+    return throttle(states, F.col("uptime_ms"), **timers)
 
 
 def messages(log: DataFrame) -> DataFrame:
@@ -74,26 +75,33 @@ def uploaded_readings(log: DataFrame) -> DataFrame:
 
 def muted_gas_episodes(states: Series) -> DataFrame:
     """Gas alarms whose first sample was not notified, with what muted them and for how long."""
-    notified = F.col("notified")
-    log = with_timers(states.keep("status", "gas_value"), upload=False)
-    episodes = log.scan(last_sent=previous(F.when(notified, F.col("status")))).runs(
-        rules.triggers()["gas"],
-        F.min("uptime_ms").alias("start_ms"),
-        F.max("uptime_ms").alias("end_ms"),
-        F.max("gas_value").alias("peak_gas"),
-        F.coalesce(F.min_by("last_sent", "uptime_ms"), F.lit("BOOT")).alias("muted_by"),
-        (F.min(F.when(notified, F.col("uptime_ms"))) - F.min("uptime_ms")).alias("delay_ms"),
+    alarms = states.with_runs("status", rules.ALARM_STATUSES).where(rules.is_alarm())
+    sent_ms = F.when(F.col("notified"), F.col("uptime_ms"))
+    episodes = checkpoint(
+        with_timers(alarms.keep("run", "status", "gas_value"), upload=False).per_run(
+            F.first("status").alias("status"),
+            F.min("uptime_ms").alias("start_ms"),
+            F.max("uptime_ms").alias("end_ms"),
+            F.max("gas_value").alias("peak_gas"),
+            (F.min(sent_ms) - F.min("uptime_ms")).alias("delay_ms"),
+            F.min("notified_before").alias("muted_at"),
+            F.max(sent_ms).alias("last_sent_ms"),
+        )
+    )
+    muters = episodes.selectExpr(*BOOT, "last_sent_ms AS muted_at", "status AS muted_by")
+    return (
+        episodes.where((F.col("peak_gas") > ALARM_GAS) & ~F.col("delay_ms").eqNullSafe(0))
+        .join(muters.dropna(subset="muted_at"), [*BOOT, "muted_at"], "left")
+        .fillna({"muted_by": "BOOT"})
+        .select(*BOOT, "start_ms", "end_ms", "peak_gas", "muted_by", "delay_ms")
     )
-    return episodes.where(~F.col("delay_ms").eqNullSafe(0))
 
 
 def episodes_missed_by_uploads(states: Series) -> DataFrame:
     """Per silo and alarm, how many episodes began and ended between two uploads."""
-    episodes = with_timers(states.keep("status"), notify=False).runs(
-        "status",
-        F.first("status").alias("status"),
-        F.bool_or("uploaded").alias("seen"),
-        of=rules.ALARM_STATUSES,
+    marked = states.with_runs("status", rules.ALARM_STATUSES).keep("run", "status")
+    episodes = with_timers(marked, notify=False).per_run(
+        F.first("status").alias("status"), F.bool_or("uploaded").alias("seen")
     )
     return (
         episodes.groupBy("silo_id", "status")

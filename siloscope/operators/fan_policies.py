@@ -91,7 +91,7 @@ def device_settings(controllers: DataFrame) -> DataFrame:
     return (
         threshold_grid(current_controllers(controllers))
         .groupBy("silo_id", "controller_id")
-        .agg(F.avg("on_humidity").alias("on_threshold"), F.avg("off_humidity").alias("off_threshold"))
+        .agg(*[F.avg(f"{kind}_humidity").alias(f"{kind}_threshold") for kind in ("on", "off")])
         .withColumn("hysteresis", F.col("on_threshold") - F.col("off_threshold"))
         .dropna(subset="hysteresis")
     )

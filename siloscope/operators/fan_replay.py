@@ -54,7 +54,9 @@ def baseline_steps(series: Series) -> DataFrame:
     ranges = ventilation.OBSERVED_RANGES
     return replayed.select(
         *READING_ID,
-        *[clip(name, *bounds).alias(f"obs_{name.split('_')[0]}") for name, bounds in ranges.items()],
+        clip("humidity", *ranges["humidity"]).alias("obs_humidity"),
+        clip("temperature", *ranges["temperature"]).alias("obs_temperature"),
+        clip("gas_value", *ranges["gas_value"]).alias("obs_gas"),
         fan_on,
         toggled,
         clip(since_toggle, 0, ventilation.MAX_SINCE_TOGGLE).cast("int").alias("since_toggle"),
@@ -69,23 +71,27 @@ def _with_fan_states(series: Series, bounds: Sequence[Bounds]) -> Series:
 
     Under hysteresis the state is simply the last order given, so no recursion is needed.
     """
-    humidity = F.col("humidity")
-    orders = [F.when(humidity > on, True).when(humidity < off, False) for on, off in bounds]
+    orders = [
+        f"CASE WHEN humidity > {on}D THEN true WHEN humidity < {off}D THEN false END"
+        for on, off in bounds
+    ]
     scanned = series.scan(
-        next_humidity=following(humidity),
+        next_humidity=following("humidity"),
         position=running_count(),
-        **{f"was_{index}": previous(order) for index, order in enumerate(orders)},
+        **{f"was_{index}": previous(F.expr(order)) for index, order in enumerate(orders)},
     )
     states = {}
     for index, order in enumerate(orders):
-        states[f"was_{index}"] = holds(F.col(f"was_{index}"))
-        states[f"on_{index}"] = F.coalesce(order, states[f"was_{index}"])
+        states[f"was_{index}"] = F.expr(f"coalesce(was_{index}, false)")
+        states[f"on_{index}"] = F.expr(f"coalesce({order}, was_{index}, false)")
     return scanned.with_columns(**states)
 
 
 def _switching_totals(index: int) -> list[Column]:
-    on, was = F.col(f"on_{index}"), F.col(f"was_{index}")
-    return [F.count_if(on).alias("on_steps"), F.count_if(on != was).alias("toggles")]
+    return [
+        F.expr(f"sum(int(on_{index})) AS on_steps"),
+        F.expr(f"sum(int(on_{index} != was_{index})) AS toggles"),
+    ]
 
 
 def compare_policies(series: Series, policies: Sequence[Policy]) -> DataFrame:
@@ -130,26 +136,28 @@ def compare_policies(series: Series, policies: Sequence[Policy]) -> DataFrame:
 def sweep_thresholds(series: Series, levels: Sequence[int] = SWEEP_LEVELS) -> DataFrame:
     """For each pair of ``levels``, the fleet's running cost and its unventilated humid steps."""
     bounds = [(on, off) for on in levels for off in levels if off <= on]
-    humid = F.col("humidity") > FAN_HUMIDITY
-    totals = [
-        F.struct(
-            F.lit(on).alias("on_above"),
-            F.lit(off).alias("off_below"),
-            F.count("*").alias("n_steps"),
-            *_switching_totals(index),
-            F.count_if(humid & ~F.col(f"on_{index}")).alias("unvented_steps"),
-        )
+    pairs = ", ".join(
+        f"struct({on} AS on_above, {off} AS off_below, on_{index} AS is_on, was_{index} AS was_on)"
         for index, (on, off) in enumerate(bounds)
-    ]
+    )
+    states = [f"{state}_{index}" for index in range(len(bounds)) for state in ("on", "was")]
     exact_cost = F.expr(
         f"{ventilation.RUNNING_COST}BD * on_steps + {ventilation.TOGGLE_COST}BD * toggles"
     )
+    # The fans of a grid move nearly in step, so their joint states are few and are counted first.
     return (
         _with_fan_states(series, bounds)
         .rows.where(is_step())
-        .agg(F.array(*totals).alias("totals"))
-        .select(F.inline("totals"))
-        .where(F.col("n_steps") > 0)
+        .groupBy((F.col("humidity") > FAN_HUMIDITY).alias("humid"), *states)
+        .count()
+        .selectExpr("humid", "count", f"inline(array({pairs}))")
+        .groupBy("on_above", "off_below")
+        .agg(
+            F.expr("sum(count) AS n_steps"),
+            F.expr("sum(if(is_on, count, 0)) AS on_steps"),
+            F.expr("sum(if(is_on != was_on, count, 0)) AS toggles"),
+            F.expr("sum(if(humid AND NOT is_on, count, 0)) AS unvented_steps"),
+        )
         .withColumns(
             {
                 "duty": F.col("on_steps") / F.col("n_steps"),

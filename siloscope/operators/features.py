@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions.values import population_deviation
 from siloscope.operators.cleaning import READING_ID, silo_series
 from siloscope.series import Series
 from siloscope.settings import SENSORS
@@ -71,8 +70,8 @@ def with_features(series: Series, adaptive: bool = True) -> Series:
 
 
 def feature_series(readings: DataFrame, adaptive: bool = True) -> Series:
-    """Each silo's complete readings with nothing but their features."""
-    return with_features(complete_series(readings), adaptive).keep(*FEATURES)
+    """Each silo's complete readings with their features and the series' ``length``."""
+    return with_features(complete_series(readings), adaptive).keep(*FEATURES, "length")
 
 
 def feature_table(readings: DataFrame, adaptive: bool = True) -> DataFrame:
@@ -82,19 +81,16 @@ def feature_table(readings: DataFrame, adaptive: bool = True) -> DataFrame:
 
 def fit_scaler(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key: ``n_readings``, and the structs ``mean`` and ``deviation`` of all features."""
+    # Merging partial results can leave equal values with a trace of deviation.
+    deviation = "if(min({0}) < max({0}), stddev_pop({0}), 0) AS {0}"
     return features.groupBy(*keys).agg(
         F.count("*").alias("n_readings"),
-        F.struct(*[F.avg(name).alias(name) for name in FEATURES]).alias("mean"),
-        F.struct(*[population_deviation(name).alias(name) for name in FEATURES]).alias("deviation"),
+        F.struct(*[F.expr(f"avg({name}) AS {name}") for name in FEATURES]).alias("mean"),
+        F.struct(*[F.expr(deviation.format(name)) for name in FEATURES]).alias("deviation"),
     )
 
 
 def standardised() -> dict[str, Column]:
     """Each feature in deviations from its mean, for rows that carry a scaler's columns."""
-    mean, deviation = F.col("mean"), F.col("deviation")
-    return {
-        name: F.when(deviation[name] < MIN_DEVIATION, 0.0).otherwise(
-            (F.col(name) - mean[name]) / deviation[name]
-        )
-        for name in FEATURES
-    }
+    z_value = "if(deviation.{0} < {1}, 0, ({0} - mean.{0}) / deviation.{0})"
+    return {name: F.expr(z_value.format(name, MIN_DEVIATION)) for name in FEATURES}

@@ -81,8 +81,10 @@ def predicted_zone_shares(predictions: DataFrame) -> DataFrame:
     """Per silo, the share of predictions in the mold zone beside the actual share."""
     actual = in_mold_zone(*[F.round(name, 6) for name in CLIMATE])
     predicted = in_mold_zone(*[F.round(f"{name}_predicted", 6) for name in CLIMATE])
-    shares = {"actual_pct": actual, "predicted_pct": predicted, "agreement_pct": actual == predicted}
+    n_test = F.count("*")
     return predictions.groupBy("silo_id").agg(
-        F.count("*").alias("n_test"),
-        *[percent(F.count_if(hit), F.count("*")).alias(name) for name, hit in shares.items()],
+        n_test.alias("n_test"),
+        percent(F.count_if(actual), n_test).alias("actual_pct"),
+        percent(F.count_if(predicted), n_test).alias("predicted_pct"),
+        percent(F.count_if(actual == predicted), n_test).alias("agreement_pct"),
     )

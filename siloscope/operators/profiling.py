@@ -7,7 +7,8 @@ from siloscope.functions.clock import seconds_between, utc_day
 from siloscope.functions.values import percent
 from siloscope.operators.cleaning import distinct_readings, silo_series
 from siloscope.series import Series, following, latest, previous, running_count, running_max
-from siloscope.series.quantiles import quantile, ranked_values, with_quantile
+from siloscope.series.quantiles import quantile, ranked, value_counts, with_quantile
+from siloscope.session import checkpoint
 from siloscope.settings import MEASURES, SENSORS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -33,31 +34,27 @@ def summarise(readings: DataFrame) -> DataFrame:
 def describe(readings: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per silo and sensor.
 
-    Takes distinct readings.
+    Takes distinct readings, and reads them once: everything follows from the counts of values.
     """
     keys = ["silo_id", "sensor"]
-    values = readings.unpivot("silo_id", list(MEASURES), "sensor", "value")
-    quartiles = (
-        ranked_values(values, keys, "value")
-        .groupBy(*keys)
-        .agg(*[quantile(level).alias(name) for name, level in QUARTILES.items()])
+    counts = value_counts(readings.unpivot("silo_id", MEASURES, "sensor", "value"), keys, "value")
+    extent = ranked(counts, keys).groupBy(*keys).agg(
+        F.sum("count").alias("n"),
+        F.min("value").alias("min_value"),
+        *[quantile(level).alias(name) for name, level in QUARTILES.items()],
+        F.max("value").alias("max_value"),
     )
-    moments = [
-        F.struct(
-            F.lit(name).alias("sensor"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            (F.stddev_samp(name) * (F.min(name) < F.max(name)).cast("int")).alias("std"),
-            F.min(name).cast("double").alias("min_value"),
-            F.max(name).cast("double").alias("max_value"),
-        )
-        for name in MEASURES
-    ]
+    # Offsets from the median lose no precision, and are exactly 0 for a constant sensor.
+    offset, n = F.col("value") - F.col("p50"), F.col("n")
+    total, squares = F.sum(F.col("count") * offset), F.sum(F.col("count") * offset * offset)
     return (
-        readings.groupBy("silo_id")
-        .agg(F.array(*moments).alias("moments"))
-        .select("silo_id", F.inline("moments"))
-        .join(quartiles, keys, "left")
+        counts.join(checkpoint(extent), keys, "left")
+        .groupBy(*extent.columns)
+        .agg(
+            (F.col("p50") + total / n).alias("mean"),
+            F.sqrt(F.try_divide(squares - total * total / n, n - 1)).alias("std"),
+        )
+        .fillna({"n": 0})
         .select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 

@@ -51,8 +51,9 @@ class KeyedTable:
         before, batch_id = self.read(), versions[0].number + 1
         values = F.struct(*rows.drop(*self.keys).columns)
         compared = rows.join(before.select(*self.keys, values.alias("_stored")), self.keys, "left")
-        outcome = F.when(F.isnull("_stored"), "inserted").when(F.col("_stored") != values, "updated")
-        changes = checkpoint(compared.select(*rows.columns, outcome.alias("outcome")).dropna(subset="outcome"))
+        changed = compared.where(~values.eqNullSafe(F.col("_stored")))
+        outcome = F.when(F.isnull("_stored"), "inserted").otherwise("updated")
+        changes = checkpoint(changed.select(*rows.columns, outcome.alias("outcome")))
         if not changes.isEmpty():
             self.upsert(changes.drop("outcome"), batch_id)
         untouched = before.join(changes, self.keys, "left_anti")

@@ -54,7 +54,8 @@ SELECT silo_id, entry_id, ts, score, cutoff, anomaly FROM flagged"""
 ANOMALY_LOG = f"WITH {_LOG} SELECT * FROM log"
 
 ANOMALY_CATEGORY_COUNTS = f"""WITH {_LOG}
-SELECT category, count(*) AS n_anomalies, count(DISTINCT silo_id) AS n_silos FROM log GROUP BY ALL"""
+SELECT category, count(*) AS n_anomalies, count(DISTINCT silo_id) AS n_silos
+FROM log GROUP BY ALL"""
 
 ANOMALY_RATE_DAILY = f"""WITH {_FLAGGED}
 SELECT silo_id, {UTC_DAY} AS utc_day, count(*) AS n_readings, sum(anomaly)::BIGINT AS n_anomalies,

@@ -9,7 +9,8 @@ def _clip(value: str, low: int, high: int) -> str:
 
 def _reward(humidity: str, on: str, toggled: str) -> str:
     return f"""(CASE WHEN {humidity} < 50 THEN 1e0 WHEN {humidity} < 60 THEN -0.5e0 ELSE -2e0 END
-        + greatest(0, 1 - abs({humidity} - 45) / 20) - 0.15e0 * ({on})::INT - 0.5e0 * ({toggled})::INT)"""
+        + greatest(0, 1 - abs({humidity} - 45) / 20)
+        - 0.15e0 * ({on})::INT - 0.5e0 * ({toggled})::INT)"""
 
 
 def _after(on: str, humidity: str, outside: str) -> str:
@@ -61,7 +62,8 @@ finite AS (
         AND isfinite(w_gas) AND isfinite(w_fan) AND isfinite(w_since)),
 newest AS (
     FROM finite
-    QUALIFY 1 = row_number() OVER (PARTITION BY silo_id ORDER BY saved_at DESC, controller_id DESC))"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY silo_id ORDER BY saved_at DESC, controller_id DESC))"""
 
 
 def _grid(controllers: str) -> str:
@@ -89,7 +91,8 @@ loop AS (
     FROM (SELECT l.*, step, next_humidity, if(plain, h > 50, {decision}) AS wanted
         FROM loop l JOIN tracks t ON l.silo_id = t.silo_id AND step = done + 1)),
 sums AS (
-    SELECT silo_id, rule, plain, count(*) AS n_steps, fsum({_reward("h", "fan", "toggled")}) AS reward,
+    SELECT silo_id, rule, plain, count(*) AS n_steps,
+        fsum({_reward("h", "fan", "toggled")}) AS reward,
         avg(fan::INT) AS duty, count(*) FILTER (toggled) AS toggles
     FROM loop WHERE done > 0 GROUP BY ALL),
 totals AS (

@@ -40,12 +40,14 @@ def _scaled(name: str) -> str:
 
 
 _SCALED = f"""{FILLED_READINGS},
-scaled AS (SELECT silo_id, entry_id, ts, {_scaled("temperature")}, {_scaled("humidity")} FROM filled)"""
+scaled AS (
+    SELECT silo_id, entry_id, ts, {_scaled("temperature")}, {_scaled("humidity")} FROM filled)"""
 
 RESAMPLE_20MIN = f"WITH {REGULAR_SERIES} SELECT * EXCLUDE (bin) FROM series"
 
 RECENT_HISTORY = f"""WITH {_DIFFERENCES}
-SELECT silo_id, target, bucket_ts, recency, value, difference FROM differences WHERE recency <= 216"""
+SELECT silo_id, target, bucket_ts, recency, value, difference
+FROM differences WHERE recency <= 216"""
 
 ARIMA_110_FORECAST = f"""WITH {_first_order_forecasts("recency = 1")}
 SELECT silo_id, target, step, ts, phi, predicted FROM forecasts"""
@@ -77,6 +79,6 @@ LOOKBACK_SEQUENCES = f"""WITH {_SCALED}
 SELECT silo_id, entry_id, ts, list([temperature_scaled, humidity_scaled])
         OVER ({SILO_ORDER} ROWS BETWEEN 72 PRECEDING AND 1 PRECEDING) AS history,
     temperature_scaled, humidity_scaled,
-    if(row_number() OVER ({SILO_ORDER}) - 72 <= (count(*) OVER (PARTITION BY silo_id) - 72) * 4 // 5,
-        'train', 'test') AS split
+    if(row_number() OVER ({SILO_ORDER}) - 72
+        <= (count(*) OVER (PARTITION BY silo_id) - 72) * 4 // 5, 'train', 'test') AS split
 FROM scaled QUALIFY len(history) = 72"""

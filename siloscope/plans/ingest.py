@@ -27,8 +27,8 @@ def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the fetched entries are upserted, with what happened to each row."""
-    readings = read_readings(spark, data_dir)
-    return ingest.merge_feeds(readings, read_pulls(spark, data_dir), Workspace.fresh(spark, "feed-merge"))
+    readings, pulls = read_readings(spark, data_dir), read_pulls(spark, data_dir)
+    return ingest.merge_feeds(readings, pulls, Workspace.fresh(spark, "feed-merge"))
 
 
 def csv_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +65,5 @@ def last_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per silo after ingest, forecast, anomaly detection and fan tuning."""
-    policies = read_table(spark, data_dir, "fan_policies")
-    return refresh.full_refresh(read_pulls(spark, data_dir), policies, Workspace.fresh(spark, "refresh"))
+    pulls, policies = read_pulls(spark, data_dir), read_table(spark, data_dir, "fan_policies")
+    return refresh.full_refresh(pulls, policies, Workspace.fresh(spark, "refresh"))

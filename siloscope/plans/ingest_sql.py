@@ -1,6 +1,6 @@
 """The results of the ingest queries, stated in DuckDB SQL."""
 
-from siloscope.plans.shared_sql import READINGS, TYPED_FIELDS, garbled, number
+from siloscope.plans.shared_sql import READINGS, TYPED_FIELDS, garbled
 
 _VALUES = "ts, temperature, humidity, gas_value, motion"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"

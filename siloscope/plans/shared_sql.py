@@ -47,7 +47,9 @@ held AS (
 states AS (SELECT *, {FAN_ON} AS fan_on, {STATUS} AS status, {BUZZER} AS buzzer FROM held)"""
 
 
-def firings(name: str, source: str, keys: str, clock: str, wait: int, earliest: str = "true") -> str:
+def firings(
+    name: str, source: str, keys: str, clock: str, wait: int, earliest: str = "true"
+) -> str:
     """``name``: the keys and ``tick`` at which a timer fires. Needs ``WITH RECURSIVE``."""
     same_series = " AND ".join(f"a.{key} = b.{key}" for key in keys.split(", "))
     return f"""

@@ -22,7 +22,8 @@ _LAST_VALUES = ", ".join(
 )
 
 STREAM_UPLOAD_INGEST = f"""
-WITH posts AS (SELECT DISTINCT post_id, silo_id, received_at AS ts, {_LAST_VALUES} FROM upload_posts)
+WITH posts AS (
+    SELECT DISTINCT post_id, silo_id, received_at AS ts, {_LAST_VALUES} FROM upload_posts)
 SELECT post_id, silo_id, ts, {TYPED_FIELDS} FROM posts
 WHERE silo_id IS NOT NULL AND coalesce({", ".join(_FIELDS)}) IS NOT NULL
     AND NOT ({" OR ".join(map(garbled, _FIELDS))})"""

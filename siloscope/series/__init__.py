@@ -3,11 +3,12 @@
 from siloscope.series.scans import (
     following,
     latest,
+    located,
     previous,
     running_count,
     running_max,
     running_sum,
-    total_sum,
+    total,
 )
 from siloscope.series.segmented import Series
 from siloscope.series.segments import SEGMENT, SEGMENT_ROWS_SETTING
@@ -18,9 +19,10 @@ __all__ = [
     "Series",
     "following",
     "latest",
+    "located",
     "previous",
     "running_count",
     "running_max",
     "running_sum",
-    "total_sum",
+    "total",
 ]

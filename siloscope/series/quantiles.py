@@ -5,25 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siloscope.series.scans import running_sum, total_sum
+from siloscope.series.scans import running_sum, total
 from siloscope.series.segmented import Series
 from siloscope.series.segments import SEGMENT, UNSPLIT
 from siloscope.session import checkpoint
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Each group's distinct non-null values of a column, with their place in sorted order.
+def value_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The ``count`` of each ``value`` of a column per group, computed once."""
+    return checkpoint(rows.groupBy(*keys, F.col(name).alias("value")).count())
 
-    Gives the keys, ``value``, its ``count``, ``n_up_to`` (rows at or below it) and ``n_values``.
+
+def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null rows of :func:`value_counts`, with their place in their group's sorted values.
+
+    Adds ``n_up_to``, the number of values at or below the row's, and the group's ``n_values``.
     """
-    counts = rows.groupBy(*keys, F.col(name).alias("value")).count().dropna(subset="value")
-    values = Series.of(checkpoint(counts), keys, ["value"], distinct=False)
-    ranked = values.scan(n_up_to=running_sum("count"), n_values=total_sum("count"))
-    return ranked.select(*keys, "value", "count", "n_up_to", "n_values")
+    values = Series.of(counts, keys, ["value"], distinct=False, required=["value"])
+    placed = values.scan(n_up_to=running_sum("count"), n_values=total("sum", "count"))
+    return placed.select(*counts.columns, "n_up_to", "n_values")
 
 
 def quantile(level: float) -> Column:
-    """Aggregate over :func:`ranked_values`: the value at position ``level * (n - 1)``."""
+    """Aggregate over :func:`ranked`: the value at position ``level * (n - 1)``."""
     position = (F.col("n_values") - 1) * level
     below = F.min(F.when(F.col("n_up_to") > F.floor(position), F.col("value")))
     above = F.min(F.when(F.col("n_up_to") > F.ceil(position), F.col("value")))
@@ -32,27 +36,32 @@ def quantile(level: float) -> Column:
 
 def overall_quantile(rows: DataFrame, name: str, level: float) -> float | None:
     """The quantile of a whole column; None if it has no values."""
-    pooled = ranked_values(rows.withColumn("_pool", F.lit(0)), ["_pool"], name)
-    return pooled.agg(quantile(level)).first()[0]
+    counts = value_counts(rows.withColumn("_pool", F.lit(0)), ["_pool"], name)
+    return ranked(counts, ["_pool"]).agg(quantile(level)).first()[0]
 
 
-def with_quantile(series: Series, name: str, level: float, result: str) -> Series:
-    """Add to each row the quantile of a column over the row's series.
+def _of_split_series(series: Series, name: str, level: float, result: str) -> DataFrame:
+    """Spark's ``percentile`` gathers a group's values in one task, so these cannot use it."""
+    values = ranked(value_counts(series.split_rows, series.keys, name), series.keys)
+    return values.groupBy(*series.keys).agg(quantile(level).alias(result))
 
-    Spark's ``percentile`` gathers a group's values in one task, so only unsplit series use it.
-    """
+
+def quantile_table(series: Series, name: str, level: float, result: str) -> DataFrame:
+    """One row per series with the quantile of a column."""
+    unsplit = series.rows.where(F.col(SEGMENT) == UNSPLIT) if series.segments else series.rows
+    table = unsplit.groupBy(*series.keys).agg(F.percentile(name, level).alias(result))
+    return table.union(_of_split_series(series, name, level, result)) if series.segments else table
+
+
+def with_quantile(series: Series, name: str, level: float, result: str) -> Series:
+    """Add to each row the quantile of a column over the row's series."""
     group = Window.partitionBy(*series.parts)
     if not series.segments:
         return series.with_columns(**{result: F.percentile(name, level).over(group)})
     of_unsplit = F.percentile(F.when(F.col(SEGMENT) == UNSPLIT, F.col(name)), level).over(group)
-    of_split = (
-        ranked_values(series.split_rows, series.keys, name)
-        .groupBy(*series.keys)
-        .agg(quantile(level).alias("_of_split"))
-    )
     return (
         series.with_columns(**{result: of_unsplit})
-        .attach(checkpoint(of_split))
+        .attach(checkpoint(_of_split_series(series, name, level, "_of_split")))
         .with_columns(**{result: F.coalesce(result, "_of_split")})
         .drop("_of_split")
     )

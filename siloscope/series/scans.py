@@ -5,92 +5,103 @@ the others. :meth:`Series.scan` evaluates them.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siloscope.functions.values import column
 
+# Beside the summaries: how many rows of the series lie before the segment.
+ROWS_BEFORE = "_rows_before"
+
 Frame = Callable[[str, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
 class Scan:
-    """``within`` runs over a segment's rows, ``across`` over the segments' summaries.
+    """How to compute a scan of ``value`` in pieces. The texts are SQL templates.
 
-    ``summary`` aggregates the value of a segment, given the sort key of the rows that have one;
-    ``combine`` joins the results of ``within`` and ``across``, of which the second may be null.
+    ``within`` runs over the rows of one segment. ``summary`` aggregates them, their order being
+    ``_place``. ``across`` runs over the summaries of a series, and ``combine`` joins a row's
+    ``own`` result with the ``inherited`` one, which is null if the series is not split.
     """
 
     value: Column
     within: Frame
-    summary: Callable[[str, Column], Column]
+    summary: str
     across: Frame
-    combine: Callable[[Column, Column], Column]
+    combine: str = "coalesce({own}, {inherited})"
 
 
-def _over(aggregate: Callable[[str], Column], last_row: int) -> Frame:
-    return lambda name, window: aggregate(name).over(
+def _up_to(last_row: int, aggregate: str) -> Frame:
+    return lambda value, window: F.expr(aggregate.format(value)).over(
         window.rowsBetween(Window.unboundedPreceding, last_row)
     )
 
 
-def _last_known(name: str) -> Column:
-    return F.last(name, ignorenulls=True)
+def _next_known(value: str, window: WindowSpec) -> Column:
+    # Linear in the rows, whereas first() over the following rows is quadratic.
+    return F.expr(f"lead({value}) IGNORE NULLS").over(window)
 
 
-def _next_known(name: str, window: WindowSpec) -> Column:
-    # Linear in the rows, whereas first() over the following rows is quadratic.
-    return F.expr(f"lead({name}) IGNORE NULLS").over(window)
+def _last_known(value: Column | str, last_row: int) -> Scan:
+    last = "last({}) IGNORE NULLS"
+    summary = "max_by({0}, nvl2({0}, _place, NULL))"
+    return Scan(column(value), _up_to(last_row, last), summary, _up_to(-1, last))
 
 
 def latest(value: Column | str) -> Scan:
     """The last non-null value up to and including the row."""
-    within, across = _over(_last_known, 0), _over(_last_known, -1)
-    return Scan(column(value), within, F.max_by, across, F.coalesce)
+    return _last_known(value, Window.currentRow)
 
 
 def previous(value: Column | str) -> Scan:
     """The nearest non-null value before the row."""
-    earlier = _over(_last_known, -1)
-    return Scan(column(value), earlier, F.max_by, earlier, F.coalesce)
+    return _last_known(value, -1)
 
 
 def following(value: Column | str) -> Scan:
     """The nearest non-null value after the row."""
-    return Scan(column(value), _next_known, F.min_by, _next_known, F.coalesce)
+    return Scan(column(value), _next_known, "min_by({0}, nvl2({0}, _place, NULL))", _next_known)
+
+
+def located(scan: Scan) -> Scan:
+    """For a scan of ``struct(at, value)``, where ``at`` counts rows within their own segment.
+
+    A value from another segment gets the ``at`` that it would have if the count went on to it, so
+    distances come out right without a pass that numbers the whole series first.
+    """
+
+    def across(name: str, window: WindowSpec) -> Column:
+        overall = f"struct({name}.at + {ROWS_BEFORE} AS at, {name}.value)"
+        handed = scan.across(f"nvl2({name}, {overall}, NULL)", window)
+        return handed.withField("at", handed["at"] - F.col(ROWS_BEFORE))
+
+    return replace(scan, across=across)
+
+
+def _running(aggregate: str, value: Column | str, combine: str) -> Scan:
+    return Scan(column(value), _up_to(0, aggregate), aggregate, _up_to(-1, aggregate), combine)
 
 
 def running_max(value: Column | str) -> Scan:
     """The greatest value up to and including the row."""
-    within, across = _over(F.max, 0), _over(F.max, -1)
-    return Scan(column(value), within, lambda name, _: F.max(name), across, F.greatest)
+    return _running("max({})", value, "greatest({own}, {inherited})")
 
 
 def running_sum(value: Column | str) -> Scan:
     """The sum of a non-null value up to and including the row."""
-    return Scan(
-        column(value),
-        within=_over(F.sum, 0),
-        summary=lambda name, _: F.sum(name),
-        across=_over(F.sum, -1),
-        combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
-    )
+    return _running("sum({})", value, "{own} + nvl({inherited}, 0)")
 
 
 def running_count(condition: Column | str | None = None) -> Scan:
     """How many rows so far meet a non-null condition; without one, the position from 1."""
-    return running_sum((F.lit(True) if condition is None else column(condition)).cast("bigint"))
-
-
-def total_sum(value: Column | str) -> Scan:
-    """The sum over the row's whole series."""
-    whole = _over(F.sum, Window.unboundedFollowing)
-    return Scan(
-        column(value),
-        within=whole,
-        summary=lambda name, _: F.sum(name),
-        across=whole,
-        combine=lambda own, overall: F.coalesce(overall, own),
-    )
+    return running_sum(F.lit(1) if condition is None else column(condition).cast("int"))
+
+
+def total(function: str, value: Column | str) -> Scan:
+    """The ``sum``, ``min`` or ``max`` over the row's whole series."""
+    aggregate = function + "({})"
+    whole = _up_to(Window.unboundedFollowing, aggregate)
+    return Scan(column(value), whole, aggregate, whole, "coalesce({inherited}, {own})")

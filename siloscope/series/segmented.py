@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siloscope.functions.values import column
-from siloscope.series.scans import Scan, running_count, total_sum
+from siloscope.series.scans import ROWS_BEFORE, Scan, running_count, total
 from siloscope.series.segments import SEGMENT, UNSPLIT, Segments, plan_segments
 from siloscope.session import checkpoint
 
@@ -29,10 +29,20 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = True
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        distinct: bool = True,
+        required: Sequence[str] = (),
     ) -> "Series":
-        """Arrange ``rows``. With ``distinct``, rows equal in keys and order count once."""
+        """Arrange the rows that have all ``required`` values.
+
+        With ``distinct``, rows that are equal in keys and order count once.
+        """
         segments = plan_segments(rows, keys, order)
+        if required:
+            rows = rows.dropna(subset=list(required))
         if distinct and segments and segments.has_heavy_copies:
             rows, distinct = rows.dropDuplicates([*keys, *order]), False
         if segments:
@@ -42,10 +52,9 @@ class Series:
 
     def _without_copies(self) -> "Series":
         """Copies are neighbours in the sort that follows anyway, which saves them a shuffle."""
-        is_copy = F.lit(True)
-        for name in self.order:
-            is_copy &= F.lag(name).over(self.window).eqNullSafe(F.col(name))
-        return self.with_columns(_is_copy=is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        window = f"(PARTITION BY {', '.join(self.parts)} ORDER BY {', '.join(self.order)})"
+        is_copy = " AND ".join(f"lag({name}) OVER {window} <=> {name}" for name in self.order)
+        return self.with_columns(_is_copy=F.expr(is_copy)).where("NOT _is_copy").drop("_is_copy")
 
     @property
     def parts(self) -> list[str]:
@@ -93,34 +102,36 @@ class Series:
     def scan(self, **scans: Scan) -> "Series":
         """Add or replace columns that look back or ahead through the whole series."""
         values = {name: f"_value_{name}" for name in scans}
-        inherited = {name: f"_inherited_{name}" for name in scans}
         staged = self.with_columns(**{values[name]: scan.value for name, scan in scans.items()})
         window = self.window
         rows = staged.rows.withColumns(
             {name: scan.within(values[name], window) for name, scan in scans.items()}
-        )
+        ).drop(*values.values())
         if self.segments:
-            summaries = staged.split_rows.groupBy(*self.parts).agg(
-                *[
-                    scans[name]
-                    .summary(value, F.when(F.col(value).isNotNull(), self.sort_key))
-                    .alias(value)
-                    for name, value in values.items()
-                ]
-            )
-            across = Window.partitionBy(*self.keys).orderBy(SEGMENT)
-            handed_on = summaries.select(
-                *self.parts,
-                *[scans[name].across(values[name], across).alias(inherited[name]) for name in scans],
-            )
-            rows = rows.join(checkpoint(handed_on), self.parts, "left").withColumns(
-                {name: scans[name].combine(F.col(name), F.col(inherited[name])) for name in scans}
-            )
-        return self.with_rows(rows.drop(*values.values(), *inherited.values()))
-
-    def numbered(self) -> "Series":
-        """Add ``position``, counted from 1, and the ``length`` of the row's series."""
-        return self.scan(position=running_count(), length=total_sum(F.lit(1)))
+            inherited = staged._inherited({values[name]: scan for name, scan in scans.items()})
+            combined = {
+                name: F.expr(scan.combine.format(own=name, inherited=values[name]))
+                for name, scan in scans.items()
+            }
+            rows = rows.join(inherited, self.parts, "left").withColumns(combined)
+        return self.with_rows(rows.drop(*values.values()))
+
+    def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
+        """What each segment inherits from the others, for the scan of each named column."""
+        summaries = [F.expr(scan.summary.format(name)).alias(name) for name, scan in scans.items()]
+        across = Window.partitionBy(*self.keys).orderBy(SEGMENT)
+        return checkpoint(
+            self.split_rows.withColumn("_place", F.row_number().over(self.window))
+            .groupBy(*self.parts)
+            .agg(F.count("*").alias("_rows"), *summaries)
+            .withColumn(ROWS_BEFORE, F.sum("_rows").over(across) - F.col("_rows"))
+            .withColumns({name: scan.across(name, across) for name, scan in scans.items()})
+            .select(*self.parts, *scans)
+        )
+
+    def numbered(self, **scans: Scan) -> "Series":
+        """Add ``position``, counted from 1, the ``length`` of the series, and any ``scans``."""
+        return self.scan(position=running_count(), length=total("sum", F.lit(1)), **scans)
 
     def with_totals(self, **aggregates: Column) -> "Series":
         """Add aggregates of the whole series to each of its rows."""
@@ -146,61 +157,48 @@ class Series:
         """Left-join a table with one row per series, reusing the rows' partitioning."""
         return self.with_rows(self.rows.join(self.per_segment(per_series), self.parts, "left"))
 
-    def with_overlap(self, n_rows: int) -> "Series":
-        """Number the rows and lend each segment the ``n_rows`` rows before it.
+    def with_overlap(self, n_rows: int, **scans: Scan) -> "Series":
+        """Like :meth:`numbered`, and lend each segment the ``n_rows`` rows before it.
 
         Frames that reach back no further are then exact in :attr:`window`. The copies are marked
         ``borrowed`` and are to be dropped afterwards.
         """
         if not self.segments:
-            return self.numbered().with_columns(borrowed=F.lit(False))
-        across = Window.partitionBy(*self.keys).orderBy(SEGMENT)
-        end = F.sum("count").over(across)
-        # A filter can leave a segment with a single row, so several later ones may need that row.
-        later = F.collect_list(F.struct(SEGMENT, "_start")).over(across.rowsBetween(1, n_rows))
-
-        def needing(segments: str, position: str) -> Column:
-            return F.filter(segments, lambda other: other["_start"] - n_rows < F.col(position))
-
-        layout = (
-            self.split_rows.groupBy(*self.parts)
-            .count()
-            .withColumns({"_end": end, "_start": end - F.col("count")})
-            .withColumn("_later", later)
-            .select(
-                *self.parts,
-                "_start",
-                F.sum("count").over(Window.partitionBy(*self.keys)).alias("_length"),
-                needing("_later", "_end").alias("_borrowers"),
-            )
-        )
-        own = F.array(SEGMENT)
-        homes = F.coalesce(F.concat(own, needing("_borrowers", "position")[SEGMENT]), own)
-        rows = (
-            Series(self.rows, tuple(self.parts), self.order)
-            .numbered()
-            .rows.join(checkpoint(layout), self.parts, "left")
-            .withColumn("position", F.col("position") + F.coalesce("_start", F.lit(0)))
-            .withColumn("length", F.coalesce("_length", "length"))
-            .withColumn("_home", F.explode(homes))
-            .withColumns({"borrowed": F.col("_home") != F.col(SEGMENT), SEGMENT: F.col("_home")})
+            return self.numbered(**scans).with_columns(borrowed=F.lit(False))
+
+        def borrowers(size: str, across: WindowSpec) -> Column:
+            """A filter can leave segments with single rows, so there may be many."""
+            need = F.expr(f"struct({SEGMENT}, {ROWS_BEFORE} - {n_rows} AS needs_after)")
+            later = F.collect_list(need).over(across.rowsBetween(1, n_rows))
+            end = F.col(ROWS_BEFORE) + F.col(size)
+            return F.filter(later, lambda other: other["needs_after"] < end)
+
+        lending = Scan(F.lit(1), lambda *_: F.lit(None), "count({})", borrowers)
+        others = f"filter(_borrowers, other -> other.needs_after < position).{SEGMENT}"
+        homes = F.expr(f"explode(concat(array({SEGMENT}), nvl({others}, array())))")
+        return (
+            self.numbered(_borrowers=lending, **scans)
+            .with_columns(_home=homes)
+            .with_columns(borrowed=F.col("_home") != F.col(SEGMENT), **{SEGMENT: F.col("_home")})
+            .drop("_borrowers", "_home")
         )
-        return self.with_rows(rows.drop("_start", "_length", "_borrowers", "_home"))
 
-    def runs(self, label: Column | str, *aggregates: Column, of: Sequence = (True,)) -> DataFrame:
-        """Aggregate each maximal run of consecutive rows whose label is the same one of ``of``.
+    def with_runs(self, label: Column | str, of: Sequence = (True,), **scans: Scan) -> "Series":
+        """Add ``run``, which is equal along each maximal run of one of the labels ``of``.
 
-        The rows of a run are those that have seen equally many rows with another label.
+        The rows of a run are those that have seen equally many rows with another label. Rows in no
+        run get null. Any ``scans`` share the pass.
         """
         label = column(label)
         counters = {f"_others_{index}": value for index, value in enumerate(of)}
-        counted = self.scan(
-            **{name: running_count(~label.eqNullSafe(value)) for name, value in counters.items()}
-        )
-        run = F.coalesce(*[F.when(label == value, F.col(name)) for name, value in counters.items()])
-        return (
-            counted.rows.where(label.isin(*of))
-            .groupBy(*self.keys, label.alias("_label"), run.alias("_run"))
-            .agg(*aggregates)
-            .drop("_label", "_run")
-        )
+        counts = {name: running_count(~label.eqNullSafe(value)) for name, value in counters.items()}
+        numbers = [
+            F.when(label == value, F.expr(f"{name} * {len(of)} + {index}"))
+            for index, (name, value) in enumerate(counters.items())
+        ]
+        return self.scan(**counts, **scans).with_columns(run=F.coalesce(*numbers)).drop(*counters)
+
+    def per_run(self, *aggregates: Column) -> DataFrame:
+        """The keys and ``aggregates`` of each run that :meth:`with_runs` has marked."""
+        runs = self.rows.dropna(subset="run").groupBy(*self.keys, "run")
+        return runs.agg(*aggregates).drop("run")

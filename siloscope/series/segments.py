@@ -5,13 +5,13 @@ instant. The cuts are therefore quantiles of the full sort key, taken from a sam
 only decides where work is divided; every row is processed and no result depends on it.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siloscope.errors import JobError
 from siloscope.session import checkpoint
 
 SEGMENT = "segment"
@@ -20,23 +20,28 @@ UNSPLIT = 0
 SEGMENT_ROWS_SETTING = "spark.siloscope.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
 
-# Segments grow beyond the setting rather than outnumber this. Each split series adds one short
-# last segment, so the broadcast cuts stay below twice this many rows whatever the input's size.
+# Segments grow beyond the setting rather than outnumber this, which also bounds the sample. Each
+# split series adds one short last segment, so the cuts that are broadcast have a fixed limit.
 MAX_FULL_SEGMENTS = 500_000
+MAX_CUTS = 3 * MAX_FULL_SEGMENTS
 
 SAMPLES_PER_SEGMENT = 64
-SEARCH_WIDTH = 16
+
+_SEARCH_WIDTH = 16
+_STRIDES = tuple(_SEARCH_WIDTH**level for level in range(6))
+_LAST_OF_NODE = f"{SEGMENT} + stride * size(_cuts)"
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Where the long series of a table are cut.
+    """Where the long series of a table are cut. Their segments are numbered from 1.
 
-    ``cuts`` holds the keys, ``segment`` (from 1) and ``starts_at``, the segment's least sort key.
-    ``has_heavy_copies`` tells that the copies of some single row would fill much of a segment.
+    ``tree`` is a search tree per series with one level per base-16 digit of the segment number. A
+    node holds the ``_cuts`` at which the segments ``segment + stride``, ``segment + 2 * stride``
+    and so on begin. ``has_heavy_copies`` tells that some single row has thousands of copies.
     """
 
-    cuts: DataFrame
+    tree: DataFrame
     keys: tuple[str, ...]
     most_per_series: int
     has_heavy_copies: bool
@@ -44,33 +49,24 @@ class Segments:
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add each row's ``segment`` without a shuffle; it is 0 in series that are not split.
 
-        The cuts are searched one base-16 digit at a time, so a row meets at most 15 cuts per
-        broadcast join, and five joins suffice for the longest possible series.
+        Each level of the tree is one broadcast join, and five suffice for the longest series.
         """
-        segment = F.col(SEGMENT)
+        n_passed = f"if(_cuts IS NULL, 0, {_binary_search(0, _SEARCH_WIDTH - 1)})"
         rows = rows.withColumns({SEGMENT: F.lit(UNSPLIT), "_sort_key": F.struct(*order)})
-        n_passed = F.expr(f"if(_cuts IS NULL, 0, {_binary_search(0, SEARCH_WIDTH - 1)})")
-        strides = [1]
-        while strides[0] * SEARCH_WIDTH <= self.most_per_series:
-            strides.insert(0, strides[0] * SEARCH_WIDTH)
-        for stride in strides:
-            offset = segment % (stride * SEARCH_WIDTH)
-            digit = (
-                self.cuts.where((segment % stride == 0) & (offset > 0))
-                .groupBy(*self.keys, (segment - offset).alias(SEGMENT))
-                .agg(F.sort_array(F.collect_list("starts_at")).alias("_cuts"))
-            )
+        for stride in reversed([s for s in _STRIDES if s <= self.most_per_series]):
+            level = self.tree.where(f"stride = {stride}").select(*self.keys, SEGMENT, "_cuts")
             rows = (
-                rows.join(F.broadcast(digit), [*self.keys, SEGMENT], "left")
-                .withColumn(SEGMENT, segment + stride * n_passed)
+                rows.join(F.broadcast(level), [*self.keys, SEGMENT], "left")
+                .withColumn(SEGMENT, F.expr(f"{SEGMENT} + {stride} * {n_passed}"))
                 .drop("_cuts")
             )
         return rows.drop("_sort_key")
 
     def repeat(self, per_series: DataFrame) -> DataFrame:
         """Repeat the rows of a per-series table for each segment of their series."""
-        numbers = self.cuts.select(*self.keys, SEGMENT)
-        return per_series.join(numbers, list(self.keys), "left").fillna({SEGMENT: UNSPLIT})
+        numbers = f"explode(sequence({SEGMENT} + stride, {_LAST_OF_NODE}, stride)) AS {SEGMENT}"
+        segments = self.tree.selectExpr(*self.keys, numbers)
+        return per_series.join(segments, list(self.keys), "left").fillna({SEGMENT: UNSPLIT})
 
 
 def _binary_search(low: int, high: int) -> str:
@@ -83,23 +79,37 @@ def _binary_search(low: int, high: int) -> str:
 
 
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
-    """Choose cuts for the series of ``rows`` that are too long for one task, if there are any."""
-    rows = rows.select(*keys, *order)
-    wanted = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    per_segment = min(SAMPLES_PER_SEGMENT, wanted)
+    """Choose cuts for the series of ``rows`` that are too long for one task, if there are any.
+
+    Finding that there are none takes one scan of the key columns.
+    """
+    segment_rows = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    per_segment = min(SAMPLES_PER_SEGMENT, segment_rows)
+    fraction = per_segment / segment_rows
+    lengths = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    (n_sampled,) = lengths.where(f"count > {per_segment}").agg(F.sum("count")).first()
+    if n_sampled is None:
+        return None
 
-    lengths = rows.sample(per_segment / wanted, seed=0).groupBy(*keys).count()
-    if lengths.where(F.col("count") > per_segment).isEmpty():
+    fraction *= min(1.0, MAX_FULL_SEGMENTS * per_segment / n_sampled)
+    sample = rows.select(*keys, *order).sample(fraction, seed=0)
+    tree = checkpoint(_search_tree(_cuts(sample, keys, order, per_segment), keys))
+    n_cuts, most_per_series, copies = tree.selectExpr(
+        "sum(size(_cuts))", f"max({_LAST_OF_NODE})", "max(copies)"
+    ).first()
+    if n_cuts is None:
         return None
+    if n_cuts > MAX_CUTS:
+        raise JobError(f"The input has grown while it was read and needs {n_cuts} segments.")
+    return Segments(tree, tuple(keys), most_per_series, has_heavy_copies=copies > 2)
 
-    segment_rows = max(wanted, math.ceil(rows.count() / MAX_FULL_SEGMENTS))
+
+def _cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str], every: int) -> DataFrame:
+    """Every so many-th sort key of each long series. The first is all nulls, before any row."""
     series = Window.partitionBy(*keys)
-    rank = F.col("_rank")
-    # A series' first cut is all nulls, which sorts before any row.
-    starts_at = F.struct(*[F.when(rank > 0, F.col(name)).alias(name) for name in order])
-    cuts = checkpoint(
-        rows.sample(per_segment / segment_rows, seed=0)
-        .groupBy(*keys, *order)
+    starts_at = ", ".join(f"if(_rank > 0, {name}, NULL) AS {name}" for name in order)
+    return (
+        sample.groupBy(*keys, *order)
         .count()
         .withColumns(
             {
@@ -108,15 +118,19 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
                 "copies": F.max("count").over(series),
             }
         )
-        .where((F.col("_sampled") > per_segment) & (rank % per_segment == 0))
-        .select(
-            *keys,
-            (rank / per_segment + 1).cast("int").alias(SEGMENT),
-            starts_at.alias("starts_at"),
-            "copies",
+        .where(f"_sampled > {every} AND _rank % {every} = 0")
+        .selectExpr(
+            *keys, f"int(_rank div {every}) + 1 AS number", f"struct({starts_at}) AS cut", "copies"
         )
     )
-    most_per_series, copies = cuts.agg(F.max(SEGMENT), F.max("copies")).first()
-    if most_per_series is None:
-        return None
-    return Segments(cuts, tuple(keys), most_per_series, has_heavy_copies=copies > 2)
+
+
+def _search_tree(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cut belongs to the level of its number's last digit that is not 0."""
+    stride = f"array_max(filter(array{_STRIDES}, stride -> number % stride = 0))"
+    parent = F.expr(f"number - number % (stride * {_SEARCH_WIDTH})")
+    return (
+        cuts.withColumn("stride", F.expr(stride))
+        .groupBy(*keys, "stride", parent.alias(SEGMENT))
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"), F.max("copies").alias("copies"))
+    )

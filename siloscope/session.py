@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from siloscope.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -61,6 +63,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint at a broadcast of narrow, cheap rows if they are few; otherwise a join shuffles."""
+    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -34,7 +34,8 @@ def _cells(line: Column) -> Column:
 
     def unquoted(cell: Column) -> Column:
         inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), unescaped).otherwise(cell)
 
     pattern = F.lit(rf',((?:"{_QUOTED_TEXT}"?)?[^,]*)')
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), pattern), unquoted)

@@ -117,7 +117,8 @@ def parse(pulls: DataFrame) -> DataFrame:
         .when(F.col("ts").isNull(), fault("created_at", raw["created_at"]))
     )
     for field, name in CHANNEL_FIELDS.items():
-        first_fault = first_fault.when(parsing.is_garbled(raw[field], name), fault(field, raw[field]))
+        garbled = parsing.is_garbled(raw[field], name)
+        first_fault = first_fault.when(garbled, fault(field, raw[field]))
     return typed.withColumn("fault", first_fault).select(
         "pull_id",
         "silo_id",

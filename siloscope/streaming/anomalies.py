@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siloscope.functions.values import holds
 from siloscope.models.detectors import FleetDetector
-from siloscope.operators.anomalies import category
+from siloscope.operators.anomalies import category, verdict
 from siloscope.operators.cleaning import READING_ID, READING_ORDER, normalise
 from siloscope.operators.features import FEATURES, MAX_FRAME, with_features
 from siloscope.operators.upserts import KeyedTable
@@ -84,7 +84,7 @@ class AnomalyScoring(RollingFeatures):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.detector = FleetDetector.load(workspace)
-        self.verdict = self.detector.verdict()
+        self.verdict = verdict(self.detector.cutoff())
         self.log = workspace.table("live_anomalies")
 
     def _enrich(self, features: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ class _BootJob(StreamJob):
         )
         return apply_rules(boot_series(unseen), {name: F.col(f"last_{name}") for name in CLIMATE})
 
-    def _commit(self, states: DataFrame, entries: DataFrame, batch_id: int, **memory: Column) -> None:
+    def _commit(
+        self, states: DataFrame, entries: DataFrame, batch_id: int, **memory: Column
+    ) -> None:
         """Append ``entries``, and remember ``memory`` as of each boot's last sample."""
         memory = {f"last_{name}": F.col(name) for name in ("uptime_ms", *CLIMATE)} | memory
         boots = states.groupBy(*BOOT).agg(

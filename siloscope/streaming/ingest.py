@@ -64,7 +64,7 @@ class FeedUpsert(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(feeds.parse(use_all_cores(batch, "pull_id"))) as parsed:
-            entries = feeds.valid_entries(parsed).withColumn("first_fetched_at", F.col("fetched_at"))
+            entries = feeds.valid_entries(parsed).selectExpr("*", "fetched_at AS first_fetched_at")
             concurrently(
                 self.spark,
                 partial(self.readings.upsert, self._winners(entries), batch_id),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siloscope.sources.storage import Workspace, require
 from siloscope.sources.tables import SCHEMAS
 
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

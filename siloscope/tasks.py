@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,10 +47,22 @@ def per_group_pair(
     return pairs.applyInArrow(lambda a, b: conform(work(a, b) if a and b else None), schema)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few local rows as a DataFrame. Going through Arrow starts no Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(1)
+
+
 def ascending(table: pa.Table, *names: str) -> pa.Table:
     return table.sort_by([(name, "ascending") for name in names])
 
 
+def blocks(length: int, size: int) -> list[slice]:
+    """Consecutive slices of at most ``size`` that cover ``length`` items."""
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each."""
     return pc.list_flatten(vectors).to_numpy().reshape(-1, width)

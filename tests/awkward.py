@@ -45,7 +45,8 @@ def silo(silo_id: int = 1, seconds=None, **sensors) -> list[tuple]:
     harmless = {"temperature": 22.0, "humidity": 40.0, "gas_value": 30.0, "motion": 0}
     columns = [sensors.get(name, [value] * count) for name, value in harmless.items()]
     times = map(at, seconds or range(0, 20 * count, 20))
-    return [(silo_id, n, ts, *values, ts) for n, (ts, *values) in enumerate(zip(times, *columns), 1)]
+    numbered = enumerate(zip(times, *columns), start=1)
+    return [(silo_id, entry_id, ts, *values, ts) for entry_id, (ts, *values) in numbered]
 
 
 def _wander(dice: random.Random, count: int, level: float, step: float, edges: tuple) -> list:
@@ -97,7 +98,8 @@ def readings(dice: random.Random) -> list[tuple]:
 
 def loop_samples(dice: random.Random) -> list[tuple]:
     rows = []
-    for silo_id, boot_id, count in [(BUSY_SILO, 1, 900), (BUSY_SILO, 2, 200), (4, 1, 150), (5, 9, 1)]:
+    boots = [(BUSY_SILO, 1, 900), (BUSY_SILO, 2, 200), (4, 1, 150), (5, 9, 1)]
+    for silo_id, boot_id, count in boots:
         uptime = 0
         for temperature, humidity, gas, motion in zip(*_sensors(dice, count)):
             uptime += dice.choice([1, 100, 999, 1000, 1000, 1000, 5000, 20_000])
@@ -111,7 +113,7 @@ def loop_samples(dice: random.Random) -> list[tuple]:
 # Deliberately corrupted values and times, made up for the tests, beside valid ones.
 NUMBERS = ["22.5", "48", " 7 ", "0\r\n\r\n", "+1.5e1", "22.", ".5", "-1.9", "nan", "NaN "] * 6
 NON_NUMBERS = ["", "ovf", "24,5", "77.0F", "inf", "1e9", "1.2.3", "1 2", "２５", "0x1F", "."]
-NON_TIMES = ["", "pending", "2025-02-30{}10:00:00+00:00", "2025-03-01{}24:00:00+00:00", "2025-03-01"]
+NON_TIMES = ["", "soon", "2025-02-30{}10:00:00+00:00", "2025-03-01{}24:00:00+00:00", "2025-03-01"]
 
 
 def _time_text(dice: random.Random, separator: str, zones: list[str]) -> str:
@@ -134,7 +136,8 @@ def feed_pulls(dice: random.Random) -> list[tuple]:
             }
             for _ in range(dice.randrange(1, 40))
         ]
-        bodies.append(json.dumps({"channel": {"id": 1}, "feeds": entries}, indent=dice.choice([None, 1])))
+        response = {"channel": {"id": 1}, "feeds": entries}
+        bodies.append(json.dumps(response, indent=dice.choice([None, 1])))
     whole = bodies[0]
     bodies += [None, "", "-1", "null", "[]", f"[{whole}]", "{}", "<html>", whole[:-1], whole[:200]]
     bodies += [whole + " x", whole + whole, '{"feeds":null}', '{"feeds":[ ]}', '{"feeds":{}}']
@@ -154,7 +157,8 @@ def csv_snapshots(dice: random.Random) -> list[tuple]:
         'timestamp,temperature,humidity,humidity,"a,b",note,note',
         "timestamp,Temperature, humidity,gas_value",
     ]
-    cells = [*NUMBERS[:3] * 9, *NUMBERS[4:10] * 3, *NON_NUMBERS, '"3.5"', '"2,5"', '"a ""b"""', '""']
+    cells = [*NUMBERS[:3] * 9, *NUMBERS[4:10] * 3, *NON_NUMBERS]
+    cells += ['"3.5"', '"2,5"', '"a ""b"""', '""']
     contents = ["", BOM, "\n\r\n", headers[0], headers[0] + "\n"]
     for header in headers * 3:
         names = header.replace('"a,b"', "a").split(",")
@@ -176,7 +180,8 @@ def csv_snapshots(dice: random.Random) -> list[tuple]:
 
 
 def upload_posts(dice: random.Random) -> list[tuple]:
-    names = ["field1", "field2", "field3", "field4"] * 3 + ["subfield1", "FIELD2", "field5", " field1"]
+    names = ["field1", "field2", "field3", "field4"] * 3
+    names += ["subfield1", "FIELD2", "field5", " field1"]
     bodies = [None, "", "ping", "field1", "&field1=1=2", "&" * 5000 + "field2=5"] + [
         "".join(f"&{name}={dice.choice(NUMBERS + NON_NUMBERS)}" for name in dice.sample(names, 4))
         for _ in range(200)
@@ -189,10 +194,11 @@ def fan_controllers(dice: random.Random) -> list[tuple]:
     weights = [(1, 0, 0, 0, 0, 0), (0, 0, 0, 0, 0, 0), (-50, 1, 0, 0, 0, 0), (60, -1, 0, 0, 0, 0)]
     weights += [(math.nan, 1, 0, 0, 0, 0), (-50, 1, 0, math.inf, 0, 0)]
     rows = [(n, n + 3, at(0), *row) for n, row in enumerate(weights)]
+    shapes = [(-28, 3), (0.5, 0.05), (0.05, 0.05), (0.01, 0.01), (2, 1), (0, 0.01)]
     for number in range(10, 40):
-        drawn = [dice.gauss(*shape) for shape in [(-28, 3), (0.5, 0.05), (0.05, 0.05), (0.01, 0.01)]]
+        drawn = [dice.gauss(*shape) for shape in shapes]
         owner = dice.choice([BUSY_SILO, -7, 11, 12, 95, 999])
-        rows.append((number, owner, at(dice.randrange(2)), *drawn, dice.gauss(2, 1), dice.gauss(0, 0.01)))
+        rows.append((number, owner, at(dice.randrange(2)), *drawn))
     return [*rows, (99, BUSY_SILO, at(9), math.nan, 0, 0, 0, 0, 0)]
 
 

@@ -15,7 +15,9 @@ def run(workspace):
     return lambda *arguments: main([*map(str, arguments), "--out", workspace.root])
 
 
-@pytest.mark.parametrize("command", ["ingest", "load-csv", "anomalies", "forecast", "fans", "refresh"])
+@pytest.mark.parametrize(
+    "command", ["ingest", "load-csv", "anomalies", "forecast", "fans", "refresh"]
+)
 def test_missing_input_is_reported_in_words(run, tmp_path, capsys, command):
     assert run(command, "--data", tmp_path / "nowhere") == 1
     assert "was not found at" in capsys.readouterr().err
@@ -27,7 +29,8 @@ def test_evaluating_without_a_controller_is_reported_in_words(run, capsys):
 
 
 def test_analyses_read_what_ingest_has_published(spark, run, small_fleet, workspace):
-    assert run("ingest", "--data", small_fleet, "--results", 12, "--days", 1, "--output", "today") == 0
+    options = ["--results", 12, "--days", 1, "--output", "today"]
+    assert run("ingest", "--data", small_fleet, *options) == 0
     assert children(spark, workspace.path("snapshots")) == ["today"]
     latest = snapshots.latest_copy(workspace).read()
     wanted = f"""{ingest_sql.FEED_INGEST_JOB} QUALIFY ts >= max(ts) OVER () - INTERVAL 24 HOURS
@@ -41,7 +44,8 @@ def test_one_saved_response_can_be_ingested(run, tmp_path, workspace):
     entry = {"created_at": "2025-03-01T10:00:00Z", "entry_id": 4, "field2": "48.5"}
     (tmp_path / "feed.json").write_text(json.dumps({"channel": {"id": 77}, "feeds": [entry]}))
     assert run("ingest", "--data", tmp_path / "feed.json") == 0
-    assert snapshots.latest_copy(workspace).read().drop("ts").first() == (77, 4, None, 48.5, None, 0)
+    latest = snapshots.latest_copy(workspace).read()
+    assert latest.drop("ts").first() == (77, 4, None, 48.5, None, 0)
 
 
 def test_a_spike_is_found_in_a_plain_csv_file(run, tmp_path, workspace):
@@ -59,7 +63,8 @@ def test_controllers_train_on_synthetic_readings_and_are_kept(run, workspace):
     assert run("controllers", "--generations", 1) == 0
     assert run("controllers", "--evaluate-only") == 0
     (comparison,) = workspace.read("comparison").collect()
-    assert comparison.reward == workspace.read("training").first().reward > comparison.baseline_reward
+    assert comparison.reward == workspace.read("training").first().reward
+    assert comparison.reward > comparison.baseline_reward
     assert workspace.read("device_settings").first().hysteresis > 0
 
 

@@ -22,10 +22,12 @@ def replay(history, weights):
     """Total reward and toggles of a linear controller, one step at a time."""
     h, on, since, reward, toggles = history[0].humidity, False, 0, 0, 0
     for seen, reading in zip(history, history[1:]):
-        observed = np.clip([1, h, seen.temperature, seen.gas_value, on, since], 0, [1, 100, 60, 1023, 1, 500])
+        observed = [1, h, seen.temperature, seen.gas_value, on, since]
+        observed = np.clip(observed, 0, [1, 100, 60, 1023, 1, 500])
         was_on, on = on, bool(observed @ weights > 0)
         since = 0 if on != was_on else since + 1
-        h = min(100, max(10, h - (0.3 + 0.5 * (h / 100)) if on else h + (reading.humidity - h) * 0.1))
+        h = h - (0.3 + 0.5 * (h / 100)) if on else h + (reading.humidity - h) * 0.1
+        h = min(100, max(10, h))
         toggles += on != was_on
         reward += comfort(h) - 0.15 * on - 0.5 * (on != was_on)
     return reward, toggles
@@ -34,8 +36,9 @@ def replay(history, weights):
 @pytest.mark.parametrize("name", ["small_fleet", "awkward_fleet"])
 def test_learned_controllers_earn_what_they_claim(spark, request, name):
     fleet = request.getfixturevalue(name)
-    readings = frame(run_sql(ingest_sql.READINGS_SNAPSHOT_EXPORT, fleet)).sort_values(["ts", "entry_id"])
-    silos = readings.fillna({"gas_value": 0}).dropna().groupby("silo_id")
+    readings = frame(run_sql(ingest_sql.READINGS_SNAPSHOT_EXPORT, fleet))
+    usable = readings.sort_values(["ts", "entry_id"]).fillna({"gas_value": 0}).dropna()
+    silos = usable.groupby("silo_id")
     rows = fans.fan_controller_training(spark, fleet).collect()
     assert len(rows) == (silos.size() > 1).sum()
     improved = []
@@ -53,7 +56,8 @@ def test_training_ignores_row_order_and_segments(spark, awkward_fleet, workspace
     readings = read_readings(spark, awkward_fleet)
     whole = train_controllers(readings, workspace.child("whole"), generations=2)
     segment_rows(400)
-    assert_same_rows(train_controllers(readings.repartition(3, "ts"), workspace, generations=2), whole)
+    shuffled = readings.repartition(3, "ts")
+    assert_same_rows(train_controllers(shuffled, workspace, generations=2), whole)
     layout = ", ".join(map(" ".join, workspace.read("controllers").dtypes))
     assert layout == SCHEMAS["fan_controllers"]
 

@@ -5,7 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from siloscope.errors import JobError, MissingInputError
-from siloscope.jobs.anomalies import detect_anomalies, score_with_saved_detector, train_fleet_detector
+from siloscope.jobs.anomalies import (
+    detect_anomalies,
+    score_with_saved_detector,
+    train_fleet_detector,
+)
 from siloscope.models import isolation
 from siloscope.models.detectors import node_table
 from siloscope.operators.features import FEATURES, feature_table
@@ -111,7 +115,7 @@ def test_row_order_and_segments_change_no_score(spark, awkward_fleet, workspace,
     with_features(whole.drop(*FEATURES), anomalies_sql.ANOMALY_FEATURES, awkward_fleet)
     segment_rows(100)
     assert_same_rows(detect_anomalies(readings.repartition(5, "humidity"), workspace), whole)
-    roots = node_table(workspace.read("forests")).where("node_id = 0")
+    roots = node_table(workspace.read("forests").select("silo_id", "forest")).where("node_id = 0")
     sizes = roots.join(workspace.read("scalers"), "silo_id")
     assert sizes.where("n_samples = least(256, n_readings)").count() == roots.count() > 0
     assert workspace.read("anomaly_log").count() == whole.where("anomaly = 1").count()
@@ -146,7 +150,8 @@ def test_a_loaded_detector_scores_as_the_trained_one(spark, awkward_fleet, works
     with pytest.raises(MissingInputError, match="No detector is saved"):
         score_with_saved_detector(readings, workspace)
     trained = train_fleet_detector(feature_table(readings), workspace)
-    assert_same_rows(score_with_saved_detector(readings, workspace).select(trained.columns), trained)
+    loaded = score_with_saved_detector(readings, workspace)
+    assert_same_rows(loaded.select(trained.columns), trained)
 
 
 def test_an_impossible_contamination_is_refused(rows_of, workspace):

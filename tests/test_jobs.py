@@ -65,7 +65,8 @@ def test_monitor_turns_uploads_into_readings(spark, awkward_fleet, workspace):
     log = monitor.monitor_devices(read_samples(spark, awkward_fleet), workspace)
     readings = workspace.read("readings")
     assert ", ".join(map(" ".join, readings.dtypes)) == SCHEMAS["readings"]
-    assert readings.select("silo_id", "entry_id").distinct().count() == log.where("uploaded").count()
+    keys = readings.select("silo_id", "entry_id").distinct()
+    assert keys.count() == log.where("uploaded").count()
     assert workspace.read("outbox").count() == log.where("notified").count() > 0
 
 
@@ -99,5 +100,6 @@ def test_a_stopped_refresh_resumes(spark, small_fleet, workspace, monkeypatch):
     assert resumed.count() == silos.ngroups
     for row in frame(resumed).itertuples():
         own = silos.get_group(row.silo_id)
-        assert (row.n_readings, row.last_ts, row.n_scored) == (len(own), own.ts.max(), len(own.dropna()))
+        assert (row.n_readings, row.last_ts) == (len(own), own.ts.max())
+        assert row.n_scored == len(own.dropna())
         assert 0 <= row.n_anomalies <= math.ceil(0.05 * row.n_scored)

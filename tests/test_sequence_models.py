@@ -18,7 +18,8 @@ from tests.comparing import assert_same_rows, frame, run_sql
 
 def spelled_out(fleet, split):
     rows = frame(run_sql(forecasts_sql.LOOKBACK_SEQUENCES, fleet)).query("split == @split")
-    return np.array([np.stack(cell) for cell in rows.history]), rows[list(sequences.SCALED)].to_numpy()
+    history = np.array([np.stack(cell) for cell in rows.history])
+    return history, rows[list(sequences.SCALED)].to_numpy()
 
 
 def held_out(fleet):
@@ -35,7 +36,8 @@ def test_fleet_regression_equals_a_direct_solution(spark, awkward_fleet, segment
     history, targets = spelled_out(awkward_fleet, "train")
     inputs = np.column_stack([history.reshape(len(history), -1), np.ones(len(history))])
     penalty = math.sqrt(0.001 * len(inputs)) * np.eye(145)[:144]
-    weights = np.linalg.lstsq(np.vstack([inputs, penalty]), np.vstack([targets, np.zeros((144, 2))]))[0]
+    wanted = np.vstack([targets, np.zeros((144, 2))])
+    weights = np.linalg.lstsq(np.vstack([inputs, penalty]), wanted)[0]
     table = forecasts.fleet_lookback_regression(spark, awkward_fleet)
     np.testing.assert_allclose(LinearForecaster.load(table).weights, weights, atol=1e-8)
     latest = table.where("target = 'temperature' AND feature = 'humidity' AND lag_steps = 1")
@@ -104,7 +106,8 @@ def test_network_gradient_matches_finite_differences():
     outputs, backward = run(weights)
     gradient = backward(outputs)
     for direction in random.normal(size=(5, lstm.N_WEIGHTS)):
-        up, down = (np.square(run(weights + step * direction)[0]).sum() / 2 for step in (1e-7, -1e-7))
+        nudged = (run(weights + step * direction)[0] for step in (1e-7, -1e-7))
+        up, down = (np.square(outputs).sum() / 2 for outputs in nudged)
         assert gradient @ direction == pytest.approx((up - down) / 2e-7, rel=1e-5)
 
 
@@ -112,7 +115,8 @@ def test_network_gradient_matches_finite_differences():
 def test_each_held_out_example_counts_once(spark, awkward_fleet, examples_per_window):
     history, targets = spelled_out(awkward_fleet, "test")
     training = Training(epochs=0, examples_per_window=examples_per_window)
-    model = RecurrentForecaster.fit(sequences.examples(read_readings(spark, awkward_fleet)), training)
+    examples = sequences.examples(read_readings(spark, awkward_fleet))
+    model = RecurrentForecaster.fit(examples, training)
     assert model.curve[0][2] == pytest.approx(np.square(targets - history[:, -1]).mean(), rel=1e-5)
 
 

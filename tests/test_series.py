@@ -15,7 +15,7 @@ from siloscope.series import (
     previous,
     running_count,
     running_max,
-    total_sum,
+    total,
 )
 from siloscope.series.quantiles import overall_quantile, with_quantile
 from siloscope.series.throttle import NEVER, Timer, throttle
@@ -61,12 +61,12 @@ def test_scans_see_the_whole_series(series, ordered):
         "after": following("value"),
         "place": running_count(),
         "peak": running_max("value"),
-        "total": total_sum("clock"),
+        "total": total("sum", "clock"),
     }
     expected = {}
     for key, rows in ordered.items():
         known = [(n, value) for _, _, n, value in rows if value is not None]
-        total = sum(row[1] for row in rows)
+        overall = sum(row[1] for row in rows)
         for n in range(len(rows)):
             so_far = [value for at, value in known if at <= n]
             expected[key, n] = (
@@ -75,7 +75,7 @@ def test_scans_see_the_whole_series(series, ordered):
                 next((value for at, value in known if at > n), None),
                 n + 1,
                 max(so_far, default=None),
-                total,
+                overall,
             )
     assert by_row(series.scan(**scans), *scans) == expected
 
@@ -94,7 +94,7 @@ def test_overlap_reaches_across_nearly_empty_segments(series, ordered):
 
 def test_runs_continue_across_cuts(series, ordered):
     label = F.coalesce(F.col("value") % 2, F.lit(2))
-    runs = series.runs(label, F.min("id"), F.count("*"), of=[1, 2]).collect()
+    runs = series.with_runs(label, of=[1, 2]).per_run(F.min("id"), F.count("*")).collect()
     expected = []
     for key, rows in ordered.items():
         for kind, run in groupby(rows, lambda row: 2 if row[3] is None else row[3] % 2):

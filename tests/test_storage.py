@@ -27,8 +27,9 @@ def test_a_table_can_be_replaced_from_itself(spark, workspace):
 
 def test_a_failed_write_leaves_the_table_readable(spark, workspace):
     workspace.save("t", spark.range(3))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('power cut')) AS id")
     with pytest.raises(Exception, match="power cut"):
-        workspace.save("t", spark.range(9).selectExpr("if(id < 8, id, raise_error('power cut')) id"))
+        workspace.save("t", failing)
     assert ids(workspace.read("t")) == [0, 1, 2]
     workspace.save("t", spark.range(1))
     assert ids(workspace.read("t")) == [0]

@@ -54,7 +54,8 @@ def test_a_crash_between_write_and_commit_repeats_nothing(
 
 def test_a_late_trigger_joins_two_sessions(rows_of, workspace):
     def triggers(*seconds):
-        return rows_of("loop_samples", [(1, 1, s * 1000, at(s), 20.0, 40.0, 99, 0) for s in seconds])
+        samples = [(1, 1, 1000 * second, at(second), 20.0, 40.0, 99, 0) for second in seconds]
+        return rows_of("loop_samples", samples)
 
     job = AlertSessions(workspace)
     deliver(job, triggers(0, 120, 181))
