@@ -13,9 +13,15 @@ AR_TERMS = 5
 MA_TERMS = 2
 
 _MAX_ITERATIONS = 100
-_MAX_HALVINGS = 12
-_TOLERANCE = 1e-8
-_MA_LIMIT = 0.999
+_STEP_LENGTHS = 0.25 ** np.arange(7)
+_TOLERANCE = 1e-7
+
+# The most by which the error recursion may amplify its start before its sums become unreliable.
+_MAX_AMPLIFICATION = 1e3
+
+# In forecasts, past errors fade at least this fast per step. Longer memories fit the training
+# bins better but predict held-out ones worse.
+_FORECAST_ROOT = 0.7
 
 
 class Fit(NamedTuple):
@@ -59,40 +65,51 @@ def fit_ar(differences: np.ndarray, order: int) -> Fit:
     return _best_ar(_lagged(differences)[:, : order + 1], np.zeros(0))
 
 
-def fit_arma(differences: np.ndarray) -> Fit:
-    """Gauss-Newton descent from the pure autoregression, over invertible moving averages."""
+def fit_arma(differences: np.ndarray, max_root: float | None = None) -> Fit:
+    """Gauss-Newton descent from the pure autoregression to a local minimum of the squared errors.
+
+    ``max_root`` limits the moving average's roots; by default only numerical safety does. Some
+    limit is needed, since the errors often keep falling as the recursion turns explosive.
+    """
     lagged = _lagged(differences)
+    max_root = max_root or _MAX_AMPLIFICATION ** (1 / len(lagged))
     best = _best_ar(lagged, np.zeros(MA_TERMS))
     for _ in range(_MAX_ITERATIONS):
         earlier = np.concatenate([np.zeros(MA_TERMS), best.errors])
         slopes = _undo_ma(np.column_stack([earlier[1:-1], earlier[:-2], lagged[:, 1:]]), best.ma)
-        step = np.linalg.lstsq(slopes, best.errors)[0][:MA_TERMS]
-        step /= max(1.0, np.abs(step).max())
-        previous, best = best, _descend(lagged, best, step)
-        if best.sse >= previous.sse * (1 - _TOLERANCE):
+        newton = np.linalg.lstsq(slopes, best.errors)[0][:MA_TERMS]
+        # Where the limit blocks that step, the steepest one can still slide along the limit.
+        steepest = slopes[:, :MA_TERMS].T @ best.errors
+        enough = best.sse * (1 - _TOLERANCE)
+        for step in (newton, steepest / (np.abs(steepest).max() or 1.0)):
+            best = _descend(lagged, best, step, max_root)
+            if best.sse < enough:
+                break
+        else:
             break
     return best
 
 
-def _descend(lagged: np.ndarray, fit: Fit, step: np.ndarray) -> Fit:
+def _descend(lagged: np.ndarray, fit: Fit, step: np.ndarray, max_root: float) -> Fit:
     """The first of ever shorter steps that lowers the error, or else the fit as it is."""
-    for halvings in range(_MAX_HALVINGS):
-        trial = _best_ar(lagged, _invertible(fit.ma + step / 2**halvings))
+    step = step / max(1.0, np.abs(step).max())
+    for length in _STEP_LENGTHS:
+        trial = _best_ar(lagged, _limit_roots(fit.ma + length * step, max_root))
         if trial.sse < fit.sse:
             return trial
     return fit
 
 
-def _invertible(ma: np.ndarray) -> np.ndarray:
-    """Move coefficients into the triangle within which past errors die out."""
-    second = min(max(ma[1], -_MA_LIMIT), _MA_LIMIT)
-    bound = (1 + second) * _MA_LIMIT
+def _limit_roots(ma: np.ndarray, radius: float) -> np.ndarray:
+    """Move the coefficients into the triangle in which both roots lie within ``radius``."""
+    second = min(max(ma[1], -(radius**2)), radius**2)
+    bound = radius + second / radius
     return np.array([min(max(ma[0], -bound), bound), second])
 
 
 def fit_stable(differences: np.ndarray) -> Fit:
     """The full model if its forecasts settle down, else the longest autoregression that does."""
-    fit, order = fit_arma(differences), AR_TERMS
+    fit, order = fit_arma(differences, _FORECAST_ROOT), AR_TERMS
     while np.any(np.abs(np.roots([1, *-fit.ar])) >= 1):
         fit, order = fit_ar(differences, order), order - 1
     return fit

@@ -30,9 +30,12 @@ _NODE_COLUMNS = "tree_id int, node_id int, depth int, feature int, threshold dou
 
 
 def _points(rows: pa.Table | pa.RecordBatch, scaler: dict) -> np.ndarray:
-    """The standardised features of rows as a matrix."""
+    """The standardised features of rows as a matrix.
+
+    They are rounded first, so that no tree splits on the last bits of otherwise equal values.
+    """
     mean, deviation = ([scaler[part][name] for name in FEATURES] for part in ("mean", "deviation"))
-    values = np.column_stack([rows[name].to_numpy() for name in FEATURES])
+    values = np.column_stack([rows[name].to_numpy() for name in FEATURES]).round(9)
     return (values - mean) / np.where(np.less(deviation, MIN_DEVIATION), np.inf, deviation)
 
 

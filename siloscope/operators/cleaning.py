@@ -1,6 +1,7 @@
 """From stored rows to clean series: repeats, misreads, gaps and competing versions."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,6 +124,7 @@ def before_last_reading(readings: DataFrame, days: float) -> Column:
     return F.timestamp_micros(F.lit(last - round(days * DAY)))
 
 
-def within_last_days(readings: DataFrame, days: float) -> DataFrame:
-    """The rows at most ``days`` older than the table's newest one."""
-    return readings.where(F.col("ts") >= before_last_reading(readings, days))
+def within_last_days(readings: DataFrame, days: float, as_of: datetime | None = None) -> DataFrame:
+    """The rows at most ``days`` older than ``as_of``, by default the table's newest row."""
+    since = as_of - timedelta(days) if as_of else before_last_reading(readings, days)
+    return readings.where(F.col("ts") >= since)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from siloscope.functions.clock import seconds_between, utc_day
 from siloscope.functions.values import percent
 from siloscope.operators.cleaning import distinct_readings, silo_series
-from siloscope.series import Series, following, latest, previous, running_count, running_max
+from siloscope.series import Series, following, latest, previous, running_count, running_max, total
 from siloscope.series.quantiles import quantile, ranked, value_counts, with_quantile
-from siloscope.session import checkpoint
 from siloscope.settings import MEASURES, SENSORS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -38,25 +37,19 @@ def describe(readings: DataFrame) -> DataFrame:
     """
     keys = ["silo_id", "sensor"]
     counts = value_counts(readings.unpivot("silo_id", MEASURES, "sensor", "value"), keys, "value")
-    extent = ranked(counts, keys).groupBy(*keys).agg(
-        F.sum("count").alias("n"),
+    known = ranked(counts, keys, overall=total("sum", F.col("value") * F.col("count")))
+    with_dead_sensors = known.unionByName(
+        counts.where("value IS NULL").select(*keys), allowMissingColumns=True
+    )
+    squares = "if(min(value) < max(value), sum(count * pow(value - overall / n_values, 2)), 0)"
+    return with_dead_sensors.groupBy(*keys).agg(
+        F.expr("nvl(sum(count), 0) AS n"),
+        F.expr("max(overall / n_values) AS mean"),
+        F.expr(f"sqrt(try_divide({squares}, sum(count) - 1)) AS std"),
         F.min("value").alias("min_value"),
         *[quantile(level).alias(name) for name, level in QUARTILES.items()],
         F.max("value").alias("max_value"),
     )
-    # Offsets from the median lose no precision, and are exactly 0 for a constant sensor.
-    offset, n = F.col("value") - F.col("p50"), F.col("n")
-    total, squares = F.sum(F.col("count") * offset), F.sum(F.col("count") * offset * offset)
-    return (
-        counts.join(checkpoint(extent), keys, "left")
-        .groupBy(*extent.columns)
-        .agg(
-            (F.col("p50") + total / n).alias("mean"),
-            F.sqrt(F.try_divide(squares - total * total / n, n - 1)).alias("std"),
-        )
-        .fillna({"n": 0})
-        .select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
-    )
 
 
 def missing_values(readings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siloscope.series.scans import running_sum, total
+from siloscope.series.scans import Scan, running_sum, total
 from siloscope.series.segmented import Series
 from siloscope.series.segments import SEGMENT, UNSPLIT
 from siloscope.session import checkpoint
@@ -16,14 +16,14 @@ def value_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return checkpoint(rows.groupBy(*keys, F.col(name).alias("value")).count())
 
 
-def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked(counts: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
     """The non-null rows of :func:`value_counts`, with their place in their group's sorted values.
 
-    Adds ``n_up_to``, the number of values at or below the row's, and the group's ``n_values``.
+    Adds ``n_up_to`` (the values at or below the row's), the group's ``n_values`` and any ``scans``.
     """
     values = Series.of(counts, keys, ["value"], distinct=False, required=["value"])
-    placed = values.scan(n_up_to=running_sum("count"), n_values=total("sum", "count"))
-    return placed.select(*counts.columns, "n_up_to", "n_values")
+    placed = values.scan(n_up_to=running_sum("count"), n_values=total("sum", "count"), **scans)
+    return placed.select(*counts.columns, "n_up_to", "n_values", *scans)
 
 
 def quantile(level: float) -> Column:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siloscope.errors import JobError
-from siloscope.session import checkpoint
+from siloscope.session import checkpoint, shuffle_partitions
 
 SEGMENT = "segment"
 UNSPLIT = 0
 
 SEGMENT_ROWS_SETTING = "spark.siloscope.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
+MAX_UNSPLIT_SEGMENTS = 8
 
 # Segments grow beyond the setting rather than outnumber this, which also bounds the sample. Each
 # split series adds one short last segment, so the cuts that are broadcast have a fixed limit.
@@ -79,19 +80,25 @@ def _binary_search(low: int, high: int) -> str:
 
 
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
-    """Choose cuts for the series of ``rows`` that are too long for one task, if there are any.
+    """Choose cuts for the long series of ``rows``, unless none would hold up its task.
 
-    Finding that there are none takes one scan of the key columns.
+    That is so if each fits a segment or, up to a few segments, a task's fair share of all rows.
+    Finding this out takes one scan of the key columns.
     """
-    segment_rows = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    spark = rows.sparkSession
+    segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     per_segment = min(SAMPLES_PER_SEGMENT, segment_rows)
     fraction = per_segment / segment_rows
     lengths = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    (n_sampled,) = lengths.where(f"count > {per_segment}").agg(F.sum("count")).first()
-    if n_sampled is None:
+    longest, n_all, n_in_long = lengths.selectExpr(
+        "max(count)", "sum(count)", f"sum(count) FILTER (WHERE count > {per_segment})"
+    ).first()
+    if n_in_long is None:
+        return None
+    if longest <= min(n_all / shuffle_partitions(spark), MAX_UNSPLIT_SEGMENTS * per_segment):
         return None
 
-    fraction *= min(1.0, MAX_FULL_SEGMENTS * per_segment / n_sampled)
+    fraction *= min(1.0, MAX_FULL_SEGMENTS * per_segment / n_in_long)
     sample = rows.select(*keys, *order).sample(fraction, seed=0)
     tree = checkpoint(_search_tree(_cuts(sample, keys, order, per_segment), keys))
     n_cuts, most_per_series, copies = tree.selectExpr(

@@ -85,6 +85,8 @@ class Table:
         self.merge = merge
         self.file_format = file_format
         self.options = CSV_OPTIONS if file_format == "csv" else {}
+        # A stream is its table's only writer, so it need not list the folder for every batch.
+        self._appended: list[Version] = []
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished writes that make up the table, newest first."""
@@ -112,7 +114,9 @@ class Table:
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The table as it was before a batch, also if that batch has been written already."""
-        versions = self.versions(before=batch_id)
+        versions = self._appended
+        if not versions or versions[0].number >= batch_id:
+            versions = self.versions(before=batch_id)
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._load(versions)
@@ -125,23 +129,22 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream. A batch that comes again after a restart is skipped."""
-        self._append(rows, batch_id, self.versions())
+        self._appended = self._appended or self.versions()
+        if self._appended and self._appended[0].number >= batch_id:
+            # A stream's own state only moves on if the batch is computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            self._appended.insert(0, self._write(rows, batch_id, whole=False))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Add one batch of changed rows, at a cost that follows the batch and not the table.
 
         Readers merge the changes in; every few batches they are folded into a whole version.
         """
-        versions = self._append(changes, batch_id, self.versions())
-        if len(versions) > COMPACT_AFTER:
-            self._write(self._load(versions), versions[0].number, whole=True)
-
-    def _append(self, rows: DataFrame, batch_id: int, versions: list[Version]) -> list[Version]:
-        if versions and versions[0].number >= batch_id:
-            # A stream's own state only moves on if the batch is computed.
-            rows.write.save(format="noop", mode="append")
-            return versions
-        return [self._write(rows, batch_id, whole=False), *versions]
+        self.append(changes, batch_id)
+        if len(self._appended) > COMPACT_AFTER:
+            merged = self._load(self._appended)
+            self._appended = [self._write(merged, self._appended[0].number, whole=True)]
 
     def _write(self, rows: DataFrame, number: int, whole: bool) -> Version:
         path = f"{self.path}/{number:010d}-{'all' if whole else 'batch'}-{uuid.uuid4().hex[:8]}"

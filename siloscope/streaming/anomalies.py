@@ -10,9 +10,8 @@ from siloscope.functions.values import holds
 from siloscope.models.detectors import FleetDetector
 from siloscope.operators.anomalies import category, verdict
 from siloscope.operators.cleaning import READING_ID, READING_ORDER, normalise
-from siloscope.operators.features import FEATURES, MAX_FRAME, with_features
+from siloscope.operators.features import FEATURES, MAX_FRAME, complete_series, with_features
 from siloscope.operators.upserts import KeyedTable
-from siloscope.series import Series
 from siloscope.session import cached, concurrently
 from siloscope.settings import SENSORS
 from siloscope.sources.storage import Workspace
@@ -41,20 +40,13 @@ class RollingFeatures(StreamJob):
         self.table = workspace.table(self.table_name)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        tails = self.tails.read_before(batch_id)
+        tails = self.tails.read_before(batch_id).join(batch.select("silo_id").distinct(), "silo_id")
+        readings = normalise(batch, SENSORS).unionByName(tails.select("silo_id", F.inline("tail")))
         last_seen = F.array_max("tail").dropFields(*SENSORS).alias("last_seen")
-        fresh = (
-            normalise(batch, SENSORS)
-            .dropna(subset=SENSORS)
-            .join(tails.select("silo_id", last_seen), "silo_id", "left")
-            .where(~holds(F.struct(*READING_ORDER) <= F.col("last_seen")))
-            .select(*READING_ID, *SENSORS, F.lit(True).alias("is_fresh"))
-        )
-        earlier = tails.join(batch.select("silo_id").distinct(), "silo_id").select(
-            "silo_id", F.inline("tail"), F.lit(False).alias("is_fresh")
-        )
-        series = Series.of(fresh.unionByName(earlier), ["silo_id"], READING_ORDER)
-        with cached(self._enrich(with_features(series, adaptive=False).rows)) as rows:
+        features = with_features(complete_series(readings), adaptive=False)
+        features = features.attach(tails.select("silo_id", last_seen))
+        is_fresh = ~holds(F.struct(*READING_ORDER) <= F.col("last_seen"))
+        with cached(self._enrich(features.rows)) as rows:
             new_tails = (
                 rows.where(F.col("length") - F.col("position") < MAX_FRAME - 1)
                 .groupBy("silo_id")
@@ -63,7 +55,7 @@ class RollingFeatures(StreamJob):
             concurrently(
                 self.spark,
                 partial(self.tails.upsert, new_tails, batch_id),
-                *self._writes(rows.where("is_fresh"), batch_id),
+                *self._writes(rows.where(is_fresh), batch_id),
             )
 
     def _enrich(self, features: DataFrame) -> DataFrame:

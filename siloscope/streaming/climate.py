@@ -1,13 +1,13 @@
 """Streams that maintain aggregates of readings, which may arrive late and out of order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siloscope.functions.clock import BIN, period_start
 from siloscope.operators.alerts import current_state
-from siloscope.operators.cleaning import distinct_readings
-from siloscope.operators.resampling import bin_means
+from siloscope.operators.cleaning import READING_ID, normalise
+from siloscope.operators.resampling import climate_means
 from siloscope.operators.upserts import KeyedTable
-from siloscope.settings import CLIMATE
+from siloscope.settings import BIN_MINUTES, CLIMATE
 from siloscope.sources.storage import Workspace
 from siloscope.streaming.job import StreamJob
 
@@ -43,12 +43,26 @@ class LatestState(_UpsertedAggregate):
 
 
 class Resample(_UpsertedAggregate):
-    """Keeps 20-minute means in ``bins``. Readings come days late, so no bin is ever closed."""
+    """Keeps 20-minute means in ``bins``.
+
+    Readings can come days late, so by default no bin is ever closed. A ``lateness`` such as
+    '3 days' bounds the state instead, at the price of ignoring readings that come later still.
+    """
 
     table_name = "bins"
     keys = ("silo_id", "bucket_ts")
 
+    def __init__(self, workspace: Workspace, lateness: str | None = None):
+        super().__init__(workspace)
+        self.lateness = lateness
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return bin_means(distinct_readings(stream, CLIMATE)).select(
-            "silo_id", period_start("bin", BIN).alias("bucket_ts"), "n_readings", *CLIMATE
+        if self.lateness:
+            stream = stream.withWatermark("ts", self.lateness)
+        return (
+            normalise(stream, CLIMATE)
+            .dropDuplicates(list(READING_ID))
+            .groupBy("silo_id", F.window("ts", f"{BIN_MINUTES} minutes"))
+            .agg(*climate_means())
+            .select("silo_id", F.col("window.start").alias("bucket_ts"), "n_readings", *CLIMATE)
         )

@@ -45,10 +45,9 @@ class _BootJob(StreamJob):
 
     def _resume(self, batch: DataFrame, batch_id: int) -> Series:
         """The states of the samples not seen before, beside what is remembered of their boot."""
-        unseen = batch.join(self.memory.read_before(batch_id), list(BOOT), "left").where(
-            ~holds(F.col("uptime_ms") <= F.col("last_uptime_ms"))
-        )
-        return apply_rules(boot_series(unseen), {name: F.col(f"last_{name}") for name in CLIMATE})
+        samples = boot_series(batch).attach(self.memory.read_before(batch_id))
+        unseen = samples.where(~holds(F.col("uptime_ms") <= F.col("last_uptime_ms")))
+        return apply_rules(unseen, {name: F.col(f"last_{name}") for name in CLIMATE})
 
     def _commit(
         self, states: DataFrame, entries: DataFrame, batch_id: int, **memory: Column

@@ -13,8 +13,13 @@ from siloscope.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 2
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -65,13 +70,15 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.write)
         )
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+        # A query copies the session's settings when it starts.
+        unset = [name for name in _STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, _STATE_DEFAULTS[name])
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def replay(self, rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
         """Backfill from a stored table, and return the result.

@@ -71,6 +71,9 @@ def test_fitted_coefficients_beat_the_autoregression(spark, fleet, series):
         assert (row.n, len(row.ar), len(row.ma)) == (len(d) - 5, 5, 2)
         assert row.sse == pytest.approx(np.square(plain_errors(d, row.ar, row.ma)).sum(), rel=1e-9)
         assert row.aic == pytest.approx(row.n * math.log(max(row.sse / row.n, 1e-12)) + 16)
+        nudged = np.array(row.ar + row.ma) + 1e-3 * np.vstack([np.eye(7), -np.eye(7)])
+        allowed = [c for c in nudged if np.abs(np.roots([1, *c[5:]])).max() ** row.n < 1000.001]
+        assert min(np.square(plain_errors(d, c[:5], c[5:])).sum() for c in allowed) >= row.sse
         ratios.append(row.sse / autoregression(d, 5)[1])
     assert max(ratios) <= 1 + 1e-9 and np.median(ratios) <= 0.999
 

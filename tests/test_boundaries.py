@@ -130,6 +130,11 @@ def test_more_recent_readings_than_spark_trims_on_its_own(rows_of, segment_rows)
     assert values(recent, "entry_id", "recency") == list(range(1500, 300, -1))
 
 
+def test_last_days_can_count_back_from_a_given_time(rows_of):
+    readings = rows_of("readings", silo(seconds=[0, 1, 2]))
+    assert values(cleaning.within_last_days(readings, 1, as_of=at(86_401)), "entry_id") == [2, 3]
+
+
 def test_synthetic_waves_include_both_ends(spark):
     calm = synthetic_readings(spark, n_readings=17, noise=0)
     assert values(calm, "humidity") == pytest.approx([40, 60, 40, 20] * 4 + [40])

@@ -98,7 +98,7 @@ def test_a_single_example_is_predicted_without_training(rows_of, workspace):
 
 def test_network_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights, inputs = random.normal(0, 0.2, lstm.N_WEIGHTS), random.random((6, 3, 2))
+    weights, inputs = random.normal(0, 0.2, lstm.N_WEIGHTS), random.random((6, 2, 3))
 
     def run(at):
         return lstm.forward(at, inputs, np.random.default_rng(1))
@@ -111,7 +111,7 @@ def test_network_gradient_matches_finite_differences():
         assert gradient @ direction == pytest.approx((up - down) / 2e-7, rel=1e-5)
 
 
-@pytest.mark.parametrize("examples_per_window", [1, 50, 72])
+@pytest.mark.parametrize("examples_per_window", [1, 50, 72, 144])
 def test_each_held_out_example_counts_once(spark, awkward_fleet, examples_per_window):
     history, targets = spelled_out(awkward_fleet, "test")
     training = Training(epochs=0, examples_per_window=examples_per_window)
@@ -123,7 +123,8 @@ def test_each_held_out_example_counts_once(spark, awkward_fleet, examples_per_wi
 def test_the_network_learns_and_can_be_loaded(spark, medium_fleet, workspace):
     readings = read_readings(spark, medium_fleet)
     predictions = forecast_next_readings(readings, workspace, Training())
-    assert all(row.rmse < row.naive_rmse for row in workspace.read("prediction_errors").collect())
+    errors = workspace.read("prediction_errors").collect()
+    assert [row.rmse < 0.95 * row.naive_rmse for row in errors] == [True, True]
     loaded = RecurrentForecaster.load(workspace.read("recurrent_model"))
     again = sequences.predict_held_out(sequences.examples(readings), loaded.predict)
     columns = ["silo_id", "entry_id", "temperature_predicted", "humidity_predicted"]

@@ -9,7 +9,7 @@ from siloscope.streaming.anomalies import AnomalyScoring, RollingFeatures
 from siloscope.streaming.climate import LatestState, Resample
 from siloscope.streaming.device import AlertSessions, DeviceRules, Notifications
 from siloscope.streaming.ingest import FeedUpsert, UploadIngest
-from tests.awkward import at
+from tests.awkward import at, silo
 from tests.comparing import assert_same_rows, run_sql
 
 ANY_ORDER = "hash(*) > 0"
@@ -64,6 +64,15 @@ def test_a_late_trigger_joins_two_sessions(rows_of, workspace):
     assert [row.n_samples for row in job.result().orderBy("start_ts").collect()] == [3, 1]
 
 
+@pytest.mark.parametrize(("lateness", "mean"), [(None, 50), ("1 hour", 40)])
+def test_only_a_stated_lateness_closes_bins(rows_of, workspace, lateness, mean):
+    *on_time, late = silo(seconds=[0, 86_400, 60], humidity=[40.0, 45.0, 60.0])
+    job = Resample(workspace, lateness)
+    deliver(job, rows_of("readings", on_time))
+    deliver(job, rows_of("readings", [late]))
+    assert [row.humidity for row in job.result().orderBy("bucket_ts").collect()] == [mean, 45]
+
+
 def test_live_scoring_needs_a_saved_detector(workspace):
     with pytest.raises(MissingInputError, match="No detector is saved"):
         AnomalyScoring(workspace)
