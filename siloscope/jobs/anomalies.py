@@ -5,11 +5,17 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.models.detectors import FleetDetector, fit_forests, score_per_silo
+from siloscope.models.detectors import (
+    FleetDetector,
+    fit_fleet_forest,
+    fit_forests,
+    node_table,
+    score_per_silo,
+)
 from siloscope.operators import anomalies
 from siloscope.operators.cleaning import READING_ID
 from siloscope.operators.features import FEATURES, feature_series, feature_table, fit_scaler
-from siloscope.series.quantiles import quantile_table
+from siloscope.series.quantiles import overall_quantile, quantile_table
 from siloscope.session import broadcast_if_small, cached
 from siloscope.settings import CONTAMINATION
 from siloscope.sources.storage import Workspace
@@ -69,22 +75,33 @@ def train_fleet_detector(
     is_training: Column | None = None,
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
-    """Save a scaler, forest and cut-off fitted on the training rows of ``features``.
+    """Save as ``detector`` a scaler, forest and cut-off fitted on the training rows.
 
     Returns all rows, without their features, as scored by the copy that was loaded back.
     """
     anomalies.check_contamination(contamination)
     is_training = F.lit(True) if is_training is None else is_training
     with cached(features):
-        FleetDetector.fit(features.where(is_training), workspace)
-        detector = FleetDetector.load(workspace)
-        scores = workspace.save("raw_scores", detector.score(features).drop(*FEATURES))
-    detector.calibrate(scores.where(is_training), contamination)
-    return scores.withColumns(anomalies.verdict(detector.cutoff()))
+        training = features.where(is_training)
+        scaler = workspace.save("scaler", fit_scaler(training))
+        forest = workspace.save("forest", fit_fleet_forest(training, scaler))
+        scored = FleetDetector.load(workspace, "forest").score(features)
+        scores = workspace.save("raw_scores", scored.drop(*FEATURES))
+    cutoff = overall_quantile(scores.where(is_training), "raw_score", contamination)
+    workspace.save("detector", forest.withColumn("cutoff", F.lit(cutoff).cast("double")))
+    return scores.withColumns(anomalies.verdict(FleetDetector.load(workspace).cutoff))
+
+
+def export_fleet_forest(features: DataFrame, workspace: Workspace) -> DataFrame:
+    """Fit one forest for the fleet; write its ``scaler``, and write and return its ``nodes``."""
+    with cached(features):
+        scaler = workspace.save("scaler", fit_scaler(features))
+        forest = fit_fleet_forest(features, scaler).select("forest")
+        return workspace.save("nodes", node_table(forest))
 
 
 def score_with_saved_detector(readings: DataFrame, workspace: Workspace) -> DataFrame:
     """Score readings with the fleet detector saved in ``workspace``, and write ``scores``."""
     detector = FleetDetector.load(workspace)
     scored = detector.score(feature_table(readings))
-    return workspace.save("scores", _annotate(scored, detector.cutoff()))
+    return workspace.save("scores", _annotate(scored, detector.cutoff))

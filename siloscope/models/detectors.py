@@ -4,25 +4,23 @@ A forest only ever looks at a fixed number of readings, so Spark draws them by h
 grows it. Scoring covers every reading and is spread over segments or partitions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.errors import MissingInputError
 from siloscope.models import isolation
-from siloscope.operators.features import FEATURES, MIN_DEVIATION, fit_scaler
+from siloscope.operators.features import FEATURES, MIN_DEVIATION
 from siloscope.series import Series
-from siloscope.series.quantiles import overall_quantile
 from siloscope.session import spread
-from siloscope.settings import CONTAMINATION, SEED
+from siloscope.settings import SEED
 from siloscope.sources.storage import Workspace
-from siloscope.tasks import ascending, extended, per_group_pair, small_table
+from siloscope.tasks import ascending, extended, per_group_pair
 
 POOL_SIZE = isolation.N_TREES * isolation.TREE_SAMPLES
 
@@ -39,6 +37,11 @@ def _points(rows: pa.Table | pa.RecordBatch, scaler: dict) -> np.ndarray:
     return (values - mean) / np.where(np.less(deviation, MIN_DEVIATION), np.inf, deviation)
 
 
+def _scoring(model: dict) -> Callable[[pa.Table | pa.RecordBatch], np.ndarray]:
+    scorer = isolation.Scorer(np.frombuffer(model["forest"], isolation.NODE))
+    return lambda rows: scorer.raw_scores(_points(rows, model))
+
+
 def fit_forests(
     features: DataFrame, scalers: DataFrame, key: str, n_readings: Column, seed: int = SEED
 ) -> DataFrame:
@@ -91,64 +94,50 @@ def score_per_silo(features: Series, forests: DataFrame) -> Series:
 
     def score(rows: pa.Table, models: pa.Table) -> pa.Table:
         (model,) = models.to_pylist()
-        scorer = isolation.Scorer(np.frombuffer(model["forest"], isolation.NODE))
-        return rows.append_column("raw_score", [scorer.raw_scores(_points(rows, model))])
+        return rows.append_column("raw_score", [_scoring(model)(rows)])
 
     rows, models = spread(features.rows, *features.parts), features.per_segment(forests)
     schema = extended(rows.schema, "raw_score double")
     return features.with_rows(per_group_pair(rows, models, features.parts, score, schema))
 
 
+def fit_fleet_forest(features: DataFrame, scaler: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add a ``forest`` to the one-row scaler of all ``features``; no row if there are none."""
+    pooled = [rows.withColumn("fleet", F.lit("all")) for rows in (features, scaler)]
+    return fit_forests(*pooled, "fleet", F.lit(scaler.first().n_readings), seed).drop("fleet")
+
+
 @dataclass(frozen=True)
 class FleetDetector:
-    """One scaler and one forest for all silos, as saved in a workspace.
+    """A saved scaler, forest and cut-off for all silos.
 
-    The forest is broadcast: it has at most 200 trees of 511 nodes, under 2 MB.
+    They are stored as one row, so that a retraining replaces all three at once. The forest is
+    broadcast: it has at most 200 trees of 511 nodes, under 2 MB.
     """
 
-    workspace: Workspace
-    scaler: Row
-    nodes: Broadcast
-
-    @classmethod
-    def fit(cls, features: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
-        """Fit and save scaler and forest. Returns the saved nodes; none without training rows."""
-        scaler = workspace.save("scaler", fit_scaler(features))
-        n_readings = F.lit(scaler.first().n_readings)
-        pooled = [rows.withColumn("fleet", F.lit("all")) for rows in (features, scaler)]
-        forest = fit_forests(*pooled, "fleet", n_readings, seed).select("forest")
-        return workspace.save("nodes", node_table(forest))
+    model: Broadcast
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "FleetDetector":
-        if not workspace.table("nodes").exists():
+    def load(cls, workspace: Workspace, name: str = "detector") -> "FleetDetector":
+        table = workspace.table(name)
+        if not table.exists():
             raise MissingInputError(f"No detector is saved in {workspace.root}. Train one first.")
-        stored: pd.DataFrame = workspace.read("nodes").toArrow().to_pandas()
-        stored["feature"] = pd.Index(FEATURES).get_indexer(stored["feature"])
-        nodes = np.zeros(len(stored), isolation.NODE)
-        for name in isolation.NODE.names:
-            nodes[name] = stored[name]
-        context = workspace.spark.sparkContext
-        return cls(workspace, workspace.read("scaler").first(), context.broadcast(nodes))
+        row = table.read().first()
+        return cls(workspace.spark.sparkContext.broadcast(row.asDict(True) if row else {}))
+
+    @property
+    def cutoff(self) -> Column:
+        return F.lit(self.model.value.get("cutoff"))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``raw_score``. A detector that saw no training rows scores nothing."""
-        nodes, scaler = self.nodes, self.scaler.asDict(recursive=True)
+        model = self.model
 
         @F.arrow_udf("double")
         def raw_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scorer = isolation.Scorer(nodes.value)
-            for rows in map(pa.RecordBatch.from_struct_array, batches):
-                yield pa.array(scorer.raw_scores(_points(rows, scaler)))
+            score = _scoring(model.value)
+            for rows in batches:
+                yield pa.array(score(pa.RecordBatch.from_struct_array(rows)))
 
-        scorable = features.where(F.lit(self.scaler.n_readings > 0))
+        scorable = features if model.value else features.limit(0)
         return scorable.withColumn("raw_score", raw_score(F.struct(*FEATURES)))
-
-    def calibrate(self, scored: DataFrame, contamination: float = CONTAMINATION) -> None:
-        """Save the cut-off below which the given share of the ``scored`` training rows lies."""
-        row = (overall_quantile(scored, "raw_score", contamination),)
-        self.workspace.save("cutoff", small_table(self.workspace.spark, [row], "cutoff double"))
-
-    def cutoff(self) -> Column:
-        """The saved cut-off, as a constant."""
-        return F.lit(self.workspace.table("cutoff", schema="cutoff double").read().first().cutoff)

@@ -96,7 +96,7 @@ def trace(observed: Series, candidates: DataFrame) -> DataFrame:
         segment, pieces = ascending(segment, *READING_ORDER), []
         for leg in segment_legs.to_pylist():
             start = leg["start"] or _cold_start(segment)
-            humidity, fan, _ = _drive(segment, leg["settings"], start)
+            humidity, fan, _ = _close_loop(segment, leg["settings"], start)
             name = pa.repeat(pa.scalar(leg["candidate"], pa.string()), len(fan))
             outcome = {"candidate": name, "fan_on": fan, "humidity": humidity}
             pieces.append(pa.table({key: segment[key] for key in READING_ID} | outcome))
@@ -117,7 +117,7 @@ def _unstarted(legs: DataFrame) -> DataFrame:
 def _settled_legs(observed: Series, candidates: DataFrame) -> DataFrame:
     """One row per segment and candidate, each starting in the state in which the last ended."""
     parts = observed.parts
-    unstarted = observed.per_segment(candidates).withColumn("start", F.lit(None).cast(_STATE))
+    unstarted = _unstarted(observed.per_segment(candidates))
     first_pass = _run_legs(spread(observed.rows, *parts), parts, unstarted)
     if not observed.segments:
         return first_pass
@@ -148,7 +148,7 @@ def _run_legs(rows: DataFrame, parts: list[str], legs: DataFrame) -> DataFrame:
         segment, results = ascending(segment, *READING_ORDER), []
         for leg in segment_legs.to_pylist():
             start = leg["start"] or _cold_start(segment)
-            humidity, fan, end = _drive(segment, leg["settings"], start)
+            humidity, fan, end = _close_loop(segment, leg["settings"], start)
             outcome = {
                 "start": start,
                 "end": end,
@@ -183,7 +183,7 @@ def _decision(settings: Sequence[float]) -> Decision:
     return linear
 
 
-def _drive(
+def _close_loop(
     segment: pa.Table, settings: Sequence[float], start: dict
 ) -> tuple[np.ndarray, np.ndarray, dict]:
     """The humidity and fan state after each step of a segment, and the state at its end."""

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloscope.jobs import anomalies as jobs
-from siloscope.models.detectors import FleetDetector
 from siloscope.operators import anomalies, features
 from siloscope.operators.cleaning import READING_ID, before_last_reading
 from siloscope.operators.features import FEATURES, feature_series
 from siloscope.series import Series
-from siloscope.session import cached
 from siloscope.settings import SENSORS
 from siloscope.sources.storage import Workspace
 from siloscope.sources.tables import read_readings
@@ -39,8 +37,8 @@ def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of one isolation forest for the whole fleet."""
-    with cached(anomaly_features(spark, data_dir)) as rows:
-        return FleetDetector.fit(rows, Workspace.fresh(spark, "detector"))
+    rows = anomaly_features(spark, data_dir)
+    return jobs.export_fleet_forest(rows, Workspace.fresh(spark, "forest"))
 
 
 def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

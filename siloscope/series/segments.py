@@ -19,7 +19,10 @@ UNSPLIT = 0
 
 SEGMENT_ROWS_SETTING = "spark.siloscope.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
-MAX_UNSPLIT_SEGMENTS = 8
+
+# Splitting costs extra passes, so it starts only when the longest series exceeds a task's fair
+# share of the rows. That share counts as at least and at most this many segments.
+FAIR_SHARE_SEGMENTS = (4, 10)
 
 # Segments grow beyond the setting rather than outnumber this, which also bounds the sample. Each
 # split series adds one short last segment, so the cuts that are broadcast have a fixed limit.
@@ -82,8 +85,7 @@ def _binary_search(low: int, high: int) -> str:
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
     """Choose cuts for the long series of ``rows``, unless none would hold up its task.
 
-    That is so if each fits a segment or, up to a few segments, a task's fair share of all rows.
-    Finding this out takes one scan of the key columns.
+    Finding that out takes one scan of the key columns.
     """
     spark = rows.sparkSession
     segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
@@ -95,7 +97,8 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ).first()
     if n_in_long is None:
         return None
-    if longest <= min(n_all / shuffle_partitions(spark), MAX_UNSPLIT_SEGMENTS * per_segment):
+    least, most = (n_segments * per_segment for n_segments in FAIR_SHARE_SEGMENTS)
+    if longest <= min(max(n_all / shuffle_partitions(spark), least), most):
         return None
 
     fraction *= min(1.0, MAX_FULL_SEGMENTS * per_segment / n_in_long)

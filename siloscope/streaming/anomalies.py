@@ -76,7 +76,7 @@ class AnomalyScoring(RollingFeatures):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.detector = FleetDetector.load(workspace)
-        self.verdict = verdict(self.detector.cutoff())
+        self.verdict = verdict(self.detector.cutoff)
         self.log = workspace.table("live_anomalies")
 
     def _enrich(self, features: DataFrame) -> DataFrame:

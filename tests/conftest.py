@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from siloscope.series import SEGMENT_ROWS_SETTING
+from siloscope.series.segments import DEFAULT_SEGMENT_ROWS, SEGMENT_ROWS_SETTING, plan_segments
 from siloscope.session import CHECKPOINT_SETTING, build_session
 from siloscope.sources.storage import Workspace
 from tests import awkward
@@ -43,10 +43,19 @@ def awkward_fleet(tmp_path_factory):
 
 
 @pytest.fixture
-def segment_rows(spark):
-    """Call with a number of rows to make longer series split for the rest of the test."""
+def segment_rows(spark, monkeypatch):
+    """Call with a segment size for the rest of the test; a small one must lead to a split."""
+    plans = []
+
+    def recording(*arguments):
+        plans.append(plan_segments(*arguments))
+        return plans[-1]
+
+    monkeypatch.setattr("siloscope.series.segmented.plan_segments", recording)
     yield lambda rows: spark.conf.set(SEGMENT_ROWS_SETTING, rows)
+    size = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     spark.conf.unset(SEGMENT_ROWS_SETTING)
+    assert any(plans) or size == DEFAULT_SEGMENT_ROWS
 
 
 @pytest.fixture

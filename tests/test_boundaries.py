@@ -125,7 +125,7 @@ def test_a_full_response_is_flagged(rows_of):
 
 
 def test_more_recent_readings_than_spark_trims_on_its_own(rows_of, segment_rows):
-    segment_rows(400)
+    segment_rows(200)
     recent = cleaning.most_recent(rows_of("readings", silo(humidity=[40.0] * 1500)), count=1200)
     assert values(recent, "entry_id", "recency") == list(range(1500, 300, -1))
 

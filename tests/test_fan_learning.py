@@ -55,7 +55,7 @@ def test_learned_controllers_earn_what_they_claim(spark, request, name):
 def test_training_ignores_row_order_and_segments(spark, awkward_fleet, workspace, segment_rows):
     readings = read_readings(spark, awkward_fleet)
     whole = train_controllers(readings, workspace.child("whole"), generations=2)
-    segment_rows(400)
+    segment_rows(180)
     shuffled = readings.repartition(3, "ts")
     assert_same_rows(train_controllers(shuffled, workspace, generations=2), whole)
     layout = ", ".join(map(" ".join, workspace.read("controllers").dtypes))
@@ -66,7 +66,7 @@ def test_a_loop_that_never_forgets_is_still_exact(rows_of, workspace, segment_ro
     readings = rows_of("readings", silo(humidity=[70.0] * 900))
     policies = rows_of("fan_policies", [("band", 55, 45)])
     whole = optimise_fans(readings, policies, workspace.child("whole"))
-    segment_rows(200)
+    segment_rows(140)
     assert_same_rows(optimise_fans(readings, policies, workspace), whole)
 
 

@@ -90,7 +90,7 @@ def test_fleet_forest_is_well_formed_and_repeatable(spark, small_fleet, segment_
         left, right = nodes[node.tree_id, node.left_id], nodes[node.tree_id, node.right_id]
         assert node.feature in FEATURES and left.depth == right.depth == node.depth + 1 <= 8
         assert left.n_samples + right.n_samples == node.n_samples
-    segment_rows(150)
+    segment_rows(40)
     assert_same_rows(anomalies.isolation_forest_fit(spark, small_fleet), table)
 
 

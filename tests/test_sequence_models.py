@@ -96,6 +96,13 @@ def test_a_single_example_is_predicted_without_training(rows_of, workspace):
     assert workspace.read("linear_model").isEmpty()
 
 
+@pytest.mark.parametrize(("scale_on_training", "highest"), [(False, 81), (True, 79)])
+def test_scaling_can_leave_out_the_test_examples(rows_of, scale_on_training, highest):
+    readings = rows_of("readings", silo(humidity=list(map(float, range(82)))))
+    bounds = sequences.scaling_bounds(sequences.examples(readings, scale_on_training))
+    assert bounds.collect() == [(1, 22, 22, 0, highest)]
+
+
 def test_network_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights, inputs = random.normal(0, 0.2, lstm.N_WEIGHTS), random.random((6, 2, 3))

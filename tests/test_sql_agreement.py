@@ -1,12 +1,15 @@
 """Every query whose result can be stated in SQL returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from siloscope.series.segments import DEFAULT_SEGMENT_ROWS, SEGMENT_ROWS_SETTING
 from tests.comparing import assert_same_rows, run_sql
 
 AREAS = ("ingest", "quality", "alerts", "anomalies", "forecasts", "fans", "streams")
+SEGMENT_ROWS = {"small_fleet": DEFAULT_SEGMENT_ROWS, "awkward_fleet": 64}
 
 
 def stated_queries():
@@ -18,14 +21,30 @@ def stated_queries():
                 yield pytest.param(query, sql, id=name.lower())
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_sample_fleet(spark, small_fleet, query, sql):
-    assert_same_rows(query(spark, small_fleet), run_sql(sql, small_fleet))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started a few at a time since each leaves most cores idle."""
+
+    def run(query, data_dir, segment_rows):
+        session = spark.newSession()
+        session.conf.set(SEGMENT_ROWS_SETTING, segment_rows)
+        rows = query(session, data_dir)
+        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, fleet): pool.submit(run, query, request.getfixturevalue(fleet), SEGMENT_ROWS[fleet])
+        for query, fleet in ((case["query"], case["fleet"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_awkward_fleet_cut_into_segments(spark, awkward_fleet, segment_rows, query, sql):
-    segment_rows(100)
-    expected = run_sql(sql, awkward_fleet)
-    assert len(expected) > 0
-    assert_same_rows(query(spark, awkward_fleet), expected)
+@pytest.mark.parametrize("fleet", SEGMENT_ROWS)
+def test_query_agrees_with_sql_and_pairs_no_rows_blindly(request, results, fleet, query, sql):
+    expected = run_sql(sql, request.getfixturevalue(fleet))
+    assert len(expected) > 0 or fleet == "small_fleet"
+    actual, plan = results[query, fleet].result()
+    assert_same_rows(actual, expected)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
