@@ -14,7 +14,13 @@ from siloscope.models.detectors import (
 )
 from siloscope.operators import anomalies
 from siloscope.operators.cleaning import READING_ID
-from siloscope.operators.features import FEATURES, feature_series, feature_table, fit_scaler
+from siloscope.operators.features import (
+    FEATURES,
+    feature_series,
+    feature_table,
+    fit_scaler,
+    standardised,
+)
 from siloscope.series.quantiles import overall_quantile, quantile_table
 from siloscope.session import broadcast_if_small, cached
 from siloscope.settings import CONTAMINATION
@@ -69,6 +75,15 @@ def save_log(found: DataFrame, workspace: Workspace) -> DataFrame:
     return found.limit(0)
 
 
+def scale_features(readings: DataFrame, workspace: Workspace) -> DataFrame:
+    """Write ``features`` and each silo's ``scalers``, and return the features standardised."""
+    series = feature_series(readings)
+    features = workspace.save("features", series.rows)
+    scalers = series.per_segment(workspace.save("scalers", fit_scaler(features, ["silo_id"])))
+    scaled = features.join(scalers, series.parts).withColumns(standardised())
+    return scaled.select(*READING_ID, *FEATURES)
+
+
 def train_fleet_detector(
     features: DataFrame,
     workspace: Workspace,

@@ -44,31 +44,35 @@ def with_features(series: Series, adaptive: bool = True) -> Series:
     else:
         frame = series.window.rowsBetween(1 - MAX_FRAME, 0)
 
-    frames, sums, features = {}, {}, {}
+    frames, features = {}, {}
     for name in SENSORS:
-        values, total, squares = f"_{name}_frame", f"_{name}_total", f"_{name}_squares"
-        # Spelled-out sums compile to straight code, 2.5 times as fast as a sliding stddev_samp.
-        # Offsets from the row's own value keep them precise, and exactly 0 for equal values.
-        offsets = [f"nvl(get({values}, {index}) - {name}, 0)" for index in range(MAX_FRAME - 1)]
-        n = f"size({values})"
+        values = f"_{name}_frame"
         frames[values] = F.collect_list(name).over(frame)
-        sums[total] = F.expr(" + ".join(offsets))
-        sums[squares] = F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
-        variance = f"try_divide({squares} - {total} * {total} / {n}, {n} - 1)"
-        features[f"{name}_rolling_mean"] = f"{name} + {total} / {n}"
-        features[f"{name}_rolling_std"] = f"sqrt({variance})"
-        features[f"{name}_rate"] = f"{name} - get({values}, {n} - 2)"
+        features[f"{name}_rolling_mean"], features[f"{name}_rolling_std"] = _moments(values, name)
+        features[f"{name}_rate"] = f"{name} - get({values}, size({values}) - 2)"
     features["gas_temp_ratio"] = "try_divide(gas_value, temperature + 1e-6)"
     features["temp_hum_diff"] = "temperature - humidity"
     return (
         series.with_columns(**frames)
         .where("NOT borrowed")
-        .with_columns(**sums)
-        .with_columns(**{name: F.expr(f"nvl({value}, 0)") for name, value in features.items()})
-        .drop("borrowed", *frames, *sums)
+        .with_columns(**{name: F.expr(f"coalesce({value}, 0)") for name, value in features.items()})
+        .drop("borrowed", *frames)
     )
 
 
+def _moments(values: str, last: str) -> tuple[str, str]:
+    """SQL for the mean and sample deviation of an array that ends in the column ``last``.
+
+    Spelled-out sums compile to straight code, over twice as fast as a sliding ``stddev_samp``.
+    Offsets from the last value keep them precise, and exactly 0 for equal values.
+    """
+    offsets = [f"coalesce(get({values}, {index}) - {last}, 0D)" for index in range(MAX_FRAME - 1)]
+    n, total = f"size({values})", f"({' + '.join(offsets)})"
+    squares = " + ".join(f"pow({offset}, 2D)" for offset in offsets)
+    variance = f"try_divide({squares} - pow({total}, 2) / {n}, {n} - 1)"
+    return f"{last} + {total} / {n}", f"sqrt({variance})"
+
+
 def feature_series(readings: DataFrame, adaptive: bool = True) -> Series:
     """Each silo's complete readings with their features and the series' ``length``."""
     return with_features(complete_series(readings), adaptive).keep(*FEATURES, "length")

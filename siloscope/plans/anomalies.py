@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from siloscope.jobs import anomalies as jobs
 from siloscope.operators import anomalies, features
 from siloscope.operators.cleaning import READING_ID, before_last_reading
-from siloscope.operators.features import FEATURES, feature_series
 from siloscope.series import Series
 from siloscope.settings import SENSORS
 from siloscope.sources.storage import Workspace
@@ -29,10 +28,7 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features standardised within each silo, under a scaler that is saved for later use."""
-    series = feature_series(read_readings(spark, data_dir))
-    scalers = features.fit_scaler(series.rows, ["silo_id"])
-    scalable = series.attach(Workspace.fresh(spark, "scaler").save("scalers", scalers))
-    return scalable.with_columns(**features.standardised()).select(*READING_ID, *FEATURES)
+    return jobs.scale_features(read_readings(spark, data_dir), Workspace.fresh(spark, "scaler"))
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from siloscope.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
@@ -30,7 +32,14 @@ SESSION_DEFAULTS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on any of them."""
     builder = SparkSession.builder.appName("siloscope")
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="siloscope-")
     if in_use is None or urlsplit(folder).path not in in_use:
@@ -72,7 +81,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -93,7 +93,7 @@ def parse(snapshots: DataFrame) -> DataFrame:
         {
             "readable": _has_required_columns(),
             "n_cells": F.size("header"),
-            "place": F.struct(*[place.alias(name) for name, place in places.items()]),
+            **{f"{name}_place": place for name, place in places.items()},
         }
     )
     lines = files.select(
@@ -101,7 +101,7 @@ def parse(snapshots: DataFrame) -> DataFrame:
         F.posexplode_outer(F.when(F.col("readable"), F.col("lines"))).alias("index", "line"),
     ).withColumn("cells", _cells(F.col("line")))
 
-    cell = {name: F.get("cells", F.col("place")[name]) for name in EXPECTED_COLUMNS}
+    cell = {name: F.get("cells", f"{name}_place") for name in EXPECTED_COLUMNS}
     typed = lines.withColumns(
         {
             "ts": parsing.csv_instant(cell["timestamp"]),
@@ -121,7 +121,7 @@ def parse(snapshots: DataFrame) -> DataFrame:
         "ts",
         "temperature",
         "humidity",
-        F.when(F.col("place.gas_value") < 0, 0.0).otherwise(F.col("gas_value")).alias("gas_value"),
+        F.when(F.col("gas_value_place") < 0, 0.0).otherwise(F.col("gas_value")).alias("gas_value"),
         parsing.motion_flag("motion").alias("motion"),
         reason.alias("reason"),
     )

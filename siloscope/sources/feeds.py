@@ -96,30 +96,29 @@ def parse(pulls: DataFrame) -> DataFrame:
         "verdict",
         F.posexplode_outer(F.transform("feeds", members)).alias("index", "entry"),
     )
-    raw = F.col("entry.members")
-    is_integer = F.schema_of_variant(raw["entry_id"]) == "BIGINT"
-    typed = entries.withColumns(
+    texts = entries.select("*", "entry.text", "entry.members.*").drop("entry")
+    is_integer = F.schema_of_variant("entry_id") == "BIGINT"
+    typed = texts.withColumns(
         {
             "entry_pos": F.col("index") + 1,
-            "entry_id": F.when(is_integer, raw["entry_id"].try_cast("bigint")),
-            "ts": parsing.feed_instant(raw["created_at"]),
-            **{name: parsing.number(raw[field]) for field, name in CHANNEL_FIELDS.items()},
+            "entry_id": F.when(is_integer, F.col("entry_id").try_cast("bigint")),
+            "ts": parsing.feed_instant("created_at"),
+            **{name: parsing.number(field) for field, name in CHANNEL_FIELDS.items()},
         }
     )
 
     def fault(field: str, text: Column) -> Column:
         return F.struct(F.lit(field).alias("bad_field"), text.alias("raw_value"))
 
-    raw_id = F.get_json_object("entry.text", "$.entry_id")
     first_fault = (
-        F.when(F.col("entry_pos").isNull(), None)
-        .when(F.col("entry_id").isNull(), fault("entry_id", raw_id))
-        .when(F.col("ts").isNull(), fault("created_at", raw["created_at"]))
+        F.when(F.isnull("entry_pos"), None)
+        .when(F.isnull("entry_id"), fault("entry_id", F.get_json_object("text", "$.entry_id")))
+        .when(F.isnull("ts"), fault("created_at", F.col("created_at")))
     )
     for field, name in CHANNEL_FIELDS.items():
-        garbled = parsing.is_garbled(raw[field], name)
-        first_fault = first_fault.when(garbled, fault(field, raw[field]))
-    return typed.withColumn("fault", first_fault).select(
+        first_fault = first_fault.when(parsing.is_garbled(field, name), fault(field, F.col(field)))
+    # Filters stop at a generator. Pushed further, each would type the entry again.
+    return typed.select(
         "pull_id",
         "silo_id",
         "fetched_at",
@@ -129,7 +128,7 @@ def parse(pulls: DataFrame) -> DataFrame:
         "ts",
         *SENSORS,
         parsing.motion_flag("motion").alias("motion"),
-        "fault.*",
+        F.inline(F.array(first_fault)),
     )
 
 

@@ -59,6 +59,16 @@ def test_a_spike_is_found_in_a_plain_csv_file(run, tmp_path, workspace):
     assert len(found) <= 3 and found[151] == "HIGH_HUMIDITY + HUMIDITY_SPIKE"
 
 
+@pytest.mark.parametrize(
+    "command", ["forecast --model arima", "controllers --generations 1", "export", "merge-csv"]
+)
+def test_jobs_take_a_plain_csv_file(run, tmp_path, capsys, command):
+    lines = [f"2025-03-01 10:0{minute}:00,22,55" for minute in range(3)]
+    (tmp_path / "silo.csv").write_text("\n".join(["timestamp,temperature,humidity", *lines]))
+    assert run(*command.split(), "--data", tmp_path / "silo.csv") == 0
+    assert "\n|0 " in capsys.readouterr().out
+
+
 def test_controllers_train_on_synthetic_readings_and_are_kept(run, workspace):
     assert run("controllers", "--generations", 1) == 0
     assert run("controllers", "--evaluate-only") == 0
