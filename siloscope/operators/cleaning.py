@@ -14,6 +14,7 @@ from siloscope.settings import CLIMATE, MEASURES, SENSORS
 
 READING_ID = ("silo_id", "entry_id", "ts")
 READING_ORDER = ("ts", "entry_id")
+FETCH_ORDER = ("fetched_at", "pull_id", "entry_pos")
 MAX_FILLED = 5
 
 
@@ -98,24 +99,24 @@ def newest(
 
 def newest_entries(entries: DataFrame, **aggregates: Column) -> DataFrame:
     """Of the feed entries that several pulls have returned, the one that was fetched last."""
-    order = ["fetched_at", "pull_id", "entry_pos"]
-    return newest(entries, ["silo_id", "entry_id"], order, **aggregates)
+    return newest(entries, ["silo_id", "entry_id"], FETCH_ORDER, **aggregates)
 
 
 def most_recent(readings: DataFrame, count: int) -> DataFrame:
     """Each silo's latest ``count`` readings, with their ``recency`` from 1.
 
     Up to a threshold Spark trims each silo on the map side. Beyond it a window would gather a
-    whole silo in one task, so the readings are numbered by segments instead.
+    whole silo in one task, so the readings are numbered by segments instead. Repeats share a
+    rank, so only those that are left after trimming need to be removed.
     """
     threshold = readings.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if count <= int(threshold):
         newest_first = Window.partitionBy("silo_id").orderBy(*map(F.desc, READING_ORDER))
-        rows, recency = distinct_readings(readings), F.row_number().over(newest_first)
+        rows, recency = normalise(readings), F.dense_rank().over(newest_first)
     else:
         rows, recency = silo_series(readings).numbered().rows, F.expr("length - position + 1")
     recent = rows.withColumn("recency", recency).where(F.col("recency") <= count)
-    return recent.select(*READING_ID, *MEASURES, F.col("recency").cast("int"))
+    return recent.select(*READING_ID, *MEASURES, F.col("recency").cast("int")).distinct()
 
 
 def before_last_reading(readings: DataFrame, days: float) -> Column:

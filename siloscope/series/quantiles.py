@@ -48,8 +48,7 @@ def _of_split_series(series: Series, name: str, level: float, result: str) -> Da
 
 def quantile_table(series: Series, name: str, level: float, result: str) -> DataFrame:
     """One row per series with the quantile of a column."""
-    unsplit = series.rows.where(F.col(SEGMENT) == UNSPLIT) if series.segments else series.rows
-    table = unsplit.groupBy(*series.keys).agg(F.percentile(name, level).alias(result))
+    table = series.unsplit_rows.groupBy(*series.keys).agg(F.percentile(name, level).alias(result))
     return table.union(_of_split_series(series, name, level, result)) if series.segments else table
 
 

@@ -18,8 +18,8 @@ class Series:
 
     If every series fits a task, ``segments`` is None and each method is a plain window function
     on one shuffle. Otherwise the windows run per segment, and what has to cross a cut travels in a
-    table of one row per segment. That table costs one more pass over the split series, and is
-    checkpointed so that plans do not double with each step.
+    table of one row per segment. That table costs one more pass over the stored rows of the split
+    series, and is checkpointed so that plans do not double with each step.
     """
 
     rows: DataFrame
@@ -75,6 +75,10 @@ class Series:
         """The rows of the series that are cut into segments."""
         return self.rows.where(F.col(SEGMENT) != UNSPLIT)
 
+    @property
+    def unsplit_rows(self) -> DataFrame:
+        return self.rows.where(F.col(SEGMENT) == UNSPLIT) if self.segments else self.rows
+
     def with_rows(self, rows: DataFrame) -> "Series":
         """The same arrangement of derived rows, which must have kept ``parts`` and ``order``."""
         return replace(self, rows=rows)

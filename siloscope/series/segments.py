@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siloscope.errors import JobError
 from siloscope.session import checkpoint, shuffle_partitions
 
 SEGMENT = "segment"
@@ -24,15 +23,16 @@ DEFAULT_SEGMENT_ROWS = 100_000
 # share of the rows. That share counts as at least and at most this many segments.
 FAIR_SHARE_SEGMENTS = (4, 10)
 
-# Segments grow beyond the setting rather than outnumber this, which also bounds the sample. Each
-# split series adds one short last segment, so the cuts that are broadcast have a fixed limit.
-MAX_FULL_SEGMENTS = 500_000
-MAX_CUTS = 3 * MAX_FULL_SEGMENTS
+# More samples per segment make segments more even. A series' samples are sorted in one task, so a
+# series that would have over MAX_SAMPLES takes fewer per segment; their mean size stays as set.
+SAMPLES_PER_SEGMENT = (4, 64)
+MAX_SAMPLES = 30_000_000
 
-SAMPLES_PER_SEGMENT = 64
+MAX_BROADCAST_CUTS = 1_000_000
 
 _SEARCH_WIDTH = 16
-_STRIDES = tuple(_SEARCH_WIDTH**level for level in range(6))
+_STRIDES = tuple(_SEARCH_WIDTH**level for level in range(7))
+_FIRST_NODE = f"{SEGMENT} = {UNSPLIT} AND stride = 1"
 _LAST_OF_NODE = f"{SEGMENT} + stride * size(_cuts)"
 
 
@@ -47,20 +47,40 @@ class Segments:
 
     tree: DataFrame
     keys: tuple[str, ...]
+    n_series: int
+    n_cuts: int
     most_per_series: int
     has_heavy_copies: bool
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add each row's ``segment`` without a shuffle; it is 0 in series that are not split.
+        """Add each row's ``segment``; it is 0 in series that are not split.
 
-        Each level of the tree is one broadcast join, and five suffice for the longest series.
+        The rows of split series are stored, and the others get their 0 as a constant. A filter for
+        the former therefore drops the source from the plan, however many steps have been added.
+        """
+        keys = list(self.keys)
+        roots = self.tree.where(_FIRST_NODE).select(*keys)
+        split_keys = self._broadcast_if_few(roots, self.n_series)
+        split = checkpoint(self._search(rows.join(split_keys, keys, "semi"), order))
+        unsplit = rows.join(split_keys, keys, "anti").withColumn(SEGMENT, F.lit(UNSPLIT))
+        return unsplit.unionByName(split)
+
+    @staticmethod
+    def _broadcast_if_few(table: DataFrame, entries: float) -> DataFrame:
+        return F.broadcast(table) if entries <= MAX_BROADCAST_CUTS else table
+
+    def _search(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """One join per level of the tree. A level too large to broadcast is joined by a shuffle.
+
+        That has no hot key, because the levels above have divided the long series by then.
         """
         n_passed = f"if(_cuts IS NULL, 0, {_binary_search(0, _SEARCH_WIDTH - 1)})"
         rows = rows.withColumns({SEGMENT: F.lit(UNSPLIT), "_sort_key": F.struct(*order)})
         for stride in reversed([s for s in _STRIDES if s <= self.most_per_series]):
             level = self.tree.where(f"stride = {stride}").select(*self.keys, SEGMENT, "_cuts")
+            level = self._broadcast_if_few(level, self.n_cuts / stride)
             rows = (
-                rows.join(F.broadcast(level), [*self.keys, SEGMENT], "left")
+                rows.join(level, [*self.keys, SEGMENT], "left")
                 .withColumn(SEGMENT, F.expr(f"{SEGMENT} + {stride} * {n_passed}"))
                 .drop("_cuts")
             )
@@ -89,29 +109,26 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     spark = rows.sparkSession
     segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    per_segment = min(SAMPLES_PER_SEGMENT, segment_rows)
+    fewest, per_segment = (min(count, segment_rows) for count in SAMPLES_PER_SEGMENT)
     fraction = per_segment / segment_rows
     lengths = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    longest, n_all, n_in_long = lengths.selectExpr(
-        "max(count)", "sum(count)", f"sum(count) FILTER (WHERE count > {per_segment})"
-    ).first()
-    if n_in_long is None:
+    longest, n_all = lengths.selectExpr("max(count)", "sum(count)").first()
+    if longest is None:
         return None
     least, most = (n_segments * per_segment for n_segments in FAIR_SHARE_SEGMENTS)
     if longest <= min(max(n_all / shuffle_partitions(spark), least), most):
         return None
 
-    fraction *= min(1.0, MAX_FULL_SEGMENTS * per_segment / n_in_long)
-    sample = rows.select(*keys, *order).sample(fraction, seed=0)
+    per_segment = min(max(per_segment * MAX_SAMPLES // longest, fewest), per_segment)
+    sample = rows.select(*keys, *order).sample(per_segment / segment_rows, seed=0)
     tree = checkpoint(_search_tree(_cuts(sample, keys, order, per_segment), keys))
-    n_cuts, most_per_series, copies = tree.selectExpr(
-        "sum(size(_cuts))", f"max({_LAST_OF_NODE})", "max(copies)"
+    *extent, copies = tree.selectExpr(
+        f"count_if({_FIRST_NODE})",
+        "sum(size(_cuts))",
+        f"max({_LAST_OF_NODE})",
+        "max(copies)",
     ).first()
-    if n_cuts is None:
-        return None
-    if n_cuts > MAX_CUTS:
-        raise JobError(f"The input has grown while it was read and needs {n_cuts} segments.")
-    return Segments(tree, tuple(keys), most_per_series, has_heavy_copies=copies > 2)
+    return Segments(tree, tuple(keys), *extent, has_heavy_copies=copies > 2) if copies else None
 
 
 def _cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str], every: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Session set-up, and the few execution helpers that all jobs share."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -45,7 +47,7 @@ def _is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder until exit.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -54,6 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_single_machine(spark):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="siloscope-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -75,6 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but filled at once, so that concurrent actions do not race to do it."""
+    with cached(rows):
+        rows.write.save(format="noop", mode="append")
+        yield rows
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Hint at a broadcast of narrow, cheap rows if they are few; otherwise a join shuffles."""
     return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -68,6 +68,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(-1, width)
 
 
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def sum_over_partitions(
     rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

@@ -4,9 +4,7 @@ import re
 
 import pytest
 
-from siloscope.operators.alerts import reading_states
 from siloscope.plans import alerts, anomalies, fans, forecasts, ingest, quality
-from siloscope.sources.tables import read_readings
 
 
 @pytest.fixture
@@ -50,11 +48,34 @@ def test_unused_sensors_are_not_read(spark, small_fleet, plan_of):
     assert re.findall(r"(\w+):", columns) == ["silo_id", "entry_id", "ts", "humidity", "gas_value"]
 
 
-def test_recent_readings_are_trimmed_before_they_meet(spark, small_fleet, plan_of):
-    assert "1000, Partial" in plan_of(ingest.recent_readings(spark, small_fleet))
+def test_recent_readings_are_trimmed_before_their_only_shuffle(spark, small_fleet, plan_of):
+    _, before_shuffle = plan_of(ingest.recent_readings(spark, small_fleet)).split("Exchange")
+    assert "1000, Partial" in before_shuffle
 
 
-def test_extra_passes_shuffle_only_split_series(spark, awkward_fleet, segment_rows, plan_of):
+@pytest.mark.parametrize(
+    "query",
+    [
+        alerts.alarm_state_counts,
+        alerts.notification_replay,
+        anomalies.anomalous_regions,
+        anomalies.anomaly_category_counts,
+        forecasts.lookback_sequences,
+        fans.fan_baseline_replay,
+    ],
+)
+def test_steps_across_cuts_do_not_read_the_source_again(
+    spark, awkward_fleet, segment_rows, plan_of, monkeypatch, query
+):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
     segment_rows(150)
-    plan = plan_of(reading_states(read_readings(spark, awkward_fleet)).split_rows)
-    assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)*.*Filter.*_cuts", plan)
+    assert plan_of(query(spark, awkward_fleet)).count("FileScan") == 1
+    cuts, split_rows, *summaries = [plan.count("FileScan") for plan in plans]
+    assert (cuts, split_rows) == (1, 1) and set(summaries) == {0}
