@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from siloscope.errors import EmptyInputError
 from siloscope.operators import cleaning, profiling
 from siloscope.operators.upserts import KeyedTable
-from siloscope.session import cached, concurrently
+from siloscope.session import cached, computed_once, concurrently
 from siloscope.settings import MEASURES
 from siloscope.sources import csv_files, feeds, snapshots
 from siloscope.sources.storage import Workspace
 
 log = logging.getLogger(__name__)
 
+_FETCH = "struct<fetched_at: timestamp, pull_id: bigint, entry_pos: int>"
+
 
 def ingest_feeds(
     pulls: DataFrame,
@@ -40,9 +42,7 @@ def ingest_feeds(
             entries = cleaning.within_last_days(entries, days)
         if results is not None:
             entries = cleaning.most_recent(entries, results)
-        with cached(entries.select(*snapshots.SNAPSHOT_COLUMNS)) as readings:
-            extent = readings.agg(F.count("*"), *[f("ts").cast("string") for f in (F.min, F.max)])
-            log.info("Ingested %d readings from %s to %s.", *extent.first())
+        with computed_once(entries.select(*snapshots.SNAPSHOT_COLUMNS)) as readings:
             latest, _ = concurrently(
                 workspace.spark,
                 partial(snapshots.publish, readings, workspace, output),
@@ -52,25 +52,32 @@ def ingest_feeds(
 
 
 def _report(readings: DataFrame, reports: Workspace) -> None:
-    reports.save_all(
+    saved = reports.save_all(
         time_range=profiling.summarise(readings),
         statistics=profiling.describe(readings),
         missing_values=profiling.missing_values(readings),
     )
+    if log.isEnabledFor(logging.INFO):
+        extent = "nvl(sum(n_readings), 0)", "string(min(first_ts))", "string(max(last_ts))"
+        overall = saved["time_range"].selectExpr(*extent).first()
+        log.info("Ingested %d readings from %s to %s.", *overall)
 
 
 def merge_feeds(readings: DataFrame, pulls: DataFrame, workspace: Workspace) -> DataFrame:
     """Upsert fetched entries into the table ``history``, which starts out as ``readings``.
 
-    Returns the table with each row's ``outcome`` in this run.
+    Each row remembers the ``fetch`` that it came from, so an older pull never overwrites a newer
+    one, in whichever run it comes. Returns the table with each row's ``outcome`` in this run.
     """
     history = KeyedTable(workspace, "history", ["silo_id", "entry_id"])
     if not history.exists():
-        history.upsert(cleaning.distinct_readings(readings), batch_id=0)
+        stored = cleaning.distinct_readings(readings)
+        history.upsert(stored.withColumn("fetch", F.lit(None).cast(_FETCH)), batch_id=0)
     with cached(feeds.parse(pulls)) as parsed:
         workspace.save("quarantine", feeds.rejects(parsed))
         winners = cleaning.newest_entries(feeds.valid_entries(parsed))
-        return history.merge(winners.select(*snapshots.SNAPSHOT_COLUMNS))
+        fetch = F.struct(*cleaning.FETCH_ORDER).alias("fetch")
+        return history.merge(winners.select(*snapshots.SNAPSHOT_COLUMNS, fetch), version="fetch")
 
 
 def export_snapshot(
@@ -92,11 +99,24 @@ def load_csv(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def merge_csv(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """Compact an archive of overlapping CSV files into ``csv_history``; the newest line wins."""
-    keys = ["silo_id", "ts"]
-    lines = csv_files.valid_lines(csv_files.parse(files))
-    winners = cleaning.newest(
-        lines, keys, ["saved_at", "snapshot_id", "line_no"], n_copies=F.count("*")
-    )
-    rows = winners.select(*keys, *MEASURES, "snapshot_id", "n_copies")
-    return KeyedTable(workspace, "csv_history", keys).merge(rows).drop("outcome")
+    """Compact overlapping CSV files into ``csv_history``; the newest line wins, across runs too.
+
+    ``merged_files`` lists the files that have been counted, so that none is counted twice.
+    """
+
+    def winners(lines: DataFrame) -> DataFrame:
+        order = ["saved_at", "snapshot_id", "line_no"]
+        return cleaning.newest(lines, ["silo_id", "ts"], order, n_copies=F.sum("n_copies"))
+
+    history, ledger = workspace.table("csv_history", merge=winners), workspace.table("merged_files")
+    run, file_id = history.next_number(), ["silo_id", "snapshot_id", "saved_at"]
+    if run:
+        # The ledger is written first, so its entries count only once their run is in the history.
+        merged = ledger.read().where(F.col("run") < run)
+        files = files.join(merged, file_id, "anti")
+    if not run or not files.isEmpty():
+        listed = files.select(*file_id, F.lit(run).alias("run"))
+        ledger.replace(merged.union(listed) if run else listed)
+        lines = csv_files.valid_lines(csv_files.parse(files))
+        history.append(winners(lines.withColumn("n_copies", F.lit(1))), run)
+    return history.read().select("silo_id", "ts", *MEASURES, "snapshot_id", "n_copies")

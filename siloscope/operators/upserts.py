@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siloscope.functions.values import holds
 from siloscope.operators.cleaning import newest
 from siloscope.session import checkpoint
 from siloscope.sources.storage import Workspace
@@ -13,16 +14,25 @@ _BATCH = "_batch"
 
 
 class KeyedTable:
-    """A table in which the row of the latest batch is the one that counts for its key."""
+    """A table in which the row of the latest batch is the one that counts for its key.
+
+    With ``buckets`` it is partitioned by a hash of the keys, for looking up a few keys at a time.
+    """
 
     def __init__(
-        self, workspace: Workspace, name: str, keys: Sequence[str], schema: str | None = None
+        self,
+        workspace: Workspace,
+        name: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        buckets: int | None = None,
     ):
         self.keys = list(keys)
         self.table = workspace.table(
             name,
             schema=schema and f"{schema}, {_BATCH} bigint",
             merge=lambda rows: newest(rows, keys, [_BATCH]).select(*rows.columns),
+            partition=buckets and F.pmod(F.xxhash64(*keys), F.lit(buckets)),
         )
 
     def exists(self) -> bool:
@@ -31,30 +41,35 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.table.read().drop(_BATCH)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        return self.table.read_before(batch_id).drop(_BATCH)
+    def read_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows for the keys of ``wanted`` as they were before a batch."""
+        keys = wanted.select(*self.keys).distinct()
+        return self.table.read_before(batch_id, keys).join(keys, self.keys, "semi").drop(_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace rows; a batch that has been stored already is skipped."""
-        self.table.upsert(rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+        self.table.append(rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert those ``rows`` that differ from the stored ones; if none do, nothing is written.
+    def merge(self, rows: DataFrame, version: str) -> DataFrame:
+        """Upsert those ``rows`` whose ``version`` is above the stored one, which may be null.
 
-        Returns the table with each row's ``outcome``: 'inserted', 'updated' or 'unchanged'.
+        So older data never replaces newer, and merging the same rows again writes nothing. Returns
+        the table's values with each row's ``outcome``: 'inserted', 'updated' or 'unchanged'.
         """
-        versions = self.table.versions()
-        if not versions:
-            self.upsert(rows, batch_id=0)
-            return self.read().withColumn("outcome", F.lit("inserted"))
-
-        before, batch_id = self.read(), versions[0].number + 1
-        values = F.struct(*rows.drop(*self.keys).columns)
-        compared = rows.join(before.select(*self.keys, values.alias("_stored")), self.keys, "left")
-        changed = compared.where(~values.eqNullSafe(F.col("_stored")))
-        outcome = F.when(F.isnull("_stored"), "inserted").otherwise("updated")
-        changes = checkpoint(changed.select(*rows.columns, outcome.alias("outcome")))
-        if not changes.isEmpty():
-            self.upsert(changes.drop("outcome"), batch_id)
-        untouched = before.join(changes, self.keys, "left_anti")
-        return changes.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
+        before = self.read()
+        values = F.struct(*rows.drop(*self.keys, version).columns)
+        stored = before.select(*self.keys, values, version).toDF(*self.keys, "_values", "_version")
+        outcome = (
+            F.when(F.isnull("_values"), "inserted")
+            .when(values.eqNullSafe(F.col("_values")), "unchanged")
+            .otherwise("updated")
+        )
+        newer = checkpoint(
+            rows.join(stored, self.keys, "left")
+            .where(~holds(F.col(version) <= F.col("_version")))
+            .select(*rows.columns, outcome.alias("outcome"))
+        )
+        if not newer.isEmpty():
+            self.upsert(newer.drop("outcome"), self.table.next_number())
+        untouched = before.join(newer, self.keys, "anti").withColumn("outcome", F.lit("unchanged"))
+        return newer.unionByName(untouched).drop(version)

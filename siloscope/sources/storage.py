@@ -1,23 +1,34 @@
 """Job outputs that stay readable when a run stops half-way.
 
 Every write goes to a new sub-folder of its table and counts once a marker file is in it. Nothing
-is overwritten, renamed or deleted, so the same code is safe on object stores, and a table can be
-rewritten from a query that reads it.
+is overwritten or renamed, so the same code is safe on object stores, and a table can be rewritten
+from a query that reads it.
 """
 
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siloscope.errors import MissingInputError
 from siloscope.session import concurrently, shared_folder
 
 MARKER = "_COMMITTED"
-COMPACT_AFTER = 16
+
+# So many writes of one level are rolled up into one of the next. The last level is left for good,
+# so a row is rewritten a fixed number of times however long the table's history grows.
+ROLL_UP = 8
+LAST_LEVEL = 4
+
+_WHOLE = LAST_LEVEL + 1
+_KINDS = ("batch", *[f"rollup{level}" for level in range(1, _WHOLE)], "all")
+_FOLDER = re.compile(rf"(\d+)-({'|'.join(_KINDS)})-")
+_PART = "part"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -33,6 +44,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, for use by other libraries."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -57,18 +74,38 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 
 class Version(NamedTuple):
-    """One write. A whole one supersedes every other write up to its number."""
+    """One write. In its partitions it supersedes all writes of a lower level up to its number.
+
+    A table without partitions has the one partition None.
+    """
 
     number: int
-    whole: bool
+    level: int
     path: str
+    parts: frozenset
+
+
+def _current(versions: list[Version]) -> list[Version]:
+    """The given writes, newest first, each cut down to the partitions in which it still counts."""
+    levels, current = {}, []
+    for version in sorted(versions, reverse=True):
+        parts = frozenset(part for part in version.parts if levels.get(part, 0) <= version.level)
+        levels |= dict.fromkeys(parts, version.level)
+        if parts or not current:
+            current.append(version._replace(parts=parts))
+    return current
+
+
+def _within(versions: list[Version], parts: set) -> list[Version]:
+    return [version._replace(parts=version.parts & parts) for version in versions]
 
 
 class Table:
-    """A stored table that can be replaced, appended to or upserted into.
+    """A stored table that can be replaced or appended to.
 
     ``merge`` reduces rows from several writes to the table's current rows, for example to the
-    newest one per key. Without it, the table is simply all that was appended.
+    newest one per key. Without it, the table is simply all that was appended. ``partition`` is a
+    small whole number by which rows are stored apart; rows that merge must agree in it.
     """
 
     def __init__(
@@ -78,84 +115,126 @@ class Table:
         schema: StructType | str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         file_format: str = "parquet",
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.merge = merge
         self.file_format = file_format
+        self.partition = partition
         self.options = CSV_OPTIONS if file_format == "csv" else {}
         # A stream is its table's only writer, so it need not list the folder for every batch.
         self._appended: list[Version] = []
+        self._own_folders: set[str] = set()
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished writes that make up the table, newest first."""
         started = []
         for name in children(self.spark, self.path):
-            number, _, kind = name.partition("-")
-            if number.isdigit() and (before is None or int(number) < before):
-                started.append(Version(int(number), kind.startswith("all"), f"{self.path}/{name}"))
+            if (found := _FOLDER.match(name)) and (before is None or int(found[1]) < before):
+                started.append((int(found[1]), _KINDS.index(found[2]), f"{self.path}/{name}"))
         finished = []
-        for version in sorted(started, reverse=True):
-            if exists(self.spark, f"{version.path}/{MARKER}"):
-                finished.append(version)
-                if version.whole:
+        for number, level, path in sorted(started, reverse=True):
+            if MARKER in (names := children(self.spark, path)):
+                finished.append(Version(number, level, path, self._parts(names)))
+                if level == _WHOLE:
                     break
-        return finished
+        return _current(finished)
 
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def next_number(self) -> int:
+        versions = self.versions()
+        return versions[0].number + 1 if versions else 0
+
     def read(self) -> DataFrame:
         versions = self.versions()
         if not versions:
             raise MissingInputError(f"Nothing has been saved at {self.path}.")
         return self._load(versions)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The table as it was before a batch, also if that batch has been written already."""
+    def read_before(self, batch_id: int, wanted: DataFrame | None = None) -> DataFrame:
+        """The table as it was before the newest batch or the next one.
+
+        Only the partitions in which the rows of ``wanted`` would lie are read.
+        """
         versions = self._appended
         if not versions or versions[0].number >= batch_id:
             versions = self.versions(before=batch_id)
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        if versions and wanted is not None and self.partition is not None:
+            parts = wanted.select(self.partition).distinct().collect()
+            versions = _within(versions, {part for (part,) in parts})
         return self._load(versions)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content in one step, and return them as stored."""
-        versions = self.versions()
-        number = versions[0].number + 1 if versions else 0
-        return self._load([self._write(rows, number, whole=True)])
+        return self._load([self._write(rows, self.next_number(), _WHOLE)])
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch of a stream. A batch that comes again after a restart is skipped."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. A batch of a stream that comes again after a restart is skipped."""
         self._appended = self._appended or self.versions()
-        if self._appended and self._appended[0].number >= batch_id:
+        last = self._appended[0].number if self._appended else -1
+        if batch_id is not None and batch_id <= last:
             # A stream's own state only moves on if the batch is computed.
             rows.write.save(format="noop", mode="append")
-        else:
-            self._appended.insert(0, self._write(rows, batch_id, whole=False))
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Add one batch of changed rows, at a cost that follows the batch and not the table.
-
-        Readers merge the changes in; every few batches they are folded into a whole version.
-        """
-        self.append(changes, batch_id)
-        if len(self._appended) > COMPACT_AFTER:
-            merged = self._load(self._appended)
-            self._appended = [self._write(merged, self._appended[0].number, whole=True)]
-
-    def _write(self, rows: DataFrame, number: int, whole: bool) -> Version:
-        path = f"{self.path}/{number:010d}-{'all' if whole else 'batch'}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(self.file_format).options(**self.options).save(path)
-        touch(self.spark, f"{path}/{MARKER}")
+            return
+        number = last + 1 if batch_id is None else batch_id
+        superseded = self._own_folders - {version.path for version in self._appended}
+        self._add(self._write(rows, number, level=0))
+        rolled_up = [self._roll_up(number, level) for level in range(LAST_LEVEL)]
+        # Waiting for the next roll-up leaves readers, and a batch that is run again, their input.
+        if any(rolled_up):
+            self._remove(superseded)
+
+    def _roll_up(self, number: int, level: int) -> bool:
+        """Unite the writes of a level in those partitions that have enough of them."""
+        versions = [version for version in self._appended if version.level == level]
+        writes = Counter(part for version in versions for part in version.parts)
+        full = {part for part, count in writes.items() if count >= ROLL_UP}
+        if full:
+            self._add(self._write(self._load(_within(versions, full)), number, level + 1))
+        return bool(full)
+
+    def _add(self, version: Version) -> None:
+        self._own_folders.add(version.path)
+        self._appended = _current([version, *self._appended])
+
+    def _remove(self, own_folders: set[str]) -> None:
+        """Only folders that this very object has appended are ever removed."""
+        for path in own_folders:
+            files, location = _locate(self.spark, path)
+            files.delete(location, True)
+        self._own_folders -= own_folders
+
+    def _parts(self, names: list[str]) -> frozenset:
+        if self.partition is None:
+            return frozenset([None])
+        return frozenset(int(name.split("=")[1]) for name in names if name.startswith(f"{_PART}="))
+
+    def _write(self, rows: DataFrame, number: int, level: int) -> Version:
+        path = f"{self.path}/{number:010d}-{_KINDS[level]}-{uuid.uuid4().hex[:8]}"
         self.schema = self.schema or rows.schema
-        return Version(number, whole, path)
+        writer = rows.write
+        if self.partition is not None:
+            apart = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+            writer = apart.write.partitionBy(_PART)
+        writer.format(self.file_format).options(**self.options).save(path)
+        touch(self.spark, f"{path}/{MARKER}")
+        names = [] if self.partition is None else children(self.spark, path)
+        return Version(number, level, path, self._parts(names))
 
     def _load(self, versions: list[Version]) -> DataFrame:
-        paths = [version.path for version in versions]
-        rows = self.spark.read.load(paths, self.file_format, self.schema, **self.options)
+        paths = [
+            version.path if part is None else f"{version.path}/{_PART}={part}"
+            for version in versions
+            for part in version.parts
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        options = self.options | {"recursiveFileLookup": "true"}
+        rows = self.spark.read.load(paths, self.file_format, self.schema, **options)
         return self.merge(rows) if self.merge and len(versions) > 1 else rows
 
 

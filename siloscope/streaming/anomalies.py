@@ -12,10 +12,10 @@ from siloscope.operators.anomalies import category, verdict
 from siloscope.operators.cleaning import READING_ID, READING_ORDER, normalise
 from siloscope.operators.features import FEATURES, MAX_FRAME, complete_series, with_features
 from siloscope.operators.upserts import KeyedTable
-from siloscope.session import cached, concurrently
+from siloscope.session import cached, computed_once, concurrently
 from siloscope.settings import SENSORS
 from siloscope.sources.storage import Workspace
-from siloscope.streaming.job import StreamJob
+from siloscope.streaming.job import MEMORY_BUCKETS, StreamJob
 
 _TAIL_SCHEMA = (
     "silo_id bigint, tail array<struct<ts: timestamp, entry_id: bigint, "
@@ -27,7 +27,8 @@ class RollingFeatures(StreamJob):
     """Appends each complete reading's features to ``features``.
 
     Each silo's last 29 readings are kept in ``tails`` and put in front of its next batch. A
-    stream has no length to adapt to, so frames always have their full width.
+    stream has no length to adapt to, so frames always have their full width. Any other reading
+    from before the last one seen, whether late or sent again, goes to ``late``.
     """
 
     source = "readings"
@@ -36,17 +37,29 @@ class RollingFeatures(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.tails = KeyedTable(workspace, "tails", ["silo_id"], _TAIL_SCHEMA)
+        self.tails = KeyedTable(workspace, "tails", ["silo_id"], _TAIL_SCHEMA, MEMORY_BUCKETS)
         self.table = workspace.table(self.table_name)
+        self.late = workspace.table("late")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        tails = self.tails.read_before(batch_id).join(batch.select("silo_id").distinct(), "silo_id")
-        readings = normalise(batch, SENSORS).unionByName(tails.select("silo_id", F.inline("tail")))
-        last_seen = F.array_max("tail").dropFields(*SENSORS).alias("last_seen")
-        features = with_features(complete_series(readings), adaptive=False)
-        features = features.attach(tails.select("silo_id", last_seen))
-        is_fresh = ~holds(F.struct(*READING_ORDER) <= F.col("last_seen"))
-        with cached(self._enrich(features.rows)) as rows:
+        with cached(self.tails.read_before(batch_id, batch)) as tails:
+            earlier = tails.select("silo_id", F.inline("tail"))
+            last_seen = F.array_max("tail").dropFields(*SENSORS).alias("last_seen")
+            seen = tails.select("silo_id", last_seen, F.col("tail.entry_id").alias("tail_ids"))
+            is_fresh = ~holds(F.struct(*READING_ORDER) <= F.col("last_seen"))
+            is_late = ~is_fresh & ~F.array_contains("tail_ids", F.col("entry_id"))
+            readings = (
+                complete_series(normalise(batch, SENSORS).unionByName(earlier))
+                .attach(seen)
+                .keep(*SENSORS, is_fresh.alias("is_fresh"), is_late.alias("is_late"))
+            )
+            with cached(readings.rows) as rows:
+                self.late.append(rows.where("is_late").select(*READING_ID, *SENSORS), batch_id)
+                features = with_features(readings.where("NOT is_late"), adaptive=False)
+                self._commit(features.rows, batch_id)
+
+    def _commit(self, features: DataFrame, batch_id: int) -> None:
+        with computed_once(self._enrich(features)) as rows:
             new_tails = (
                 rows.where(F.col("length") - F.col("position") < MAX_FRAME - 1)
                 .groupBy("silo_id")
@@ -55,7 +68,7 @@ class RollingFeatures(StreamJob):
             concurrently(
                 self.spark,
                 partial(self.tails.upsert, new_tails, batch_id),
-                *self._writes(rows.where(is_fresh), batch_id),
+                *self._writes(rows.where("is_fresh"), batch_id),
             )
 
     def _enrich(self, features: DataFrame) -> DataFrame:

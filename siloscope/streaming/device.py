@@ -5,6 +5,7 @@ micro-batch. A keyed state function would send a whole boot through one task; th
 is cut into segments, and the rules exist only once.
 """
 
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +19,20 @@ from siloscope.operators.device import BOOT, SAMPLE_ID, boot_series, notificatio
 from siloscope.operators.upserts import KeyedTable
 from siloscope.series import Series, previous, running_count
 from siloscope.series.throttle import throttle
-from siloscope.session import cached, concurrently
-from siloscope.settings import CLIMATE
+from siloscope.session import cached, computed_once, concurrently
+from siloscope.settings import CLIMATE, MEASURES
 from siloscope.sources.storage import Workspace
-from siloscope.streaming.job import StreamJob
+from siloscope.streaming.job import MEMORY_BUCKETS, StreamJob
 
 SESSION_GAP = MINUTE
 
 
 class _BootJob(StreamJob):
-    """Appends to the table ``log_name`` and remembers ``memory_columns`` of each boot."""
+    """Appends to the table ``log_name`` and remembers ``memory_columns`` of each boot.
+
+    A sample from before its boot's last processed one can no longer be acted on. Whether it is late
+    or sent again, it goes to ``late``, with the status that its own values call for.
+    """
 
     source = "loop_samples"
     arrival = "uptime_ms"
@@ -40,14 +45,22 @@ class _BootJob(StreamJob):
             "silo_id bigint, boot_id bigint, last_uptime_ms bigint, "
             f"last_temperature double, last_humidity double, {self.memory_columns}"
         )
-        self.memory = KeyedTable(workspace, "boots", BOOT, schema)
+        self.memory = KeyedTable(workspace, "boots", BOOT, schema, MEMORY_BUCKETS)
         self.log = workspace.table(self.log_name)
+        self.late = workspace.table("late")
 
-    def _resume(self, batch: DataFrame, batch_id: int) -> Series:
-        """The states of the samples not seen before, beside what is remembered of their boot."""
-        samples = boot_series(batch).attach(self.memory.read_before(batch_id))
-        unseen = samples.where(~holds(F.col("uptime_ms") <= F.col("last_uptime_ms")))
-        return apply_rules(unseen, {name: F.col(f"last_{name}") for name in CLIMATE})
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        samples = boot_series(batch).attach(self.memory.read_before(batch_id, batch))
+        uptime, last_uptime = F.col("uptime_ms"), F.col("last_uptime_ms")
+        with cached(samples.rows) as rows:
+            late = rows.where(uptime < last_uptime).withColumn("status", rules.status())
+            self.late.append(late.select(*SAMPLE_ID, *MEASURES, "status"), batch_id)
+            held = {name: F.col(f"last_{name}") for name in CLIMATE}
+            self._process(apply_rules(samples.where(~holds(uptime <= last_uptime)), held), batch_id)
+
+    @abstractmethod
+    def _process(self, states: Series, batch_id: int) -> None:
+        """Act on the states of new samples, which carry what is remembered of their boot."""
 
     def _commit(
         self, states: DataFrame, entries: DataFrame, batch_id: int, **memory: Column
@@ -73,12 +86,12 @@ class DeviceRules(_BootJob):
     log_name = "commands"
     memory_columns = "last_command struct<fan_on: boolean, status: string>"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, states: Series, batch_id: int) -> None:
         command = F.struct("fan_on", "status")
-        with cached(self._resume(batch, batch_id).scan(before=previous(command)).rows) as states:
-            changes = states.where(~command.eqNullSafe(F.coalesce("before", "last_command")))
+        with computed_once(states.scan(before=previous(command)).rows) as rows:
+            changes = rows.where(~command.eqNullSafe(F.coalesce("before", "last_command")))
             commands = changes.select(*SAMPLE_ID, *CLIMATE, "fan_on", "status", "buzzer")
-            self._commit(states, commands, batch_id, last_command=command)
+            self._commit(rows, commands, batch_id, last_command=command)
 
 
 class Notifications(_BootJob):
@@ -90,14 +103,11 @@ class Notifications(_BootJob):
     log_name = "outbox"
     memory_columns = "n_alarms bigint, last_sent_ms bigint, last_sent_alarm bigint"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, states: Series, batch_id: int) -> None:
         zero, sent = F.lit(0), F.col("sent")
         timer = notification_timer(rules.is_alarm(), F.coalesce("last_sent_ms", zero))
-        numbered = (
-            self._resume(batch, batch_id)
-            .scan(alarm=running_count(rules.is_alarm()))
-            .with_columns(alarm=F.col("alarm") + F.coalesce("n_alarms", zero))
-        )
+        counted = states.scan(alarm=running_count(rules.is_alarm()))
+        numbered = counted.with_columns(alarm=F.col("alarm") + F.coalesce("n_alarms", zero))
         this = F.when(sent, F.struct("uptime_ms", "alarm"))
         remembered = F.struct(
             timer.last_fired.alias("uptime_ms"), F.coalesce("last_sent_alarm", zero).alias("alarm")
@@ -107,12 +117,12 @@ class Notifications(_BootJob):
             .scan(before=previous(this))
             .with_columns(before=F.coalesce("before", remembered))
         )
-        with cached(throttled.rows) as states:
+        with computed_once(throttled.rows) as rows:
             n_muted = (F.col("alarm") - F.col("before.alarm") - 1).alias("n_muted_before")
             last_sent = F.coalesce(this, "before")
             self._commit(
-                states,
-                states.where(sent).select(*SAMPLE_ID, "status", n_muted),
+                rows,
+                rows.where(sent).select(*SAMPLE_ID, "status", n_muted),
                 batch_id,
                 n_alarms=F.col("alarm"),
                 last_sent_ms=last_sent["uptime_ms"],
@@ -173,7 +183,7 @@ class AlertSessions(StreamJob):
         pieces = batch.groupBy("silo_id", "cause", minute).agg(
             *_session_extent("sampled_at", "sampled_at", F.lit(1))
         )
-        self.sessions.upsert(merge_sessions(pieces), batch_id)
+        self.sessions.append(merge_sessions(pieces), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.operators.cleaning import READING_ID, newest_entries
-from siloscope.session import cached, concurrently, use_all_cores
+from siloscope.session import computed_once, concurrently, use_all_cores
 from siloscope.settings import MEASURES
 from siloscope.sources import feeds, uploads
 from siloscope.sources.storage import Workspace
@@ -31,7 +31,7 @@ class UploadIngest(StreamJob):
         return uploads.parse(stream.dropDuplicates(["post_id"]))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with computed_once(batch):
             valid = batch.where(F.isnull("reason")).drop("reason", "body")
             invalid = batch.dropna(subset="reason").drop(*MEASURES)
             concurrently(
@@ -63,11 +63,11 @@ class FeedUpsert(StreamJob):
         return newest_entries(entries, first_fetched_at=F.min("first_fetched_at"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(feeds.parse(use_all_cores(batch, "pull_id"))) as parsed:
+        with computed_once(feeds.parse(use_all_cores(batch, "pull_id"))) as parsed:
             entries = feeds.valid_entries(parsed).selectExpr("*", "fetched_at AS first_fetched_at")
             concurrently(
                 self.spark,
-                partial(self.readings.upsert, self._winners(entries), batch_id),
+                partial(self.readings.append, self._winners(entries), batch_id),
                 partial(self.quarantine.append, feeds.rejects(parsed), batch_id),
             )
 

@@ -1,6 +1,5 @@
 """What all streaming jobs share: their source, their checkpoint, and replays of stored tables."""
 
-import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -13,6 +12,9 @@ from siloscope.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 2
 
+# What a job remembers per silo or boot lies in so many partitions; a batch reads only its own.
+MEMORY_BUCKETS = 32
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,10 +89,13 @@ class StreamJob(ABC):
         each, and can go on with live files in the same ``landing`` folder afterwards.
         """
         landing = self.workspace.path("landing")
-        arrival = F.col(self.arrival).cast("double")
-        levels = [index / n_batches for index in range(1, n_batches)]
-        edges = rows.select(arrival.alias("arrival")).approxQuantile("arrival", levels, 0.01)
-        for low, high in pairwise([-math.inf, *edges, math.inf]):
-            rows.where((arrival > low) & (arrival <= high)).write.parquet(landing, mode="append")
+        levels = [index / n_batches for index in range(1, n_batches + 1)]
+        arrival, is_time = F.col(self.arrival), dict(rows.dtypes)[self.arrival] == "timestamp"
+        ticks = F.unix_micros(arrival) if is_time else arrival
+        edges = (rows.agg(F.percentile_approx(ticks, levels, 100)).first()[0] or [])[:-1]
+        # The column is compared as it is stored, so that Parquet can skip other slices.
+        reached = [arrival <= (F.timestamp_micros(F.lit(e)) if is_time else e) for e in edges]
+        for earlier, so_far in pairwise([F.lit(False), *reached, F.lit(True)]):
+            rows.where(so_far & ~earlier).write.parquet(landing, mode="append")
             self.start(self.read_landing(landing)).awaitTermination()
         return self.result()

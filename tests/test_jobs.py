@@ -1,13 +1,17 @@
 """What jobs leave behind, and how they behave when run again."""
 
+import json
 import math
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from siloscope.errors import EmptyInputError
 from siloscope.jobs import fans, forecast, ingest, monitor, refresh
-from siloscope.plans import ingest_sql
+from siloscope.models import arma
+from siloscope.plans import fans_sql, forecasts_sql, ingest_sql
 from siloscope.sources import snapshots
 from siloscope.sources.storage import children
 from siloscope.sources.tables import SCHEMAS, read_pulls, read_readings, read_samples, read_table
@@ -19,6 +23,10 @@ def files_below(path):
     return sorted(Path(path).rglob("*"))
 
 
+def stop(*_):
+    raise RuntimeError("power cut")
+
+
 def test_ingest_accounts_for_every_pull_and_entry(spark, awkward_fleet, workspace):
     latest = ingest.ingest_feeds(read_pulls(spark, awkward_fleet), workspace)
     audit = frame(run_sql(ingest_sql.FEED_PULL_AUDIT, awkward_fleet))
@@ -61,6 +69,54 @@ def test_merging_again_leaves_the_tables_alone(spark, awkward_fleet, workspace):
         assert_same_rows(after.drop("outcome"), before.drop("outcome"))
 
 
+def test_an_older_file_merged_later_only_adds_to_the_count(rows_of, workspace):
+    def merged(*files):
+        content = "timestamp,temperature,humidity\n2025-03-01 10:00:00,{},50"
+        rows = [(n, 1, at(saved), content.format(value)) for n, saved, value in files]
+        history = ingest.merge_csv(rows_of("csv_snapshots", rows), workspace)
+        return history.select("temperature", "snapshot_id", "n_copies").collect()
+
+    assert merged((1, 50, 22)) == [(22, 1, 1)]
+    assert merged((2, 10, 11)) == [(22, 1, 2)]
+    assert merged((1, 50, 22), (2, 10, 11), (3, 60, 33)) == [(33, 3, 3)]
+
+
+def test_a_csv_merge_that_stopped_half_way_loses_no_file(rows_of, workspace, monkeypatch):
+    content = "timestamp,temperature,humidity\n2025-03-01 10:00:00,22,50"
+    files = rows_of("csv_snapshots", [(n, 1, at(n), content) for n in range(3)])
+    ingest.merge_csv(files.where("snapshot_id = 0"), workspace)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr("siloscope.sources.storage.Table.append", stop)
+        ingest.merge_csv(files.where("snapshot_id = 1"), workspace)
+    ingest.merge_csv(files.where("snapshot_id = 2"), workspace)
+    assert ingest.merge_csv(files, workspace).first().n_copies == 3
+
+
+def test_an_older_pull_merged_later_changes_nothing(rows_of, workspace):
+    def merged(fetched, value):
+        entry = {"created_at": "2025-03-01T10:00:00Z", "entry_id": 4, "field1": value}
+        pulls = rows_of("feed_pulls", [(0, 1, at(fetched), 200, json.dumps({"feeds": [entry]}))])
+        history = ingest.merge_feeds(rows_of("readings", []), pulls, workspace)
+        return history.select("temperature", "outcome").collect()
+
+    assert merged(50, "22") == [(22, "inserted")]
+    assert merged(10, "11") == [(22, "unchanged")]
+    assert merged(60, "33") == [(33, "updated")]
+
+
+def test_loading_csv_files_quarantines_what_it_leaves_out(rows_of, workspace):
+    # Deliberately corrupted files, made up for the test.
+    lines = ["timestamp,temperature,humidity", "2025-03-01 10:00:00,22,50", "soon,22,50", "1,2"]
+    files = [(1, 1, at(0), "\n".join(lines)), (2, 1, at(0), "time,heat\n1,2")]
+    assert ingest.load_csv(rows_of("csv_snapshots", files), workspace).count() == 1
+    rejected = workspace.read("quarantine").select("reason", "snapshot_id", "line")
+    assert sorted(rejected.collect()) == [
+        ("bad_timestamp", 1, "soon,22,50"),
+        ("missing_columns", 2, None),
+        ("ragged", 1, "1,2"),
+    ]
+
+
 def test_monitor_turns_uploads_into_readings(spark, awkward_fleet, workspace):
     log = monitor.monitor_devices(read_samples(spark, awkward_fleet), workspace)
     readings = workspace.read("readings")
@@ -84,9 +140,6 @@ def test_forecast_writes_a_csv_per_target_and_warnings(spark, small_fleet, works
 def test_a_stopped_refresh_resumes(spark, small_fleet, workspace, monkeypatch):
     inputs = read_pulls(spark, small_fleet), read_table(spark, small_fleet, "fan_policies")
 
-    def stop(*_):
-        raise RuntimeError("power cut")
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         patch.setattr(fans, "optimise_fans", stop)
         refresh.full_refresh(*inputs, workspace)
@@ -103,3 +156,27 @@ def test_a_stopped_refresh_resumes(spark, small_fleet, workspace, monkeypatch):
         assert (row.n_readings, row.last_ts) == (len(own), own.ts.max())
         assert row.n_scored == len(own.dropna())
         assert 0 <= row.n_anomalies <= math.ceil(0.05 * row.n_scored)
+
+
+def test_the_refresh_summary_follows_from_the_ingested_readings(
+    spark, medium_fleet, workspace, tmp_path
+):
+    policies = read_table(spark, medium_fleet, "fan_policies")
+    summary = refresh.full_refresh(read_pulls(spark, medium_fleet), policies, workspace)
+    ingested = run_sql(ingest_sql.FEED_INGEST_JOB, medium_fleet)
+    ingested = ingested.append_column("received_at", ingested["ts"])
+    pq.write_table(ingested, tmp_path / "readings.parquet")
+    pq.write_table(policies.toArrow(), tmp_path / "fan_policies.parquet")
+
+    columns = ["silo_id", "policy", "saving_pct"]
+    recommended = run_sql(fans_sql.FAN_OPTIMIZATION_JOB, tmp_path).select(columns)
+    assert_same_rows(summary.select(columns).dropna(), recommended)
+    outlook = frame(summary).set_index("silo_id")
+    bins = frame(run_sql(forecasts_sql.RESAMPLE_20MIN, tmp_path)).query("target == 'humidity'")
+    for silo_id, own in bins.sort_values("bucket_ts").groupby("silo_id"):
+        changes, path = np.diff(own.value), own.value.iloc[-1:].to_numpy()
+        if len(own) >= 40 and np.ptp(own.value) > 1e-6:
+            path = path + arma.future_differences(changes, arma.fit_stable(changes), 144).cumsum()
+        assert outlook.forecast_start[silo_id] == own.bucket_ts.max() + np.timedelta64(20, "m")
+        assert outlook.mold_risk[silo_id] == (path >= 65).any()
+    assert set(outlook.mold_risk.dropna()) == {False, True}

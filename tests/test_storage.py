@@ -49,28 +49,71 @@ def test_a_batch_is_appended_only_once(spark, workspace):
     assert ids(table.read_before(0)) == []
 
 
-def test_compaction_keeps_present_and_past_content(spark, workspace, monkeypatch):
-    monkeypatch.setattr(storage, "COMPACT_AFTER", 2)
+def test_a_batch_that_was_rolled_up_can_still_be_run_again(spark, workspace, monkeypatch):
+    monkeypatch.setattr(storage, "ROLL_UP", 2)
     keyed = KeyedTable(workspace, "t", ["id"])
-    for batch_id in range(3):
-        keyed.upsert(spark.range(batch_id, 3).withColumn("value", F.lit(batch_id)), batch_id)
-    assert len(keyed.table.versions()) == 1
-    assert dict(keyed.read().collect()) == {0: 0, 1: 1, 2: 2}
-    assert dict(keyed.read_before(2).collect()) == {0: 0, 1: 1, 2: 1}
-
+    for batch_id in range(4):
+        keyed.upsert(spark.range(batch_id, 4).withColumn("value", F.lit(batch_id)), batch_id)
+    restarted = KeyedTable(workspace, "t", ["id"])
+    assert len(restarted.table.versions()) == 1
+    assert dict(restarted.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3}
+    assert dict(restarted.read_before(3, spark.range(4)).collect()) == {0: 0, 1: 1, 2: 2, 3: 2}
+
+
+def test_appends_leave_few_folders_and_old_history_alone(spark, workspace, monkeypatch):
+    monkeypatch.setattr(storage, "ROLL_UP", 4)
+    monkeypatch.setattr(storage, "LAST_LEVEL", 2)
+    workspace.table("t").append(spark.range(1), 0)
+    (of_earlier_run,) = Path(workspace.path("t")).iterdir()
+    table = workspace.table("t")
+    for batch_id in range(1, 49):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(storage.children(spark, table.path)) <= 15
+        if batch_id == 15:
+            (sealed,) = table.versions()
+    assert sealed in table.versions() and len(table.versions()) == 4
+    assert ids(workspace.read("t")) == list(range(49))
+    assert of_earlier_run.exists()
+
+
+def test_untouched_partitions_are_neither_read_nor_rewritten(spark, workspace):
+    keyed = KeyedTable(workspace, "t", ["id"], "id bigint, value int", buckets=4)
+    keyed.upsert(spark.range(40).withColumn("value", F.lit(0)), 0)
+    busy = spark.range(7, 8, numPartitions=1)
+    (folder,) = {Path(path).parent.name for path in keyed.read_before(1, busy).inputFiles()}
+
+    def other_files():
+        files = Path(keyed.table.path).glob("*/part=*/*.parquet")
+        return {path for path in files if path.parent.name != folder}
+
+    untouched = other_files()
+    for batch_id in range(1, 42):
+        read = keyed.read_before(batch_id, busy).inputFiles()
+        assert {Path(path).parent.name for path in read} == {folder} and len(read) <= 12
+        keyed.upsert(busy.withColumn("value", F.lit(batch_id)), batch_id)
+        assert len(storage.children(spark, keyed.table.path)) <= 21
+    assert other_files() == untouched and len(untouched) == 3
+    reopened = KeyedTable(workspace, "t", ["id"], buckets=4)
+    assert dict(reopened.read().collect()) == dict.fromkeys(range(40), 0) | {7: 41}
+
+
+def test_merge_takes_only_newer_rows_and_tells_what_changed(spark, workspace):
+    def table(*rows):
+        return spark.createDataFrame(rows, "id int, value double, version int")
 
-def test_merge_tells_outcomes_and_writes_only_changes(spark, workspace):
     keyed = KeyedTable(workspace, "t", ["id"])
-    keyed.merge(spark.createDataFrame([(1, None), (2, 2.0), (3, 3.0)], "id int, value double"))
-    incoming = spark.createDataFrame([(1, None), (2, None), (4, None)], "id int, value double")
-    assert sorted(map(tuple, keyed.merge(incoming).collect())) == [
+    keyed.upsert(table((1, None, None), (2, 2.0, 1), (3, 3.0, 1), (5, 5.0, 9)), batch_id=0)
+    incoming = table((1, None, 2), (2, None, 2), (4, None, 2), (5, 0.0, 2))
+    assert sorted(map(tuple, keyed.merge(incoming, "version").collect())) == [
         (1, None, "unchanged"),
         (2, None, "updated"),
         (3, 3.0, "unchanged"),
         (4, None, "inserted"),
+        (5, 5.0, "unchanged"),
     ]
     before = files_below(workspace.root)
-    assert [row.outcome for row in keyed.merge(incoming).collect()] == ["unchanged"] * 4
+    for rows in (incoming, table((1, 7.0, 1))):
+        assert [row.outcome for row in keyed.merge(rows, "version").collect()] == ["unchanged"] * 5
     assert files_below(workspace.root) == before
 
 

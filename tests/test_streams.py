@@ -3,6 +3,8 @@
 import pytest
 
 from siloscope.errors import MissingInputError
+from siloscope.jobs.anomalies import train_fleet_detector
+from siloscope.operators.features import feature_table
 from siloscope.plans import streams_sql
 from siloscope.sources.tables import read_table
 from siloscope.streaming.anomalies import AnomalyScoring, RollingFeatures
@@ -33,25 +35,74 @@ def deliver(job, rows):
     job.start(job.read_landing(landing)).awaitTermination()
 
 
-@pytest.mark.parametrize(("job", "sql", "early"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_a_crash_between_write_and_commit_repeats_nothing(
-    spark, awkward_fleet, workspace, job, sql, early
-):
+def deliver_with_a_crash(job, workspace, rows, early):
     class Crashing(job):
         def write(self, batch, batch_id):
             super().write(batch, batch_id)
             raise RuntimeError("power cut")
 
-    rows = read_table(spark, awkward_fleet, job.source)
     deliver(job(workspace), rows.where(early))
     with pytest.raises(Exception, match="power cut"):
         deliver(Crashing(workspace), rows.where(f"NOT ({early})"))
     deliver(job(workspace), rows)
+
+
+@pytest.mark.parametrize(("job", "sql", "early"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
+def test_a_crash_between_write_and_commit_repeats_nothing(
+    spark, awkward_fleet, workspace, job, sql, early
+):
+    rows = read_table(spark, awkward_fleet, job.source)
+    deliver_with_a_crash(job, workspace, rows, early)
     assert_same_rows(job(workspace).result(), run_sql(sql, awkward_fleet))
     deliver(job(workspace), rows.where(early))
     assert_same_rows(job(workspace).result(), run_sql(sql, awkward_fleet))
 
 
+def test_live_scores_and_their_log_survive_a_crash(spark, awkward_fleet, workspace):
+    rows = read_table(spark, awkward_fleet, "readings")
+    expected = train_fleet_detector(feature_table(rows, adaptive=False), workspace)
+    deliver_with_a_crash(AnomalyScoring, workspace, rows, "ts < '2025-03-01T00:20:00Z'")
+    assert_same_rows(AnomalyScoring(workspace).result(), expected)
+    logged = workspace.read("live_anomalies").dropna(subset="category")
+    assert_same_rows(logged.select(*expected.columns), expected.where("anomaly = 1"))
+    assert logged.count() > 0
+
+
+def test_invalid_uploads_and_pulls_are_quarantined_once(rows_of, workspace):
+    # Deliberately corrupted bodies, made up for the test.
+    posts = [(1, 1, at(0), "field1=22"), (2, 1, at(0), "field1=ovf"), (3, None, at(0), "field1=2")]
+    pulls = [(1, 1, at(0), 500, None), (2, 1, at(0), 200, '{"feeds":[{"entry_id":"x"}]}')]
+    uploads, feeds = workspace.child("uploads"), workspace.child("feeds")
+    deliver_with_a_crash(UploadIngest, uploads, rows_of("upload_posts", posts), "post_id < 3")
+    deliver(FeedUpsert(feeds), rows_of("feed_pulls", pulls))
+    assert sorted(uploads.read("quarantine").select("post_id").collect()) == [(2,), (3,)]
+    reasons = feeds.read("quarantine").select("pull_id", "reason", "raw_value")
+    assert sorted(reasons.collect()) == [(1, "http_error", None), (2, "bad_entry_id", "x")]
+
+
+@pytest.mark.parametrize("job", [DeviceRules, Notifications])
+def test_a_gas_alarm_behind_the_stream_is_kept_as_late(rows_of, workspace, job):
+    def samples(*gas_by_second):
+        rows = [(1, 1, 1000 * s, at(s), 20.0, 40.0, gas, 0) for s, gas in gas_by_second]
+        return rows_of("loop_samples", rows)
+
+    deliver(job(workspace), samples((100, 30), (300, 30)))
+    deliver(job(workspace), samples((200, 99), (300, 30), (400, 30)))
+    late = workspace.read("late").select("uptime_ms", "status")
+    assert late.collect() == [(200_000, "SPOILAGE ALERT!")]
+    assert job(workspace).result().where("status != 'SAFE'").isEmpty()
+
+
+def test_a_late_reading_is_kept_apart_and_enters_no_frame(rows_of, workspace):
+    first, late, second, third = silo(humidity=[40.0, 99.0, 42.0, 44.0])
+    job = RollingFeatures(workspace)
+    deliver(job, rows_of("readings", [first, second]))
+    deliver(job, rows_of("readings", [late, second, third]))
+    assert workspace.read("late").select("entry_id", "humidity").collect() == [(2, 99.0)]
+    means = job.result().select("entry_id", "humidity_rolling_mean")
+    assert sorted(means.collect()) == [(1, 40), (3, 41), (4, 42)]
+
+
 def test_a_late_trigger_joins_two_sessions(rows_of, workspace):
     def triggers(*seconds):
         samples = [(1, 1, 1000 * second, at(second), 20.0, 40.0, 99, 0) for second in seconds]
