@@ -4,6 +4,8 @@ A response is ``{"channel": {...}, "feeds": [entry, ...]}``. Each entry has an `
 ``created_at`` time and up to four fields, which arrive as text.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from siloscope.sources.storage import require
 # The channel never returns more entries than this in one response.
 RESPONSE_LIMIT = 8000
 
-_ENVELOPE = "body array<struct<feeds: array<string>>>, closed boolean, unreadable string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,6 +25,13 @@ _STRICT_JSON = {
 # A variant keeps the JSON type, which tells the id 7 from "7" and 7.0.
 _ENTRY = "entry_id variant, created_at string, " + ", ".join(f"{f} string" for f in CHANNEL_FIELDS)
 
+# Spark gives a string that spells an object just like the object itself, and it respells numbers.
+# The few bodies in which either can matter are parsed once more: without their escaped quotes, or
+# with their numbers in quotes.
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
+_RESPELLED_NUMBER = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved response, or a folder of them, in the layout of ``feed_pulls``.
@@ -41,42 +49,50 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _document(body: Column) -> Column:
+    """A struct of the ``feeds`` as JSON texts; null unless ``body`` is one well-formed response.
+
+    from_json ignores what follows a first value. Inside an envelope any such rest is an error, and
+    as the envelope's key is drawn anew, no body can close it and open it again.
+    """
+    key = f"k{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{key}":['), body, F.lit(f',{{"{key}":true}}]}}'))
+    schema = f"{key} array<struct<feeds: array<string>, {key}: boolean>>, unreadable string"
+
+    def opened(envelope: Column) -> Column:
+        document, seal = (F.get(envelope[key], index) for index in (0, 1))
+        return F.when(seal[key] & envelope["unreadable"].isNull(), document.dropFields(key))
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), opened)[0]
+
+
 def _responses(pulls: DataFrame) -> DataFrame:
     """Each pull with its ``verdict`` and, if that is 'ok', its entries as JSON texts."""
-    # from_json ignores what follows a first value. Inside an envelope, any such rest is an error.
-    wrapped = F.concat(F.lit('{"body":['), "body", F.lit('],"closed":true}'))
-    answered = holds(F.col("http_status") == 200)
-    envelope = F.col("envelope")
-    document = F.get(envelope["body"], 0)
-    well_formed = holds(
-        envelope["closed"]
-        & envelope["unreadable"].isNull()
-        & (F.size(envelope["body"]) == 1)
-        & document.isNotNull()
-    )
+    answered, document = holds(F.col("http_status") == 200), F.col("document")
     verdict = (
         F.when(~answered, "http_error")
-        .when(~well_formed, "malformed")
+        .when(document.isNull(), "malformed")
         .when(F.size(document["feeds"]) > 0, "ok")
         .otherwise("empty")
     )
-    parsed = F.when(answered, F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    return pulls.withColumn("envelope", parsed).select(
-        "pull_id",
-        "silo_id",
-        "fetched_at",
-        verdict.alias("verdict"),
-        F.when(well_formed, document["feeds"]).alias("feeds"),
+    return pulls.withColumn("document", F.when(answered, _document(F.col("body")))).select(
+        "pull_id", "silo_id", "fetched_at", verdict.alias("verdict"), "document.feeds", "body"
     )
 
 
+def _feeds_after(needed: Column, pattern: str, replacement: str) -> Column:
+    """Where ``needed``, the entries' texts after a replacement in the body; elsewhere none."""
+    altered = _document(F.regexp_replace("body", pattern, replacement))["feeds"]
+    return F.coalesce(F.when(needed & (F.col("verdict") == "ok"), altered), F.array())
+
+
 def audit(pulls: DataFrame) -> DataFrame:
     """Tell for each pull whether it failed, was malformed, was empty or hit the size limit."""
     n_entries = F.coalesce(F.array_size("feeds"), F.lit(0))
     return (
         _responses(pulls)
         .withColumns({"n_entries": n_entries, "at_limit": n_entries >= RESPONSE_LIMIT})
-        .drop("feeds")
+        .drop("feeds", "body")
     )
 
 
@@ -86,17 +102,26 @@ def parse(pulls: DataFrame) -> DataFrame:
     ``bad_field`` names an entry's first member that cannot be typed and ``raw_value`` is its text.
     """
 
-    def members(text: Column) -> Column:
-        return F.struct(text.alias("text"), F.from_json(text, _ENTRY).alias("members"))
-
+    def members(entry: Column) -> Column:
+        may_be_object = F.coalesce(entry["unescaped"].contains('"'), F.lit(True))
+        text = F.when(may_be_object, entry["text"])
+        parsed = F.from_json(text, _ENTRY).alias("members")
+        return F.struct(text.alias("text"), entry["verbatim"].alias("verbatim"), parsed)
+
+    body = F.col("body")
+    spellings = F.arrays_zip(
+        F.col("feeds").alias("text"),
+        _feeds_after(body.contains("\\"), _ESCAPED_QUOTE_OR_BACKSLASH, "_").alias("unescaped"),
+        _feeds_after(body.rlike(_RESPELLED_NUMBER), _STRING_OR_NUMBER, '"$1$2"').alias("verbatim"),
+    )
     entries = _responses(pulls).select(
         "pull_id",
         "silo_id",
         "fetched_at",
         "verdict",
-        F.posexplode_outer(F.transform("feeds", members)).alias("index", "entry"),
+        F.posexplode_outer(F.transform(spellings, members)).alias("index", "entry"),
     )
-    texts = entries.select("*", "entry.text", "entry.members.*").drop("entry")
+    texts = entries.select("*", "entry.text", "entry.verbatim", "entry.members.*").drop("entry")
     is_integer = F.schema_of_variant("entry_id") == "BIGINT"
     typed = texts.withColumns(
         {
@@ -108,7 +133,8 @@ def parse(pulls: DataFrame) -> DataFrame:
     )
 
     def fault(field: str, text: Column) -> Column:
-        return F.struct(F.lit(field).alias("bad_field"), text.alias("raw_value"))
+        token = F.when(text.rlike(r"\A[^\[{]"), F.get_json_object("verbatim", f"$.{field}"))
+        return F.struct(F.lit(field).alias("bad_field"), F.coalesce(token, text).alias("raw_value"))
 
     first_fault = (
         F.when(F.isnull("entry_pos"), None)
