@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siloscope.functions import rules
 from siloscope.models.detectors import (
     FleetDetector,
+    detect_in_whole_silos,
     fit_fleet_forest,
     fit_forests,
     node_table,
@@ -17,13 +19,13 @@ from siloscope.operators.cleaning import READING_ID
 from siloscope.operators.features import (
     FEATURES,
     feature_series,
-    feature_table,
     fit_scaler,
     standardised,
 )
+from siloscope.series import Series
 from siloscope.series.quantiles import overall_quantile, quantile_table
-from siloscope.session import broadcast_if_small, cached
-from siloscope.settings import CONTAMINATION
+from siloscope.session import broadcast_if_small, cached, checkpoint
+from siloscope.settings import CONTAMINATION, MEASURES
 from siloscope.sources.storage import Workspace
 
 log = logging.getLogger(__name__)
@@ -39,15 +41,18 @@ def detect_anomalies(
     """
     anomalies.check_contamination(contamination)
     features = feature_series(readings)
-    with cached(features.rows):
-        scalers = workspace.save("scalers", fit_scaler(features.rows, ["silo_id"]))
-        forests = fit_forests(features.rows, scalers, "silo_id", n_readings=F.col("length"))
-        scored = score_per_silo(features, workspace.save("forests", forests))
-        with cached(scored.rows):
-            cutoffs = quantile_table(scored, "raw_score", contamination, "cutoff")
-            cutoffs = broadcast_if_small(scored.per_segment(workspace.save("cutoffs", cutoffs)))
-            flagged = _annotate(scored.rows.join(cutoffs, scored.parts), F.col("cutoff"))
-            annotated = workspace.save("annotated", flagged)
+    scored = detect_in_whole_silos(features.with_rows(features.unsplit_rows), contamination)
+    if features.segments:
+        split = features.with_rows(features.split_rows)
+        scored = scored.unionByName(_detect_in_split_silos(split, contamination))
+    with cached(scored):
+        models = scored.dropna(subset="model").select("silo_id", "model.*", "cutoff")
+        annotated = workspace.save("annotated", _annotate(scored, F.col("cutoff")))
+        workspace.save_all(
+            scalers=models.drop("forest", "cutoff"),
+            forests=models.drop("cutoff"),
+            cutoffs=models.select("silo_id", "cutoff"),
+        )
     found = save_log(annotated.where(F.col("anomaly") == 1), workspace)
     reports = workspace.child("reports").save_all(
         anomaly_rate=annotated.groupBy("silo_id").agg(*anomalies.rate_aggregates()),
@@ -59,16 +64,45 @@ def detect_anomalies(
     return annotated
 
 
+def _detect_in_split_silos(features: Series, contamination: float) -> DataFrame:
+    """The steps of ``detect_in_whole_silos`` one after another, each spread over the segments."""
+    with cached(features.rows):
+        forests = checkpoint(fit_forests(features, fit_scaler(features.rows, ["silo_id"])))
+        scored = features.with_rows(checkpoint(score_per_silo(features, forests).rows))
+    cutoffs = checkpoint(quantile_table(scored, "raw_score", contamination, "cutoff"))
+    model = F.struct(*forests.drop("silo_id").columns).alias("model")
+    rows = scored.rows.join(broadcast_if_small(scored.per_segment(cutoffs)), scored.parts)
+    firsts = rows.where("position = 1").join(forests.select("silo_id", model), "silo_id")
+    return rows.where("position > 1").unionByName(firsts, allowMissingColumns=True)
+
+
+def compare_with_alarms(
+    readings: DataFrame, workspace: Workspace, contamination: float = CONTAMINATION
+) -> DataFrame:
+    """Tell per silo what its forest finds while the fixed alarms are silent, and how early.
+
+    Besides all that :func:`detect_anomalies` does, writes ``scored_readings`` with their alarm
+    status, the anomalies among the safe ones as ``subthreshold_log``, and ``alarm_comparison``.
+    """
+    annotated = detect_anomalies(readings, workspace, contamination)
+    explained = annotated.withColumn("status", rules.status()).select(
+        *READING_ID, *MEASURES, "raw_score", "anomaly_score", "anomaly", "status", "category"
+    )
+    scored = workspace.save("scored_readings", explained.drop("category"))
+    save_log(explained.where(anomalies.is_subthreshold()), workspace, "subthreshold_log")
+    return workspace.save("alarm_comparison", anomalies.alarm_comparison(scored))
+
+
 def _annotate(scored: DataFrame, cutoff: Column) -> DataFrame:
-    verdict = anomalies.verdict(cutoff)
+    verdict, category = anomalies.verdict(cutoff), anomalies.category().alias("category")
     return scored.withColumns(verdict).select(
-        *READING_ID, *FEATURES, "raw_score", *verdict, anomalies.category().alias("category")
+        *READING_ID, *FEATURES, "motion", "raw_score", *verdict, category
     )
 
 
-def save_log(found: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write ``anomaly_log`` if it has rows, or if an earlier run's log would otherwise linger."""
-    table = workspace.table("anomaly_log")
+def save_log(found: DataFrame, workspace: Workspace, name: str = "anomaly_log") -> DataFrame:
+    """Write a log if it has rows, or if an earlier run's log would otherwise linger."""
+    table = workspace.table(name)
     with cached(found):
         if found.count() or table.exists():
             return table.replace(found)
@@ -118,5 +152,5 @@ def export_fleet_forest(features: DataFrame, workspace: Workspace) -> DataFrame:
 def score_with_saved_detector(readings: DataFrame, workspace: Workspace) -> DataFrame:
     """Score readings with the fleet detector saved in ``workspace``, and write ``scores``."""
     detector = FleetDetector.load(workspace)
-    scored = detector.score(feature_table(readings))
+    scored = detector.score(feature_series(readings).rows)
     return workspace.save("scores", _annotate(scored, detector.cutoff))

@@ -1,9 +1,10 @@
 """Isolation-forest detectors: one per silo, or one for the whole fleet.
 
-A forest only ever looks at a fixed number of readings, so Spark draws them by hash and one task
-grows it. Scoring covers every reading and is spread over segments or partitions.
+Every tree draws its own sample from all readings of its silo or fleet, and only the readings
+drawn travel to where it grows. Scoring covers every reading.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -12,19 +13,27 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siloscope.errors import MissingInputError
 from siloscope.models import isolation
+from siloscope.models.isolation import N_TREES, TREE_SAMPLES
 from siloscope.operators.features import FEATURES, MIN_DEVIATION
 from siloscope.series import Series
 from siloscope.session import spread
 from siloscope.settings import SEED
 from siloscope.sources.storage import Workspace
-from siloscope.tasks import ascending, extended, per_group_pair
-
-POOL_SIZE = isolation.N_TREES * isolation.TREE_SAMPLES
+from siloscope.tasks import ascending, extended, per_group, per_group_pair
 
 _NODE_COLUMNS = "tree_id int, node_id int, depth int, feature int, threshold double, n_samples int"
+_PER_FEATURE = f"struct<{', '.join(f'{name}: double' for name in FEATURES)}>"
+_MODEL = (
+    f"struct<n_readings: bigint, mean: {_PER_FEATURE}, deviation: {_PER_FEATURE}, forest: binary>"
+)
+
+
+def _values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
 def _points(rows: pa.Table | pa.RecordBatch, scaler: dict) -> np.ndarray:
@@ -33,31 +42,85 @@ def _points(rows: pa.Table | pa.RecordBatch, scaler: dict) -> np.ndarray:
     They are rounded first, so that no tree splits on the last bits of otherwise equal values.
     """
     mean, deviation = ([scaler[part][name] for name in FEATURES] for part in ("mean", "deviation"))
-    values = np.column_stack([rows[name].to_numpy() for name in FEATURES]).round(9)
-    return (values - mean) / np.where(np.less(deviation, MIN_DEVIATION), np.inf, deviation)
+    unit = np.where(np.less(deviation, MIN_DEVIATION), np.inf, deviation)
+    return (_values(rows).round(9) - mean) / unit
 
 
 def _scoring(model: dict) -> Callable[[pa.Table | pa.RecordBatch], np.ndarray]:
-    scorer = isolation.Scorer(np.frombuffer(model["forest"], isolation.NODE))
+    scorer = isolation.Scorer(isolation.from_bytes(model["forest"]))
     return lambda rows: scorer.raw_scores(_points(rows, model))
 
 
-def fit_forests(
-    features: DataFrame, scalers: DataFrame, key: str, n_readings: Column, seed: int = SEED
-) -> DataFrame:
-    """Add to each key's scaler a serialised ``forest``, grown on the key's ``n_readings``.
+def _scaler_of(rows: pa.Table) -> dict:
+    """What ``fit_scaler`` gives, for rows that are all at hand."""
+    values = _values(rows)
+    deviation = values.std(axis=0) * (np.ptp(values, axis=0) > 0)
+    return {
+        "n_readings": len(rows),
+        "mean": dict(zip(FEATURES, values.mean(axis=0))),
+        "deviation": dict(zip(FEATURES, deviation)),
+    }
+
+
+def detect_in_whole_silos(features: Series, contamination: float, seed: int = SEED) -> DataFrame:
+    """Scale, fit, score and cut in one pass, for silos that are not split into segments.
+
+    Adds ``raw_score`` and the silo's ``cutoff``, and on one row of each silo its ``model``.
+    """
+
+    def detect(silo: pa.Table) -> pa.Table:
+        silo = ascending(silo, "position")
+        scaler = _scaler_of(silo)
+        points = _points(silo, scaler)
+        forest = isolation.grow(points, isolation.draw_samples(len(silo), seed), seed)
+        scores = isolation.Scorer(forest).raw_scores(points)
+        model = pa.array([scaler | {"forest": isolation.to_bytes(forest)}])
+        added = {
+            "raw_score": scores,
+            "cutoff": np.full(len(silo), np.quantile(scores, contamination)),
+            "model": pa.concat_arrays([model, pa.nulls(len(silo) - 1, model.type)]),
+        }
+        return pa.table(dict(zip(silo.column_names, silo.columns)) | added)
+
+    schema = extended(features.rows.schema, f"raw_score double, cutoff double, model {_MODEL}")
+    return per_group(features.rows, features.parts, detect, schema)
+
+
+def fit_forests(features: Series, scalers: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add to each silo's scaler the ``forest`` that :func:`detect_in_whole_silos` would grow.
+
+    The trees' samples follow from a silo's length, so each segment can pick its part by itself.
+    """
+
+    def pick(segment: pa.Table) -> pa.Table:
+        samples = isolation.draw_samples(segment["length"][0].as_py(), seed)
+        return segment.filter(np.isin(segment["position"].to_numpy() - 1, samples))
+
+    def grow(drawn: pa.Table, scalers: pa.Table) -> pa.Table:
+        drawn, (scaler,) = ascending(drawn, "position"), scalers.to_pylist()
+        samples = isolation.draw_samples(scaler["n_readings"], seed)
+        rows = np.searchsorted(drawn["position"].to_numpy() - 1, samples)
+        forest = isolation.grow(_points(drawn, scaler), rows, seed)
+        return scalers.append_column("forest", [[isolation.to_bytes(forest)]])
+
+    drawn = spread(per_group(features.rows, features.parts, pick, features.rows.schema), "silo_id")
+    schema = extended(scalers.schema, "forest binary")
+    return per_group_pair(drawn, scalers, ["silo_id"], grow, schema)
+
+
+def score_per_silo(features: Series, forests: DataFrame) -> Series:
+    """Add each reading's ``raw_score`` under its silo's row of :func:`fit_forests`.
 
-    A hash of the ids puts about ``POOL_SIZE`` readings of a key into the pool from which its trees
-    draw, so neither row order nor partitioning has a say.
+    The forests grow with the fleet, so they are shuffled to their segments rather than broadcast.
     """
 
-    def grow(rows: pa.Table, scaler: pa.Table) -> pa.Table:
-        points = _points(ascending(rows, "silo_id", "entry_id"), scaler.to_pylist()[0])
-        return scaler.append_column("forest", [[isolation.grow(points, seed).tobytes()]])
+    def score(rows: pa.Table, models: pa.Table) -> pa.Table:
+        (model,) = models.to_pylist()
+        return rows.append_column("raw_score", [_scoring(model)(rows)])
 
-    chance = F.xxhash64("silo_id", "entry_id", F.lit(seed)) / 2.0**64 + 0.5
-    pool = spread(features.where(chance * n_readings <= POOL_SIZE), key)
-    return per_group_pair(pool, scalers, [key], grow, extended(scalers.schema, "forest binary"))
+    rows, models = spread(features.rows, *features.parts), features.per_segment(forests)
+    schema = extended(rows.schema, "raw_score double")
+    return features.with_rows(per_group_pair(rows, models, features.parts, score, schema))
 
 
 def node_table(forests: DataFrame) -> DataFrame:
@@ -65,7 +128,7 @@ def node_table(forests: DataFrame) -> DataFrame:
 
     @F.arrow_udf(f"array<struct<{_NODE_COLUMNS}>>")
     def unpack(blobs: pa.Array) -> pa.Array:
-        forests = [np.frombuffer(blob.as_py(), isolation.NODE) for blob in blobs]
+        forests = [isolation.from_bytes(blob.as_py()) for blob in blobs]
         nodes, names = np.concatenate(forests), isolation.NODE.names
         fields = [nodes[name].astype("f8" if name == "threshold" else "i4") for name in names]
         offsets = np.cumsum([0, *map(len, forests)])
@@ -86,25 +149,49 @@ def node_table(forests: DataFrame) -> DataFrame:
     )
 
 
-def score_per_silo(features: Series, forests: DataFrame) -> Series:
-    """Add each reading's ``raw_score`` under its silo's row of :func:`fit_forests`.
+def tree_candidates(readings: DataFrame, n_readings: int, seed: int = SEED) -> DataFrame:
+    """For each ``tree_id``, an independent uniform sample of about twice the readings it needs.
 
-    The forests grow with the fleet, so they are shuffled to their segments rather than broadcast.
+    Every pair of reading and tree is a trial of its own. One hash tells how many trees pass over a
+    reading before the first takes it, which settles all trials of nearly every reading.
     """
 
-    def score(rows: pa.Table, models: pa.Table) -> pa.Table:
-        (model,) = models.to_pylist()
-        return rows.append_column("raw_score", [_scoring(model)(rows)])
-
-    rows, models = spread(features.rows, *features.parts), features.per_segment(forests)
-    schema = extended(rows.schema, "raw_score double")
-    return features.with_rows(per_group_pair(rows, models, features.parts, score, schema))
+    def chance(trial: Column) -> Column:
+        hashed = F.xxhash64("silo_id", "entry_id", F.lit(seed), trial)
+        return F.shiftrightunsigned(hashed, 11) / 2**53
+
+    share = min(2 * TREE_SAMPLES / n_readings, 1)
+    passed_over = F.log1p(-chance(F.lit(-1))) / (math.log1p(-share) if share < 1 else -math.inf)
+    first, tree_id = F.col("_first"), F.col("tree_id")
+    return (
+        readings.withColumn("_first", F.floor(passed_over))
+        .where(first < N_TREES)
+        .withColumn("tree_id", F.explode(F.sequence(first, F.lit(N_TREES - 1))))
+        .where((tree_id == first) | (chance(tree_id) < share))
+        .drop("_first")
+    )
 
 
 def fit_fleet_forest(features: DataFrame, scaler: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add a ``forest`` to the one-row scaler of all ``features``; no row if there are none."""
-    pooled = [rows.withColumn("fleet", F.lit("all")) for rows in (features, scaler)]
-    return fit_forests(*pooled, "fleet", F.lit(scaler.first().n_readings), seed).drop("fleet")
+    """Add a ``forest`` to the one-row scaler of all ``features``; no row if there are none.
+
+    Each tree grows in a group of its own.
+    """
+    moments = scaler.first().asDict(recursive=True)
+
+    def grow(candidates: pa.Table) -> pa.Table:
+        tree_id = candidates["tree_id"][0].as_py()
+        points = _points(ascending(candidates, "silo_id", "entry_id"), moments)
+        sample = isolation.draw_samples(len(points), seed + tree_id, n_trees=1)
+        tree = isolation.grow(points, sample, seed + tree_id)
+        tree["tree_id"] = tree_id
+        return pa.table({"nodes": [tree.tobytes()]})
+
+    candidates = spread(tree_candidates(features, max(moments["n_readings"], 1), seed), "tree_id")
+    trees = per_group(candidates, ["tree_id"], grow, StructType.fromDDL("nodes binary"))
+    nodes = np.frombuffer(b"".join(trees.toArrow()["nodes"].to_pylist()), isolation.NODE)
+    forest = isolation.to_bytes(np.sort(nodes, order=["depth", "tree_id", "node_id"]))
+    return scaler.where("n_readings > 0").withColumn("forest", F.lit(forest))
 
 
 @dataclass(frozen=True)

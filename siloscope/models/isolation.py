@@ -27,36 +27,74 @@ _ROWS_PER_BLOCK = 128
 _PATH_UNIT = 2**30
 
 
-def grow(pool: np.ndarray, seed: int) -> np.ndarray:
-    """Grow each tree on its own sample, drawn without replacement from the rows of ``pool``."""
-    random = np.random.default_rng(seed)
-    per_tree = min(TREE_SAMPLES, len(pool))
+def draw_samples(n_rows: int, seed: int, n_trees: int = N_TREES) -> np.ndarray:
+    """For each tree, its own uniform sample of different numbers below ``n_rows``."""
+    random, size = np.random.default_rng([seed, 0]), min(TREE_SAMPLES, n_rows)
+    return np.stack([random.choice(n_rows, size, False, shuffle=False) for _ in range(n_trees)])
+
+
+def _roots(n_trees: int) -> np.ndarray:
+    level = np.zeros(n_trees, NODE)
+    level["tree_id"] = np.arange(n_trees)
+    return level
+
+
+def _children(level: np.ndarray) -> np.ndarray:
+    parents = level[level["feature"] != LEAF]
+    children = np.zeros(2 * len(parents), NODE)
+    children["tree_id"] = np.repeat(parents["tree_id"], 2)
+    children["node_id"] = (2 * parents["node_id"][:, None] + [1, 2]).ravel()
+    children["depth"] = np.repeat(parents["depth"] + 1, 2)
+    return children
+
+
+def grow(points: np.ndarray, samples: np.ndarray, seed: int) -> np.ndarray:
+    """Grow a tree on each row of ``samples``, which holds numbers of rows of ``points``."""
+    random = np.random.default_rng([seed, 1])
+    n_trees, per_tree = samples.shape
     max_depth = (per_tree - 1).bit_length()
-    rows = np.concatenate([random.choice(len(pool), per_tree, False) for _ in range(N_TREES)])
-    home = np.repeat(np.arange(N_TREES), per_tree)
-    level = np.zeros(N_TREES, NODE)
-    level["tree_id"] = np.arange(N_TREES)
+    rows, home, level = samples.ravel(), np.repeat(np.arange(n_trees), per_tree), _roots(n_trees)
     levels = []
     for depth in range(max_depth + 1):
-        level["depth"], level["feature"] = depth, LEAF
+        level["feature"] = LEAF
         level["n_samples"] = np.bincount(home, minlength=len(level))
         levels.append(level)
         if depth == max_depth:
             break
-        feature, threshold = _draw_splits(pool, rows, home, level["n_samples"], random)
+        feature, threshold = _draw_splits(points, rows, home, level["n_samples"], random)
         level["feature"], level["threshold"] = feature, threshold
         inner = feature != LEAF
         rows, home = rows[inner[home]], home[inner[home]]
-        goes_right = pool[rows, feature[home]] > threshold[home]
+        goes_right = points[rows, feature[home]] > threshold[home]
         home = 2 * (np.cumsum(inner) - 1)[home] + goes_right
-        parents, level = level[inner], np.zeros(2 * inner.sum(), NODE)
-        level["tree_id"] = np.repeat(parents["tree_id"], 2)
-        level["node_id"] = (2 * parents["node_id"][:, None] + [1, 2]).ravel()
+        level = _children(level)
     return np.concatenate(levels)
 
 
+def to_bytes(nodes: np.ndarray) -> bytes:
+    """A forest that is in order of depth, tree and node, without what follows from that order."""
+    inner = nodes["feature"] != LEAF
+    sizes = (nodes["n_samples"] - 1).astype(np.uint8)
+    parts = np.array(len(nodes), "<i4"), nodes["feature"], sizes, nodes["threshold"][inner]
+    return b"".join(part.tobytes() for part in parts)
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:4], "little")
+    features = np.frombuffer(data, np.int8, count, 4)
+    levels, level = [], _roots(N_TREES)
+    while len(level):
+        level["feature"], features = np.split(features, [len(level)])
+        levels.append(level)
+        level = _children(level)
+    nodes = np.concatenate(levels)
+    nodes["n_samples"] = np.frombuffer(data, np.uint8, count, 4 + count).astype(int) + 1
+    nodes["threshold"][nodes["feature"] != LEAF] = np.frombuffer(data[4 + 2 * count :], "<f8")
+    return nodes
+
+
 def _draw_splits(
-    pool: np.ndarray,
+    points: np.ndarray,
     rows: np.ndarray,
     home: np.ndarray,
     sizes: np.ndarray,
@@ -66,9 +104,9 @@ def _draw_splits(
 
     A first draw nearly always varies. Only the nodes where it does not look at all features.
     """
-    feature = random.integers(pool.shape[1], size=len(sizes))
+    feature = random.integers(points.shape[1], size=len(sizes))
     low, high = np.full(len(sizes), np.inf), np.full(len(sizes), -np.inf)
-    values = pool[rows, feature[home]]
+    values = points[rows, feature[home]]
     np.minimum.at(low, home, values)
     np.maximum.at(high, home, values)
 
@@ -76,7 +114,7 @@ def _draw_splits(
     if len(again):
         again = again[np.argsort(home[again])]
         nodes, starts = np.unique(home[again], return_index=True)
-        members = pool[rows[again]]
+        members = points[rows[again]]
         lows, highs = np.minimum.reduceat(members, starts), np.maximum.reduceat(members, starts)
         feature[nodes] = np.where(lows < highs, random.random(lows.shape), -1).argmax(axis=1)
         chosen = np.arange(len(nodes)), feature[nodes]

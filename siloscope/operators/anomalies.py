@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from siloscope.errors import JobError
 from siloscope.functions.clock import HOUR, seconds_between, shifted, utc_day
-from siloscope.functions.values import percent
+from siloscope.functions.rules import is_alarm
+from siloscope.functions.values import holds, percent
 from siloscope.operators.cleaning import (
     READING_ID,
     READING_ORDER,
@@ -14,7 +15,7 @@ from siloscope.operators.cleaning import (
     silo_series,
 )
 from siloscope.operators.features import complete_series
-from siloscope.series import Series
+from siloscope.series import Series, previous
 from siloscope.series.asof import first_at_or_after
 from siloscope.series.quantiles import with_quantile
 from siloscope.session import checkpoint
@@ -177,3 +178,39 @@ def warning_lead_times(readings: DataFrame) -> DataFrame:
         F.min(F.when(gas > ALARM_GAS, F.col("ts"))).alias("alarm_ts"),
     )
     return runs.withColumn("lead_seconds", seconds_between("start_ts", "alarm_ts"))
+
+
+def is_subthreshold() -> Column:
+    """Whether a reading is an anomaly although it sets off none of the device's alarms."""
+    return (F.col("anomaly") == 1) & ~is_alarm()
+
+
+def alarm_comparison(scored: DataFrame, hours: float = 2) -> DataFrame:
+    """Per silo of readings with ``anomaly`` and ``status``: how the two kinds of warning relate.
+
+    An onset is a gas alarm with none in the ``hours`` before it. It is forewarned if an anomaly
+    precedes it within that time, and its lead is the time since the first such anomaly.
+    """
+    lead_up_start = shifted("ts", -round(hours * HOUR))
+    gas_alarms = scored.where(F.col("gas_value") > ALARM_GAS).select(*READING_ID)
+    onsets = (
+        Series.of(gas_alarms, ["silo_id"], READING_ORDER, distinct=False)
+        .scan(last_alarm=previous("ts"))
+        .where(~holds(F.col("last_alarm") >= lead_up_start))
+        .select(*READING_ID)
+    )
+    flagged = scored.where(F.col("anomaly") == 1)
+    warned = first_at_or_after(checkpoint(onsets), lead_up_start, flagged, READING_ORDER)
+    lead = F.when(F.col("found") < F.struct(*READING_ORDER), seconds_between("found.ts", "ts"))
+    leads = warned.groupBy("silo_id").agg(
+        F.count("*").alias("n_onsets"),
+        F.count(lead).alias("n_forewarned"),
+        F.avg(lead).alias("mean_lead_seconds"),
+    )
+    counts = scored.groupBy("silo_id").agg(
+        F.count("*").alias("n_scored"),
+        F.count_if(is_alarm()).alias("n_alarmed"),
+        F.sum("anomaly").alias("n_anomalies"),
+        F.count_if(is_subthreshold()).alias("n_subthreshold"),
+    )
+    return counts.join(leads, "silo_id", "left").fillna(0, ["n_onsets", "n_forewarned"])

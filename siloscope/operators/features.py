@@ -74,8 +74,9 @@ def _moments(values: str, last: str) -> tuple[str, str]:
 
 
 def feature_series(readings: DataFrame, adaptive: bool = True) -> Series:
-    """Each silo's complete readings with their features and the series' ``length``."""
-    return with_features(complete_series(readings), adaptive).keep(*FEATURES, "length")
+    """Each silo's complete readings with their features, ``position`` and the silo's ``length``."""
+    complete = silo_series(readings, required=SENSORS)
+    return with_features(complete, adaptive).keep(*FEATURES, "motion", "position", "length")
 
 
 def feature_table(readings: DataFrame, adaptive: bool = True) -> DataFrame:

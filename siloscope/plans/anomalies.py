@@ -51,6 +51,12 @@ def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotated.select(*READING_ID, "raw_score", "anomaly_score", "anomaly", "category")
 
 
+def subthreshold_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silo, the anomalies that no fixed alarm shows, and their lead over gas alarms."""
+    workspace = Workspace.fresh(spark, "subthreshold")
+    return jobs.compare_with_alarms(read_readings(spark, data_dir), workspace)
+
+
 def contamination_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silo's readings split into normal and anomalous by a model-free deviation score."""
     return _flagged(spark, data_dir).select(*READING_ID, "score", "cutoff", "anomaly")

@@ -11,7 +11,7 @@ from siloscope.jobs.anomalies import (
     train_fleet_detector,
 )
 from siloscope.models import isolation
-from siloscope.models.detectors import node_table
+from siloscope.models.detectors import node_table, tree_candidates
 from siloscope.operators.features import FEATURES, feature_table
 from siloscope.plans import anomalies, anomalies_sql, streams, streams_sql
 from siloscope.sources.tables import read_readings
@@ -55,7 +55,7 @@ def with_features(scores, sql, fleet):
 def test_trees_and_scores_agree_with_a_plain_walk(count):
     pool = np.random.default_rng(count).normal(size=(count, 4)).round(1) * [1, 0, 8, 1]
     pool[count // 2 + 1 :: 3] = pool[0]
-    grown = isolation.grow(pool, seed=1)
+    grown = isolation.grow(pool, isolation.draw_samples(len(pool), 1), seed=1)
     nodes = {row[:2]: dict(zip(isolation.NODE.names, row)) for row in grown.tolist()}
     members, expected = {key: [] for key in nodes}, []
     for point in pool:
@@ -70,11 +70,43 @@ def test_trees_and_scores_agree_with_a_plain_walk(count):
         must_stop = node["depth"] == math.ceil(math.log2(count)) or len(set(members[key])) == 1
         assert (node["feature"] == isolation.LEAF) == must_stop
     assert isolation.Scorer(grown).raw_scores(pool) == pytest.approx(expected)
+    stored = isolation.from_bytes(isolation.to_bytes(grown))
+    assert isolation.Scorer(stored).raw_scores(pool) == pytest.approx(expected)
+
+
+def test_fleet_trees_draw_independently_from_all_readings(spark):
+    count = 400_000
+    readings = spark.range(count).selectExpr("id % 3 AS silo_id", "id AS entry_id")
+    drawn = frame(tree_candidates(readings, count))
+    per_tree = drawn.groupby("tree_id").entry_id
+    assert len(per_tree) == 200 and per_tree.nunique().between(400, 624).all()
+    assert (per_tree.mean() / count).between(0.44, 0.56).all()
+    ever_drawn = count * (1 - (1 - 512 / count) ** 200)
+    assert drawn.entry_id.nunique() == pytest.approx(ever_drawn, rel=0.01)
+
+
+def test_a_silo_far_longer_than_all_samples_scores_alike_in_segments(
+    spark, workspace, segment_rows
+):
+    readings = spark.range(120_000).selectExpr(
+        "1L AS silo_id",
+        "id AS entry_id",
+        "timestamp_seconds(20 * id) AS ts",
+        "round(22 + sin(id / 50), 2) AS temperature",
+        "if(id = 119000, 95, round(45 + sin(id), 2)) AS humidity",
+        "double(30 + id % 7) AS gas_value",
+        "0 AS motion",
+    )
+    whole = detect_anomalies(readings, workspace.child("whole"), contamination=0.001)
+    assert whole.where("entry_id = 119000").first().anomaly == 1
+    segment_rows(15_000)
+    split = detect_anomalies(readings, workspace, contamination=0.001)
+    assert_same_rows(*(rows.select(*KEY, "raw_score", "anomaly") for rows in (split, whole)))
 
 
 def test_splits_choose_evenly_among_the_features_that_vary():
     pool = np.random.default_rng(0).normal(size=(2000, 6)) * [1, 0, 0, 0, 1, 1]
-    features = isolation.grow(pool, seed=1)["feature"]
+    features = isolation.grow(pool, isolation.draw_samples(len(pool), 1), seed=1)["feature"]
     shares = np.bincount(features[features >= 0]) / (features >= 0).sum()
     assert shares == pytest.approx([1 / 3, 0, 0, 0, 1 / 3, 1 / 3], abs=0.02)
 
@@ -127,6 +159,13 @@ def test_a_calm_silo_gets_no_anomaly_log(rows_of, workspace):
     assert not workspace.table("anomaly_log").exists()
 
 
+def test_saved_tables_keep_the_motion_sensor(rows_of, workspace):
+    readings = silo(humidity=[40.0] * 59 + [90.0], motion=[None] * 59 + [1])
+    detect_anomalies(rows_of("readings", readings), workspace)
+    assert workspace.read("anomaly_log").select("entry_id", "motion").collect() == [(60, 1)]
+    assert workspace.read("annotated").where("motion = 0").count() == 59
+
+
 def test_the_saved_detector_ignores_the_newest_day(spark, medium_fleet):
     scores = anomalies.saved_forest_scoring(spark, medium_fleet)
     rows = with_features(scores, anomalies_sql.ANOMALY_FEATURES, medium_fleet)
