@@ -30,6 +30,9 @@ TOGGLE_COST = 0.5
 # The device's plain threshold as hysteresis bounds: off at the fan level itself, on above it.
 BASELINE_BOUNDS = (FAN_HUMIDITY, math.nextafter(FAN_HUMIDITY, math.inf))
 
+# The plain threshold as the bias and weights of a linear controller.
+BASELINE_WEIGHTS = [-FAN_HUMIDITY, 1.0, 0.0, 0.0, 0.0, 0.0]
+
 
 def dried(humidity):
     """Humidity after a step with the fan on, unclipped. Takes a number, array or column."""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.errors import MissingInputError
+from siloscope.functions.ventilation import BASELINE_BOUNDS, BASELINE_WEIGHTS
 from siloscope.models import controller_search
 from siloscope.operators import fan_backtest, fan_policies
-from siloscope.operators.fan_backtest import backtest, candidate, observed_steps, with_baseline
+from siloscope.operators.fan_backtest import backtest, observed_stretches, own_rules, same_rules
 from siloscope.operators.fan_policies import WEIGHTS, Policy
+from siloscope.series import Series
 from siloscope.session import cached
 from siloscope.sources.storage import Workspace, exists
 from siloscope.sources.tables import read_table, table_path
@@ -20,15 +22,14 @@ def optimise_fans(readings: DataFrame, policies: DataFrame, workspace: Workspace
 
     Writes ``rejected_policies``, ``policy_totals`` and ``recommended_settings``.
     """
-    observed = observed_steps(readings)
-    silos = readings.select("silo_id").distinct()
+    stretches = observed_stretches(readings)
 
     def replay(chosen: list[Policy]) -> DataFrame:
-        candidates = [candidate(name, bounds) for name, *bounds in chosen]
-        totals = backtest(observed, with_baseline(silos, *candidates))
-        return totals.select(
+        names, settings = zip(*[(name, bounds) for name, *bounds in chosen])
+        totals = backtest(same_rules(stretches, [BASELINE_BOUNDS, *settings]))
+        return totals.where("candidate > 0").select(
             "silo_id",
-            F.col("candidate").alias("policy"),
+            F.get(F.lit(list(names)), F.col("candidate") - 1).alias("policy"),
             F.col("settings")[0].alias("on_above"),
             F.col("settings")[1].alias("off_below"),
             *fan_backtest.TOTALS,
@@ -53,29 +54,40 @@ def saved_controllers(workspace: Workspace, data_dir: str | None = None) -> Data
     raise MissingInputError(_NONE_SAVED)
 
 
-def _saved_candidates(controllers: DataFrame) -> DataFrame:
+def _current(controllers: DataFrame) -> DataFrame:
     if controllers.isEmpty():
         raise MissingInputError(_NONE_SAVED)
-    current = fan_policies.current_controllers(controllers)
-    return with_baseline(current, candidate(F.col("controller_id"), F.array(*WEIGHTS)))
+    return fan_policies.current_controllers(controllers)
+
+
+def _beside_threshold(readings: DataFrame, current: DataFrame) -> Series:
+    settings = F.array(F.lit(BASELINE_WEIGHTS), F.array(*WEIGHTS))
+    return own_rules(observed_stretches(readings), current, settings)
+
+
+def derive_thresholds(controllers: DataFrame, workspace: Workspace) -> None:
+    """Write the current controllers' ``threshold_grid`` by temperature and ``device_settings``."""
+    workspace.save_all(
+        threshold_grid=fan_policies.threshold_grid(_current(controllers)),
+        device_settings=fan_policies.device_settings(controllers),
+    )
 
 
 def evaluate_controllers(
     readings: DataFrame, controllers: DataFrame, workspace: Workspace
 ) -> DataFrame:
     """Backtest each silo's current controller against the plain threshold, as ``comparison``."""
-    candidates = _saved_candidates(controllers)
-    comparison = backtest(observed_steps(readings), candidates).select(
-        "silo_id", F.col("candidate").cast("bigint").alias("controller_id"), *fan_backtest.TOTALS
-    )
+    current = _current(controllers)
+    totals = backtest(_beside_threshold(readings, current)).where("candidate > 0")
+    named = totals.join(current, "silo_id")
+    comparison = named.select("silo_id", "controller_id", *fan_backtest.TOTALS)
     return workspace.save("comparison", comparison)
 
 
 def trace_controllers(readings: DataFrame, controllers: DataFrame) -> DataFrame:
     """Step by step, the fan and humidity under the saved controller and the plain threshold."""
-    candidates = _saved_candidates(controllers)
-    control = F.when(F.isnull("candidate"), "threshold").otherwise("controller")
-    traced = fan_backtest.trace(observed_steps(readings), candidates)
+    control = F.when(F.col("candidate") == 0, "threshold").otherwise("controller")
+    traced = fan_backtest.trace(_beside_threshold(readings, _current(controllers)))
     return traced.withColumn("candidate", control).withColumnRenamed("candidate", "control")
 
 
@@ -83,11 +95,11 @@ def train_controllers(
     readings: DataFrame, workspace: Workspace, generations: int = controller_search.GENERATIONS
 ) -> DataFrame:
     """Learn a controller per silo. Writes ``training`` and, as new versions, ``controllers``."""
-    observed = observed_steps(readings)
-    with cached(observed.rows):
-        trained = workspace.save("training", controller_search.train(observed, generations))
+    stretches = observed_stretches(readings)
+    with cached(stretches.rows):
+        trained = workspace.save("training", controller_search.train(stretches, generations))
     saved_at = F.current_timestamp()
     version = F.xxhash64("silo_id", saved_at).alias("controller_id")
     controllers = trained.select(version, "silo_id", saved_at.alias("saved_at"), *WEIGHTS)
-    workspace.save("controllers", controllers)
+    workspace.table("controllers").append(controllers)
     return trained

@@ -1,39 +1,25 @@
 """Learning a linear fan controller per silo by an elitist evolution strategy.
 
-Histories are cut into short episodes that are tried independently, so the search spreads evenly
-however long one silo's history is. Each generation tries variations of every silo's best
-controller on all its episodes; Spark adds up the rewards and keeps the winner.
+Each generation backtests variations of every silo's best controller on the silo's whole, unbroken
+history and keeps the winner. So the search ranks controllers by the very reward that it reports.
 """
 
 import json
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions.ventilation import (
-    MAX_HUMIDITY,
-    MAX_SINCE_TOGGLE,
-    MIN_HUMIDITY,
-    comfort_of_array,
-    dried,
-    drifted,
-    fan_cost,
-)
-from siloscope.operators.fan_backtest import STEP_COLUMNS, backtest, candidate, with_baseline
+from siloscope.errors import JobError
+from siloscope.functions.ventilation import BASELINE_WEIGHTS
+from siloscope.operators.fan_backtest import backtest, own_rules
 from siloscope.operators.fan_policies import WEIGHTS
-from siloscope.series import Series, running_count
-from siloscope.session import cached, checkpoint, spread
-from siloscope.settings import FAN_HUMIDITY, SEED
-from siloscope.tasks import as_matrix, blocks
+from siloscope.series import Series
+from siloscope.session import checkpoint
+from siloscope.settings import SEED
 
 GENERATIONS = 5
 POPULATION = 48
-EPISODE_STEPS = 2048
-
-# The plain threshold as a linear controller, from which every search starts.
-BASELINE_WEIGHTS = [-FAN_HUMIDITY, 1.0, 0.0, 0.0, 0.0, 0.0]
 
 # Directions of change: a higher threshold, a wider band, and more regard for temperature above 25,
 # gas above 40 and the time since the last toggle. Each is about one point of humidity in size.
@@ -46,8 +32,6 @@ _DIRECTIONS = np.array(
         [0.0, 0.0, 0.0, 0.0, 0.0, 0.01],
     ]
 )
-_EPISODES_PER_BLOCK = 128
-_REWARD_UNIT = 10_000
 
 
 def _variations(generation: int, seed: int) -> np.ndarray:
@@ -60,90 +44,31 @@ def _variations(generation: int, seed: int) -> np.ndarray:
     return np.vstack([np.zeros(len(WEIGHTS)), moves @ _DIRECTIONS])
 
 
-def _episode_rewards(episodes: pa.ListArray, weights: np.ndarray) -> np.ndarray:
-    """The reward of every episode under each of its controllers, all stepping together."""
-    lengths, steps = episodes.value_lengths().to_numpy(), episodes.flatten()
-    running = np.arange(lengths.max()) < lengths[:, None]
-    padded = np.zeros((len(STEP_COLUMNS), *running.shape))
-    padded[:, running] = [steps.field(name).to_numpy() for name in STEP_COLUMNS]
-    logged, outside, temperature, gas = padded.transpose(0, 2, 1)[..., None]
-    bias, w_humidity, w_temperature, w_gas, w_fan, w_since = np.moveaxis(weights, 2, 0).copy()
-
-    humidity, on = logged[0], np.zeros(bias.shape, bool)
-    since, reward = np.zeros(bias.shape), np.zeros(bias.shape)
-    for step, counts in enumerate(running.T[..., None]):
-        urge = bias + w_humidity * humidity + w_temperature * temperature[step] + w_gas * gas[step]
-        was_on, on = on, urge + w_fan * on + w_since * since > 0
-        toggled = on != was_on
-        since = np.minimum(since + 1, MAX_SINCE_TOGGLE) * ~toggled
-        moved = np.where(on, dried(humidity), drifted(humidity, outside[step]))
-        humidity = moved.clip(MIN_HUMIDITY, MAX_HUMIDITY)
-        reward += counts * (comfort_of_array(humidity) - fan_cost(on, toggled))
-    return reward
-
-
-def _try_variations(variations: np.ndarray) -> Column:
-    """The rewards of a row's episode, as whole numbers so that their sums ignore row order."""
-
-    @F.arrow_udf("array<bigint>")
-    def rewards(episodes: pa.Array, best: pa.Array) -> pa.Array:
-        weights = as_matrix(best, len(WEIGHTS))[:, None] + variations
-        earned = [
-            _episode_rewards(episodes[block], weights[block])
-            for block in blocks(len(best), _EPISODES_PER_BLOCK)
-        ]
-        return pa.array(list(np.rint(np.concatenate(earned) * _REWARD_UNIT).astype(np.int64)))
-
-    return rewards("steps", "weights")
-
-
-def _next_generation(episodes: DataFrame, best: DataFrame, variations: np.ndarray) -> DataFrame:
-    """Move each silo's ``weights`` by the variation that earns most over all its episodes."""
-    per_episode = best.withColumn("episode", F.explode(F.sequence(F.lit(0), "last_episode")))
-    sums = ", ".join(f"sum(rewards[{index}])" for index in range(len(variations)))
-    winner = F.array_position("totals", F.array_max("totals")).cast("int")
-    options = F.from_json(F.lit(json.dumps(variations.tolist())), "array<array<double>>")
-    moved = F.zip_with("weights", F.element_at(options, winner), lambda old, by: old + by)
-    return (
-        episodes.join(per_episode, ["silo_id", "episode"])
-        .withColumn("rewards", _try_variations(variations))
-        .groupBy(*best.columns)
-        .agg(F.expr(f"array({sums}) AS totals"))
-        .select("silo_id", "last_episode", moved.alias("weights"))
-    )
+def _varied(weights: Column, variations: np.ndarray) -> Column:
+    moves = F.from_json(F.lit(json.dumps(variations.tolist())), "array<array<double>>")
+    return F.transform(moves, lambda move: F.zip_with(weights, move, lambda old, by: old + by))
 
 
-def search(observed: Series, generations: int = GENERATIONS, seed: int = SEED) -> DataFrame:
-    """The best ``weights`` found for each silo with steps."""
-    episode = F.floor((F.col("position") - 1) / EPISODE_STEPS).alias("episode")
-    numbered = observed.scan(position=running_count()).select("*", episode)
-    packed = (
-        spread(numbered, "silo_id", "episode")
-        .groupBy("silo_id", "episode")
-        .agg(F.sort_array(F.collect_list(F.struct("position", *STEP_COLUMNS))).alias("steps"))
-    )
-    with cached(packed) as episodes:
-        best = episodes.groupBy("silo_id").agg(
-            F.max("episode").alias("last_episode"), F.lit(BASELINE_WEIGHTS).alias("weights")
-        )
-        for generation in range(generations):
-            best = checkpoint(_next_generation(episodes, best, _variations(generation, seed)))
-    return best.drop("last_episode")
+def _winners(trials: Series) -> DataFrame:
+    """The totals of each silo's best candidate; on a tie the first, which is the one to beat."""
+    totals = backtest(trials)
+    merit = F.struct("reward", -F.col("candidate"))
+    winner = F.max_by(F.struct(*totals.drop("silo_id").columns), merit).alias("winner")
+    return checkpoint(totals.groupBy("silo_id").agg(winner).select("silo_id", "winner.*"))
 
 
-def train(observed: Series, generations: int = GENERATIONS, seed: int = SEED) -> DataFrame:
-    """Each silo's learned controller, with its exact reward over the unbroken history.
+def train(stretches: Series, generations: int = GENERATIONS, seed: int = SEED) -> DataFrame:
+    """Each silo's learned controller, with its reward and that of the plain threshold.
 
-    A silo keeps the plain threshold unless the search has found something better.
+    The search starts from the plain threshold, which a silo keeps unless something earns more.
     """
-    found = search(observed, generations, seed)
-    totals = backtest(observed, with_baseline(found, candidate("learned", F.col("weights"))))
-    better = F.col("reward") > F.col("baseline_reward")
-    weights = F.when(better, F.col("settings")).otherwise(F.lit(BASELINE_WEIGHTS))
-    return totals.select(
-        "silo_id",
-        *[weights[index].alias(name) for index, name in enumerate(WEIGHTS)],
-        "n_steps",
-        F.greatest("reward", "baseline_reward").alias("reward"),
-        "baseline_reward",
-    )
+    if generations < 1:
+        raise JobError(f"Training takes at least one generation, not {generations}.")
+    opening = _varied(F.lit(BASELINE_WEIGHTS), _variations(0, seed))
+    first = best = _winners(stretches.with_columns(settings=opening))
+    for generation in range(1, generations):
+        variations = _varied(F.col("settings"), _variations(generation, seed))
+        best = _winners(own_rules(stretches, best, variations))
+    weights = [F.col("settings")[index].alias(name) for index, name in enumerate(WEIGHTS)]
+    learned = best.select("silo_id", *weights, "n_steps", "reward")
+    return learned.join(first.select("silo_id", "baseline_reward"), "silo_id")

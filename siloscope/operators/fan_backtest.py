@@ -1,13 +1,13 @@
 """Backtests in which the fan acts on the humidity that its next decision sees.
 
 Such a loop cannot be composed from parts, but it forgets: two runs over the same readings from
-different states become equal, bit for bit, within some thousand steps. So every segment first runs
-from a guessed state, in parallel, and then again from the state in which its predecessor ended,
-until all hand-overs match. The result is exactly that of one unbroken run, usually after two
-passes. A stretch that never forgets, such as a stuck sensor's, settles one segment per pass.
+different states become equal, bit for bit, within some thousand steps. So the segments of a long
+silo first run in parallel from a guessed state, and then from the state in which their predecessor
+ended. Where hand-overs still differ, as along a stuck sensor, each such chain of segments is
+streamed in order through one task. The result is exactly that of one unbroken run.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,188 +16,184 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import ventilation
 from siloscope.functions.values import clip, holds
-from siloscope.functions.ventilation import (
-    MAX_HUMIDITY,
-    MAX_SINCE_TOGGLE,
-    MIN_HUMIDITY,
-    OBSERVED_RANGES,
-    dried,
-    drifted,
-)
-from siloscope.operators.cleaning import READING_ID, READING_ORDER
+from siloscope.functions.ventilation import OBSERVED_RANGES
+from siloscope.models.fan_loop import STATE_SIZE, Block, advance
+from siloscope.operators.cleaning import READING_ORDER
 from siloscope.operators.fan_replay import fan_series, steps
 from siloscope.series import SEGMENT, Series
 from siloscope.series.segments import UNSPLIT
-from siloscope.session import cached, checkpoint, spread
-from siloscope.tasks import ascending, extended, per_group_pair
+from siloscope.session import cached, checkpoint
+from siloscope.tasks import as_vectors
 
-STEP_COLUMNS = ("humidity", "next_humidity", "temperature", "gas_value")
 TOTALS = (
     "n_steps",
     *[f"{whose}{name}" for whose in ("", "baseline_") for name in ("reward", "duty", "toggles")],
     "saving_pct",
 )
 
-_STATE = "struct<humidity: double, fan_on: boolean, since_toggle: int>"
-_OUTCOME = f"end {_STATE}, n_steps bigint, on_steps bigint, toggles bigint, comfort double"
+_LOGGED = ("next_humidity", "temperature", "gas_value")
+_SUMS = ("on_steps", "toggles", "comfort")
+_LEG_ID = ["silo_id", SEGMENT]
+_LEG = (
+    f"silo_id bigint, {SEGMENT} int, settings array<array<double>>, n_steps int, "
+    "start array<double>, end array<double>, " + ", ".join(f"{s} array<bigint>" for s in _SUMS)
+)
+
+# Comfort is summed in whole units of this size, so that no reward depends on where segments end.
+_COMFORT_UNIT = 2.0**-36
 
-Decision = Callable[[float, float, float, bool, int], bool]
+# A chain runs on for so many segments past a wrong hand-over, and that much further each time.
+_CHAIN_REACH = 8
 
 
-def observed_steps(readings: DataFrame) -> Series:
-    """Each silo's steps, with temperature and gas as a controller observes them."""
+def observed_stretches(readings: DataFrame) -> Series:
+    """One row per silo and segment with its ``steps`` in order, as a controller observes them."""
     observed = [
         clip(F.coalesce(name, F.lit(0.0)), *OBSERVED_RANGES[name]).alias(name)
         for name in ("temperature", "gas_value")
     ]
-    return steps(fan_series(readings)).keep("humidity", "next_humidity", *observed)
+    series = steps(fan_series(readings))
+    step = F.struct(*READING_ORDER, "humidity", "next_humidity", *observed)
+    rows = series.rows.groupBy(*series.parts).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return series.with_rows(rows if series.segments else rows.withColumn(SEGMENT, F.lit(UNSPLIT)))
 
 
-def candidate(name: Column | str | None, settings: Column | Sequence[float]) -> Column:
-    """A rule to backtest: either two hysteresis bounds or a bias and five weights."""
-    settings = settings if isinstance(settings, Column) else F.lit(list(settings))
-    return F.struct(F.lit(name).cast("string").alias("candidate"), settings.alias("settings"))
+def same_rules(stretches: Series, settings: Sequence[Sequence[float]]) -> Series:
+    """Give every silo the same ``settings`` to try."""
+    rules = F.array(*[F.lit([float(value) for value in rule]) for rule in settings])
+    return stretches.with_columns(settings=rules)
 
 
-def with_baseline(silos: DataFrame, *candidates: Column) -> DataFrame:
-    """One row per silo and candidate, and one without a name for the plain threshold."""
-    baseline = candidate(None, ventilation.BASELINE_BOUNDS)
-    return silos.select("silo_id", F.inline(F.array(baseline, *candidates)))
+def own_rules(stretches: Series, silos: DataFrame, settings: Column) -> Series:
+    """Give each of ``silos`` its own ``settings``, all of one number and kind; drop others."""
+    rules = stretches.per_segment(silos.select("silo_id", settings.alias("settings")))
+    return stretches.with_rows(stretches.rows.join(rules, stretches.parts))
 
 
-def backtest(observed: Series, candidates: DataFrame) -> DataFrame:
-    """The totals of each named candidate of :func:`with_baseline`, beside the baseline's."""
-    on_steps, toggles = F.sum("on_steps"), F.sum("toggles")
-    # Decimals add up alike in any order, so equal runs get equal rewards.
-    comfort = F.sum(F.col("comfort").cast("decimal(28, 10)")).cast("double")
+def backtest(trials: Series) -> DataFrame:
+    """The totals of each silo's ``candidate`` rules, numbered from 0, beside those of the first."""
+    on_steps, toggles, n_steps = F.sum("on_steps"), F.sum("toggles"), F.sum("n_steps")
+    comfort = F.sum(F.col("comfort").cast("decimal(28)")).cast("double") * _COMFORT_UNIT
+    per_rule = F.posexplode(F.arrays_zip("settings", *_SUMS)).alias("candidate", "leg")
     totals = (
-        _settled_legs(observed, candidates)
+        _settled_legs(trials)
+        .select("silo_id", "n_steps", per_rule)
+        .select("silo_id", "n_steps", "candidate", "leg.*")
         .groupBy("silo_id", "candidate", "settings")
         .agg(
-            F.sum("n_steps").alias("n_steps"),
+            n_steps.alias("n_steps"),
             (comfort - ventilation.fan_cost(on_steps, toggles)).alias("reward"),
-            (on_steps / F.sum("n_steps")).alias("duty"),
+            (on_steps / n_steps).alias("duty"),
             toggles.alias("toggles"),
         )
     )
-    is_baseline, silo = F.col("candidate").isNull(), Window.partitionBy("silo_id")
-    baseline = {
-        f"baseline_{name}": F.max(F.when(is_baseline, F.col(name))).over(silo)
-        for name in ("reward", "duty", "toggles")
-    }
-    compared = totals.withColumns(baseline).where(~is_baseline)
-    return compared.withColumn("saving_pct", ventilation.saving_pct())
-
-
-def trace(observed: Series, candidates: DataFrame) -> DataFrame:
-    """Per step and candidate, the fan's state and the humidity that it brings about."""
-
-    def retrace(segment: pa.Table, segment_legs: pa.Table) -> pa.Table:
-        segment, pieces = ascending(segment, *READING_ORDER), []
-        for leg in segment_legs.to_pylist():
-            start = leg["start"] or _cold_start(segment)
-            humidity, fan, _ = _close_loop(segment, leg["settings"], start)
-            name = pa.repeat(pa.scalar(leg["candidate"], pa.string()), len(fan))
-            outcome = {"candidate": name, "fan_on": fan, "humidity": humidity}
-            pieces.append(pa.table({key: segment[key] for key in READING_ID} | outcome))
-        return pa.concat_tables(pieces)
-
-    parts = observed.parts
-    legs = _settled_legs(observed, candidates) if observed.segments else _unstarted(candidates)
-    schema = extended(
-        observed.select(*READING_ID).schema, "candidate string, fan_on boolean, humidity double"
-    )
-    return per_group_pair(spread(observed.rows, *parts), legs, parts, retrace, schema)
-
-
-def _unstarted(legs: DataFrame) -> DataFrame:
-    return legs.withColumn("start", F.lit(None).cast(_STATE))
-
-
-def _settled_legs(observed: Series, candidates: DataFrame) -> DataFrame:
-    """One row per segment and candidate, each starting in the state in which the last ended."""
-    parts = observed.parts
-    unstarted = _unstarted(observed.per_segment(candidates))
-    first_pass = _run_legs(spread(observed.rows, *parts), parts, unstarted)
-    if not observed.segments:
-        return first_pass
-
-    first_pass = checkpoint(first_pass)
-    legs = first_pass.where(F.col(SEGMENT) != UNSPLIT)
-    in_order = Window.partitionBy("silo_id", "candidate").orderBy(SEGMENT)
-    stale = holds(F.col("handed") != F.col("start"))
-    worth_running = stale
-    with cached(spread(observed.split_rows, *parts)) as rows:
+    silo = Window.partitionBy("silo_id").orderBy("candidate")
+    baseline = {f"baseline_{n}": F.first(n).over(silo) for n in ("reward", "duty", "toggles")}
+    return totals.withColumns(baseline).withColumn("saving_pct", ventilation.saving_pct())
+
+
+def trace(trials: Series) -> DataFrame:
+    """Per step and ``candidate``, the fan's state and the humidity that it brings about."""
+
+    def retrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for legs in batches:
+            state, logged = _starts(legs), legs["steps"].flatten()
+            humidity = np.empty((len(logged), state.shape[1]))
+            fan_on = np.empty(humidity.shape, bool)
+            for block in _advance(legs, state):
+                humidity[block.positions], fan_on[block.positions] = block.humidity, block.fan_on
+            yield pa.record_batch(
+                {
+                    "silo_id": np.repeat(legs["silo_id"], legs["steps"].value_lengths()),
+                    "entry_id": logged.field("entry_id"),
+                    "ts": logged.field("ts").cast(pa.timestamp("us", "UTC")),
+                    "fan_on": as_vectors(fan_on),
+                    "humidity": as_vectors(humidity),
+                }
+            )
+
+    legs = trials.rows
+    if trials.segments:
+        legs = legs.join(_settled_legs(trials).select(*_LEG_ID, "start"), _LEG_ID)
+    ids = "silo_id bigint, entry_id bigint, ts timestamp"
+    traced = legs.mapInArrow(retrace, f"{ids}, fan_on array<boolean>, humidity array<double>")
+    per_rule = F.posexplode(F.arrays_zip("fan_on", "humidity")).alias("candidate", "step")
+    return traced.select("*", per_rule).select("silo_id", "entry_id", "ts", "candidate", "step.*")
+
+
+def _settled_legs(trials: Series) -> DataFrame:
+    """One row of totals per segment, each starting in the state in which the last ended."""
+    guessed = trials.rows.mapInArrow(_run_side_by_side, _LEG)
+    if not trials.segments:
+        return guessed
+
+    guessed = checkpoint(guessed)
+    legs, reach = guessed.where(F.col(SEGMENT) != UNSPLIT), 1
+    in_order = Window.partitionBy("silo_id").orderBy(SEGMENT)
+    is_stale = holds(F.col("handed") != F.col("start"))
+    since_stale = F.col(SEGMENT) - F.max(F.when(is_stale, F.col(SEGMENT))).over(in_order)
+    with cached(trials.split_rows) as rows:
         while True:
-            checked = legs.withColumn("handed", F.lag("end").over(in_order))
-            checked = checked.withColumn("again", worth_running)
-            again = checked.where("again").withColumn("start", F.col("handed"))
+            again = (
+                legs.withColumn("handed", F.lag("end").over(in_order))
+                .withColumn("since_stale", since_stale)
+                .where(F.col("since_stale") < reach)
+                .withColumn("chain", F.col(SEGMENT) - F.row_number().over(in_order))
+                .select(*_LEG_ID, "chain", F.col("handed").alias("start"))
+            )
             if again.isEmpty():
-                return first_pass.where(F.col(SEGMENT) == UNSPLIT).union(legs)
-            again = again.select(*unstarted.columns)
-            redone = _run_legs(rows.join(again, parts, "left_semi"), parts, again)
-            legs = checkpoint(checked.where(~F.col("again")).select(*legs.columns).union(redone))
-            # From now on, a leg behind another stale one would most likely be run in vain.
-            worth_running = stale & ~holds(F.lag(stale).over(in_order))
-
-
-def _run_legs(rows: DataFrame, parts: list[str], legs: DataFrame) -> DataFrame:
-    """Add to each leg its totals over its segment, and the states at its ``start`` and ``end``."""
-
-    def run(segment: pa.Table, segment_legs: pa.Table) -> pa.Table:
-        segment, results = ascending(segment, *READING_ORDER), []
-        for leg in segment_legs.to_pylist():
-            start = leg["start"] or _cold_start(segment)
-            humidity, fan, end = _close_loop(segment, leg["settings"], start)
-            outcome = {
-                "start": start,
-                "end": end,
-                "n_steps": len(fan),
-                "on_steps": fan.sum(),
-                "toggles": np.diff(fan, prepend=start["fan_on"]).sum(),
-                "comfort": ventilation.comfort_of_array(humidity).sum(),
-            }
-            results.append(leg | outcome)
-        return pa.Table.from_pylist(results)
-
-    return per_group_pair(rows, legs, parts, run, extended(legs.schema, _OUTCOME))
-
-
-def _cold_start(segment: pa.Table) -> dict:
-    """How a silo's history begins, and the guess for how any later segment does."""
-    return {"humidity": segment["humidity"][0].as_py(), "fan_on": False, "since_toggle": 0}
-
-
-def _decision(settings: Sequence[float]) -> Decision:
-    if len(settings) == 2:
-        on_above, off_below = settings
-        return lambda h, temperature, gas, on, since: h >= off_below if on else h > on_above
-    bias, w_humidity, w_temperature, w_gas, w_fan, w_since = settings
-    low, high = OBSERVED_RANGES["humidity"]
-
-    def linear(h: float, temperature: float, gas: float, on: bool, since: int) -> bool:
-        h = low if h < low else high if h > high else h
-        climate = bias + w_humidity * h + w_temperature * temperature + w_gas * gas
-        return climate + w_fan * on + w_since * since > 0
-
-    return linear
-
-
-def _close_loop(
-    segment: pa.Table, settings: Sequence[float], start: dict
-) -> tuple[np.ndarray, np.ndarray, dict]:
-    """The humidity and fan state after each step of a segment, and the state at its end."""
-    decide = _decision(settings)
-    h, on, since = start.values()
-    columns = [segment[name].to_numpy().tolist() for name in STEP_COLUMNS[1:]]
-    humidity, fan = [], []
-    for outside, temperature, gas in zip(*columns):
-        if decide(h, temperature, gas, on, since) != on:
-            on, since = not on, 0
-        elif since < MAX_SINCE_TOGGLE:
-            since += 1
-        h = dried(h) if on else drifted(h, outside)
-        h = MIN_HUMIDITY if h < MIN_HUMIDITY else MAX_HUMIDITY if h > MAX_HUMIDITY else h
-        humidity.append(h)
-        fan.append(on)
-    return np.array(humidity), np.array(fan), dict(zip(start, (h, on, since)))
+                return guessed.where(F.col(SEGMENT) == UNSPLIT).union(legs)
+            redone = _rerun(rows.join(again, _LEG_ID), in_chains=reach > 1)
+            legs = checkpoint(legs.join(again, _LEG_ID, "anti").unionByName(redone))
+            reach *= _CHAIN_REACH
+
+
+def _rerun(legs: DataFrame, in_chains: bool) -> DataFrame:
+    if not in_chains:
+        return legs.mapInArrow(_run_side_by_side, _LEG)
+    chains = legs.repartition("silo_id", "chain").sortWithinPartitions(*_LEG_ID)
+    return chains.mapInArrow(_run_in_chains, _LEG)
+
+
+def _run_side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_run(legs, _starts(legs)) for legs in batches)
+
+
+def _run_in_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chain = state = None
+    for leg in (legs.slice(row, 1) for legs in batches for row in range(len(legs))):
+        if chain != (own := (leg["silo_id"][0], leg["chain"][0])):
+            chain, state = own, _starts(leg)
+        yield _run(leg, state)
+
+
+def _starts(legs: pa.RecordBatch) -> np.ndarray:
+    """The given states, or else how a history begins, which is also the guess for later legs."""
+    if "start" in legs.schema.names:
+        return np.array(legs["start"].flatten()).reshape(len(legs), -1, STATE_SIZE)
+    state = np.zeros((len(legs), len(legs["settings"][0]), STATE_SIZE))
+    first = legs["steps"].values.field("humidity").take(legs["steps"].offsets[:-1])
+    state[..., 0] = first.to_numpy()[:, None]
+    return state
+
+
+def _advance(legs: pa.RecordBatch, state: np.ndarray) -> Iterator[Block]:
+    logged, offsets = legs["steps"].flatten(), legs["steps"].offsets.to_numpy()
+    settings = legs["settings"].flatten().flatten().to_numpy().reshape(*state.shape[:2], -1)
+    columns = np.stack([logged.field(name).to_numpy() for name in _LOGGED])
+    return advance(columns, offsets - offsets[0], settings, state)
+
+
+def _run(legs: pa.RecordBatch, state: np.ndarray) -> pa.RecordBatch:
+    """The totals of some legs from ``state``, which is left as it is at their ends."""
+    start, sums = state.copy(), np.zeros((len(_SUMS), *state.shape[:2]), np.int64)
+    for block in _advance(legs, state):
+        comfort = np.rint(ventilation.comfort_of_array(block.humidity) / _COMFORT_UNIT)
+        counted = (block.fan_on, block.toggled, comfort.astype(np.int64))
+        sums[:, block.stretches] += [values.sum(axis=0) for values in counted]
+    outcome = {"start": start, "end": state.copy(), **dict(zip(_SUMS, sums))}
+    return pa.record_batch(
+        {name: legs[name] for name in (*_LEG_ID, "settings")}
+        | {"n_steps": legs["steps"].value_lengths()}
+        | {name: as_vectors(values.reshape(len(legs), -1)) for name, values in outcome.items()}
+    )

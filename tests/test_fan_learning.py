@@ -1,14 +1,16 @@
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from siloscope.errors import MissingInputError
 from siloscope.jobs.fans import evaluate_controllers, optimise_fans, train_controllers
-from siloscope.operators import fan_policies
+from siloscope.operators import fan_backtest, fan_policies
 from siloscope.operators.fan_policies import WEIGHTS
 from siloscope.plans import fans, fans_sql, ingest_sql
+from siloscope.session import checkpoint
 from siloscope.sources.tables import SCHEMAS, read_readings
 from tests.awkward import silo
 from tests.comparing import assert_same_rows, frame, run_sql
@@ -62,12 +64,35 @@ def test_training_ignores_row_order_and_segments(spark, awkward_fleet, workspace
     assert layout == SCHEMAS["fan_controllers"]
 
 
-def test_a_loop_that_never_forgets_is_still_exact(rows_of, workspace, segment_rows):
-    readings = rows_of("readings", silo(humidity=[70.0] * 900))
+def test_the_search_ranks_by_the_reward_of_the_unbroken_history(rows_of, workspace):
+    humidity = [round(52 + 9 * math.sin(n / 300) + 2 * math.sin(n), 1) for n in range(7000)]
+    readings = rows_of("readings", silo(humidity=humidity))
+    (row,) = train_controllers(readings, workspace, generations=2).collect()
+    reward, _ = replay(list(frame(readings).itertuples()), [row[weight] for weight in WEIGHTS])
+    backtested = evaluate_controllers(readings, workspace.read("controllers"), workspace).first()
+    assert row.reward == backtested.reward == pytest.approx(reward)
+
+
+def test_training_one_silo_keeps_the_controllers_of_others(rows_of, workspace):
+    for silo_id in (1, 2, 1):
+        readings = rows_of("readings", silo(silo_id, humidity=[55.0] * 9))
+        train_controllers(readings, workspace, generations=1)
+    versions = workspace.read("controllers").groupBy("silo_id").count()
+    assert dict(versions.collect()) == {1: 2, 2: 1}
+
+
+@pytest.mark.parametrize("length", [900, 6000])
+def test_a_loop_that_never_forgets_is_exact_in_few_passes(
+    rows_of, workspace, segment_rows, monkeypatch, length
+):
+    readings = rows_of("readings", silo(humidity=[70.0] * length))
     policies = rows_of("fan_policies", [("band", 55, 45)])
     whole = optimise_fans(readings, policies, workspace.child("whole"))
     segment_rows(140)
-    assert_same_rows(optimise_fans(readings, policies, workspace), whole)
+    passes = Mock(wraps=checkpoint)
+    monkeypatch.setattr(fan_backtest, "checkpoint", passes)
+    assert_same_rows(optimise_fans(readings, policies, workspace), whole, tolerance=0)
+    assert passes.call_count == 3
 
 
 def test_action_values_solve_their_equations(spark, awkward_fleet):
