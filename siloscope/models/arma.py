@@ -1,14 +1,18 @@
 """Conditional least squares for the differences of one regular series, inside a task.
 
 The model is ``d[t] = ar . (d[t-1] .. d[t-5]) + ma . (e[t-1], e[t-2]) + e[t]``, from the sixth
-difference on and with earlier errors taken as 0.
+difference on and with earlier errors taken as 0. The moving average's roots stay within the unit
+circle or on it; outside, errors would feed on themselves and the sum of squares has no minimum.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from siloscope.settings import TRAIN_SHARE
+
 AR_TERMS = 5
 MA_TERMS = 2
 
@@ -16,12 +20,9 @@ _MAX_ITERATIONS = 100
 _STEP_LENGTHS = 0.25 ** np.arange(7)
 _TOLERANCE = 1e-7
 
-# The most by which the error recursion may amplify its start before its sums become unreliable.
-_MAX_AMPLIFICATION = 1e3
-
-# In forecasts, past errors fade at least this fast per step. Longer memories fit the training
-# bins better but predict held-out ones worse.
-_FORECAST_ROOT = 0.7
+# Axes and diagonals, which include the direction of each edge of the allowed triangle.
+_COMPASS = np.array([(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1) if x or y])
+_PROBE_DISTANCES = (1e-4, 2e-5)
 
 
 class Fit(NamedTuple):
@@ -65,15 +66,17 @@ def fit_ar(differences: np.ndarray, order: int) -> Fit:
     return _best_ar(_lagged(differences)[:, : order + 1], np.zeros(0))
 
 
-def fit_arma(differences: np.ndarray, max_root: float | None = None) -> Fit:
-    """Gauss-Newton descent from the pure autoregression to a local minimum of the squared errors.
-
-    ``max_root`` limits the moving average's roots; by default only numerical safety does. Some
-    limit is needed, since the errors often keep falling as the recursion turns explosive.
-    """
+def fit_arma(differences: np.ndarray) -> Fit:
+    """A local minimum of the squared errors, which may lie on the edge of the allowed region."""
     lagged = _lagged(differences)
-    max_root = max_root or _MAX_AMPLIFICATION ** (1 / len(lagged))
+    *_, fit = _descent(lagged)
+    return _polish(lagged, fit)
+
+
+def _descent(lagged: np.ndarray) -> Iterator[Fit]:
+    """Ever better fits by Gauss-Newton steps, starting with the pure autoregression."""
     best = _best_ar(lagged, np.zeros(MA_TERMS))
+    yield best
     for _ in range(_MAX_ITERATIONS):
         earlier = np.concatenate([np.zeros(MA_TERMS), best.errors])
         slopes = _undo_ma(np.column_stack([earlier[1:-1], earlier[:-2], lagged[:, 1:]]), best.ma)
@@ -82,34 +85,60 @@ def fit_arma(differences: np.ndarray, max_root: float | None = None) -> Fit:
         steepest = slopes[:, :MA_TERMS].T @ best.errors
         enough = best.sse * (1 - _TOLERANCE)
         for step in (newton, steepest / (np.abs(steepest).max() or 1.0)):
-            best = _descend(lagged, best, step, max_root)
+            best = _descend(lagged, best, step)
             if best.sse < enough:
                 break
         else:
             break
-    return best
+        yield best
+
+
+def _polish(lagged: np.ndarray, fit: Fit) -> Fit:
+    """Compass search, for where Gauss-Newton stalls: it ends only if no neighbour is better."""
+    distance, finest = _PROBE_DISTANCES
+    while distance >= finest:
+        around = (_best_ar(lagged, _allowed(fit.ma + distance * way)) for way in _COMPASS)
+        best = min(around, key=lambda trial: trial.sse)
+        if best.sse < fit.sse * (1 - _TOLERANCE):
+            fit, distance = best, max(2 * distance, _PROBE_DISTANCES[0])
+        else:
+            distance /= 2
+    return fit
 
 
-def _descend(lagged: np.ndarray, fit: Fit, step: np.ndarray, max_root: float) -> Fit:
+def _descend(lagged: np.ndarray, fit: Fit, step: np.ndarray) -> Fit:
     """The first of ever shorter steps that lowers the error, or else the fit as it is."""
     step = step / max(1.0, np.abs(step).max())
     for length in _STEP_LENGTHS:
-        trial = _best_ar(lagged, _limit_roots(fit.ma + length * step, max_root))
+        trial = _best_ar(lagged, _allowed(fit.ma + length * step))
         if trial.sse < fit.sse:
             return trial
     return fit
 
 
-def _limit_roots(ma: np.ndarray, radius: float) -> np.ndarray:
-    """Move the coefficients into the triangle in which both roots lie within ``radius``."""
-    second = min(max(ma[1], -(radius**2)), radius**2)
-    bound = radius + second / radius
-    return np.array([min(max(ma[0], -bound), bound), second])
+def _allowed(ma: np.ndarray) -> np.ndarray:
+    """Move the coefficients into the triangle in which no root lies outside the unit circle."""
+    second = min(max(ma[1], -1.0), 1.0)
+    return np.array([min(max(ma[0], -1 - second), 1 + second), second])
+
+
+def _fit_with_early_stop(differences: np.ndarray) -> Fit:
+    """The moving average on the way to the minimum that best predicts the series' own last fifth.
+
+    The minimum itself often overfits, with roots that nearly cancel those of the autoregression.
+    """
+    n_known = int(TRAIN_SHARE * len(differences))
+
+    def later_sse(fit: Fit) -> float:
+        return np.square(one_step_errors(differences, fit)[n_known - AR_TERMS :]).sum()
+
+    chosen = min(_descent(_lagged(differences[:n_known])), key=later_sse)
+    return _best_ar(_lagged(differences), chosen.ma)
 
 
 def fit_stable(differences: np.ndarray) -> Fit:
     """The full model if its forecasts settle down, else the longest autoregression that does."""
-    fit, order = fit_arma(differences, _FORECAST_ROOT), AR_TERMS
+    fit, order = _fit_with_early_stop(differences), AR_TERMS
     while np.any(np.abs(np.roots([1, *-fit.ar])) >= 1):
         fit, order = fit_ar(differences, order), order - 1
     return fit

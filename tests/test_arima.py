@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -33,6 +34,21 @@ def autoregression(d, order):
     return ar, np.square(plain_errors(d, ar, [])).sum()
 
 
+def least_sse(d, moving_averages):
+    """For each moving average, the sum of squared errors under its best autoregression."""
+    filtered = [np.zeros((len(moving_averages), 6))] * 2
+    first, second = np.transpose(moving_averages)[..., None]
+    for t in range(5, len(d)):
+        filtered.append(d[t - np.arange(6)] - first * filtered[-1] - second * filtered[-2])
+    for rows in np.swapaxes(filtered[2:], 0, 1):
+        ar = np.linalg.lstsq(rows[:, 1:], rows[:, 0])[0]
+        yield np.square(rows[:, 0] - rows[:, 1:] @ ar).sum()
+
+
+def is_allowed(ma):
+    return abs(ma[0]) - 1 - 1e-9 <= ma[1] <= 1 + 1e-9
+
+
 def test_known_coefficients_are_recovered():
     noise, d = np.random.default_rng(3).normal(size=20_000), np.zeros(20_000)
     for t in range(5, len(d)):
@@ -61,7 +77,7 @@ def test_order_selection(spark, fleet, series):
         assert list(own.is_best) == list(np.arange(5) == aic.argmin())
 
 
-def test_fitted_coefficients_beat_the_autoregression(spark, fleet, series):
+def test_fits_are_local_minima_below_the_autoregression(spark, fleet, series):
     rows = forecasts.arima_512_fit(spark, fleet).collect()
     fit_for = {key for key, values in series.items() if len(values) >= 40 and np.ptp(values) > 1e-6}
     assert {row[:2] for row in rows} == fit_for
@@ -71,9 +87,9 @@ def test_fitted_coefficients_beat_the_autoregression(spark, fleet, series):
         assert (row.n, len(row.ar), len(row.ma)) == (len(d) - 5, 5, 2)
         assert row.sse == pytest.approx(np.square(plain_errors(d, row.ar, row.ma)).sum(), rel=1e-9)
         assert row.aic == pytest.approx(row.n * math.log(max(row.sse / row.n, 1e-12)) + 16)
-        nudged = np.array(row.ar + row.ma) + 1e-3 * np.vstack([np.eye(7), -np.eye(7)])
-        allowed = [c for c in nudged if np.abs(np.roots([1, *c[5:]])).max() ** row.n < 1000.001]
-        assert min(np.square(plain_errors(d, c[:5], c[5:])).sum() for c in allowed) >= row.sse
+        around = row.ma + np.array(list(product(np.linspace(-1e-4, 1e-4, 7), repeat=2)))
+        assert is_allowed(row.ma)
+        assert min(least_sse(d, list(filter(is_allowed, around)))) >= row.sse * (1 - 1e-5)
         ratios.append(row.sse / autoregression(d, 5)[1])
     assert max(ratios) <= 1 + 1e-9 and np.median(ratios) <= 0.999
 
@@ -102,5 +118,11 @@ def test_backtest_holds_out_the_last_fifth(spark, fleet, series):
         changes = np.diff(values)[len(values) * 4 // 5 - 1 :]
         naive = len(changes), np.abs(changes).mean(), np.sqrt(np.mean(changes**2))
         assert (row.n_test, row.naive_mae, row.naive_rmse) == pytest.approx(naive, abs=1e-9)
-        assert 0 <= row.mae <= row.rmse + 1e-12 < math.inf
+        training, errors = values[: -row.n_test], changes
+        if np.ptp(training) > 1e-6:
+            fit = arma.fit_stable(np.diff(training))
+            errors = plain_errors(np.diff(values), fit.ar, fit.ma)[-row.n_test :]
+        sizes = np.abs(errors).mean(), np.sqrt(np.mean(errors**2))
+        assert (row.mae, row.rmse) == pytest.approx(sizes, rel=1e-4, abs=1e-9)
     assert np.mean([row.rmse <= 1.15 * row.naive_rmse for row in rows]) >= 0.5
+    assert np.mean([row.rmse < 0.99 * row.naive_rmse for row in rows]) >= 0.25
