@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from siloscope.models.linear import LinearForecaster
 from siloscope.models.recurrent import RecurrentForecaster, Training
 from siloscope.operators import sequences
 from siloscope.plans import forecasts, forecasts_sql, quality_sql
+from siloscope.session import concurrently
 from siloscope.settings import CLIMATE
 from siloscope.sources.tables import read_readings
 from tests.awkward import silo
@@ -71,6 +73,7 @@ def test_predictions_beat_repeating_the_last_reading(spark, medium_fleet):
 def test_errors_per_silo(spark, awkward_fleet):
     silos = held_out(awkward_fleet).groupby("silo_id")
     rows = forecasts.sequence_forecast_errors(spark, awkward_fleet).collect()
+    predictions = frame(forecasts.sequence_forecast_job(spark, awkward_fleet)).groupby("silo_id")
     assert len(rows) == 2 * silos.ngroups
     for row in rows:
         own = silos.get_group(row.silo_id)
@@ -78,7 +81,10 @@ def test_errors_per_silo(spark, awkward_fleet):
         naive = change.abs().mean(), math.sqrt(np.square(change).mean())
         assert (row.n_train, row.n_test) == (own.n_train.iloc[0], len(own))
         assert (row.naive_mae, row.naive_rmse) == pytest.approx(naive, abs=1e-9)
-        assert 0 <= row.mae <= row.rmse + 1e-12 < math.inf
+        error = predictions.get_group(row.silo_id).eval(f"{row.target}_predicted - {row.target}")
+        sizes = error.abs().mean(), math.sqrt(np.square(error).mean())
+        assert (row.mae, row.rmse) == pytest.approx(sizes, abs=1e-9)
+    assert sum(row.rmse for row in rows) < 0.95 * sum(row.naive_rmse for row in rows)
 
 
 def test_predicted_zone_shares(spark, medium_fleet):
@@ -86,6 +92,8 @@ def test_predicted_zone_shares(spark, medium_fleet):
     actual = examples.temperature.between(20, 40) & (examples.humidity >= 65)
     rows = frame(forecasts.predicted_mold_zone_share(spark, medium_fleet)).sort_values("silo_id")
     np.testing.assert_allclose(rows.actual_pct, 100 * actual.groupby(examples.silo_id).mean())
+    predictions = frame(forecasts.sequence_forecast_job(spark, medium_fleet)).groupby("silo_id")
+    np.testing.assert_allclose(rows.predicted_pct, 100 * predictions.mold_zone.mean())
     assert np.average(rows.agreement_pct, weights=rows.n_test) >= 90
 
 
@@ -118,18 +126,45 @@ def test_network_gradient_matches_finite_differences():
         assert gradient @ direction == pytest.approx((up - down) / 2e-7, rel=1e-5)
 
 
-@pytest.mark.parametrize("examples_per_window", [1, 50, 72, 144])
-def test_each_held_out_example_counts_once(spark, awkward_fleet, examples_per_window):
+def test_held_out_loss_is_that_of_the_saved_models_predictions(spark, awkward_fleet, segment_rows):
+    segment_rows(150)
     history, targets = spelled_out(awkward_fleet, "test")
-    training = Training(epochs=0, examples_per_window=examples_per_window)
     examples = sequences.examples(read_readings(spark, awkward_fleet))
-    model = RecurrentForecaster.fit(examples, training)
+    model = RecurrentForecaster.fit(examples, Training(epochs=2, local_steps=3))
+    errors = model.predict(history) - targets
     assert model.curve[0][2] == pytest.approx(np.square(targets - history[:, -1]).mean(), rel=1e-5)
+    assert model.best_epoch > 0
+    sizes = np.square(errors).mean(), np.abs(errors).mean()
+    assert model.curve[model.best_epoch][2:] == pytest.approx(sizes, rel=1e-5)
+
+
+def test_the_loss_curve_does_not_depend_on_the_cluster(spark, small_fleet):
+    def curve_with(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return forecasts.recurrent_forecaster_training(session, small_fleet).toArrow()
+
+    few, many = concurrently(spark, partial(curve_with, 4), partial(curve_with, 64))
+    assert_same_rows(few, many)
+    curve = frame(few).set_index("epoch")
+    assert list(curve.index[curve.is_best]) == [curve.val_loss.idxmin()]
+    assert curve.val_loss.min() < 0.95 * curve.val_loss[0]
+    assert curve.index.max() == min(curve.val_loss.idxmin() + 8, 50)
+
+
+@pytest.mark.parametrize("training", [None, Training(epochs=1)], ids=["linear", "recurrent"])
+def test_the_lookback_is_an_option(rows_of, workspace, training):
+    readings = rows_of("readings", silo(humidity=[40.0, 50.0, 60.0] * 35))
+    predictions = frame(forecast_next_readings(readings, workspace, training, lookback=5))
+    assert len(predictions) == 20
+    if training is None:
+        np.testing.assert_allclose(predictions.humidity_predicted, predictions.humidity, atol=0.1)
+        assert LinearForecaster.load(workspace.read("linear_model")).weights.shape == (11, 2)
 
 
 def test_the_network_learns_and_can_be_loaded(spark, medium_fleet, workspace):
     readings = read_readings(spark, medium_fleet)
-    predictions = forecast_next_readings(readings, workspace, Training())
+    predictions = forecast_next_readings(readings, workspace, Training(epochs=3))
     errors = workspace.read("prediction_errors").collect()
     assert [row.rmse < 0.95 * row.naive_rmse for row in errors] == [True, True]
     loaded = RecurrentForecaster.load(workspace.read("recurrent_model"))
