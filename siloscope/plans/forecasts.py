@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siloscope.jobs import forecast
+from siloscope.jobs import forecast, outlook
 from siloscope.models import arima
 from siloscope.models.linear import LinearForecaster
 from siloscope.models.recurrent import Training
@@ -61,6 +61,11 @@ def climate_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_climate(read_readings(spark, data_dir), workspace)
 
 
+def mold_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """48 hours of climate and mold zone from one saved fleet model: live, and on held-out days."""
+    return outlook.mold_outlook(read_readings(spark, data_dir), Workspace.fresh(spark, "outlook"))
+
+
 def mold_risk_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, when and for how long each silo's forecast humidity reaches the mold level."""
     steps = arima.first_order_forecast(_series(spark, data_dir, ("humidity",)))
