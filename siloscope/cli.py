@@ -9,13 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from siloscope.errors import JobError
-from siloscope.jobs import anomalies, fans, forecast, ingest, monitor, refresh
+from siloscope.jobs import anomalies, fans, forecast, ingest, monitor, outlook, refresh
 from siloscope.models.controller_search import GENERATIONS
 from siloscope.models.recurrent import Training
-from siloscope.operators.fan_policies import device_settings
 from siloscope.operators.features import feature_table
 from siloscope.session import build_session
-from siloscope.settings import CONTAMINATION
+from siloscope.settings import CONTAMINATION, FORECAST_STEPS, LOOKBACK
 from siloscope.sources.discovery import open_csv_files, open_pulls, open_readings
 from siloscope.sources.storage import Workspace
 from siloscope.sources.synthetic import synthetic_readings
@@ -77,6 +76,12 @@ def _anomalies(args: Namespace, out: Workspace) -> DataFrame:
     return anomalies.detect_anomalies(open_readings(out.spark, args.data), out, args.contamination)
 
 
+def _subthreshold(args: Namespace, out: Workspace) -> DataFrame:
+    """Tell what the anomaly detector finds while the fixed alarms stay silent."""
+    readings = open_readings(out.spark, args.data)
+    return anomalies.compare_with_alarms(readings, out, args.contamination)
+
+
 def _train_detector(args: Namespace, out: Workspace) -> DataFrame:
     """Train and save one anomaly detector for the whole fleet."""
     features = feature_table(open_readings(out.spark, args.data))
@@ -93,10 +98,16 @@ def _forecast(args: Namespace, out: Workspace) -> DataFrame:
     readings = open_readings(out.spark, args.data)
     if args.model != "arima":
         training = None if args.model == "linear" else Training(epochs=args.epochs)
-        predictions = forecast.forecast_next_readings(readings, out, training)
+        predictions = forecast.forecast_next_readings(readings, out, training, args.lookback)
         if args.model != "both":
             return predictions
-    return forecast.forecast_climate(readings, out)
+    return forecast.forecast_climate(readings, out, args.horizon)
+
+
+def _outlook(args: Namespace, out: Workspace) -> DataFrame:
+    """Warn before temperature and humidity together enter the mold zone."""
+    readings = open_readings(out.spark, args.data)
+    return outlook.mold_outlook(readings, out, args.horizon, args.lookback)
 
 
 def _fans(args: Namespace, out: Workspace) -> DataFrame:
@@ -115,7 +126,7 @@ def _controllers(args: Namespace, out: Workspace) -> DataFrame:
     if not args.evaluate_only:
         fans.train_controllers(readings, out, args.generations)
     controllers = fans.saved_controllers(out, args.data)
-    out.save("device_settings", device_settings(controllers))
+    fans.derive_thresholds(controllers, out)
     return fans.evaluate_controllers(readings, controllers, out)
 
 
@@ -132,6 +143,12 @@ def _stream(args: Namespace, out: Workspace) -> DataFrame:
     return job.result()
 
 
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="siloscope", description="Analyse silo telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -147,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     snapshot_name = {"help": "name of the snapshot, instead of the time of the run"}
     anomaly_rate = {"type": float, "default": CONTAMINATION, "help": "expected share of anomalies"}
     policy_folder = {"help": "folder of the table fan_policies, if not the data folder"}
+    horizon = {"type": positive, "default": FORECAST_STEPS, "help": "20-minute bins to forecast"}
 
     option = command("ingest", _ingest)
     option("--results", type=int, help="keep only the latest so many readings of each silo")
@@ -158,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("export", _export)("--output", **snapshot_name)
     command("monitor", _monitor)
     command("anomalies", _anomalies)("--contamination", **anomaly_rate)
+    command("subthreshold", _subthreshold)("--contamination", **anomaly_rate)
     command("train-detector", _train_detector)("--contamination", **anomaly_rate)
     command("score", _score)
 
@@ -165,6 +184,12 @@ def build_parser() -> argparse.ArgumentParser:
     models = ["arima", "lstm", "both", "linear"]
     option("--model", choices=models, default="both", help="'both' runs arima and lstm")
     option("--epochs", type=int, default=Training.epochs, help="most epochs for the lstm")
+    option("--horizon", **horizon)
+    option("--lookback", type=positive, default=LOOKBACK, help="readings that lstm and linear see")
+
+    option = command("outlook", _outlook)
+    option("--horizon", **horizon)
+    option("--lookback", type=positive, default=LOOKBACK, help="20-minute bins that the model sees")
 
     command("fans", _fans)("--policies", **policy_folder)
     option = command("controllers", _controllers, needs_data=False)

@@ -1,20 +1,42 @@
 """Opening whatever a user names as a job's data."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siloscope.errors import EmptyInputError
 from siloscope.sources import csv_files, feeds, snapshots, tables
-from siloscope.sources.storage import require
+from siloscope.sources.storage import CSV_OPTIONS, require
+
+log = logging.getLogger(__name__)
 
 
 def open_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Readings from a folder of tables, a published CSV copy, or one silo's ``.csv`` file."""
-    if path.endswith(".csv"):
-        lines = csv_files.valid_lines(csv_files.parse(csv_files.read_files(spark, path)))
-        numbered = lines.withColumn("entry_id", F.col("line_no").cast("bigint"))
-        return numbered.select(*snapshots.SNAPSHOT_COLUMNS)
-    copy = snapshots.csv_copy(spark, require(spark, path, "The data"))
-    return copy.read() if copy.exists() else tables.read_readings(spark, path)
+    """Readings from a folder of tables, a published CSV copy or a ``.csv`` file.
+
+    The file is either a part of a published copy, or one silo's own with a ``timestamp`` column.
+    """
+    require(spark, path, "The data")
+    if not path.endswith(".csv"):
+        copy = snapshots.csv_copy(spark, path)
+        return copy.read() if copy.exists() else tables.read_readings(spark, path)
+    if spark.read.text(path).first() == (",".join(snapshots.SNAPSHOT_COLUMNS),):
+        return spark.read.load(path, "csv", snapshots.SNAPSHOT_SCHEMA, **CSV_OPTIONS)
+    return _open_silo_file(spark, path)
+
+
+def _open_silo_file(spark: SparkSession, path: str) -> DataFrame:
+    parsed = csv_files.parse(csv_files.read_files(spark, path))
+    by_reason = dict(parsed.groupBy("reason").count().collect())
+    n_valid = by_reason.pop(None, 0)
+    faults = ", ".join(f"{reason}: {count}" for reason, count in sorted(by_reason.items()))
+    if not n_valid:
+        raise EmptyInputError(f"{path} has no valid line ({faults or 'it is empty'}).")
+    if faults:
+        log.warning("Some lines of %s are left out (%s); load-csv lists them.", path, faults)
+    numbered = csv_files.valid_lines(parsed).withColumn("entry_id", F.col("line_no").cast("bigint"))
+    return numbered.select(*snapshots.SNAPSHOT_COLUMNS)
 
 
 def open_pulls(spark: SparkSession, path: str) -> DataFrame:

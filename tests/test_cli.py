@@ -1,10 +1,13 @@
 import json
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from siloscope.cli import main
 from siloscope.plans import ingest_sql
 from siloscope.sources import snapshots
+from siloscope.sources.discovery import open_readings
 from siloscope.sources.storage import children
 from siloscope.sources.tables import read_readings
 from tests.comparing import assert_same_rows, run_sql
@@ -16,7 +19,8 @@ def run(workspace):
 
 
 @pytest.mark.parametrize(
-    "command", ["ingest", "load-csv", "anomalies", "forecast", "fans", "refresh"]
+    "command",
+    ["ingest", "load-csv", "anomalies", "forecast", "fans", "refresh", "outlook", "subthreshold"],
 )
 def test_missing_input_is_reported_in_words(run, tmp_path, capsys, command):
     assert run(command, "--data", tmp_path / "nowhere") == 1
@@ -69,6 +73,36 @@ def test_jobs_take_a_plain_csv_file(run, tmp_path, capsys, command):
     assert "\n|0 " in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table"), [("forecast --model arima", "forecast_humidity"), ("outlook", "outlook")]
+)
+def test_horizon_and_lookback_are_options(run, tmp_path, workspace, command, table):
+    lines = [f"2025-03-01 1{hour}:00:00,22,55" for hour in range(2)]
+    (tmp_path / "silo.csv").write_text("\n".join(["timestamp,temperature,humidity", *lines]))
+    options = ["--data", tmp_path / "silo.csv", "--horizon", 7, "--lookback", 3]
+    assert run(*command.split(), *options) == 0
+    file_format = "csv" if table.startswith("forecast") else "parquet"
+    assert workspace.table(table, file_format=file_format).read().count() == 7
+
+
+def test_each_exported_file_reads_back_by_its_name(spark, run, awkward_fleet, workspace):
+    assert run("export", "--data", awkward_fleet) == 0
+    files = Path(workspace.path("latest")).glob("*/*.csv")
+    read_back = pa.concat_tables(open_readings(spark, str(file)).toArrow() for file in files)
+    assert_same_rows(read_back, run_sql(ingest_sql.READINGS_SNAPSHOT_EXPORT, awkward_fleet), 0)
+
+
+def test_lines_left_out_of_a_csv_file_are_reported(run, tmp_path, capsys, caplog):
+    # A deliberately corrupted line, made up for the test.
+    text = "timestamp,temperature,humidity\nsoon,22,55\n"
+    (tmp_path / "bad.csv").write_text(text)
+    (tmp_path / "mixed.csv").write_text(text + "2025-03-01 10:00:00,22,55")
+    assert run("export", "--data", tmp_path / "bad.csv") == 1
+    assert "has no valid line (bad_timestamp: 1)" in capsys.readouterr().err
+    assert run("export", "--data", tmp_path / "mixed.csv") == 0
+    assert "left out (bad_timestamp: 1)" in caplog.text
+
+
 def test_controllers_train_on_synthetic_readings_and_are_kept(run, workspace):
     assert run("controllers", "--generations", 1) == 0
     assert run("controllers", "--evaluate-only") == 0
@@ -76,6 +110,8 @@ def test_controllers_train_on_synthetic_readings_and_are_kept(run, workspace):
     assert comparison.reward == workspace.read("training").first().reward
     assert comparison.reward > comparison.baseline_reward
     assert workspace.read("device_settings").first().hysteresis > 0
+    grid = workspace.read("threshold_grid").dropna()
+    assert sorted(row.temperature for row in grid.collect()) == [20, 25, 30, 35]
 
 
 def test_a_stream_takes_what_has_landed(spark, run, small_fleet, tmp_path, workspace):
