@@ -69,18 +69,34 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def sort_order(*keys: np.ndarray) -> np.ndarray:
     """The stable order of rows by non-negative int64 keys, the first being the most significant.
 
-    Sorting keys that carry their row number in the low bits is several times faster than
-    ``lexsort``. A key and a row number must fit 63 bits together.
+    Sorting one number that holds as many keys as fit, and the row number in its low bits, is
+    several times faster than ``lexsort``.
     """
-    order = rows = np.arange(len(keys[0]))
-    bits = len(rows).bit_length()
-    for key in reversed(keys):
-        tagged = key[order] << bits | rows
-        tagged.sort()
-        order = order[tagged & (1 << bits) - 1]
+    order, rows, keys = None, np.arange(len(keys[0]), dtype=np.uint64), list(keys)
+    bits = (len(rows) - 1).bit_length()
+    radices = [int(key.max(initial=0)) + 1 for key in keys]
+    while keys:
+        digits, radix = keys.pop(), radices.pop()
+        while keys and radix * radices[-1] <= 1 << min(64 - bits, 62):
+            digits, radix = keys.pop() * radix + digits, radices.pop() * radix
+        digits = digits if order is None else digits[order]
+        if radix > 1 << 64 - bits:
+            step = np.argsort(digits, kind="stable")
+        else:
+            step = (np.sort(digits.view(np.uint64) << bits | rows) & (1 << bits) - 1).view(np.int64)
+        order = step if order is None else order[step]
     return order
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different non-negative values in order, and the place of each given one among them."""
+    order = sort_order(values)
+    ordered, places = values[order], np.empty_like(order)
+    is_new = np.diff(ordered, prepend=-1) > 0
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[np.flatnonzero(is_new)], places
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The rows that differ in some key from the row before."""
     first = np.zeros(len(keys[0]), bool)

@@ -6,9 +6,15 @@ high bits plus the value's position. That takes about 2 + log2(range / count) bi
 
 import numpy as np
 
+from siloscope.llm.arrays import offsets_of, run_starts
+
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _BYTE_TOPS = np.uint64(0x8080808080808080)
 _HEADER_WORDS = 3
+_HINT_BITS = 4
+
+# A search takes so many values at a time, whose working arrays fit the CPU's cache.
+_CACHED_VALUES = 1 << 14
 
 # For each byte and each rank, the position of its set bit of that rank.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -26,58 +32,75 @@ def encode(values: np.ndarray) -> np.ndarray:
     low = np.unpackbits(value_bytes, axis=1, count=width, bitorder="little")
     header = np.array([count, top, width], "<i8").view(np.uint8)
     packed = [np.packbits(bits, bitorder="little") for bits in (unary, low)]
-    return np.concatenate([header, *packed, np.zeros(8, np.uint8)])
+    return np.concatenate([header, *packed, np.zeros(16, np.uint8)])
+
+
+class _Selector:
+    """Finds the set bits of given ranks in a bit vector (Vigna, 2008)."""
+
+    def __init__(self, words: np.ndarray, inverted: bool):
+        self._words, self._flip = words, np.uint64(2**64 - 1 if inverted else 0)
+        self._before = offsets_of(np.bitwise_count(words ^ self._flip))
+        hints_per_word = np.diff(-(-self._before >> _HINT_BITS))
+        self._hints = np.repeat(np.arange(len(words)), hints_per_word)
+
+    def __call__(self, ranks: np.ndarray) -> np.ndarray:
+        index = self._hints[ranks >> _HINT_BITS]
+        index += self._before[1:][index] <= ranks
+        far = np.flatnonzero(self._before[1:][index] <= ranks)
+        index[far] = np.searchsorted(self._before, ranks[far], "right") - 1
+
+        word, rank = self._words[index] ^ self._flip, (ranks - self._before[index]).view(np.uint64)
+        running = np.bitwise_count(word.view(np.uint8)).view(np.uint64) * _EACH_BYTE
+        passed = ((rank * _EACH_BYTE | _BYTE_TOPS) - running) & _BYTE_TOPS
+        shift = (passed >> 7) * _EACH_BYTE >> 56 << 3
+        rank -= (running << 8 >> shift) & 0xFF
+        entry = ((word >> shift & 0xFF) << 3 | rank).view(np.int64)
+        return (index << 6) + shift.view(np.int64) + _SELECT_IN_BYTE[entry]
 
 
 class EliasFano:
-    """A view of encoded values. Only a count per 64 unary bits is held outside ``data``."""
+    """A view of encoded values. Only a small directory of the unary bits lies outside ``data``."""
 
     def __init__(self, data: np.ndarray):
-        self.count, self.top, self.width = np.frombuffer(data, "<i8", _HEADER_WORDS).tolist()
-        words = -(-(self.count + (self.top >> self.width) + 1) // 64)
-        self._unary = np.frombuffer(data, "<u8", words, 8 * _HEADER_WORDS)
-        low = data[8 * (_HEADER_WORDS + words) :]
-        self._low_words = np.ndarray(len(low) - 7, "<i8", low, strides=(1,))
-        ones = np.cumsum(np.bitwise_count(self._unary), dtype=np.int64)
-        self._ones_before = np.concatenate([[0], ones[:-1]])
-        self._zeros_before = 64 * np.arange(words) - self._ones_before
+        words = np.frombuffer(data, "<u8", len(data) // 8)
+        self.count, self.top, self.width = words[:_HEADER_WORDS].tolist()
+        unary_words = -(-(self.count + (self.top >> self.width) + 1) // 64)
+        unary, self._low_words = np.split(words[_HEADER_WORDS:], [unary_words])
+        self._one, self._zero = _Selector(unary, inverted=False), _Selector(unary, inverted=True)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._select(positions, ones=True) - positions) << self.width | self._low(positions)
+        return (self._one(positions) - positions) << self.width | self._low(positions)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first stored value that is not less, and whether it is equal."""
-        beyond = values > self.top
-        high, low = np.minimum(values, self.top) >> self.width, values & (1 << self.width) - 1
+        parts = np.array_split(values, len(values) // _CACHED_VALUES + 1)
+        return tuple(map(np.concatenate, zip(*map(self._successor, parts))))
+
+    def _successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        high = np.minimum(values, self.top) >> self.width
+        low = values - (high << self.width)
         # The values that share their high bits lie between two neighbouring zeros.
-        end = self._select(high, ones=False) - high
-        position = np.where(high, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
-        position[beyond] = self.count
+        starts = run_starts(high)
+        high, repeats = high[starts], np.diff(starts, append=len(values))
+        position = np.repeat((self._zero(np.maximum(high - 1, 0)) - high + 1) * (high > 0), repeats)
+        end = np.repeat(self._zero(high) - high, repeats)
 
         searching = np.flatnonzero(position < end)
-        first, last, wanted = position[searching], end[searching], low[searching]
+        size = (end - position)[searching]
         while len(searching):
-            middle = (first + last) >> 1
-            less = self._low(middle) < wanted
-            first, last = np.where(less, middle + 1, first), np.where(less, last, middle)
-            position[searching] = first
-            go_on = np.flatnonzero(first < last)
-            searching, first, last, wanted = (x[go_on] for x in (searching, first, last, wanted))
+            first, half = position[searching], size >> 1
+            less = self._low(first + half) < low[searching]
+            position[searching] = first + (half + 1) * less
+            size = size - less >> 1
+            go_on = np.flatnonzero(size > 0)
+            searching, size = searching[go_on], size[go_on]
         return position, (position < end) & (self._low(position) == low)
 
-    def _low(self, positions: np.ndarray) -> np.ndarray:
+    def _low(self, positions: np.ndarray) -> np.ndarray | int:
+        if not self.width:
+            return 0
         bits = positions * self.width
-        return self._low_words[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
-
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """Where the unary vector has its ones, or zeros, of the given ranks (Vigna, 2008)."""
-        before = self._ones_before if ones else self._zeros_before
-        index = np.searchsorted(before, ranks, "right") - 1
-        word = self._unary[index] if ones else ~self._unary[index]
-        rank = (ranks - before[index]).view(np.uint64)
-        running = np.bitwise_count(word.view(np.uint8)).view(np.uint64) * _EACH_BYTE
-        passed = ((rank * _EACH_BYTE | _BYTE_TOPS) - running) & _BYTE_TOPS
-        shift = np.bitwise_count(passed) << 3
-        rank -= (running << 8 >> shift) & 0xFF
-        entry = ((word >> shift & 0xFF) << 3 | rank).view(np.int64)
-        return (index << 6) + shift + _SELECT_IN_BYTE[entry]
+        index, shift = bits >> 6, (bits & 63).view(np.uint64)
+        both = self._low_words[index] >> shift | self._low_words[1:][index] << 64 - shift
+        return both.view(np.int64) & (1 << self.width) - 1

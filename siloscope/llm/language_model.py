@@ -37,6 +37,7 @@ from siloscope.sources.storage import Workspace
 SHARD_TOKENS = 1 << 20
 
 _ASKS_BACKOFF, _ASKS_REST = 1, 2
+_BUNDLE_QUESTIONS = 1 << 18
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -279,12 +280,15 @@ def _send_questions(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterat
 def _answer(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for shard, received in groupby(parcels.opened(batches), key=lambda parcel: parcel[0]):
         trie = Trie(layout.path(shard), layout.unigrams)
-        for _, sender, (recent, older, row, word, asks) in received:
+        for senders, tables in parcels.bundled(received, _BUNDLE_QUESTIONS):
+            recent, older, _, word, asks = np.hstack(tables)
             backoff, rest = trie.costs(recent, older, word)
-            cost = backoff * (asks & _ASKS_BACKOFF > 0) + rest * (asks & _ASKS_REST > 0)
-            rows, costs = parcels.summed([row, cost], keys=1)
-            answer = [rows, np.maximum(costs, 0), np.maximum(-costs, 0)]
-            yield parcels.addressed([shard], sender, [parcels.pack(answer)])
+            costs = backoff * (asks & _ASKS_BACKOFF > 0) + rest * (asks & _ASKS_REST > 0)
+            for sender, (_, _, row, _, _) in zip(senders, tables):
+                own, costs = np.split(costs, [len(row)])
+                rows, sums = parcels.summed([row, own], keys=1)
+                answer = [rows, np.maximum(sums, 0), np.maximum(-sums, 0)]
+                yield parcels.addressed([shard], sender, [parcels.pack(answer)])
 
 
 def _add_answers(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from siloscope.llm import elias_fano
-from siloscope.llm.arrays import offsets_of, run_starts, sort_order
+from siloscope.llm.arrays import distinct, offsets_of, run_starts, sort_order
 from siloscope.llm.elias_fano import EliasFano
 from siloscope.llm.vocabulary import Unigrams
 
@@ -62,13 +62,16 @@ class _Level:
 
     def find(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """Which children exist, and for these their positions and their ranks among siblings."""
+        # Text repeats itself, and searching for each distinct value in order keeps reads local.
         starts = run_starts(parents)
-        repeats = np.diff(starts, append=len(parents))
-        begin, end = self.pointers[parents[starts]], self.pointers[parents[starts] + 1]
-        position, equal = self.ids.successor(np.repeat(self.ids[begin], repeats) + ids + 1)
-        found = np.flatnonzero(equal & (position <= np.repeat(end, repeats)))
-        position = position[found] - 1
-        return found, position, position - np.repeat(begin, repeats)[found]
+        nodes, node = distinct(parents[starts])
+        node = np.repeat(node, np.diff(starts, append=len(parents)))
+        begin, end = self.pointers[nodes], self.pointers[nodes + 1]
+        wanted, value = distinct((self.ids[begin] + 1)[node] + ids)
+        position, equal = self.ids.successor(wanted)
+        position = np.where(equal, position - 1, self.ids.count)[value]
+        found = np.flatnonzero(position < end[node])
+        return found, position[found], position[found] - begin[node[found]]
 
 
 def build_trie(
@@ -147,6 +150,7 @@ class Trie:
             for name in levels.schema.names
         }
         self._unigrams = unigrams
+        self._step_costs = _cost(quantise(unigrams.probabilities(unigrams.first_ids)))
         self._roots, self._bigrams, self._contexts, self._trigrams = (
             _Level(arrays, name) for name in ("root", "bigram", "context", "trigram")
         )
@@ -160,19 +164,31 @@ class Trie:
         even if they come from two shards, one of which holds the context and the other the word.
         """
         backoff, rest = np.zeros((2, len(word)), np.int64)
-        rooted, root, _ = self._roots.find(np.zeros_like(recent), recent)
+        rooted, root = self._find_roots(recent)
         rest[rooted] = _cost(self._roots.codes[root])
 
         found, bigram, sibling = self._bigrams.find(root, word[rooted])
         rank = np.full(len(word), -1)
         rank[rooted[found]] = sibling
         rest[rooted[found]] = _cost(self._bigrams.codes[bigram])
-        rest[rank < 0] += _cost(quantise(self._unigrams.probabilities(word[rank < 0])))
+        unseen = np.flatnonzero(rank < 0)
+        rest[unseen] += self._step_costs[self._unigrams.steps(word[unseen])]
 
         found, context, _ = self._contexts.find(root, older[rooted])
         rows = rooted[found]
         backoff[rows] = _cost(self._contexts.codes[context])
-        rows, context = rows[rank[rows] >= 0], context[rank[rows] >= 0]
+        possible = np.flatnonzero(rank[rows] >= 0)
+        rows, context = rows[possible], context[possible]
         found, trigram, _ = self._trigrams.find(context, rank[rows])
         rest[rows[found]] = _cost(self._trigrams.codes[trigram]) - backoff[rows[found]]
         return backoff, rest
+
+    def _find_roots(self, recent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which recent words are stored, and where. Each run of equal ones is searched once."""
+        starts = run_starts(recent)
+        found, positions, _ = self._roots.find(np.zeros_like(starts), recent[starts])
+        of_run = np.full(len(starts), -1)
+        of_run[found] = positions
+        root = np.repeat(of_run, np.diff(starts, append=len(recent)))
+        rooted = np.flatnonzero(root >= 0)
+        return rooted, root[rooted]

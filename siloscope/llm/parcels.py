@@ -65,6 +65,21 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.nda
             yield shard.as_py(), sender.as_py(), unpack(parcel.as_py())
 
 
+def bundled(
+    received: Iterable[tuple[int, int, np.ndarray]], entries: int
+) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """The senders and tables of opened parcels, in bundles of about so many ``entries``."""
+    senders, tables, held = [], [], 0
+    for _, sender, table in received:
+        senders.append(sender)
+        tables.append(table)
+        if (held := held + table.shape[1]) >= entries:
+            yield senders, tables
+            senders, tables, held = [], [], 0
+    if tables:
+        yield senders, tables
+
+
 def summed(table: Sequence[np.ndarray], keys: int) -> np.ndarray:
     """The distinct values of the first ``keys`` columns in order, with the sums of the others."""
     order = sort_order(*table[:keys])

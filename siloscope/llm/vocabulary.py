@@ -4,6 +4,8 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -32,12 +34,14 @@ END_ID = 0
 COMMON_WORDS = 1 << 20
 
 _RARE = -1
+_TABLED_IDS = 1 << 17
 _BATCH_BYTES = 32 << 20
 _SLICE_BYTES = 1 << 20
 _BLOCK_TOKENS = 1 << 20
 
 
-class Unigrams(NamedTuple):
+@dataclass(frozen=True)
+class Unigrams:
     """The count of every id, as the steps of a descending function.
 
     N tokens have at most √(2N) different counts, so this stays small for any corpus. The last
@@ -61,8 +65,15 @@ class Unigrams(NamedTuple):
     def tokens(self) -> int:
         return int(self.tokens_before[-1])
 
+    @cached_property
+    def _first_steps(self) -> np.ndarray:
+        return np.searchsorted(self.first_ids, np.arange(_TABLED_IDS), "right") - 1
+
     def steps(self, ids: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first_ids, ids, "right") - 1
+        """The step of each id: from a table for the frequent ones, else by binary search."""
+        steps, later = self._first_steps.take(ids, mode="clip"), np.flatnonzero(ids >= _TABLED_IDS)
+        steps[later] = np.searchsorted(self.first_ids, ids[later], "right") - 1
+        return steps
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Relative frequencies after adding one to each count, that of unknown words included."""
