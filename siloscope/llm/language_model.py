@@ -32,7 +32,7 @@ from siloscope.llm.vocabulary import (
     token_columns,
 )
 from siloscope.session import spread
-from siloscope.sources.storage import Workspace
+from siloscope.sources.storage import Workspace, qualified
 
 SHARD_TOKENS = 1 << 20
 
@@ -89,9 +89,8 @@ def train(docs: DataFrame, workspace: Workspace, shard_tokens: int = SHARD_TOKEN
 def load_model(workspace: Workspace) -> LanguageModel:
     vocabulary = load_vocabulary(workspace)
     stored = workspace.read("shards").first()
-    return LanguageModel(
-        vocabulary, Layout(vocabulary.unigrams, stored.shard_tokens, workspace.path(stored.folder))
-    )
+    folder = qualified(workspace.spark, workspace.path(stored.folder))
+    return LanguageModel(vocabulary, Layout(vocabulary.unigrams, stored.shard_tokens, folder))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,7 +134,7 @@ def _train(
 ) -> LanguageModel:
     spark = workspace.spark
     folder = f"tries-{uuid.uuid4().hex[:8]}"
-    layout = Layout(vocabulary.unigrams, shard_tokens, workspace.path(folder))
+    layout = Layout(vocabulary.unigrams, shard_tokens, qualified(spark, workspace.path(folder)))
     with scratch(spark) as working:
         sent = token_columns(numbered).mapInArrow(partial(_send_trigrams, layout=layout), PARCELS)
         counted = _per_shard(sent).applyInArrow(_count_shard, f"{PARCELS}, rare array<bigint>")

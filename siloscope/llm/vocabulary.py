@@ -33,6 +33,7 @@ END = ""
 END_ID = 0
 COMMON_WORDS = 1 << 20
 
+_MAX_COMMON_BYTES = 48
 _RARE = -1
 _TABLED_IDS = 1 << 17
 _BATCH_BYTES = 32 << 20
@@ -110,10 +111,13 @@ def number_tokens(
 ) -> DataFrame:
     """Replace ``text`` by its token ids, give each row a unique ``row``, and save the result.
 
-    The ``common_words`` most frequent words are broadcast and looked up in place. All others are
-    joined with the vocabulary, which spreads evenly because none of them is frequent.
+    The ``common_words`` most frequent words, as far as they are of ordinary length, are broadcast
+    and looked up in place. All others are joined with the vocabulary, which spreads evenly because
+    they are rare.
     """
-    head = vocabulary.words.where(F.col("id") < common_words).select("id", "word").toArrow()
+    is_frequent, is_short = F.col("id") < common_words, F.octet_length("word") <= _MAX_COMMON_BYTES
+    short_word = F.when(is_short, F.col("word")).alias("word")
+    head = vocabulary.words.where(is_frequent).select("id", short_word).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(head.sort_by("id")["word"].combine_chunks())
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[dict]:
@@ -137,7 +141,7 @@ def number_tokens(
         known = F.struct("place", F.coalesce("id", F.lit(vocabulary.unigrams.size)).alias("id"))
         rare_ids = (
             partly.select("row", F.posexplode("rare_words").alias("place", "word"))
-            .join(vocabulary.words.where(F.col("id") >= common_words), "word", "left")
+            .join(vocabulary.words.where(~(is_frequent & is_short)), "word", "left")
             .groupBy("row")
             .agg(F.sort_array(F.collect_list(known))["id"].alias("rare_ids"))
         )
