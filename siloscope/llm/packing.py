@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siloscope.llm.arrays import binaries_of, by_bytes, bytes_of, lists_of, offsets_of
+from siloscope.llm.arrays import binaries_of, by_bytes, bytes_of, distinct, lists_of, offsets_of
 from siloscope.llm.corpus import text_or_empty, with_measures
 from siloscope.llm.relational import with_total_before
 from siloscope.llm.tokenizing import TextEncoder, ship_encoder
@@ -29,6 +29,7 @@ PIECE_COLUMNS = (
 _CELL_BITS = 6
 _DISTINCT_WORDS_BYTES = 32 << 20
 _SLICE_BYTES = 1 << 20
+_ENCODED_BYTES = 1 << 13
 _SENTENCE_END = r"[.!?。！？]['\"”’)\]]*$"
 
 
@@ -112,12 +113,7 @@ def _tokenize(texts: pa.Array, encoder: TextEncoder, end_id: int) -> Iterator[di
     parts = [encoder.split(part) for part in by_bytes([texts], _SLICE_BYTES)]
     coded = pa.chunked_array([part.texts for part in parts]).dictionary_encode()
     words = coded.chunk(0).dictionary
-    word_ids = pa.concat_arrays(
-        [
-            pa.array(encoder.ids(batch.to_pylist()), pa.list_(pa.from_numpy_dtype(id_type)))
-            for batch in by_bytes([words], _SLICE_BYTES // 64)
-        ]
-    )
+    word_ids = pa.concat_arrays(list(map(encoder.word_ids, by_bytes([words], _ENCODED_BYTES))))
     closes = pc.match_substring_regex(words, _SENTENCE_END).to_numpy(zero_copy_only=False)
     opens = pc.match_substring(words, "\n").to_numpy(zero_copy_only=False)
 
@@ -126,7 +122,7 @@ def _tokenize(texts: pa.Array, encoder: TextEncoder, end_id: int) -> Iterator[di
         tokens = word_ids.take(word)
         word_starts = tokens.offsets.to_numpy()
         text_starts = word_starts[part.offsets]
-        ids = np.insert(tokens.flatten().to_numpy(), text_starts[1:], end_id)
+        ids = np.insert(tokens.flatten().to_numpy().astype(id_type), text_starts[1:], end_id)
         doc_tokens = np.diff(text_starts).astype(np.int64) + 1
 
         begins = opens[word] | np.roll(closes[word], 1)
@@ -169,7 +165,7 @@ def _candidates(
     documents: np.ndarray, sentences: np.ndarray, packing: Packing
 ) -> tuple[list[int], list[int]]:
     """Every place where a sequence may end, with its penalty."""
-    natural = np.union1d(documents, sentences)
+    natural, _ = distinct(np.concatenate([documents, sentences]))
     stride = max(packing.window // 64, 1)
     overlong = np.flatnonzero(np.diff(natural) > packing.window // 8)
     forced = [np.arange(natural[at] + stride, natural[at + 1], stride) for at in overlong]

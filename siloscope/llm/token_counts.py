@@ -21,7 +21,7 @@ def count_tokens(
     ``piece_bytes`` are cut at boundaries that change no token, and the pieces are encoded in
     batches of about ``batch_bytes``. Neither setting changes a count, and nothing is shuffled.
 
-    A null or empty text has no bytes and no tokens. A stretch without white space is encoded
+    A null or empty text has no bytes and no tokens. A stretch without any boundary is encoded
     whole, however long. Every row is counted by itself, repeated ones too; an empty table stays
     empty. Other columns are kept unless they have one of the two names.
     """

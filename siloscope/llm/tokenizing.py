@@ -8,19 +8,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from siloscope.errors import MissingInputError
-from siloscope.llm.arrays import binaries_of, bytes_of, run_starts
+from siloscope.llm.arrays import binaries_of, bytes_of, lists_of, run_starts
 
 # White space beyond ASCII, and the sign that SentencePiece puts in place of a space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F]
 _WIDE_SPACES += [0x2581, 0x3000]
 
-_PROBE_ENDS = ("word", "The end.", "it's 12", "é", "語。")
-_PROBE_STARTS = ("word", "'s", "12", "(é", " two", "\nLine", "́")
+# A text may be cut before white space that follows a visible character, or before punctuation
+# that follows an ASCII letter or digit. Each kind of cut is one bit.
+_AT_SPACE, _AT_PUNCTUATION = 1, 2
+_CUT_KINDS = dict.fromkeys(" \n\r\t", _AT_SPACE) | dict.fromkeys(".,;:!?", _AT_PUNCTUATION)
+_CUTS_AFTER = bytes(
+    _AT_SPACE * (byte > 0x20) | _AT_PUNCTUATION * bytes([byte]).isalnum() for byte in range(256)
+)
+
+_PROBE_ENDS = ("word", "The end.", "it's 12", "it's", "é", "語。")
+_PROBE_STARTS = ("word", "'s", "12", "(é", "..", " two", "\nLine", "\N{COMBINING ACUTE ACCENT}")
+
+_DIVIDER = " \x01 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -42,7 +53,7 @@ class Pieces(NamedTuple):
 class TextEncoder:
     """A ``tokenizers`` (.json) or SentencePiece (.model) vocabulary that adds no special tokens.
 
-    Which white space is a safe place to cut depends on the vocabulary's normaliser and
+    Before which characters it is safe to cut depends on the vocabulary's normaliser and
     pre-tokenizer, so it is found by trial. Where none is, texts are encoded whole.
     """
 
@@ -50,7 +61,7 @@ class TextEncoder:
         self._sentencepiece = suffix == ".model"
         if self._sentencepiece:
             self._model = SentencePieceProcessor(model_proto=content)
-            self.size = self._model.vocab_size()
+            self.size, added = self._model.vocab_size(), ""
         else:
             # Spark already runs one task per core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -58,9 +69,12 @@ class TextEncoder:
             self._model.no_truncation()
             self._model.no_padding()
             self.size = self._model.get_vocab_size()
+            added = "".join(map(str, self._model.get_added_tokens_decoder().values()))
         # SentencePiece puts a space before each text, which stands in for the one at a cut.
         self._skipped = int(self._sentencepiece)
-        self._separators = [ord(space) for space in " \n\r\t" if self._is_safe(space)]
+        safe = {at: _CUT_KINDS[at] for at in _CUT_KINDS if at not in added and self._is_safe(at)}
+        self._cuts_before = bytes(safe.get(chr(byte), 0) for byte in range(256))
+        self._divider_id = self._find_divider_id()
 
     def _encode(self, texts: list[str]) -> list:
         if self._sentencepiece:
@@ -74,21 +88,43 @@ class TextEncoder:
         encodings = self._encode(texts)
         return encodings if self._sentencepiece else [encoding.ids for encoding in encodings]
 
-    def _is_safe(self, space: str) -> bool:
+    def word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some hundred short texts.
+
+        Each text has a fixed cost, so they are encoded as one where the vocabulary allows it.
+        """
+        if self._divider_id is not None:
+            joined = pc.binary_join(lists_of(words, np.array([0, len(words)])), _DIVIDER)
+            ids = np.array(self.ids(joined.to_pylist())[0] + [self._divider_id], np.int32)
+            ends = np.flatnonzero(ids == self._divider_id)
+            if len(ends) == len(words):
+                return lists_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return pa.array(self.ids(words.to_pylist()), pa.list_(pa.int32()))
+
+    def _find_divider_id(self) -> int | None:
+        """The one token that ``_DIVIDER`` puts between any two texts, if it changes no other."""
+        (divider,), probes = self.ids([_DIVIDER]), ("", "end \n", *_PROBE_ENDS, *_PROBE_STARTS)
+        trials = (self.ids([a + _DIVIDER + b, a, b]) for a, b in product(probes, repeat=2))
+        divides = len(divider) == 1 and all(whole == a + divider + b for whole, a, b in trials)
+        return divider[0] if divides else None
+
+    def _is_safe(self, at: str) -> bool:
+        ends = [end for end in _PROBE_ENDS if _CUTS_AFTER[end.encode()[-1]] & _CUT_KINDS[at]]
         trials = (
-            self.ids([left + space + right, left, (space + right)[self._skipped :]])
-            for left, right in product(_PROBE_ENDS, _PROBE_STARTS)
+            self.ids([left + at + right, left, (at + right)[self._skipped :]])
+            for left, right in product(ends, _PROBE_STARTS)
         )
         return all(whole == first + second for whole, first, second in trials)
 
     def split(self, texts: pa.Array, piece_bytes: int = 0) -> Pieces:
-        """Cut texts longer than ``piece_bytes`` about that often; by default, before each word.
-
-        A cut lies before safe white space that follows a visible character.
-        """
+        """Cut texts longer than ``piece_bytes`` about that often; by default, wherever is safe."""
         data, offsets = bytes_of(texts)
-        cuts = np.flatnonzero((data[1:] <= 0x20) & (data[:-1] > 0x20)) + 1
-        cuts = cuts[np.isin(data[cuts], self._separators) & ~_follows_wide_space(data, cuts)]
+        after, before = (
+            np.frombuffer(data.tobytes().translate(kinds), np.uint8)
+            for kinds in (_CUTS_AFTER, self._cuts_before)
+        )
+        cuts = np.flatnonzero(after[:-1] & before[1:] > 0) + 1
+        cuts = cuts[~_follows_wide_space(data, cuts)]
         owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets)))
         cuts = cuts[(cuts > offsets[owner] + piece_bytes) & (cuts + 1 < offsets[owner + 1])]
         if piece_bytes:
@@ -106,7 +142,7 @@ class TextEncoder:
 
 def _follows_wide_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     found = np.zeros(len(places), bool)
-    unsure = np.flatnonzero(data[places - 1] >= 0x80)
+    unsure = np.flatnonzero((data[places - 1] >= 0x80) & (data[places - 2] <= 0xC2))
     before = data[np.maximum(places[unsure, None] - np.array([3, 2, 1]), 0)]
     for space in _WIDE_SPACES:
         spelling = list(chr(space).encode())

@@ -42,7 +42,7 @@ def flipped(chance, value, bits, count):
 def test_fingerprints_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a b c d", "same " * 70_000]
     rows = records(with_fingerprints(documents(spark, texts)))
-    assert [row["fingerprint"] % 2**64 for row in rows] == [plain_fingerprint(text) for text in texts]
+    assert [row["fingerprint"] % 2**64 for row in rows] == list(map(plain_fingerprint, texts))
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3, 6])

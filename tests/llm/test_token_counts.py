@@ -40,10 +40,10 @@ def test_counts_equal_the_library_on_whole_texts(spark, path, encode_whole):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.text("  \n\t\r.'sA1é語́ ▁　", max_size=12), min_size=1))
+@given(texts=st.lists(st.text("  \n\t\r\x01.,!'sA1é語\u0301\u00a0▁\u3000", max_size=12), min_size=1))
 def test_cuts_change_no_token(encoder, encode_whole, texts):
     pieces, offsets = encoder.split(pa.array(texts))
-    ids = encoder.ids(pieces.to_pylist())
+    ids = encoder.word_ids(pieces).to_pylist()
     joined = [sum(ids[start:end], []) for start, end in zip(offsets, offsets[1:])]
     assert joined == [encode_whole(text) for text in texts]
 

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "  leading and  doubled\t\tand trailing \n",
-    "It's 2025; we'll pay $1,000.50 — naïve É İ ΟΔΟΣ é ́x 語。\n語 😀",
-    "no break   wide　  gap\u0085 \x1c\x00 mark▁ ▁",
+    "It's 2025; we'll pay $1,000.50 — naïve É İ ΟΔΟΣ e\u0301 \u0301x 語。\n語 😀",
+    "no\u00a0break\u00a0 \u00a0wide\u3000 \u2003gap\u0085 \x1c\x00 mark▁ ▁",
     "<|endoftext|> special<|startoftext|>strings <s> </s>",
     "same line\nsame line\n\n\n \n \nsame line\r\nother",
     "again " * 60,
