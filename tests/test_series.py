@@ -153,3 +153,14 @@ def test_a_flood_of_copies_is_reduced_before_the_shuffle(spark, segment_rows):
     series = Series.of(rows, ["key"], ["id"])
     assert series.segments.has_heavy_copies
     assert series.rows.count() == 20_001
+
+
+def test_segments_keep_their_size_when_cuts_and_samples_are_too_many(
+    spark, segment_rows, monkeypatch
+):
+    monkeypatch.setattr("siloscope.series.segments.MAX_BROADCAST_CUTS", 10)
+    monkeypatch.setattr("siloscope.series.segments.MAX_SAMPLES", 10)
+    segment_rows(1000)
+    series = Series.of(spark.range(100_000).selectExpr("0 AS key", "id"), ["key"], ["id"])
+    assert 80 < series.segments.most_per_series < 120
+    assert series.numbered().where("position = id + 1").rows.count() == 100_000

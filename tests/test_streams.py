@@ -1,5 +1,8 @@
 """Streams that are killed at the worst moment end up where an unbroken run does."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from siloscope.errors import MissingInputError
@@ -11,7 +14,7 @@ from siloscope.streaming.anomalies import AnomalyScoring, RollingFeatures
 from siloscope.streaming.climate import LatestState, Resample
 from siloscope.streaming.device import AlertSessions, DeviceRules, Notifications
 from siloscope.streaming.ingest import FeedUpsert, UploadIngest
-from tests.awkward import at, silo
+from tests.awkward import at, silo, table
 from tests.comparing import assert_same_rows, run_sql
 
 ANY_ORDER = "hash(*) > 0"
@@ -103,6 +106,33 @@ def test_a_late_reading_is_kept_apart_and_enters_no_frame(rows_of, workspace):
     assert sorted(means.collect()) == [(1, 40), (3, 41), (4, 42)]
 
 
+def test_a_long_run_leaves_idle_boots_alone_and_few_folders(workspace, tmp_path):
+    def land(batch, boots):
+        rows = [(1, boot, 1000 * batch, at(batch), 20.0, 40.0, batch % 2 * 99, 0) for boot in boots]
+        pq.write_table(table("loop_samples", rows), landing / "_draft")
+        (landing / "_draft").rename(landing / f"{batch}.parquet")
+        query.processAllAvailable()
+
+    def memory_files():
+        return set(Path(workspace.path("boots")).glob("*/part=*/*.parquet"))
+
+    (landing := tmp_path / "landing").mkdir()
+    job = DeviceRules(workspace)
+    query = job.start(job.read_landing(str(landing)), every="0 seconds")
+    try:
+        land(0, boots=range(10))
+        first_files = memory_files()
+        for batch in range(1, 41):
+            land(batch, boots=[0])
+    finally:
+        query.stop()
+    (busy,) = {path.parent.name for path in memory_files() - first_files}
+    assert {path for path in first_files if path.parent.name != busy} <= memory_files()
+    for name in ("boots", "commands", "late"):
+        assert len(list(Path(workspace.path(name)).iterdir())) <= 16
+    assert job.result().count() == 10 + 40
+
+
 def test_a_late_trigger_joins_two_sessions(rows_of, workspace):
     def triggers(*seconds):
         samples = [(1, 1, 1000 * second, at(second), 20.0, 40.0, 99, 0) for second in seconds]
