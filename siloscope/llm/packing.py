@@ -29,7 +29,6 @@ PIECE_COLUMNS = (
 _CELL_BITS = 6
 _DISTINCT_WORDS_BYTES = 32 << 20
 _SLICE_BYTES = 1 << 20
-_ENCODED_BYTES = 1 << 13
 _SENTENCE_END = r"[.!?。！？]['\"”’)\]]*$"
 
 
@@ -105,20 +104,15 @@ def _runs(docs: DataFrame, run_bytes: int) -> DataFrame:
 
 
 def _tokenize(texts: pa.Array, encoder: TextEncoder, end_id: int) -> Iterator[dict]:
-    """Each text's ids, in the narrowest type that holds them, and where its sentences start.
-
-    Most words of a batch are repeats, so each distinct one goes through the tokenizer once.
-    """
+    """Each text's ids, in the narrowest type that holds them, and where its sentences start."""
     id_type = np.min_scalar_type(max(encoder.size - 1, end_id))
     parts = [encoder.split(part) for part in by_bytes([texts], _SLICE_BYTES)]
-    coded = pa.chunked_array([part.texts for part in parts]).dictionary_encode()
-    words = coded.chunk(0).dictionary
-    word_ids = pa.concat_arrays(list(map(encoder.word_ids, by_bytes([words], _ENCODED_BYTES))))
+    words, word_ids, entries = encoder.glossary([part.texts for part in parts])
     closes = pc.match_substring_regex(words, _SENTENCE_END).to_numpy(zero_copy_only=False)
     opens = pc.match_substring(words, "\n").to_numpy(zero_copy_only=False)
 
-    for part, chunk in zip(parts, coded.chunks, strict=True):
-        word = chunk.indices.to_numpy()
+    for part, entry in zip(parts, entries, strict=True):
+        word = entry.to_numpy()
         tokens = word_ids.take(word)
         word_starts = tokens.offsets.to_numpy()
         text_starts = word_starts[part.offsets]

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from siloscope.errors import MissingInputError
-from siloscope.llm.arrays import binaries_of, bytes_of, lists_of, run_starts
+from siloscope.llm.arrays import binaries_of, by_bytes, bytes_of, lists_of, run_starts
 
 # White space beyond ASCII, and the sign that SentencePiece puts in place of a space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F]
@@ -32,6 +32,8 @@ _PROBE_ENDS = ("word", "The end.", "it's 12", "it's", "é", "語。")
 _PROBE_STARTS = ("word", "'s", "12", "(é", "..", " two", "\nLine", "\N{COMBINING ACUTE ACCENT}")
 
 _DIVIDER = " \x01 "
+_JOINED_BYTES = 1 << 13
+_REMEMBERED_BYTES = 12 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -50,6 +52,13 @@ class Pieces(NamedTuple):
     """Where each whole text's pieces start."""
 
 
+class Glossary(NamedTuple):
+    words: pa.Array
+    ids: pa.ListArray
+    entries: list[pa.Array]
+    """For each chunk of words that was asked for, their places in ``words``."""
+
+
 class TextEncoder:
     """A ``tokenizers`` (.json) or SentencePiece (.model) vocabulary that adds no special tokens.
 
@@ -75,6 +84,8 @@ class TextEncoder:
         safe = {at: _CUT_KINDS[at] for at in _CUT_KINDS if at not in added and self._is_safe(at)}
         self._cuts_before = bytes(safe.get(chr(byte), 0) for byte in range(256))
         self._divider_id = self._find_divider_id()
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: list[str]) -> list:
         if self._sentencepiece:
@@ -88,6 +99,19 @@ class TextEncoder:
         encodings = self._encode(texts)
         return encodings if self._sentencepiece else [encoding.ids for encoding in encodings]
 
+    def glossary(self, chunks: list[pa.Array]) -> Glossary:
+        """Encode each distinct word of ``chunks`` once.
+
+        The words met first, which include all frequent ones, are remembered for later calls.
+        """
+        coded = pa.chunked_array([self._known_words, *chunks]).dictionary_encode()
+        words = coded.chunks[-1].dictionary
+        new = by_bytes([words[len(self._known_words) :]], _JOINED_BYTES)
+        ids = pa.concat_arrays([self._known_ids, *map(self.word_ids, new)])
+        kept = np.searchsorted(bytes_of(words)[1], _REMEMBERED_BYTES, "right") - 1
+        self._known_words, self._known_ids = words[:kept], ids[:kept]
+        return Glossary(words, ids, [chunk.indices for chunk in coded.chunks[-len(chunks) :]])
+
     def word_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of some hundred short texts.
 
@@ -151,7 +175,13 @@ def _follows_wide_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def ship_encoder(spark: SparkSession, path: str | Path) -> Callable[[], TextEncoder]:
-    """A function that loads the tokenizer in a task. Only the submitting machine needs the file."""
-    suffix = Path(path).suffix
-    content = spark.sparkContext.broadcast(Path(path).read_bytes())
-    return lambda: TextEncoder(suffix, content.value)
+    """A function that gives the tokenizer in a task. Only the submitting machine needs the file."""
+    shared = spark.sparkContext.broadcast({"file": (Path(path).suffix, Path(path).read_bytes())})
+
+    def load() -> TextEncoder:
+        # A worker keeps its copy of a broadcast from task to task, and with it the encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(*shared.value["file"])
+        return shared.value["encoder"]
+
+    return load

@@ -43,11 +43,21 @@ def test_counts_equal_the_library_on_whole_texts(spark, path, encode_whole):
 @given(texts=st.lists(st.text("  \n\t\r\x01.,!'sA1é語\u0301\u00a0▁\u3000", max_size=12), min_size=1))
 def test_cuts_change_no_token(encoder, encode_whole, texts):
     pieces, offsets = encoder.split(pa.array(texts))
-    ids = encoder.word_ids(pieces).to_pylist()
+    glossary = encoder.glossary([pieces])
+    ids = glossary.ids.take(glossary.entries[0]).to_pylist()
     joined = [sum(ids[start:end], []) for start, end in zip(offsets, offsets[1:])]
     assert joined == [encode_whole(text) for text in texts]
 
 
+def test_the_memory_of_words_is_bounded(encoder, monkeypatch):
+    monkeypatch.setattr("siloscope.llm.tokenizing._REMEMBERED_BYTES", 40)
+    for seed in range(3):
+        pieces = encoder.split(pa.array([prose(seed, 200)])).texts
+        words, ids, (entries,) = encoder.glossary([pieces])
+        assert ids.take(entries).to_pylist() == encoder.ids(pieces.to_pylist())
+    assert len(words) <= len(pieces.unique()) + 41
+
+
 def test_only_long_texts_are_cut_and_into_small_pieces(encoder):
     pieces, offsets = encoder.split(pa.array([prose(0, 50), prose(1, 5000)]), piece_bytes=1000)
     assert offsets[1] == 1
