@@ -15,23 +15,24 @@ from siloscope.sources.tables import table_path
 Measure = Callable[[Iterator[pa.Array]], Iterator[dict]]
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as it lies in ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(require(spark, table_path(data_dir, name), f"The table '{name}'"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``source`` and whatever else is stored with them."""
-    return use_all_cores(_read(spark, data_dir, "documents"), "doc_id")
+    """``doc_id``, ``text``, ``source`` and any other columns, in at least one task per core."""
+    return use_all_cores(read_stored(spark, data_dir, "documents"), "doc_id")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id`` and ``quality``, which is 1 for a good document and 0 for a bad one."""
-    return _read(spark, data_dir, "labels")
+    return read_stored(spark, data_dir, "labels")
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``vec_id`` and ``embedding``."""
-    return _read(spark, data_dir, "embeddings")
+    return read_stored(spark, data_dir, "embeddings")
 
 
 def text_or_empty() -> Column:

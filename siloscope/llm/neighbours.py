@@ -11,16 +11,9 @@ from pyspark.sql.types import StructType
 
 from siloscope.llm.dimension_scan import FARTHEST, best_per_query, scan_list
 from siloscope.llm.relational import bounded_sample
-from siloscope.llm.vector_index import (
-    BLOCK_ROWS,
-    Geometry,
-    VectorIndex,
-    as_lists,
-    unit,
-    usable_vectors,
-)
+from siloscope.llm.vector_index import BLOCK_ROWS, Geometry, VectorIndex, unit, usable_vectors
 from siloscope.session import checkpoint
-from siloscope.tasks import as_matrix, blocks, per_group_pair
+from siloscope.tasks import as_matrix, as_vectors, blocks, per_group_pair
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _TILE = ["list_id", "member_part", "query_part"]
@@ -94,7 +87,7 @@ def _with_lists(queries: DataFrame, geometry: Geometry, probes: int) -> DataFram
         for vectors in batches:
             for part in blocks(len(vectors), BLOCK_ROWS):
                 lists = geometry.lists_by_nearness(as_matrix(vectors[part], geometry.dimensions))
-                yield as_lists(lists[:, :probes].astype(np.int32))
+                yield as_vectors(lists[:, :probes].astype(np.int32))
 
     return queries.withColumn("lists", nearest_lists("vector"))
 

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.llm.arrays import lists_of
 from siloscope.llm.corpus import spare_name, text_or_empty, with_measures
 from siloscope.llm.relational import bounded_sample
-from siloscope.tasks import as_matrix, blocks
+from siloscope.tasks import as_matrix, as_vectors, blocks
 
 # Kinds of characters. All others, letters beyond ASCII among them, are of a further kind, 0.
 _KINDS = (string.ascii_uppercase, string.digits, " \t", "\n\r", ".,;:'\"()-", "!?")
@@ -62,8 +61,7 @@ def fit_quality_model(
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[dict]:
         for terms in _term_blocks(batches):
-            offsets = np.arange(len(terms) + 1) * _TERMS
-            yield {"terms": lists_of(terms.astype(np.float32).ravel(), offsets)}
+            yield {"terms": as_vectors(terms.astype(np.float32))}
 
     examples = with_measures(texts, measure, "terms array<float>").drop("text").toArrow()
     examples = examples.sort_by("doc_id")

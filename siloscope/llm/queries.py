@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siloscope.llm import language_model
 from siloscope.llm.byte_bpe import BytePairCodec
-from siloscope.llm.corpus import read_documents, read_embeddings, read_labels
+from siloscope.llm.corpus import read_documents, read_embeddings, read_labels, read_stored
 from siloscope.llm.licenses import scan_licenses
 from siloscope.llm.neighbours import nearest_neighbours
 from siloscope.llm.packing import Packing, number_sequences, pack
@@ -63,7 +63,7 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus in shards of at most 64 MiB of text, and tell where each document went."""
     path = Workspace.fresh(spark, "shards").path("documents")
-    return write_shards(read_documents(spark, sf_dir), path).select(
+    return write_shards(read_stored(spark, sf_dir, "documents"), path).select(
         "doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes", "oversized"
     )
 

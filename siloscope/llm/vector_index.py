@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.llm.arrays import lists_of
 from siloscope.llm.relational import bounded_sample
 from siloscope.sources.storage import Workspace
-from siloscope.tasks import as_matrix, blocks
+from siloscope.tasks import as_matrix, as_vectors, blocks
 
 BLOCK_ROWS = 1024
 
@@ -60,10 +59,6 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows that have an id and a direction."""
     vector = F.col("embedding").cast("array<double>")
@@ -106,10 +101,9 @@ def build_index(
             for rows in (batch[part] for part in blocks(len(batch), BLOCK_ROWS)):
                 rotated = geometry.rotate(as_matrix(rows["vector"], dimensions))
                 home = np.argmax(rotated @ geometry.centroids.T, axis=1).astype(np.int32)
-                yield pa.record_batch(
-                    {"vec_id": rows["vec_id"], "vector": rows["vector"], "list_id": home}
-                    | {name: as_lists(rotated[:, part]) for name, part in geometry.columns.items()}
-                )
+                cut = {name: as_vectors(rotated[:, own]) for name, own in geometry.columns.items()}
+                whole = {"vec_id": rows["vec_id"], "vector": rows["vector"], "list_id": home}
+                yield pa.record_batch(whole | cut)
 
     columns = ", ".join(f"{name} array<float>" for name in geometry.columns)
     schema = f"vec_id bigint, vector array<double>, list_id int, {columns}"
