@@ -61,11 +61,15 @@ class Layout(NamedTuple):
         return f"{self.folder}/{shard:08d}.arrow"
 
     def shards_of(self, recent: np.ndarray, *beside: np.ndarray) -> list[np.ndarray]:
-        step = self.unigrams.steps(recent)
+        """For each array of words ``beside`` the recent ones, the shard of every such pair."""
+        runs = run_starts(recent)
+        ids, repeats = recent[runs], np.diff(runs, append=len(recent))
+        step = self.unigrams.steps(ids)
         count = self.unigrams.counts[step]
-        start = self.unigrams.tokens_before[step] + (recent - self.unigrams.first_ids[step]) * count
-        width = np.where(4 * count > self.shard_tokens, count, 0)
-        draws = ((words.view(np.uint64) * _GOLDEN_RATIO >> 32) / 2**32 for words in beside)
+        start = self.unigrams.tokens_before[step] + (ids - self.unigrams.first_ids[step]) * count
+        width = np.where(4 * count > self.shard_tokens, count / 2**32, 0)
+        start, width = np.repeat(start, repeats), np.repeat(width, repeats)
+        draws = ((words.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64) for words in beside)
         return [(start + (draw * width).astype(np.int64)) // self.shard_tokens for draw in draws]
 
 
@@ -212,6 +216,8 @@ def _send_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterato
 
 def _total_contexts(received: pa.Table) -> pa.Table:
     """Add up the parts. Each sender learns the totals that it has a part in; the home, all."""
+    if received["sender"] == received["shard"]:
+        return received
     homes, senders, parts = zip(*parcels.opened(received.to_batches()))
     totals = parcels.summed(np.hstack(parts), keys=2)
     roots, radix = np.unique(totals[0]), int(totals[1].max()) + 1

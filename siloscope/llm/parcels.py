@@ -23,7 +23,7 @@ def pack(table: Sequence[np.ndarray]) -> bytes:
     for column in table:
         widths.append((int(column.max(initial=1)).bit_length() + 7) // 8)
         column_bytes = np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8)
-        planes.append(column_bytes[:, : widths[-1]].T.tobytes())
+        planes.append(np.ascontiguousarray(column_bytes[:, : widths[-1]].T))
     return bytes([len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
 
 
@@ -86,8 +86,10 @@ def summed(table: Sequence[np.ndarray], keys: int) -> np.ndarray:
     starts = run_starts(*(column[order] for column in table[:keys]))
     first = order[starts]
     result = np.empty((len(table), len(starts)), np.int64)
-    for number, column in enumerate(table):
-        result[number] = column[first] if number < keys else np.add.reduceat(column[order], starts)
+    for column, target in zip(table[:keys], result):
+        column.take(first, out=target, mode="clip")
+    for column, target in zip(table[keys:], result[keys:]):
+        np.add.reduceat(column[order], starts, out=target)
     return result
 
 
