@@ -5,20 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siloscope import session
 from siloscope.session import checkpoint
 
-HOT_KEYS = 100_000
+HOT_KEYS = 10_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     """Give ``rows`` the columns of ``table``, whose ``weight`` counts the rows of each ``key``.
 
-    A small table is broadcast. Of a large one only the ``HOT_KEYS`` heaviest keys are, so that no
-    key that is shuffled holds more than that fraction of the rows. Both sides are read more than
-    once and should be stored.
+    The ``HOT_KEYS`` heaviest keys are broadcast, so that no key that is shuffled holds more than
+    that fraction of the rows. Both sides are read more than once and should be stored.
     """
-    if table.count() <= session.MAX_BROADCAST_ROWS:
+    if table.count() <= HOT_KEYS:
         return rows.join(F.broadcast(table), key)
     hot = F.broadcast(checkpoint(table.orderBy(F.desc(weight), key).limit(HOT_KEYS)))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "anti").join(table, key))
