@@ -58,6 +58,17 @@ def by_bytes(batches: Iterable[pa.Array], budget: int) -> Iterator[pa.Array]:
             yield texts[part]
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """Hand freed memory back to the system before each batch.
+
+    Workers are reused, and Arrow and NumPy would each hold on to the most that they ever needed.
+    """
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, and the offsets of each text's words."""
     lists = pc.ascii_split_whitespace(texts)

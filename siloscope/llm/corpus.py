@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siloscope.llm.arrays import releasing_memory
 from siloscope.session import broadcast_if_small, use_all_cores
 from siloscope.sources.storage import require
 from siloscope.sources.tables import table_path
@@ -54,7 +55,7 @@ def with_measures(docs: DataFrame, measure: Measure, columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
 
     def structs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in measure(batches):
+        for values in measure(releasing_memory(batches)):
             yield pa.record_batch({name: values[name] for name in schema.names}).to_struct_array()
 
     # The optimiser would run a deterministic function again for each filter on its result.

@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siloscope.llm.arrays import binaries_of, by_bytes, bytes_of, distinct, lists_of, offsets_of
+from siloscope.llm.arrays import (
+    binaries_of,
+    by_bytes,
+    bytes_of,
+    distinct,
+    lists_of,
+    offsets_of,
+    releasing_memory,
+)
 from siloscope.llm.corpus import text_or_empty, with_measures
 from siloscope.llm.relational import with_total_before
 from siloscope.llm.tokenizing import TextEncoder, ship_encoder
@@ -27,7 +35,7 @@ PIECE_COLUMNS = (
 
 # Runs are made of whole cells of neighbouring ids, which keeps the table of runs small.
 _CELL_BITS = 6
-_DISTINCT_WORDS_BYTES = 32 << 20
+_DISTINCT_WORDS_BYTES = 16 << 20
 _SLICE_BYTES = 1 << 20
 _SENTENCE_END = r"[.!?。！？]['\"”’)\]]*$"
 
@@ -66,7 +74,7 @@ def pack(docs: DataFrame, tokenizer: str | Path, packing: Packing = Packing()) -
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[dict]:
         encoder = load_encoder()
-        for texts in by_bytes(batches, _DISTINCT_WORDS_BYTES):
+        for texts in releasing_memory(by_bytes(batches, _DISTINCT_WORDS_BYTES)):
             yield from _tokenize(texts, encoder, packing.end_id)
 
     tokens = with_measures(

@@ -33,7 +33,7 @@ _PROBE_STARTS = ("word", "'s", "12", "(é", "..", " two", "\nLine", "\N{COMBININ
 
 _DIVIDER = " \x01 "
 _JOINED_BYTES = 1 << 13
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
