@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.functions.values import holds
@@ -16,7 +16,7 @@ _BATCH = "_batch"
 class KeyedTable:
     """A table in which the row of the latest batch is the one that counts for its key.
 
-    With ``buckets`` it is partitioned by a hash of the keys, for looking up a few keys at a time.
+    Any ``partition`` must follow from the keys.
     """
 
     def __init__(
@@ -25,14 +25,14 @@ class KeyedTable:
         name: str,
         keys: Sequence[str],
         schema: str | None = None,
-        buckets: int | None = None,
+        partition: Column | None = None,
     ):
         self.keys = list(keys)
         self.table = workspace.table(
             name,
             schema=schema and f"{schema}, {_BATCH} bigint",
             merge=lambda rows: newest(rows, keys, [_BATCH]).select(*rows.columns),
-            partition=buckets and F.pmod(F.xxhash64(*keys), F.lit(buckets)),
+            partition=partition,
         )
 
     def exists(self) -> bool:

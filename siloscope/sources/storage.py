@@ -13,6 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siloscope.errors import MissingInputError
@@ -85,6 +86,17 @@ class Version(NamedTuple):
     parts: frozenset
 
 
+def _parts(names: list[str]) -> frozenset:
+    """The partitions of a write, from the names in its folder."""
+    data = [name.partition(f"{_PART}=")[2] for name in names if not name.startswith(("_", "."))]
+    return frozenset(int(part) if part else None for part in data)
+
+
+def bucket_of(*keys: str, buckets: int = 32) -> Column:
+    """A partition for tables of which a batch touches only some keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 def _current(versions: list[Version]) -> list[Version]:
     """The given writes, newest first, each cut down to the partitions in which it still counts."""
     levels, current = {}, []
@@ -105,7 +117,8 @@ class Table:
 
     ``merge`` reduces rows from several writes to the table's current rows, for example to the
     newest one per key. Without it, the table is simply all that was appended. ``partition`` is a
-    small whole number by which rows are stored apart; rows that merge must agree in it.
+    small whole number by which rows are stored apart; rows that merge must agree in it. Such a
+    table needs a ``schema``, as it has no files while it is empty.
     """
 
     def __init__(
@@ -137,7 +150,7 @@ class Table:
         finished = []
         for number, level, path in sorted(started, reverse=True):
             if MARKER in (names := children(self.spark, path)):
-                finished.append(Version(number, level, path, self._parts(names)))
+                finished.append(Version(number, level, path, _parts(names)))
                 if level == _WHOLE:
                     break
         return _current(finished)
@@ -208,11 +221,6 @@ class Table:
             files.delete(location, True)
         self._own_folders -= own_folders
 
-    def _parts(self, names: list[str]) -> frozenset:
-        if self.partition is None:
-            return frozenset([None])
-        return frozenset(int(name.split("=")[1]) for name in names if name.startswith(f"{_PART}="))
-
     def _write(self, rows: DataFrame, number: int, level: int) -> Version:
         path = f"{self.path}/{number:010d}-{_KINDS[level]}-{uuid.uuid4().hex[:8]}"
         self.schema = self.schema or rows.schema
@@ -222,8 +230,8 @@ class Table:
             writer = apart.write.partitionBy(_PART)
         writer.format(self.file_format).options(**self.options).save(path)
         touch(self.spark, f"{path}/{MARKER}")
-        names = [] if self.partition is None else children(self.spark, path)
-        return Version(number, level, path, self._parts(names))
+        parts = frozenset([None]) if self.partition is None else _parts(children(self.spark, path))
+        return Version(number, level, path, parts)
 
     def _load(self, versions: list[Version]) -> DataFrame:
         paths = [

@@ -14,8 +14,8 @@ from siloscope.operators.features import FEATURES, MAX_FRAME, complete_series, w
 from siloscope.operators.upserts import KeyedTable
 from siloscope.session import cached, computed_once, concurrently
 from siloscope.settings import SENSORS
-from siloscope.sources.storage import Workspace
-from siloscope.streaming.job import MEMORY_BUCKETS, StreamJob
+from siloscope.sources.storage import Workspace, bucket_of
+from siloscope.streaming.job import StreamJob
 
 _TAIL_SCHEMA = (
     "silo_id bigint, tail array<struct<ts: timestamp, entry_id: bigint, "
@@ -37,7 +37,7 @@ class RollingFeatures(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.tails = KeyedTable(workspace, "tails", ["silo_id"], _TAIL_SCHEMA, MEMORY_BUCKETS)
+        self.tails = KeyedTable(workspace, "tails", ["silo_id"], _TAIL_SCHEMA, bucket_of("silo_id"))
         self.table = workspace.table(self.table_name)
         self.late = workspace.table("late")
 

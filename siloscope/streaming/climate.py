@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siloscope.functions.clock import DAY, period_number
 from siloscope.operators.alerts import current_state
 from siloscope.operators.cleaning import READING_ID, normalise
 from siloscope.operators.resampling import climate_means
@@ -11,19 +12,19 @@ from siloscope.settings import BIN_MINUTES, CLIMATE
 from siloscope.sources.storage import Workspace
 from siloscope.streaming.job import StreamJob
 
+_BIN = "silo_id bigint, bucket_ts timestamp, n_readings bigint, temperature double, humidity double"
+
 
 class _UpsertedAggregate(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into the table ``table_name``."""
+    """A streaming aggregation whose changed rows are upserted into a table."""
 
     source = "readings"
     arrival = "received_at"
     output_mode = "update"
-    table_name: str
-    keys: tuple[str, ...]
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, table: KeyedTable):
         super().__init__(workspace)
-        self.table = KeyedTable(workspace, self.table_name, self.keys)
+        self.table = table
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
@@ -35,25 +36,23 @@ class _UpsertedAggregate(StreamJob):
 class LatestState(_UpsertedAggregate):
     """Keeps one dashboard row per silo in ``state``; late readings never overwrite newer ones."""
 
-    table_name = "state"
-    keys = ("silo_id",)
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace, KeyedTable(workspace, "state", ["silo_id"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return current_state(stream)
 
 
 class Resample(_UpsertedAggregate):
-    """Keeps 20-minute means in ``bins``.
+    """Keeps 20-minute means in ``bins``, which is partitioned by day.
 
     Readings can come days late, so by default no bin is ever closed. A ``lateness`` such as
     '3 days' bounds the state instead, at the price of ignoring readings that come later still.
     """
 
-    table_name = "bins"
-    keys = ("silo_id", "bucket_ts")
-
     def __init__(self, workspace: Workspace, lateness: str | None = None):
-        super().__init__(workspace)
+        keys, day = ["silo_id", "bucket_ts"], period_number("bucket_ts", DAY)
+        super().__init__(workspace, KeyedTable(workspace, "bins", keys, _BIN, day))
         self.lateness = lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:

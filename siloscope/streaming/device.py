@@ -21,11 +21,13 @@ from siloscope.series import Series, previous, running_count
 from siloscope.series.throttle import throttle
 from siloscope.session import cached, computed_once, concurrently
 from siloscope.settings import CLIMATE, MEASURES
-from siloscope.sources.storage import Workspace
-from siloscope.streaming.job import MEMORY_BUCKETS, StreamJob
+from siloscope.sources.storage import Workspace, bucket_of
+from siloscope.streaming.job import StreamJob
 
 SESSION_GAP = MINUTE
 
+_SESSION = "silo_id bigint, cause string, start_ts timestamp, end_ts timestamp, n_samples bigint"
+
 
 class _BootJob(StreamJob):
     """Appends to the table ``log_name`` and remembers ``memory_columns`` of each boot.
@@ -45,7 +47,7 @@ class _BootJob(StreamJob):
             "silo_id bigint, boot_id bigint, last_uptime_ms bigint, "
             f"last_temperature double, last_humidity double, {self.memory_columns}"
         )
-        self.memory = KeyedTable(workspace, "boots", BOOT, schema, MEMORY_BUCKETS)
+        self.memory = KeyedTable(workspace, "boots", BOOT, schema, bucket_of(*BOOT))
         self.log = workspace.table(self.log_name)
         self.late = workspace.table("late")
 
@@ -167,7 +169,9 @@ class AlertSessions(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.sessions = workspace.table("sessions", merge=merge_sessions)
+        self.sessions = workspace.table(
+            "sessions", schema=_SESSION, merge=merge_sessions, partition=bucket_of("silo_id")
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         causes = F.array(*[F.when(hit, cause) for cause, hit in rules.triggers().items()])

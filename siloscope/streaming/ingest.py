@@ -9,9 +9,15 @@ from siloscope.operators.cleaning import READING_ID, newest_entries
 from siloscope.session import computed_once, concurrently, use_all_cores
 from siloscope.settings import MEASURES
 from siloscope.sources import feeds, uploads
-from siloscope.sources.storage import Workspace
+from siloscope.sources.snapshots import SNAPSHOT_SCHEMA
+from siloscope.sources.storage import Workspace, bucket_of
 from siloscope.streaming.job import StreamJob
 
+_ENTRY = (
+    f"{SNAPSHOT_SCHEMA}, "
+    "pull_id bigint, fetched_at timestamp, entry_pos int, first_fetched_at timestamp"
+)
+
 
 class UploadIngest(StreamJob):
     """Appends each valid upload to ``readings`` and each other one to ``quarantine``, once.
@@ -55,7 +61,9 @@ class FeedUpsert(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.readings = workspace.table("readings", merge=self._winners)
+        self.readings = workspace.table(
+            "readings", schema=_ENTRY, merge=self._winners, partition=bucket_of("silo_id")
+        )
         self.quarantine = workspace.table("quarantine")
 
     @staticmethod

@@ -12,9 +12,6 @@ from siloscope.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 2
 
-# What a job remembers per silo or boot lies in so many partitions; a batch reads only its own.
-MEMORY_BUCKETS = 32
-
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -77,7 +77,8 @@ def test_appends_leave_few_folders_and_old_history_alone(spark, workspace, monke
 
 
 def test_untouched_partitions_are_neither_read_nor_rewritten(spark, workspace):
-    keyed = KeyedTable(workspace, "t", ["id"], "id bigint, value int", buckets=4)
+    bucket = storage.bucket_of("id", buckets=4)
+    keyed = KeyedTable(workspace, "t", ["id"], "id bigint, value int", bucket)
     keyed.upsert(spark.range(40).withColumn("value", F.lit(0)), 0)
     busy = spark.range(7, 8, numPartitions=1)
     (folder,) = {Path(path).parent.name for path in keyed.read_before(1, busy).inputFiles()}
@@ -93,7 +94,7 @@ def test_untouched_partitions_are_neither_read_nor_rewritten(spark, workspace):
         keyed.upsert(busy.withColumn("value", F.lit(batch_id)), batch_id)
         assert len(storage.children(spark, keyed.table.path)) <= 21
     assert other_files() == untouched and len(untouched) == 3
-    reopened = KeyedTable(workspace, "t", ["id"], buckets=4)
+    reopened = KeyedTable(workspace, "t", ["id"])
     assert dict(reopened.read().collect()) == dict.fromkeys(range(40), 0) | {7: 41}
 
 
