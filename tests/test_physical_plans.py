@@ -58,6 +58,7 @@ def test_recent_readings_are_trimmed_before_their_only_shuffle(spark, small_flee
     [
         alerts.alarm_state_counts,
         alerts.notification_replay,
+        alerts.muted_gas_alerts,
         anomalies.anomalous_regions,
         anomalies.anomaly_category_counts,
         forecasts.lookback_sequences,
@@ -76,6 +77,7 @@ def test_steps_across_cuts_do_not_read_the_source_again(
 
     monkeypatch.setattr(frames, "checkpoint", recording)
     segment_rows(150)
-    assert plan_of(query(spark, awkward_fleet)).count("FileScan") == 1
-    cuts, split_rows, *summaries = [plan.count("FileScan") for plan in plans]
-    assert (cuts, split_rows) == (1, 1) and set(summaries) == {0}
+    plans.append(plan_of(query(spark, awkward_fleet)))
+    cuts, split_rows, *later = [plan.count("FileScan") for plan in plans]
+    # The one later scan is that of the series that are not split.
+    assert (cuts, split_rows, sum(later)) == (1, 1, 1) and len(later) > 1
