@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,12 +28,13 @@ from siloscope.llm.tokenizing import TextEncoder, ship_encoder
 from siloscope.session import broadcast_if_small, checkpoint
 from siloscope.tasks import ascending, per_group
 
+_TOKEN_COLUMNS = "ids binary, doc_tokens bigint, sentence_starts array<int>"
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "run bigint, sequence_in_run bigint, offset bigint"
 )
 
-# Runs are made of whole cells of neighbouring ids, which keeps the table of runs small.
+# The corpus' running size is kept per cell of neighbouring ids, and interpolated within a cell.
 _CELL_BITS = 6
 _DISTINCT_WORDS_BYTES = 16 << 20
 _SLICE_BYTES = 1 << 20
@@ -69,7 +70,10 @@ def pack(docs: DataFrame, tokenizer: str | Path, packing: Packing = Packing()) -
     Repeated rows are each packed, and rows without an id are placed by a hash of their text. Of
     equally good cuts the later wins. An empty table gives no pieces; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    doc_id = F.col("doc_id").cast("bigint")
+    place = F.coalesce(doc_id, F.xxhash64("text"))
+    cell = F.shiftright(place, _CELL_BITS)
+    docs = docs.select(doc_id, "text", place, cell).toDF("doc_id", "text", "place", "cell")
     load_encoder = ship_encoder(docs.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[dict]:
@@ -77,12 +81,11 @@ def pack(docs: DataFrame, tokenizer: str | Path, packing: Packing = Packing()) -
         for texts in releasing_memory(by_bytes(batches, _DISTINCT_WORDS_BYTES)):
             yield from _tokenize(texts, encoder, packing.end_id)
 
-    tokens = with_measures(
-        docs.withColumn("cell", _cell()),
-        tokenize,
-        "ids binary, doc_tokens bigint, sentence_starts array<int>",
-    ).drop("text")
-    in_runs = tokens.join(broadcast_if_small(_runs(docs, packing.run_bytes)), "cell")
+    tokens = with_measures(docs, tokenize, _TOKEN_COLUMNS).drop("text")
+    into_cell = F.pmod("place", F.lit(1 << _CELL_BITS)) / (1 << _CELL_BITS)
+    run = F.floor((F.col("before") + into_cell * F.col("size")) / packing.run_bytes)
+    placed = tokens.join(broadcast_if_small(_cell_sizes(docs)), "cell")
+    in_runs = placed.withColumn("run", run).drop("cell", "before", "size")
     schema = StructType.fromDDL(PIECE_COLUMNS)
     return per_group(in_runs, ["run"], partial(_pack_run, packing=packing), schema)
 
@@ -99,16 +102,10 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cell() -> Column:
-    return F.shiftright(F.coalesce("doc_id", F.xxhash64("text")), _CELL_BITS)
-
-
-def _runs(docs: DataFrame, run_bytes: int) -> DataFrame:
-    """The run of each cell."""
-    size = F.sum(F.octet_length(text_or_empty()) + 1)
-    cells = docs.groupBy(_cell().alias("cell")).agg(size.alias("size"))
-    placed = with_total_before(cells, ["cell"], F.col("size"), "before")
-    return checkpoint(placed.select("cell", F.floor(F.col("before") / run_bytes).alias("run")))
+def _cell_sizes(docs: DataFrame) -> DataFrame:
+    """The bytes in each cell and ``before`` it; a document's end token counts as one."""
+    cells = docs.groupBy("cell").agg(F.sum(F.octet_length(text_or_empty()) + 1).alias("size"))
+    return checkpoint(with_total_before(cells, ["cell"], F.col("size"), "before"))
 
 
 def _tokenize(texts: pa.Array, encoder: TextEncoder, end_id: int) -> Iterator[dict]:
@@ -179,7 +176,7 @@ def _candidates(
 
 
 def _pack_run(docs: pa.Table, packing: Packing) -> pa.Table:
-    docs = ascending(docs, "cell", "doc_id", "ids")
+    docs = ascending(docs, "place", "doc_id", "ids")
     documents = offsets_of(docs["doc_tokens"].to_numpy())
     data, _ = bytes_of(docs["ids"].combine_chunks())
     ids = data.view(f"<u{len(data) // documents[-1]}").astype("<u4")

@@ -77,6 +77,13 @@ def test_penalty_trades_padding_for_whole_documents(spark):
     assert filled(whole, 100) == [61] * 12
 
 
+def test_long_neighbours_are_packed_by_different_tasks(spark):
+    docs = documents(spark, [prose(0, 300)] * 64)
+    pieces = pack(docs, tokenizer_file(queries.WORD_TOKENIZER), Packing(run_bytes=4000))
+    runs = Counter(run for run, _ in pieces.select("run", "doc_id").distinct().collect())
+    assert max(runs.values()) <= 3
+
+
 def test_repeated_rows_and_rows_without_id_are_all_packed(spark):
     docs = documents(spark, ["it goes", "it goes", "so", None, "so it"], ids=[4, 4, None, None, 5])
     pieces = Counter((piece["doc_id"], piece["length"]) for piece in packed(docs))
