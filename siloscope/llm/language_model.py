@@ -141,7 +141,7 @@ def _train(
     layout = Layout(vocabulary.unigrams, shard_tokens, qualified(spark, workspace.path(folder)))
     with scratch(spark) as working:
         sent = token_columns(numbered).mapInArrow(partial(_send_trigrams, layout=layout), PARCELS)
-        counted = _per_shard(sent).applyInArrow(_count_shard, f"{PARCELS}, rare array<bigint>")
+        counted = _per_shard(sent).applyInArrow(_count_shard, f"{PARCELS}, n1_n2 array<bigint>")
         counts = finish_phase(working, "counts", counted)
         discounts = _discounts(counts)
 
@@ -155,7 +155,7 @@ def _train(
             return _build_shard(trigrams, contexts, layout, discounts)
 
         built = (
-            _per_shard(counts.drop("rare"))
+            _per_shard(counts.drop("n1_n2"))
             .cogroup(_per_shard(totals.union(blanks)))
             .applyInArrow(build, "shard bigint, trigrams bigint, bytes bigint")
         )
@@ -184,16 +184,16 @@ def _count_shard(
 ) -> Iterator[pa.RecordBatch]:
     """A shard's trigram counts, and how many of its bigrams and trigrams count one and two."""
     trigrams = parcels.summed_stream((table for _, _, table in parcels.opened(batches)), keys=3)
-    rare = [np.sum(counts == n) for counts in (_bigrams(trigrams)[2], trigrams[3]) for n in (1, 2)]
+    n1_n2 = [np.sum(counts == n) for counts in (_bigrams(trigrams)[2], trigrams[3]) for n in (1, 2)]
     shard = key[0].as_py()
     stored = parcels.addressed([shard], shard, [parcels.pack(trigrams)])
-    yield stored.append_column("rare", pa.array([rare], pa.list_(pa.int64())))
+    yield stored.append_column("n1_n2", pa.array([n1_n2], pa.list_(pa.int64())))
 
 
 def _discounts(counts: DataFrame) -> Discounts:
     """Ney's estimate n1 / (n1 + 2 n2) for each order, kept strictly between 0 and 1."""
-    rare = [n or 0 for n in counts.agg(*(F.sum(F.col("rare")[at]) for at in range(4))).first()]
-    return Discounts(*((n1 + 1) / (n1 + 2 * n2 + 2) for n1, n2 in (rare[:2], rare[2:])))
+    sums = counts.selectExpr(*[f"nvl(sum(n1_n2[{at}]), 0)" for at in range(4)]).first()
+    return Discounts(*((n1 + 1) / (n1 + 2 * n2 + 2) for n1, n2 in (sums[:2], sums[2:])))
 
 
 def _send_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

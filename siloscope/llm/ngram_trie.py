@@ -82,11 +82,10 @@ def build_trie(
     ``trigrams`` has the rows recent, older, word and count; ``contexts`` has recent, older, and the
     number of tokens and of distinct words after them in the whole corpus. Both are sorted.
     """
-    radix = unigrams.size + 1
-    roots = contexts[0][run_starts(contexts[0])]
-    context_root = np.searchsorted(roots, contexts[0])
-    root, word = np.searchsorted(roots, trigrams[0]), trigrams[2]
-    context = np.searchsorted(context_root * radix + contexts[1], root * radix + trigrams[1])
+    (recent, older, word, count), (context_recent, context_older, total, kinds) = trigrams, contexts
+    roots, radix = context_recent[run_starts(context_recent)], unigrams.size + 1
+    root, context_root = np.searchsorted(roots, recent), np.searchsorted(roots, context_recent)
+    context = np.searchsorted(context_root * radix + context_older, root * radix + older)
 
     # Below the highest order, Kneser-Ney counts the distinct words before an n-gram.
     order = sort_order(root, word)
@@ -97,20 +96,20 @@ def build_trie(
     bigram[order] = np.repeat(np.arange(len(starts)), preceders)
 
     # A word's own totals come as those of the context whose older word is one past the last id.
-    own = contexts[1] == unigrams.size
-    root_total = contexts[2][own]
-    root_backoff = discounts.bigram * contexts[3][own] / root_total
+    own = context_older == unigrams.size
+    root_total = total[own]
+    root_backoff = discounts.bigram * kinds[own] / root_total
     bigram_probability = (preceders - discounts.bigram) / root_total[bigram_root]
     bigram_probability += root_backoff[bigram_root] * unigrams.probabilities(bigram_word)
-    context_backoff = np.where(own, 1, discounts.trigram * contexts[3] / contexts[2])
-    trigram_probability = (trigrams[3] - discounts.trigram) / contexts[2][context]
+    context_backoff = np.where(own, 1, discounts.trigram * kinds / total)
+    trigram_probability = (count - discounts.trigram) / total[context]
     trigram_probability += context_backoff[context] * bigram_probability[bigram]
 
     rank = bigram - np.searchsorted(bigram_root, np.arange(len(roots)))[root]
     return {
         **_encode_level("root", np.zeros_like(roots), roots, 1),
         **_encode_level("bigram", bigram_root, bigram_word, len(roots)),
-        **_encode_level("context", context_root, contexts[1], len(roots)),
+        **_encode_level("context", context_root, context_older, len(roots)),
         **_encode_level("trigram", context, rank, len(context_root)),
         "root_codes": quantise(root_backoff),
         "bigram_codes": quantise(bigram_probability),
