@@ -1,8 +1,8 @@
 """Byte-level BPE as recursive DuckDB queries, run inside each Spark partition."""
 
 import base64
-import heapq
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from siloscope.llm.arrays import binaries_of, by_bytes, byte_lengths, bytes_of, lists_of, offsets_of
 from siloscope.llm.corpus import with_measures
+from siloscope.llm.long_words import encode_in_windows
 
 # The words within which byte-level vocabularies of the GPT-2 family merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# One merge per step makes the query quadratic in a word's length, so longer words use a heap.
+# One merge per step makes the query quadratic in a word's length, so it gets longer ones in parts.
 MAX_QUERY_WORD_BYTES = 128
 
 _DISTINCT_WORDS_BYTES = 32 << 20
@@ -167,7 +168,6 @@ class _Database:
 
     def __init__(self, tables: MergeTables):
         self._tables = tables
-        self._pair_ranks = None
         self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._connection.from_arrow(tables.merges).create("merges")
         self._connection.from_arrow(tables.vocabulary).create("vocabulary")
@@ -188,8 +188,9 @@ class _Database:
         order = np.argsort(lengths, kind="stable")
         ordered, n_short = words.take(order), int((lengths <= MAX_QUERY_WORD_BYTES).sum())
         encoded = [self._merge(batch) for batch in by_bytes([ordered[:n_short]], _QUERY_BYTES)]
-        long = [self._merge_long(word.encode()) for word in ordered[n_short:].to_pylist()]
-        encoded.append(pa.array(long, pa.list_(pa.int32())))
+        long = ordered[n_short:].cast(pa.binary()).to_pylist()
+        stitched = encode_in_windows(long, self._merge_windows, self._token_sizes) if long else []
+        encoded.append(pa.array(stitched, pa.list_(pa.int32())))
         return pa.concat_arrays(encoded).take(np.argsort(order))
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
@@ -203,12 +204,14 @@ class _Database:
         tokens = self._query(MERGE_TO_FIXPOINT, "bytes", rows)
         return lists_of(tokens["id"].to_numpy(), offsets_of(np.bincount(tokens["word"].to_numpy())))
 
-    def _merge_long(self, word: bytes) -> list[int]:
-        if self._pair_ranks is None:
-            left, right, rank = self._tables.merges.to_pydict().values()
-            self._pair_ranks = dict(zip(zip(left, right), rank))
-        ids = self._tables.byte_ids[np.frombuffer(word, np.uint8)]
-        return _merge_by_heap(ids.tolist(), self._pair_ranks)
+    def _merge_windows(self, windows: list[bytes]) -> Iterator[list[int]]:
+        for batch in by_bytes([pa.array(windows, pa.binary())], _QUERY_BYTES):
+            yield from self._merge(batch).to_pylist()
+
+    @cached_property
+    def _token_sizes(self) -> dict[int, int]:
+        ids, spellings = self._tables.vocabulary.to_pydict().values()
+        return {token: len(spelling) // 2 for token, spelling in zip(ids, spellings)}
 
     def spell(self, encoded: pa.Array) -> pa.Array:
         ids, sizes = bytes_of(encoded)[0].view("<i4"), byte_lengths(encoded) // 4
@@ -237,23 +240,3 @@ def _encode_texts(texts: pa.Array, splitter: WordSplitter, database: _Database)
         bounds = tokens.offsets.to_numpy()[text_starts].astype(np.int64)
         yield {"ids": binaries_of(tokens.flatten().to_numpy(), bounds), "n_tokens": np.diff(bounds)}
         done += int(text_starts[-1])
-
-
-def _merge_by_heap(ids: list[int], ranks: dict[tuple[int, int], int]) -> list[int]:
-    """What ``MERGE_TO_FIXPOINT`` gives for one word, in O(n log n)."""
-    ids = [None, *ids, None]
-    before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-    heap = [(ranks[pair], pos) for pos, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
-    heapq.heapify(heap)
-    while heap:
-        rank, head = heapq.heappop(heap)
-        tail = after[head]
-        if ranks.get((ids[head], ids[tail])) != rank:
-            continue
-        ids[head], ids[tail] = rank, None
-        after[head], before[after[tail]] = after[tail], head
-        for pos in (before[head], head):
-            pair = ids[pos], ids[after[pos]]
-            if pair in ranks:
-                heapq.heappush(heap, (ranks[pair], pos))
-    return [token for token in ids if token is not None]

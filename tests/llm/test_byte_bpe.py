@@ -35,7 +35,8 @@ def test_odd_texts_and_words_of_any_length(spark, name):
     lengths = (MAX_QUERY_WORD_BYTES, MAX_QUERY_WORD_BYTES + 1, 100_000)
     words = ["".join(chance.choices(string.ascii_lowercase, k=length)) for length in lengths]
     ties = [letter * length for letter in "a=0 " for length in range(1, 20)]
-    assert_round_trip(spark, name, [*ODD_TEXTS, *words, *ties])
+    runs = ["x" + "a" * 50_001, "+" + "=" * 9000 + "-" * 4001, "語の" * 3000, "é" + "ÃÂ" * 999]
+    assert_round_trip(spark, name, [*ODD_TEXTS, *words, *ties, *runs])
 
 
 def test_words_split_as_in_the_library_for_all_of_unicode(spark):
