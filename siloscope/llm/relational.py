@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siloscope.session import checkpoint
+from siloscope.llm.corpus import spare_name
+from siloscope.session import broadcast_if_small, checkpoint
 
 HOT_KEYS = 10_000
 
@@ -29,19 +30,33 @@ def with_total_before(
 
     Each range of the order is summed by itself; one row per range carries the sums across.
     """
-    in_order = rows.repartitionByRange(*order)
-    ranges = checkpoint(in_order.withColumn("_range", F.spark_partition_id()))
-    totals = ranges.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    carried = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    part, carried = spare_name(), spare_name()
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    totals = ranges.groupBy(part).agg(F.sum(weight).alias("total"))
+    earlier = F.sum("total").over(Window.orderBy(part)) - F.col("total")
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranges.withColumn(name, F.sum(weight).over(so_far) - weight)
-        .join(F.broadcast(totals.select("_range", carried.alias("_carried"))), "_range")
-        .withColumn(name, F.col(name) + F.col("_carried"))
-        .drop("_range", "_carried")
+        .join(F.broadcast(totals.select(part, earlier.alias(carried))), part)
+        .withColumn(name, F.col(name) + F.col(carried))
+        .drop(part, carried)
     )
 
 
+def number_crowds(
+    rows: DataFrame, key: str, crowded: DataFrame, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number from 0, in ``order``, all rows whose ``key`` is in the one column of ``crowded``.
+
+    Other rows get null. Rows that tie must be interchangeable. They get different numbers without
+    meeting in one task, so that even countless repeats of one row can then be divided.
+    """
+    crowded, tie = broadcast_if_small(crowded.toDF(key)), spare_name()
+    members = rows.join(crowded, key, "semi").withColumn(tie, F.monotonically_increasing_id())
+    numbered = with_total_before(checkpoint(members), [*order, tie], F.lit(1), name).drop(tie)
+    return rows.join(crowded, key, "anti").unionByName(numbered, allowMissingColumns=True)
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose keys hash lowest: the same rows under any partitioning."""
     draw = F.xxhash64(key, F.lit("sample"))

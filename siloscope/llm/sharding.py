@@ -4,10 +4,13 @@ A bucket holds the documents whose hashes share a prefix, and a bucket that is t
 the next bit. So as the corpus grows, documents only move out of shards that overflow.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.llm.corpus import spare_name, text_or_empty
+from siloscope.llm.relational import number_crowds
 from siloscope.session import broadcast_if_small, checkpoint
 
 HASH_BITS = 62
@@ -24,16 +27,23 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
     bits, so shard s splits into 2s and 2s + 1), ``shard_bytes`` and ``oversized``.
 
     The hash covers id and text, so copies of a text and rows of one source spread evenly, and so
-    do rows without an id. A null text has no bytes. Only what no bit can divide exceeds the limit:
-    one very long text, or repeats of one row. It gets a shard to itself, marked ``oversized``.
-    An empty table stays empty. Other columns are kept unless they have one of the added names.
+    do rows without an id. Repeats of one row stay together if they fit; otherwise they are numbered
+    and hashed apart. A null text has no bytes. Only a text that exceeds the limit by itself makes a
+    shard ``oversized``, and it has that shard to itself. An empty table stays empty. Other columns
+    are kept unless they have one of the added names.
     """
     size = F.octet_length(text_or_empty()).cast("bigint")
-    pages = _directory(docs.select(_hash().alias("hash"), size.alias("size")), max_bytes)
+    hashed = spare_name()
+    docs = docs.withColumn(hashed, _hash("doc_id", "text"))
+    pages = _directory(docs.select(hashed, size), max_bytes)
+    if not (piles := _piles(pages, max_bytes)).isEmpty():
+        docs = _hash_apart(docs, hashed, piles)
+        pages = _directory(docs.select(hashed, size), max_bytes)
+
     slot, entries = spare_name(), [spare_name() for _ in pages]
     for name, (depth, page) in zip(entries, pages.items()):
         page = broadcast_if_small(page.toDF(slot, name))
-        docs = docs.join(page, _prefix(_hash(), depth) == F.col(slot), "left").drop(slot)
+        docs = docs.join(page, _prefix(F.col(hashed), depth) == F.col(slot), "left").drop(slot)
     entry = F.coalesce(*entries)
     added = {
         "n_bytes": size,
@@ -42,7 +52,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
         "shard_bytes": entry["size"],
         "oversized": entry["size"] > max_bytes,
     }
-    return docs.withColumns(added).drop(*entries)
+    return docs.withColumns(added).drop(hashed, *entries)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
@@ -53,8 +63,21 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD_BYTE
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
-def _hash() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+def _hash(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - HASH_BITS)
+
+
+def _piles(pages: dict[int, DataFrame], max_bytes: int) -> DataFrame:
+    """The hashes that several rows share and that overfill a shard, so that no split can help."""
+    entries = reduce(DataFrame.union, pages.values()).select("entry.*")
+    return entries.where((F.col("size") > max_bytes) & (F.col("rows") > 1)).select("low")
+
+
+def _hash_apart(docs: DataFrame, hashed: str, piles: DataFrame) -> DataFrame:
+    number = spare_name()
+    rehashed = F.when(F.isnull(number), F.col(hashed)).otherwise(_hash(hashed, number))
+    numbered = number_crowds(docs, hashed, piles, [hashed], number)
+    return numbered.withColumn(hashed, rehashed).drop(number)
 
 
 def _prefix(hashed: Column, depth: int) -> Column:
@@ -67,7 +90,7 @@ def _directory(rows: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     One flat directory would double with each split of its deepest bucket, which a few large
     documents can drive very deep. So a slot that is still too full gets a further page instead.
     """
-    rows = checkpoint(rows)
+    rows = checkpoint(rows.toDF("hash", "size"))
     fullest = rows.agg(F.sum("size")).first()[0] or 0
     pages, depth = {}, 0
     while fullest is not None:
@@ -86,8 +109,9 @@ def _directory(rows: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 def _page(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:
     """For each occupied slot, its ``size`` and as ``entry`` the first bucket above it that fits."""
-    extent = [F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")]
-    hashes = rows.withColumns({"low": F.col("hash"), "high": F.col("hash")})
+    combined = {"size": F.sum, "rows": F.sum, "low": F.min, "high": F.max}
+    extent = [combine(name).alias(name) for name, combine in combined.items()]
+    hashes = rows.withColumns({"rows": F.lit(1), "low": F.col("hash"), "high": F.col("hash")})
     paths = (
         hashes.groupBy("slot")
         .agg(*extent)
@@ -98,7 +122,7 @@ def _page(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataF
         paths.groupBy("bucket", "depth")
         .agg(*extent)
         .where((F.col("size") <= max_bytes) | (F.col("low") == F.col("high")))
-        .select("bucket", F.struct("depth", "bucket", "size").alias("entry"))
+        .select("bucket", F.struct("depth", "bucket", "size", "rows", "low").alias("entry"))
     )
     return (
         paths.join(settled, "bucket", "left")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,10 +52,21 @@ def test_growth_moves_documents_only_into_children_of_their_shard(uneven):
         assert new["shard_id"] >> (new["shard_depth"] - old["shard_depth"]) == old["shard_id"]
 
 
-def test_repeats_of_one_row_stay_together_and_are_marked(spark):
-    docs = documents(spark, ["x" * 30] * 5 + ["a", "b"], ids=[7] * 5 + [None, None])
-    rows = records(assign_shards(docs, 100))
-    assert [row["oversized"] for row in rows] == [True] * 5 + [False] * 2
+def test_repeats_of_one_row_are_divided_until_they_fit(spark):
+    given = [(7, "x" * 30)] * 400 + [(8, "y" * 1001)] * 2 + [(9, "z")] * 3 + [(None, None)] * 2
+    ids, texts = zip(*given)
+    docs = documents(spark, texts, ids, extra=["rows", "low", "total", "a.b"])
+    sharded = assign_shards(docs, 1000)
+    rows, sizes = records(sharded, "doc_id", "shard_id"), Counter()
+    for row in rows:
+        sizes[row["shard_id"]] += row["n_bytes"]
+    assert sharded.columns[: len(docs.columns)] == docs.columns
+    assert [(row["doc_id"], row["text"]) for row in rows] == given
+    for row in rows:
+        assert row["shard_bytes"] == sizes[row["shard_id"]] <= max(1000, row["n_bytes"])
+        assert row["oversized"] == (row["doc_id"] == 8)
+    assert len({row["shard_id"] for row in rows if row["doc_id"] == 9}) == 1
+    assert records(assign_shards(docs.repartition(7), 1000), "doc_id", "shard_id") == rows
 
 
 def test_each_shard_is_one_file_and_no_python_runs(uneven, tmp_path):
