@@ -23,7 +23,7 @@ from siloscope.llm.arrays import (
     releasing_memory,
 )
 from siloscope.llm.corpus import text_or_empty, with_measures
-from siloscope.llm.relational import with_total_before
+from siloscope.llm.relational import number_crowds, with_total_before
 from siloscope.llm.tokenizing import TextEncoder, ship_encoder
 from siloscope.session import broadcast_if_small, checkpoint
 from siloscope.tasks import ascending, per_group
@@ -36,6 +36,8 @@ PIECE_COLUMNS = (
 
 # The corpus' running size is kept per cell of neighbouring ids, and interpolated within a cell.
 _CELL_BITS = 6
+_CELL_SLOTS = 1 << _CELL_BITS
+_CELL = ["cell", "cell_part"]
 _DISTINCT_WORDS_BYTES = 16 << 20
 _SLICE_BYTES = 1 << 20
 _SENTENCE_END = r"[.!?。！？]['\"”’)\]]*$"
@@ -47,6 +49,7 @@ class Packing:
 
     window: int = 2048
     end_id: int = 1
+    pad_id: int = 0
     sentence_penalty: int = 32
     """For cutting a document between two sentences. A cut between documents is free."""
     truncation_penalty: int = 256
@@ -67,13 +70,11 @@ def pack(docs: DataFrame, tokenizer: str | Path, packing: Packing = Packing()) -
     ``sequence_in_run``).
 
     A null or empty text is just the end token. A long text spans as many sequences as it needs.
-    Repeated rows are each packed, and rows without an id are placed by a hash of their text. Of
-    equally good cuts the later wins. An empty table gives no pieces; other columns are ignored.
+    Repeated rows and rows that share an id are each packed, over as many runs as they fill, and
+    rows without an id are placed by a hash of their text. Of equally good cuts the later wins. An
+    empty table gives no pieces; other columns are ignored.
     """
-    doc_id = F.col("doc_id").cast("bigint")
-    place = F.coalesce(doc_id, F.xxhash64("text"))
-    cell = F.shiftright(place, _CELL_BITS)
-    docs = docs.select(doc_id, "text", place, cell).toDF("doc_id", "text", "place", "cell")
+    docs, cells = _in_cells(docs, packing.run_bytes)
     load_encoder = ship_encoder(docs.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[dict]:
@@ -82,10 +83,10 @@ def pack(docs: DataFrame, tokenizer: str | Path, packing: Packing = Packing()) -
             yield from _tokenize(texts, encoder, packing.end_id)
 
     tokens = with_measures(docs, tokenize, _TOKEN_COLUMNS).drop("text")
-    into_cell = F.pmod("place", F.lit(1 << _CELL_BITS)) / (1 << _CELL_BITS)
+    into_cell = F.pmod("slot", F.lit(_CELL_SLOTS)) / _CELL_SLOTS
     run = F.floor((F.col("before") + into_cell * F.col("size")) / packing.run_bytes)
-    placed = tokens.join(broadcast_if_small(_cell_sizes(docs)), "cell")
-    in_runs = placed.withColumn("run", run).drop("cell", "before", "size")
+    placed = tokens.join(broadcast_if_small(cells.drop("rows")), _CELL)
+    in_runs = placed.withColumn("run", run).drop(*_CELL, "slot", "before", "size")
     schema = StructType.fromDDL(PIECE_COLUMNS)
     return per_group(in_runs, ["run"], partial(_pack_run, packing=packing), schema)
 
@@ -102,10 +103,52 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def padded_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """Join numbered pieces into the rows that a trainer reads, one per ``sequence_id``.
+
+    ``ids`` is a whole window, of which all after the first ``n_tokens`` is padding. ``doc_ids``
+    start at ``offsets``, which is what a mask against attention across documents needs.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padding = F.lit(packing.pad_id.to_bytes(4, "little"))
+    return sequences.select(
+        "sequence_id",
+        F.rpad(ids, 4 * packing.window, padding).alias("ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
+def _in_cells(docs: DataFrame, run_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their cell and their ``slot`` in it, and the sizes of the cells.
+
+    Where shared ids let a cell outgrow a run, its rows are numbered and it is divided into parts.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    place = F.coalesce(doc_id, F.xxhash64("text"))
+    cell = F.shiftright(place, _CELL_BITS)
+    docs = docs.select(doc_id.alias("doc_id"), "text").withColumns(
+        {"place": place, "cell": cell, "cell_part": F.lit(0), "slot": place}
+    )
+    cells = _cell_sizes(docs)
+    crowded = cells.where((F.col("rows") > _CELL_SLOTS) & (F.col("size") > run_bytes))
+    if crowded.isEmpty():
+        return docs, cells
+    order = ["place", "doc_id", F.xxhash64("text")]
+    numbered = number_crowds(docs, "cell", crowded.select("cell"), order, "number")
+    part = F.coalesce(F.shiftright("number", _CELL_BITS), "cell_part")
+    docs = numbered.withColumns({"cell_part": part, "slot": F.coalesce("number", "slot")})
+    return docs.drop("number"), _cell_sizes(docs)
+
+
 def _cell_sizes(docs: DataFrame) -> DataFrame:
     """The bytes in each cell and ``before`` it; a document's end token counts as one."""
-    cells = docs.groupBy("cell").agg(F.sum(F.octet_length(text_or_empty()) + 1).alias("size"))
-    return checkpoint(with_total_before(cells, ["cell"], F.col("size"), "before"))
+    size = F.sum(F.octet_length(text_or_empty()) + 1)
+    cells = docs.groupBy(*_CELL).agg(size.alias("size"), F.count("*").alias("rows"))
+    return checkpoint(with_total_before(cells, _CELL, F.col("size"), "before"))
 
 
 def _tokenize(texts: pa.Array, encoder: TextEncoder, end_id: int) -> Iterator[dict]:

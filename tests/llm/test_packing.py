@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from siloscope.llm import queries
-from siloscope.llm.packing import Packing, best_cuts, number_sequences, pack
+from siloscope.llm.packing import Packing, best_cuts, number_sequences, pack, padded_sequences
 from siloscope.llm.tokenizing import tokenizer_file
 from tests.llm.texts import ODD_TEXTS, documents, prose, records
 
@@ -84,6 +84,38 @@ def test_long_neighbours_are_packed_by_different_tasks(spark):
     assert max(runs.values()) <= 3
 
 
+def test_many_rows_of_one_id_are_packed_by_different_tasks(spark):
+    given = [(5, prose(seed, 60)) for seed in range(200)] + [(6, prose(0, 60))] * 200
+    given += [(None, prose(1, 60))] * 200 + [(doc_id, "so it goes") for doc_id in (4, 7, 900)]
+    ids, texts = zip(*given)
+    docs, tokenizer = documents(spark, texts, ids), tokenizer_file(queries.WORD_TOKENIZER)
+    pieces, again = (
+        records(pack(rows, tokenizer, Packing(run_bytes=8000)), "run", "sequence_in_run", "offset")
+        for rows in (docs, docs.repartition(7))
+    )
+    firsts = [piece for piece in pieces if piece["start"] == 0]
+    named = [piece["doc_id"] for piece in firsts if piece["doc_id"] is not None]
+    assert Counter(piece["doc_id"] for piece in firsts) == Counter(ids) and named == sorted(named)
+    assert max(Counter(piece["run"] for piece in firsts).values()) < 40
+    assert again == pieces
+
+
+def test_padded_sequences_hold_their_pieces_and_then_padding(spark):
+    packing = Packing(window=64, pad_id=70_000)
+    docs = documents(spark, [None, *(prose(seed, 3 * seed) for seed in range(20))])
+    pieces = number_sequences(pack(docs, tokenizer_file(queries.WORD_TOKENIZER), packing))
+    by_sequence = defaultdict(list)
+    for piece in records(pieces, "sequence_id", "offset"):
+        by_sequence[piece["sequence_id"]].append(piece)
+    rows = records(padded_sequences(pieces, packing), "sequence_id")
+    for row, own in zip(rows, by_sequence.values(), strict=True):
+        ids = [id_ for piece in own for id_ in ids_of(piece)]
+        assert ids_of(row) == ids + [70_000] * (64 - len(ids)) and row["n_tokens"] == len(ids)
+        assert row["doc_ids"] == [piece["doc_id"] for piece in own]
+        assert row["offsets"] == [piece["offset"] for piece in own]
+    assert padded_sequences(pieces.limit(0)).count() == 0
+
+
 def test_repeated_rows_and_rows_without_id_are_all_packed(spark):
     docs = documents(spark, ["it goes", "it goes", "so", None, "so it"], ids=[4, 4, None, None, 5])
     pieces = Counter((piece["doc_id"], piece["length"]) for piece in packed(docs))
