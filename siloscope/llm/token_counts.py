@@ -11,15 +11,19 @@ from siloscope.llm.arrays import by_bytes, byte_lengths, sums_between
 from siloscope.llm.corpus import with_measures
 from siloscope.llm.tokenizing import ship_encoder
 
+# Equal pieces are encoded once within so many batches' worth of text.
+_BATCHES_COMPARED = 32
+
 
 def count_tokens(
-    docs: DataFrame, tokenizer: str | Path, batch_bytes: int = 1 << 18, piece_bytes: int = 1 << 12
+    docs: DataFrame, tokenizer: str | Path, batch_bytes: int = 1 << 18, piece_bytes: int = 0
 ) -> DataFrame:
     """Add each text's ``n_bytes`` and ``n_tokens`` under a .json or .model tokenizer.
 
     A tokenizer needs a hundred times a text's size in memory. So texts longer than
-    ``piece_bytes`` are cut at boundaries that change no token, and the pieces are encoded in
-    batches of about ``batch_bytes``. Neither setting changes a count, and nothing is shuffled.
+    ``piece_bytes`` are cut at boundaries that change no token, and the distinct pieces are encoded
+    in batches of about ``batch_bytes``. By default every such boundary is used, as short pieces
+    repeat most. Neither setting changes a count, and nothing is shuffled.
 
     A null or empty text has no bytes and no tokens. A stretch without any boundary is encoded
     whole, however long. Every row is counted by itself, repeated ones too; an empty table stays
@@ -29,13 +33,14 @@ def count_tokens(
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[dict]:
         encoder = load_encoder()
-        for texts in by_bytes(batches, 4 * batch_bytes):
+        for texts in by_bytes(batches, _BATCHES_COMPARED * batch_bytes):
             pieces = encoder.split(texts, piece_bytes)
-            balanced = by_bytes([pieces.texts], batch_bytes)
-            lengths = [encoder.lengths(batch.to_pylist()) for batch in balanced]
+            coded = pieces.texts.dictionary_encode()
+            balanced = by_bytes([coded.dictionary], batch_bytes)
+            lengths = np.concatenate([encoder.lengths(batch.to_pylist()) for batch in balanced])
             yield {
                 "n_bytes": byte_lengths(texts),
-                "n_tokens": sums_between(np.concatenate(lengths), pieces.offsets),
+                "n_tokens": sums_between(lengths[coded.indices.to_numpy()], pieces.offsets),
             }
 
     return with_measures(docs, measure, "n_bytes bigint, n_tokens bigint")

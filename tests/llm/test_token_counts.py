@@ -32,8 +32,9 @@ def encoder(path):
     return TextEncoder(path.suffix, path.read_bytes())
 
 
-def test_counts_equal_the_library_on_whole_texts(spark, path, encode_whole):
-    counted = count_tokens(documents(spark, ODD_TEXTS), path, batch_bytes=500, piece_bytes=7)
+@pytest.mark.parametrize("sizes", [{}, {"batch_bytes": 500, "piece_bytes": 7}])
+def test_counts_equal_the_library_on_whole_texts(spark, path, encode_whole, sizes):
+    counted = count_tokens(documents(spark, ODD_TEXTS), path, **sizes)
     assert [(row["n_bytes"], row["n_tokens"]) for row in records(counted)] == [
         (len((text or "").encode()), len(encode_whole(text or ""))) for text in ODD_TEXTS
     ]
