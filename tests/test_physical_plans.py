@@ -81,3 +81,8 @@ def test_steps_across_cuts_do_not_read_the_source_again(
     cuts, split_rows, *later = [plan.count("FileScan") for plan in plans]
     # The one later scan is that of the series that are not split.
     assert (cuts, split_rows, sum(later)) == (1, 1, 1) and len(later) > 1
+
+
+def test_repeats_are_dropped_without_a_table_of_the_whole_split(spark, small_fleet, plan_of):
+    after_shuffle, before_shuffle = plan_of(ingest.last_days(spark, small_fleet)).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
