@@ -15,17 +15,18 @@ from siloscope.models.detectors import (
     score_per_silo,
 )
 from siloscope.operators import anomalies
-from siloscope.operators.cleaning import READING_ID
+from siloscope.operators.cleaning import READING_ID, silo_series
 from siloscope.operators.features import (
     FEATURES,
     feature_series,
     fit_scaler,
+    only_features,
     standardised,
 )
 from siloscope.series import Series
 from siloscope.series.quantiles import overall_quantile, quantile_table
 from siloscope.session import broadcast_if_small, cached, checkpoint
-from siloscope.settings import CONTAMINATION, MEASURES
+from siloscope.settings import CONTAMINATION, MEASURES, SENSORS
 from siloscope.sources.storage import Workspace
 
 log = logging.getLogger(__name__)
@@ -40,11 +41,10 @@ def detect_anomalies(
     ``anomaly_log``, and the reports ``anomaly_rate`` and ``category_counts``.
     """
     anomalies.check_contamination(contamination)
-    features = feature_series(readings)
-    scored = detect_in_whole_silos(features.with_rows(features.unsplit_rows), contamination)
-    if features.segments:
-        split = features.with_rows(features.split_rows)
-        scored = scored.unionByName(_detect_in_split_silos(split, contamination))
+    whole, *split = map(only_features, silo_series(readings, required=SENSORS).apart())
+    scored = detect_in_whole_silos(whole, contamination)
+    for features in split:
+        scored = scored.unionByName(_detect_in_split_silos(features, contamination))
     with cached(scored):
         models = scored.dropna(subset="model").select("silo_id", "model.*", "cutoff")
         annotated = workspace.save("annotated", _annotate(scored, F.col("cutoff")))

@@ -4,6 +4,8 @@ All trees advance together, one level at a time. A forest is an array of nodes i
 children of node ``i`` are ``2i + 1`` and ``2i + 2``.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from siloscope.tasks import blocks
@@ -23,7 +25,8 @@ NODE = np.dtype(
     ]
 )
 
-_ROWS_PER_BLOCK = 128
+_ROWS_PER_BLOCK = 1024
+_ROWS_PER_SUM = 16 * _ROWS_PER_BLOCK
 _PATH_UNIT = 2**30
 
 
@@ -40,11 +43,11 @@ def _roots(n_trees: int) -> np.ndarray:
 
 
 def _children(level: np.ndarray) -> np.ndarray:
-    parents = level[level["feature"] != LEAF]
+    parents = np.flatnonzero(level["feature"] != LEAF)
     children = np.zeros(2 * len(parents), NODE)
-    children["tree_id"] = np.repeat(parents["tree_id"], 2)
-    children["node_id"] = (2 * parents["node_id"][:, None] + [1, 2]).ravel()
-    children["depth"] = np.repeat(parents["depth"] + 1, 2)
+    children["tree_id"] = np.repeat(level["tree_id"][parents], 2)
+    children["node_id"] = (2 * level["node_id"][parents, None] + [1, 2]).ravel()
+    children["depth"] = np.repeat(level["depth"][parents] + 1, 2)
     return children
 
 
@@ -53,20 +56,22 @@ def grow(points: np.ndarray, samples: np.ndarray, seed: int) -> np.ndarray:
     random = np.random.default_rng([seed, 1])
     n_trees, per_tree = samples.shape
     max_depth = (per_tree - 1).bit_length()
-    rows, home, level = samples.ravel(), np.repeat(np.arange(n_trees), per_tree), _roots(n_trees)
-    levels = []
+    points, cells = np.ascontiguousarray(points), samples.ravel() * points.shape[1]
+    home, level, levels = np.repeat(np.arange(n_trees), per_tree), _roots(n_trees), []
     for depth in range(max_depth + 1):
         level["feature"] = LEAF
         level["n_samples"] = np.bincount(home, minlength=len(level))
         levels.append(level)
         if depth == max_depth:
             break
-        feature, threshold = _draw_splits(points, rows, home, level["n_samples"], random)
+        feature, threshold, values = _draw_splits(points, cells, home, level["n_samples"], random)
         level["feature"], level["threshold"] = feature, threshold
         inner = feature != LEAF
-        rows, home = rows[inner[home]], home[inner[home]]
-        goes_right = points[rows, feature[home]] > threshold[home]
-        home = 2 * (np.cumsum(inner) - 1)[home] + goes_right
+        left_child = np.where(inner, 2 * np.cumsum(inner) - 2, -2)
+        home = left_child.take(home) + (values > threshold.take(home))
+        if not inner.all():
+            goes_on = home >= 0
+            cells, home = cells[goes_on], home[goes_on]
         level = _children(level)
     return np.concatenate(levels)
 
@@ -95,33 +100,37 @@ def from_bytes(data: bytes) -> np.ndarray:
 
 def _draw_splits(
     points: np.ndarray,
-    rows: np.ndarray,
+    cells: np.ndarray,
     home: np.ndarray,
     sizes: np.ndarray,
     random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each node, a uniformly chosen feature that varies in it and a threshold in its range.
 
     A first draw nearly always varies. Only the nodes where it does not look at all features.
+    ``cells`` tells where each sample begins in ``points``; its chosen value is returned too.
     """
-    feature = random.integers(points.shape[1], size=len(sizes))
+    width = points.shape[1]
+    feature = random.integers(width, size=len(sizes))
     low, high = np.full(len(sizes), np.inf), np.full(len(sizes), -np.inf)
-    values = points[rows, feature[home]]
+    values = points.take(cells + feature.take(home))
     np.minimum.at(low, home, values)
     np.maximum.at(high, home, values)
 
-    again = np.flatnonzero(((low == high) & (sizes > 1))[home])
-    if len(again):
+    is_flat = (low == high) & (sizes > 1)
+    if len(nodes := np.flatnonzero(is_flat)):
+        again = np.flatnonzero(is_flat.take(home))
         again = again[np.argsort(home[again])]
-        nodes, starts = np.unique(home[again], return_index=True)
-        members = points[rows[again]]
+        starts = np.cumsum(sizes[nodes]) - sizes[nodes]
+        members = points.take(cells[again] // width, axis=0)
         lows, highs = np.minimum.reduceat(members, starts), np.maximum.reduceat(members, starts)
         feature[nodes] = np.where(lows < highs, random.random(lows.shape), -1).argmax(axis=1)
         chosen = np.arange(len(nodes)), feature[nodes]
         low[nodes], high[nodes] = lows[chosen], highs[chosen]
+        values[again] = points.take(cells[again] + feature[home[again]])
 
     threshold = low + random.random(len(sizes)) * (high - low)
-    return np.where(low < high, feature, LEAF), np.where(threshold < high, threshold, low)
+    return np.where(low < high, feature, LEAF), np.where(threshold < high, threshold, low), values
 
 
 def expected_path(n_samples: np.ndarray) -> np.ndarray:
@@ -132,46 +141,77 @@ def expected_path(n_samples: np.ndarray) -> np.ndarray:
 
 
 class Scorer:
-    """A forest laid out as one heap, so that a step down is the same sum in every tree.
+    """A forest through which points descend as sets of bits, 64 of them in one operation.
 
-    Points pass through a shallow leaf leftwards to the bottom level, which holds the path lengths.
-    These are whole numbers, so that equal points get equal sums in blocks of any shape.
+    The nodes must be in order of depth, tree and node. A point's turns in a tree spell the number
+    of its leaf in one byte, going on leftwards below a shallow leaf. The leaves' path lengths are
+    whole numbers, so that equal points get equal sums in blocks of any shape.
     """
 
     def __init__(self, nodes: np.ndarray):
-        depth = nodes["depth"].astype(np.intp)
-        n_trees = int(nodes["tree_id"].max()) + 1
-        self.height = int(depth.max())
-        self.roots = np.arange(n_trees, 2 * n_trees)[:, None]
-        self.typical = n_trees * _PATH_UNIT * float(expected_path(nodes["n_samples"].max()))
-
-        slot = ((n_trees + nodes["tree_id"].astype(np.intp) - 1) << depth) + nodes["node_id"] + 1
-        leaf = nodes["feature"] == LEAF
-        self.feature = np.zeros(n_trees << self.height, np.intp)
-        self.threshold = np.full(n_trees << self.height, np.inf)
-        self.path = np.zeros(2 * n_trees << self.height, np.int64)
-        self.feature[slot[~leaf]] = nodes["feature"][~leaf]
-        self.threshold[slot[~leaf]] = nodes["threshold"][~leaf]
+        tree, node, depth, feature = (nodes[name].astype(np.intp) for name in NODE.names[:4])
+        self.n_trees, height = int(tree.max()) + 1, int(depth.max())
+        self.typical = self.n_trees * _PATH_UNIT * float(expected_path(nodes["n_samples"].max()))
+
+        # All splits are ranked by feature and threshold.
+        self.thresholds, self.n_splits, rank = [], 0, np.zeros(len(nodes), np.intp)
+        for index in range(feature.max() + 1):
+            own = np.flatnonzero(feature == index)
+            own = own[np.argsort(nodes["threshold"][own])]
+            rank[own] = self.n_splits + np.arange(len(own))
+            self.thresholds.append((self.n_splits, nodes["threshold"][own]))
+            self.n_splits += len(own)
+
+        self.levels = []
+        for start, end in pairwise(np.searchsorted(depth, np.arange(height + 1))):
+            inner = np.flatnonzero(feature[start:end] != LEAF)
+            firsts = np.flatnonzero(np.diff(tree[start + inner], prepend=-1))
+            self.levels.append((inner, rank[start + inner], firsts, tree[start + inner[firsts]]))
+
+        leaf = np.flatnonzero(feature == LEAF)
+        turns = (node[leaf] + 1 - (1 << depth[leaf])) << (height - depth[leaf])
         lengths = depth[leaf] + expected_path(nodes["n_samples"][leaf])
-        self.path[slot[leaf] << (self.height - depth[leaf])] = np.rint(lengths * _PATH_UNIT)
+        self.path = np.zeros((self.n_trees, 1 << height), np.int64)
+        self.path[tree[leaf], turns] = np.rint(lengths * _PATH_UNIT)
 
     def raw_scores(self, points: np.ndarray) -> np.ndarray:
         """Minus the forest's score of each point: in [-1, 0), and lower for stranger ones."""
         if not self.typical:
             return np.full(len(points), -0.5)
-        paths = [self._total_paths(points[rows]) for rows in blocks(len(points), _ROWS_PER_BLOCK)]
+        paths = [self._total_paths(points[rows]) for rows in blocks(len(points), _ROWS_PER_SUM)]
         return -np.exp2(-np.concatenate(paths) / self.typical)
 
-    def _total_paths(self, block: np.ndarray) -> np.ndarray:
-        """Reused buffers that fit the CPU's cache, and no bounds checks, halve the time."""
-        offsets = np.arange(len(block)) * block.shape[1]
-        at = self.roots.repeat(len(block), axis=1)
-        cell, value, threshold = np.empty_like(at), np.empty(at.shape), np.empty(at.shape)
-        for _ in range(self.height):
-            self.feature.take(at, out=cell, mode="wrap")
-            cell += offsets
-            block.take(cell, out=value, mode="wrap")
-            self.threshold.take(at, out=threshold, mode="wrap")
-            at += at
-            at += value > threshold
-        return self.path.take(at, mode="wrap").sum(axis=0)
+    def _total_paths(self, points: np.ndarray) -> np.ndarray:
+        turns = [self._turns(points[rows]) for rows in blocks(len(points), _ROWS_PER_BLOCK)]
+        return sum(path.take(leaves) for path, leaves in zip(self.path, np.hstack(turns)))
+
+    def _above(self, block: np.ndarray) -> np.ndarray:
+        """For each split by rank, the set of the points that are above its threshold.
+
+        A point is in the sets of a feature's first few splits, so all sets are a running sum.
+        """
+        word, bit = np.divmod(np.arange(len(block)), 64)
+        bits, n_words = np.uint64(1) << bit.astype(np.uint64), word[-1] + 1
+        everyone = np.add.reduceat(bits, np.arange(0, len(block), 64))
+        changes = np.zeros((self.n_splits + 1, n_words), np.uint64)
+        for values, (first, thresholds) in zip(np.fmax(block.T, -np.inf), self.thresholds):
+            changes[first] += everyone
+            ends = first + thresholds.searchsorted(values)
+            np.subtract.at(changes.ravel(), ends * n_words + word, bits)
+        return np.cumsum(changes, axis=0, out=changes)
+
+    def _turns(self, block: np.ndarray) -> np.ndarray:
+        """The leaf that each point reaches, by tree and point."""
+        above = self._above(block)
+        n_words = above.shape[1]
+        present = ~np.zeros((self.n_trees, n_words), np.uint64)
+        turns = np.zeros((self.n_trees, 64 * n_words), np.uint8)
+        for inner, ranks, firsts, trees in self.levels:
+            present = present.take(inner, axis=0)
+            right = present & above.take(ranks, axis=0)
+            present = np.hstack([present ^ right, right]).reshape(-1, n_words)
+            turned = np.zeros((self.n_trees, n_words), "<u8")
+            turned[trees] = np.bitwise_or.reduceat(right, firsts)
+            turns += turns
+            turns += np.unpackbits(turned.view(np.uint8), axis=1, bitorder="little")
+        return turns[:, : len(block)]

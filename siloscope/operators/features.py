@@ -20,6 +20,9 @@ FEATURES = (
 MIN_FRAME = 3
 MAX_FRAME = 30
 
+# Readings in one piece of a frame.
+_PIECE = 6
+
 # A feature that deviates less than this counts as constant.
 MIN_DEVIATION = 1e-9
 
@@ -32,51 +35,67 @@ def complete_series(readings: DataFrame) -> Series:
 def with_features(series: Series, adaptive: bool = True) -> Series:
     """Add the rolling, rate and cross-sensor features, and ``position`` and ``length``.
 
-    A frame's bounds must be constants while its wanted width varies by silo. Rows are therefore
-    spaced on an axis so that one constant range covers exactly that many of them.
+    A frame is a few short pieces, each built once and fetched by its offset. A sliding aggregate
+    would be gathered anew for each row, and could not vary its width by silo.
     """
     series = series.with_overlap(MAX_FRAME - 1)
-    if adaptive:
-        width = f"greatest({MIN_FRAME}, least({MAX_FRAME}, length div 4))"
-        reach = MAX_FRAME * MAX_FRAME
-        axis = F.expr(f"position * ({reach} div ({width} - 1))")
-        frame = series.window.orderBy(axis).rangeBetween(-reach, 0)
-    else:
-        frame = series.window.rowsBetween(1 - MAX_FRAME, 0)
-
-    frames, features = {}, {}
+    width = f"greatest({MIN_FRAME}, least({MAX_FRAME}, length div 4))" if adaptive else MAX_FRAME
+    window = series.window
+    recent = [F.lag(name, lag).over(window) for lag in range(1, _PIECE) for name in SENSORS]
+    staged = {
+        "_piece_0": F.array(*SENSORS, *recent),
+        "_width": F.expr(f"int(least(position, {width}))"),
+    }
+    earlier = {
+        f"_piece_{lag // _PIECE}": F.lag("_piece_0", lag).over(window)
+        for lag in range(_PIECE, MAX_FRAME, _PIECE)
+    }
+
+    features = {}
     for name in SENSORS:
-        values = f"_{name}_frame"
-        frames[values] = F.collect_list(name).over(frame)
-        features[f"{name}_rolling_mean"], features[f"{name}_rolling_std"] = _moments(values, name)
-        features[f"{name}_rate"] = f"{name} - get({values}, size({values}) - 2)"
+        features[f"{name}_rolling_mean"], features[f"{name}_rolling_std"] = _moments(name)
+        features[f"{name}_rate"] = f"{name} - {_before(name, 1)}"
     features["gas_temp_ratio"] = "try_divide(gas_value, temperature + 1e-6)"
     features["temp_hum_diff"] = "temperature - humidity"
     return (
-        series.with_columns(**frames)
+        series.with_columns(**staged)
+        .with_columns(**earlier)
         .where("NOT borrowed")
         .with_columns(**{name: F.expr(f"coalesce({value}, 0)") for name, value in features.items()})
-        .drop("borrowed", *frames)
+        .drop("borrowed", *staged, *earlier)
     )
 
 
-def _moments(values: str, last: str) -> tuple[str, str]:
-    """SQL for the mean and sample deviation of an array that ends in the column ``last``.
+def _before(name: str, lag: int) -> str:
+    """SQL for a sensor's value ``lag`` readings ago; null before the first reading."""
+    return f"get(_piece_{lag // _PIECE}, {lag % _PIECE * len(SENSORS) + SENSORS.index(name)})"
+
+
+def _moments(name: str) -> tuple[str, str]:
+    """SQL for the mean and sample deviation of a sensor over the last ``_width`` readings.
 
     Spelled-out sums compile to straight code, over twice as fast as a sliding ``stddev_samp``.
     Offsets from the last value keep them precise, and exactly 0 for equal values.
     """
-    offsets = [f"coalesce(get({values}, {index}) - {last}, 0D)" for index in range(MAX_FRAME - 1)]
-    n, total = f"size({values})", f"({' + '.join(offsets)})"
+    offsets = [
+        f"coalesce(if(_width > {lag}, {_before(name, lag)} - {name}, NULL), 0D)"
+        for lag in range(MAX_FRAME - 1, 0, -1)
+    ]
+    total = f"({' + '.join(offsets)})"
     squares = " + ".join(f"pow({offset}, 2D)" for offset in offsets)
-    variance = f"try_divide({squares} - pow({total}, 2) / {n}, {n} - 1)"
-    return f"{last} + {total} / {n}", f"sqrt({variance})"
+    variance = f"try_divide({squares} - pow({total}, 2) / _width, _width - 1)"
+    return f"{name} + {total} / _width", f"sqrt({variance})"
+
+
+def only_features(complete: Series, adaptive: bool = True) -> Series:
+    """Complete readings as their features, ``motion``, ``position`` and the silo's ``length``."""
+    return with_features(complete, adaptive).keep(*FEATURES, "motion", "position", "length")
 
 
 def feature_series(readings: DataFrame, adaptive: bool = True) -> Series:
     """Each silo's complete readings with their features, ``position`` and the silo's ``length``."""
     complete = silo_series(readings, required=SENSORS)
-    return with_features(complete, adaptive).keep(*FEATURES, "motion", "position", "length")
+    return complete.each_apart(lambda part: only_features(part, adaptive))
 
 
 def feature_table(readings: DataFrame, adaptive: bool = True) -> DataFrame:

@@ -196,3 +196,19 @@ def test_a_loaded_detector_scores_as_the_trained_one(spark, awkward_fleet, works
 def test_an_impossible_contamination_is_refused(rows_of, workspace):
     with pytest.raises(JobError, match="contamination"):
         detect_anomalies(rows_of("readings", []), workspace, contamination=0.7)
+
+
+def test_points_score_alike_alone_and_in_blocks_of_any_size():
+    pool = np.random.default_rng(0).normal(size=(17_001, 4)).round(1) * [1, 0, 8, 1]
+    grown = isolation.grow(pool, isolation.draw_samples(len(pool), 1), seed=1)
+    nodes = {row[:2]: dict(zip(isolation.NODE.names, row)) for row in grown.tolist()}
+    pool[63], pool[64], pool[1023], pool[1024] = np.nan, np.inf, -np.inf, grown["threshold"][0]
+    scorer = isolation.Scorer(grown)
+    scores = scorer.raw_scores(pool)
+    for row in (0, 63, 64, 1023, 1024, 16_384, 17_000):
+        # NaN is above no threshold, so it takes the way of the lowest value.
+        point = np.where(np.isnan(pool[row]), -np.inf, pool[row])
+        ends = [node for node in visits(nodes, point) if node["feature"] == isolation.LEAF]
+        mean_path = np.mean([node["depth"] + typical_depth(node["n_samples"]) for node in ends])
+        assert scores[row] == pytest.approx(-(2 ** (-mean_path / typical_depth(256))))
+        assert scores[row] == scorer.raw_scores(pool[[row]])[0]

@@ -86,3 +86,8 @@ def test_steps_across_cuts_do_not_read_the_source_again(
 def test_repeats_are_dropped_without_a_table_of_the_whole_split(spark, small_fleet, plan_of):
     after_shuffle, before_shuffle = plan_of(ingest.last_days(spark, small_fleet)).split("Exchange")
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_rolling_frames_are_not_gathered_anew_for_each_reading(spark, small_fleet, plan_of):
+    plan = plan_of(anomalies.anomaly_features(spark, small_fleet))
+    assert "collect_list" not in plan and plan.count("Sort [") == 1
