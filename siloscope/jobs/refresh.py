@@ -1,13 +1,13 @@
 """The job that runs everything: ingest, forecast, anomaly detection and fan tuning."""
 
 import logging
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.jobs import anomalies, fans, forecast, ingest
-from siloscope.session import concurrently
+from siloscope.session import computed_once, concurrently
 from siloscope.sources import snapshots, storage
 from siloscope.sources.storage import Workspace
 
@@ -22,6 +22,7 @@ def full_refresh(pulls: DataFrame, policies: DataFrame, workspace: Workspace) ->
     A workspace stands for one refresh. Running again in it resumes at the first unfinished stage.
     """
 
+    @cache
     def readings() -> DataFrame:
         return snapshots.latest_copy(workspace.child("ingest")).read()
 
@@ -42,8 +43,10 @@ def full_refresh(pulls: DataFrame, policies: DataFrame, workspace: Workspace) ->
 
     first, *analyses = stages
     run(first)
-    concurrently(workspace.spark, *[partial(run, name) for name in analyses])
-    return workspace.save("summary", _summary(readings(), workspace))
+    # Each analysis scans its input several times, and CSV would be parsed in full for every scan.
+    with computed_once(readings()):
+        concurrently(workspace.spark, *[partial(run, name) for name in analyses])
+        return workspace.save("summary", _summary(readings(), workspace))
 
 
 def _summary(readings: DataFrame, workspace: Workspace) -> DataFrame:

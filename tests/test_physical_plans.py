@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from siloscope.jobs import fans as fan_jobs
 from siloscope.plans import alerts, anomalies, fans, forecasts, ingest, quality
 
 
@@ -91,3 +92,15 @@ def test_repeats_are_dropped_without_a_table_of_the_whole_split(spark, small_fle
 def test_rolling_frames_are_not_gathered_anew_for_each_reading(spark, small_fleet, plan_of):
     plan = plan_of(anomalies.anomaly_features(spark, small_fleet))
     assert "collect_list" not in plan and plan.count("Sort [") == 1
+
+
+def test_a_refresh_parses_its_latest_copy_once(spark, awkward_fleet, plan_of, monkeypatch):
+    plans, optimise = [], fan_jobs.optimise_fans
+
+    def recording(readings, *others):
+        plans.append(plan_of(readings.select("silo_id")))
+        return optimise(readings, *others)
+
+    monkeypatch.setattr(fan_jobs, "optimise_fans", recording)
+    ingest.full_refresh_job(spark, awkward_fleet)
+    assert re.search("InMemoryTableScan.*FileScan csv", plans[0], re.DOTALL)
