@@ -4,7 +4,7 @@ Each step depends on the one before, so time cannot be vectorised. Everything el
 operation advances every stretch under every rule.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -35,13 +35,13 @@ class Block(NamedTuple):
 
 
 def advance(
-    logged: np.ndarray, offsets: np.ndarray, settings: np.ndarray, state: np.ndarray
+    logged: Sequence[np.ndarray], offsets: np.ndarray, settings: np.ndarray, state: np.ndarray
 ) -> Iterator[Block]:
     """Run all stretches to their ends, moving ``state`` along in place.
 
     ``logged`` has a row each of outside humidity, temperature and gas, cut into stretches at
     ``offsets``. ``settings`` and ``state`` go by stretch and rule. A rule is two hysteresis bounds,
-    or a bias and five weights.
+    which need only the first row, or a bias and five weights.
     """
     lengths, done = np.diff(offsets), 0
     while len(running := np.flatnonzero(lengths > done)):
@@ -49,13 +49,16 @@ def advance(
         until = min(done + most, lengths[running].min())
         positions = offsets[running] + np.arange(done, until)[:, None]
         own = np.moveaxis(settings[running], 2, 0).copy()
-        *outcome, state[running] = _steps(logged[:, positions, None], own, state[running])
+        due = [values[positions, None] for values in logged]
+        *outcome, state[running] = _steps(due, own, state[running])
         yield Block(running, positions, *outcome)
         done = until
 
 
-def _steps(logged: np.ndarray, settings: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    outside, temperature, gas = logged
+def _steps(
+    logged: Sequence[np.ndarray], settings: np.ndarray, state: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    outside, *observed = logged
     h, on, since = state[..., 0], state[..., 1] > 0, state[..., 2]
     humidity = np.empty((len(outside), *h.shape))
     fan = np.broadcast_to(on, (len(outside) + 1, *h.shape)).copy()
@@ -63,6 +66,7 @@ def _steps(logged: np.ndarray, settings: np.ndarray, state: np.ndarray) -> tuple
         on_above, off_below = settings
     else:
         bias, w_humidity, w_temperature, w_gas, w_fan, w_since = settings
+        temperature, gas = observed
         of_temperature, of_gas = w_temperature * temperature, w_gas * gas
     seen = h.clip(*OBSERVED_RANGES["humidity"])
 

@@ -31,7 +31,8 @@ TOTALS = (
     "saving_pct",
 )
 
-_LOGGED = ("next_humidity", "temperature", "gas_value")
+_OBSERVED = ("temperature", "gas_value")
+_LOGGED = ("next_humidity", *_OBSERVED)
 _SUMS = ("on_steps", "toggles", "comfort")
 _LEG_ID = ["silo_id", SEGMENT]
 _LEG = (
@@ -50,7 +51,7 @@ def observed_stretches(readings: DataFrame) -> Series:
     """One row per silo and segment with its ``steps`` in order, as a controller observes them."""
     observed = [
         clip(F.coalesce(name, F.lit(0.0)), *OBSERVED_RANGES[name]).alias(name)
-        for name in ("temperature", "gas_value")
+        for name in _OBSERVED
     ]
     series = steps(fan_series(readings))
     step = F.struct(*READING_ORDER, "humidity", "next_humidity", *observed)
@@ -97,22 +98,22 @@ def trace(trials: Series) -> DataFrame:
 
     def retrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for legs in batches:
-            state, logged = _starts(legs), legs["steps"].flatten()
-            humidity = np.empty((len(logged), state.shape[1]))
+            state, entry_ids = _starts(legs), legs["entry_id"].flatten()
+            humidity = np.empty((len(entry_ids), state.shape[1]))
             fan_on = np.empty(humidity.shape, bool)
             for block in _advance(legs, state):
                 humidity[block.positions], fan_on[block.positions] = block.humidity, block.fan_on
             yield pa.record_batch(
                 {
-                    "silo_id": np.repeat(legs["silo_id"], legs["steps"].value_lengths()),
-                    "entry_id": logged.field("entry_id"),
-                    "ts": logged.field("ts").cast(pa.timestamp("us", "UTC")),
+                    "silo_id": np.repeat(legs["silo_id"], legs["entry_id"].value_lengths()),
+                    "entry_id": entry_ids,
+                    "ts": legs["ts"].flatten().cast(pa.timestamp("us", "UTC")),
                     "fan_on": as_vectors(fan_on),
                     "humidity": as_vectors(humidity),
                 }
             )
 
-    legs = trials.rows
+    legs = _loop_inputs(trials, *READING_ORDER).rows
     if trials.segments:
         legs = legs.join(_settled_legs(trials).select(*_LEG_ID, "start"), _LEG_ID)
     ids = "silo_id bigint, entry_id bigint, ts timestamp"
@@ -121,8 +122,22 @@ def trace(trials: Series) -> DataFrame:
     return traced.select("*", per_rule).select("silo_id", "entry_id", "ts", "candidate", "step.*")
 
 
+def _loop_inputs(trials: Series, *others: str) -> Series:
+    """Replace ``steps`` by one array for each value that the rules read, and for ``others``.
+
+    Tasks use these arrays in place. Hysteresis bounds read one of a step's six values.
+    """
+    step, is_linear = F.col("steps"), F.size(F.col("settings")[0]) > 2
+    return trials.with_columns(
+        first_humidity=step[0]["humidity"],
+        **{name: step[name] for name in ("next_humidity", *others)},
+        **{name: F.when(is_linear, step[name]) for name in _OBSERVED},
+    ).drop("steps")
+
+
 def _settled_legs(trials: Series) -> DataFrame:
     """One row of totals per segment, each starting in the state in which the last ended."""
+    trials = _loop_inputs(trials)
     guessed = trials.rows.mapInArrow(_run_side_by_side, _LEG)
     if not trials.segments:
         return guessed
@@ -172,15 +187,14 @@ def _starts(legs: pa.RecordBatch) -> np.ndarray:
     if "start" in legs.schema.names:
         return np.array(legs["start"].flatten()).reshape(len(legs), -1, STATE_SIZE)
     state = np.zeros((len(legs), len(legs["settings"][0]), STATE_SIZE))
-    first = legs["steps"].values.field("humidity").take(legs["steps"].offsets[:-1])
-    state[..., 0] = first.to_numpy()[:, None]
+    state[..., 0] = legs["first_humidity"].to_numpy()[:, None]
     return state
 
 
 def _advance(legs: pa.RecordBatch, state: np.ndarray) -> Iterator[Block]:
-    logged, offsets = legs["steps"].flatten(), legs["steps"].offsets.to_numpy()
+    offsets = legs["next_humidity"].offsets.to_numpy()
     settings = legs["settings"].flatten().flatten().to_numpy().reshape(*state.shape[:2], -1)
-    columns = np.stack([logged.field(name).to_numpy() for name in _LOGGED])
+    columns = [legs[name].flatten().to_numpy() for name in _LOGGED if not legs[name].null_count]
     return advance(columns, offsets - offsets[0], settings, state)
 
 
@@ -194,6 +208,6 @@ def _run(legs: pa.RecordBatch, state: np.ndarray) -> pa.RecordBatch:
     outcome = {"start": start, "end": state.copy(), **dict(zip(_SUMS, sums))}
     return pa.record_batch(
         {name: legs[name] for name in (*_LEG_ID, "settings")}
-        | {"n_steps": legs["steps"].value_lengths()}
+        | {"n_steps": legs["next_humidity"].value_lengths()}
         | {name: as_vectors(values.reshape(len(legs), -1)) for name, values in outcome.items()}
     )

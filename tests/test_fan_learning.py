@@ -127,3 +127,17 @@ def test_unusable_policies_are_rejected_with_a_reason(rows_of, workspace):
 def test_evaluation_needs_a_saved_controller(rows_of, workspace):
     with pytest.raises(MissingInputError, match="No fan controller"):
         evaluate_controllers(rows_of("readings", []), rows_of("fan_controllers", []), workspace)
+
+
+def test_hysteresis_backtests_ship_one_value_per_step(rows_of, workspace, monkeypatch):
+    run, n_steps = fan_backtest._run_side_by_side, 5000
+
+    def weighing(batches):
+        batches = list(batches)
+        assert sum(batch.nbytes for batch in batches) < 10 * n_steps
+        return run(batches)
+
+    monkeypatch.setattr(fan_backtest, "_run_side_by_side", weighing)
+    readings = rows_of("readings", silo(humidity=[55.0] * (n_steps + 1)))
+    policies = rows_of("fan_policies", [("band", 55, 45)])
+    assert optimise_fans(readings, policies, workspace).first().n_steps == n_steps
