@@ -104,3 +104,9 @@ def test_a_refresh_parses_its_latest_copy_once(spark, awkward_fleet, plan_of, mo
     monkeypatch.setattr(fan_jobs, "optimise_fans", recording)
     ingest.full_refresh_job(spark, awkward_fleet)
     assert re.search("InMemoryTableScan.*FileScan csv", plans[0], re.DOTALL)
+
+
+def test_gaps_across_cuts_are_filled_once(spark, awkward_fleet, segment_rows, plan_of):
+    segment_rows(150)
+    plan = plan_of(forecasts.lookback_sequences(spark, awkward_fleet))
+    assert "as struct<at" not in plan and not re.search("Filter .*_humidity_after", plan)
