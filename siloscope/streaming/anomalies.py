@@ -55,7 +55,8 @@ class RollingFeatures(StreamJob):
             )
             with cached(readings.rows) as rows:
                 self.late.append(rows.where("is_late").select(*READING_ID, *SENSORS), batch_id)
-                features = with_features(readings.where("NOT is_late"), adaptive=False)
+                timely = readings.where("NOT is_late")
+                features = timely.each_apart(partial(with_features, adaptive=False))
                 self._commit(features.rows, batch_id)
 
     def _commit(self, features: DataFrame, batch_id: int) -> None:
@@ -93,11 +94,13 @@ class AnomalyScoring(RollingFeatures):
         self.log = workspace.table("live_anomalies")
 
     def _enrich(self, features: DataFrame) -> DataFrame:
-        return self.detector.score(features).withColumns(self.verdict)
+        scored = self.detector.score(features).withColumns(self.verdict)
+        derived = [name for name in FEATURES if name not in SENSORS]
+        return scored.withColumn("category", category()).drop(*derived)
 
     def _writes(self, rows: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         columns = [*READING_ID, "raw_score", *self.verdict]
-        found = rows.where("anomaly = 1").select(*columns, *SENSORS, category().alias("category"))
+        found = rows.where("anomaly = 1").select(*columns, *SENSORS, "category")
         return [
             partial(self.table.append, rows.select(*columns), batch_id),
             partial(self.log.append, found, batch_id),

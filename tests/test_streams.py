@@ -157,3 +157,26 @@ def test_only_a_stated_lateness_closes_bins(rows_of, workspace, lateness, mean):
 def test_live_scoring_needs_a_saved_detector(workspace):
     with pytest.raises(MissingInputError, match="No detector is saved"):
         AnomalyScoring(workspace)
+
+
+@pytest.fixture
+def cached_columns(spark, monkeypatch):
+    """The names of the columns of all rows that are cached during a test."""
+    frames, names = type(spark.range(0)), set()
+    persist = frames.persist
+
+    def recording(rows):
+        names.update(rows.columns)
+        return persist(rows)
+
+    monkeypatch.setattr(frames, "persist", recording)
+    return names
+
+
+def test_live_scoring_keeps_scores_but_not_features(rows_of, workspace, cached_columns):
+    rows = rows_of("readings", silo(humidity=[40.0] * 59 + [90.0]))
+    expected = train_fleet_detector(feature_table(rows, adaptive=False), workspace)
+    cached_columns.clear()
+    deliver(AnomalyScoring(workspace), rows)
+    assert "raw_score" in cached_columns and "humidity_rolling_std" not in cached_columns
+    assert_same_rows(workspace.read("live_scores"), expected)
