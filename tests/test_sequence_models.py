@@ -179,3 +179,10 @@ def test_training_stops_when_nothing_improves(rows_of):
     examples = sequences.examples(rows_of("readings", silo(humidity=[40.0] * 200)))
     model = RecurrentForecaster.fit(examples, Training(patience=2))
     assert (model.best_epoch, [point[0] for point in model.curve]) == (0, [0, 1, 2])
+
+
+@pytest.mark.parametrize(("split", "n_examples"), [("train", 400), ("test", 100)])
+def test_tasks_get_only_a_split_and_its_histories(rows_of, split, n_examples):
+    examples = sequences.examples(rows_of("readings", silo(humidity=[40.0] * 572)))
+    wanted = frame(sequences.in_task_order(examples, split)).wanted
+    assert list(wanted) == [False] * 72 + [True] * n_examples
