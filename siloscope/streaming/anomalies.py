@@ -1,6 +1,5 @@
 """Streams that compute features and anomaly scores as each silo's readings arrive in order."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from siloscope.operators.anomalies import category, verdict
 from siloscope.operators.cleaning import READING_ID, READING_ORDER, normalise
 from siloscope.operators.features import FEATURES, MAX_FRAME, complete_series, with_features
 from siloscope.operators.upserts import KeyedTable
-from siloscope.session import cached, computed_once, concurrently
+from siloscope.session import cached, concurrently
 from siloscope.settings import SENSORS
 from siloscope.sources.storage import Workspace, bucket_of
 from siloscope.streaming.job import StreamJob
@@ -60,23 +59,20 @@ class RollingFeatures(StreamJob):
                 self._commit(features.rows, batch_id)
 
     def _commit(self, features: DataFrame, batch_id: int) -> None:
-        with computed_once(self._enrich(features)) as rows:
-            new_tails = (
-                rows.where(F.col("length") - F.col("position") < MAX_FRAME - 1)
-                .groupBy("silo_id")
-                .agg(F.collect_list(F.struct(*READING_ORDER, *SENSORS)).alias("tail"))
-            )
-            concurrently(
-                self.spark,
-                partial(self.tails.upsert, new_tails, batch_id),
-                *self._writes(rows.where("is_fresh"), batch_id),
-            )
-
-    def _enrich(self, features: DataFrame) -> DataFrame:
-        return features
-
-    def _writes(self, rows: DataFrame, batch_id: int) -> list[Callable[[], None]]:
-        return [partial(self.table.append, rows.select(*READING_ID, *FEATURES), batch_id)]
+        # The tails use no feature, so Spark computes none for them.
+        new_tails = (
+            features.where(F.col("length") - F.col("position") < MAX_FRAME - 1)
+            .groupBy("silo_id")
+            .agg(F.collect_list(F.struct(*READING_ORDER, *SENSORS)).alias("tail"))
+        )
+        concurrently(
+            self.spark,
+            partial(self.tails.upsert, new_tails, batch_id),
+            partial(self._append, features.where("is_fresh"), batch_id),
+        )
+
+    def _append(self, features: DataFrame, batch_id: int) -> None:
+        self.table.append(features.select(*READING_ID, *FEATURES), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -93,15 +89,9 @@ class AnomalyScoring(RollingFeatures):
         self.verdict = verdict(self.detector.cutoff)
         self.log = workspace.table("live_anomalies")
 
-    def _enrich(self, features: DataFrame) -> DataFrame:
-        scored = self.detector.score(features).withColumns(self.verdict)
-        derived = [name for name in FEATURES if name not in SENSORS]
-        return scored.withColumn("category", category()).drop(*derived)
-
-    def _writes(self, rows: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+    def _append(self, features: DataFrame, batch_id: int) -> None:
         columns = [*READING_ID, "raw_score", *self.verdict]
-        found = rows.where("anomaly = 1").select(*columns, *SENSORS, "category")
-        return [
-            partial(self.table.append, rows.select(*columns), batch_id),
-            partial(self.log.append, found, batch_id),
-        ]
+        scored = self.detector.score(features).withColumns(self.verdict)
+        with cached(scored.select(*columns, *SENSORS, category().alias("category"))) as rows:
+            self.table.append(rows.select(*columns), batch_id)
+            self.log.append(rows.where("anomaly = 1"), batch_id)

@@ -180,3 +180,10 @@ def test_live_scoring_keeps_scores_but_not_features(rows_of, workspace, cached_c
     deliver(AnomalyScoring(workspace), rows)
     assert "raw_score" in cached_columns and "humidity_rolling_std" not in cached_columns
     assert_same_rows(workspace.read("live_scores"), expected)
+
+
+def test_rolling_features_go_straight_to_their_table(rows_of, workspace, cached_columns):
+    job = RollingFeatures(workspace)
+    deliver(job, rows_of("readings", silo(humidity=[40.0, 42.0])))
+    assert "humidity_rolling_std" not in cached_columns
+    assert sorted(job.result().select("humidity_rolling_mean").collect()) == [(40,), (41,)]
