@@ -1,5 +1,6 @@
 """Exact, linearly interpolated quantiles of groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from siloscope.series.segmented import Series
 from siloscope.series.segments import SEGMENT, UNSPLIT
 from siloscope.session import checkpoint
 
+_SKETCH_ACCURACY = 2000
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The ``count`` of each ``value`` of a column per group, computed once."""
@@ -35,8 +38,28 @@ def quantile(level: float) -> Column:
 
 
 def overall_quantile(rows: DataFrame, name: str, level: float) -> float | None:
-    """The quantile of a whole column; None if it has no values."""
-    counts = value_counts(rows.withColumn("_pool", F.lit(0)), ["_pool"], name)
+    """The quantile of a whole column; None if it has no values.
+
+    A sketch brackets it, and the values on either side are only counted, as two infinities. Should
+    the bracket miss, the result is not finite, and all values are ranked instead.
+    """
+    value = F.col(name)
+    n_values = rows.agg(F.count(value)).first()[0]
+    if not n_values:
+        return None
+    if n_values <= _SKETCH_ACCURACY:
+        # A sketch would hold all of so few values, and only add a pass.
+        return _pooled_quantile(rows, value, level)
+    margin = 2 / _SKETCH_ACCURACY + 2 / n_values
+    levels = [max(level - margin, 0.0), min(level + margin, 1.0)]
+    low, high = rows.agg(F.percentile_approx(value, levels, _SKETCH_ACCURACY)).first()[0]
+    bracketed = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    found = _pooled_quantile(rows, bracketed, level)
+    return found if math.isfinite(found) else _pooled_quantile(rows, value, level)
+
+
+def _pooled_quantile(rows: DataFrame, value: Column, level: float) -> float:
+    counts = value_counts(rows.select(F.lit(0).alias("_pool"), value.alias("x")), ["_pool"], "x")
     return ranked(counts, ["_pool"]).agg(quantile(level)).first()[0]
 
 
