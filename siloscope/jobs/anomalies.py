@@ -31,6 +31,9 @@ from siloscope.sources.storage import Workspace
 
 log = logging.getLogger(__name__)
 
+# A scaler takes about 300 bytes.
+MAX_BROADCAST_SCALERS = 250_000
+
 
 def detect_anomalies(
     readings: DataFrame, workspace: Workspace, contamination: float = CONTAMINATION
@@ -113,9 +116,12 @@ def scale_features(readings: DataFrame, workspace: Workspace) -> DataFrame:
     """Write ``features`` and each silo's ``scalers``, and return the features standardised."""
     series = feature_series(readings)
     features = workspace.save("features", series.rows)
-    scalers = series.per_segment(workspace.save("scalers", fit_scaler(features, ["silo_id"])))
-    scaled = features.join(scalers, series.parts).withColumns(standardised())
-    return scaled.select(*READING_ID, *FEATURES)
+    scalers = workspace.save("scalers", fit_scaler(features, ["silo_id"]))
+    if scalers.count() <= MAX_BROADCAST_SCALERS:
+        paired = features.join(F.broadcast(scalers), "silo_id")
+    else:
+        paired = features.join(series.per_segment(scalers), series.parts)
+    return paired.withColumns(standardised()).select(*READING_ID, *FEATURES)
 
 
 def train_fleet_detector(

@@ -6,6 +6,7 @@ import pytest
 
 from siloscope.jobs import fans as fan_jobs
 from siloscope.plans import alerts, anomalies, fans, forecasts, ingest, quality
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -110,3 +111,16 @@ def test_gaps_across_cuts_are_filled_once(spark, awkward_fleet, segment_rows, pl
     segment_rows(150)
     plan = plan_of(forecasts.lookback_sequences(spark, awkward_fleet))
     assert "as struct<at" not in plan and not re.search("Filter .*_humidity_after", plan)
+
+
+def test_features_are_shuffled_only_to_scalers_too_many_to_broadcast(
+    spark, awkward_fleet, plan_of, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    in_place = anomalies.standard_scaled_features(session, awkward_fleet)
+    assert "Exchange hashpartitioning" not in plan_of(in_place)
+    monkeypatch.setattr("siloscope.jobs.anomalies.MAX_BROADCAST_SCALERS", 1)
+    shuffled = anomalies.standard_scaled_features(session, awkward_fleet)
+    assert "Exchange hashpartitioning" in plan_of(shuffled)
+    assert_same_rows(shuffled, in_place)
