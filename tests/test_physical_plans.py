@@ -124,3 +124,17 @@ def test_features_are_shuffled_only_to_scalers_too_many_to_broadcast(
     shuffled = anomalies.standard_scaled_features(session, awkward_fleet)
     assert "Exchange hashpartitioning" in plan_of(shuffled)
     assert_same_rows(shuffled, in_place)
+
+
+def test_a_longer_history_is_exported_by_more_tasks(spark, small_fleet, monkeypatch):
+    monkeypatch.setattr("siloscope.session.ROWS_PER_TASK", 200)
+    exported = ingest.readings_snapshot_export(spark, small_fleet)
+    per_file = exported.groupBy("_metadata.file_path").count()
+    assert 0 < per_file.groupBy().max("count").first()[0] < 300
+
+
+def test_a_longer_history_is_exported_by_more_tasks(spark, small_fleet, monkeypatch):
+    monkeypatch.setattr("siloscope.session.ROWS_PER_TASK", 200)
+    exported = ingest.readings_snapshot_export(spark, small_fleet)
+    per_file = exported.groupBy("_metadata.file_path").count()
+    assert 0 < per_file.groupBy().max("count").first()[0] < 300
