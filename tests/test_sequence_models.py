@@ -2,12 +2,13 @@ import math
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from siloscope.jobs.forecast import forecast_next_readings
 from siloscope.models import lstm
-from siloscope.models.linear import LinearForecaster
+from siloscope.models.linear import LinearForecaster, sum_products
 from siloscope.models.recurrent import RecurrentForecaster, Training
 from siloscope.operators import sequences
 from siloscope.plans import forecasts, forecasts_sql, quality_sql
@@ -186,3 +187,32 @@ def test_tasks_get_only_a_split_and_its_histories(rows_of, split, n_examples):
     examples = sequences.examples(rows_of("readings", silo(humidity=[40.0] * 572)))
     wanted = frame(sequences.in_task_order(examples, split)).wanted
     assert list(wanted) == [False] * 72 + [True] * n_examples
+
+
+@pytest.mark.parametrize(
+    "query", [forecasts.sequence_forecast_errors, forecasts.predicted_mold_zone_share]
+)
+def test_readings_are_prepared_once_for_fitting_and_predicting(spark, rows_of, monkeypatch, query):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        n_read.add(1)
+        return value
+
+    readings = rows_of("readings", silo(humidity=[40.0, 50.0] * 100))
+    readings = readings.withColumn("humidity", counted("humidity"))
+    monkeypatch.setattr(forecasts, "read_readings", lambda *_: readings)
+    assert {row.n_test for row in query(spark, "").collect()} == {26}
+    assert n_read.value == 200
+
+
+@pytest.mark.parametrize(("lookback", "batch_rows"), [(1, 1), (5, 3), (72, 50), (72, 1000)])
+def test_products_equal_those_of_spelled_out_histories(lookback, batch_rows):
+    values, wanted = np.random.default_rng(0).random((600, 2)), np.r_[72:200, 300, 302, 450:600]
+    # This reading lies in no history, so it must not reach any sum.
+    values[210] = np.nan
+    columns = {"wanted": np.isin(np.arange(600), wanted), **dict(zip(sequences.SCALED, values.T))}
+    rows = np.array([[*values[row - lookback : row].ravel(), 1, *values[row]] for row in wanted])
+    products = sum_products(lookback, pa.table(columns).to_batches(batch_rows))
+    np.testing.assert_allclose(products, rows.T @ rows, rtol=1e-12)
