@@ -1,6 +1,7 @@
 """Jobs that find, explain and log abnormal readings."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from siloscope.operators.features import (
 )
 from siloscope.series import Series
 from siloscope.series.quantiles import overall_quantile, quantile_table
-from siloscope.session import broadcast_if_small, cached, checkpoint
+from siloscope.session import broadcast_if_small, cached, checkpoint, concurrently
 from siloscope.settings import CONTAMINATION, MEASURES, SENSORS
 from siloscope.sources.storage import Workspace
 
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 # A scaler takes about 300 bytes.
 MAX_BROADCAST_SCALERS = 250_000
 
+_SCORED = (*READING_ID, *FEATURES, "motion", "raw_score", "cutoff")
+
 
 def detect_anomalies(
     readings: DataFrame, workspace: Workspace, contamination: float = CONTAMINATION
@@ -45,16 +48,17 @@ def detect_anomalies(
     """
     anomalies.check_contamination(contamination)
     whole, *split = map(only_features, silo_series(readings, required=SENSORS).apart())
-    scored = detect_in_whole_silos(whole, contamination)
+    detected = detect_in_whole_silos(whole, contamination).select(*_SCORED, "model")
+    scored, models = detected.drop("model"), detected.select("silo_id", F.inline("model"), "cutoff")
     for features in split:
-        scored = scored.unionByName(_detect_in_split_silos(features, contamination))
-    with cached(scored):
-        models = scored.dropna(subset="model").select("silo_id", "model.*", "cutoff")
+        more_scored, more_models = _detect_in_split_silos(features, contamination)
+        scored, models = scored.unionByName(more_scored), models.unionByName(more_models)
+    # A cache on disk is read whole whichever columns are used, so the models are taken out once.
+    with cached(detected), cached(models):
         annotated = workspace.save("annotated", _annotate(scored, F.col("cutoff")))
+        workspace.save("forests", models.drop("cutoff"))
         workspace.save_all(
-            scalers=models.drop("forest", "cutoff"),
-            forests=models.drop("cutoff"),
-            cutoffs=models.select("silo_id", "cutoff"),
+            scalers=models.drop("forest", "cutoff"), cutoffs=models.select("silo_id", "cutoff")
         )
     found = save_log(annotated.where(F.col("anomaly") == 1), workspace)
     reports = workspace.child("reports").save_all(
@@ -67,16 +71,19 @@ def detect_anomalies(
     return annotated
 
 
-def _detect_in_split_silos(features: Series, contamination: float) -> DataFrame:
-    """The steps of ``detect_in_whole_silos`` one after another, each spread over the segments."""
+def _detect_in_split_silos(
+    features: Series, contamination: float
+) -> tuple[DataFrame, DataFrame]:
+    """The steps of ``detect_in_whole_silos`` one after another, each spread over the segments.
+
+    Returns the scored readings and the silos' models.
+    """
     with cached(features.rows):
         forests = checkpoint(fit_forests(features, fit_scaler(features.rows, ["silo_id"])))
         scored = features.with_rows(checkpoint(score_per_silo(features, forests).rows))
     cutoffs = checkpoint(quantile_table(scored, "raw_score", contamination, "cutoff"))
-    model = F.struct(*forests.drop("silo_id").columns).alias("model")
     rows = scored.rows.join(broadcast_if_small(scored.per_segment(cutoffs)), scored.parts)
-    firsts = rows.where("position = 1").join(forests.select("silo_id", model), "silo_id")
-    return rows.where("position > 1").unionByName(firsts, allowMissingColumns=True)
+    return rows.select(*_SCORED), forests.join(cutoffs, "silo_id")
 
 
 def compare_with_alarms(
@@ -88,14 +95,22 @@ def compare_with_alarms(
     status, the anomalies among the safe ones as ``subthreshold_log``, and ``alarm_comparison``.
     """
     annotated = detect_anomalies(readings, workspace, contamination)
-    explained = annotated.withColumn("status", rules.status()).select(
-        *READING_ID, *MEASURES, "raw_score", "anomaly_score", "anomaly", "status", "category"
+    anomaly_log = workspace.table("anomaly_log")
+    found = _with_status(anomaly_log.read() if anomaly_log.exists() else annotated.limit(0))
+    scored, _ = concurrently(
+        workspace.spark,
+        partial(workspace.save, "scored_readings", _with_status(annotated).drop("category")),
+        partial(save_log, found.where(anomalies.is_subthreshold()), workspace, "subthreshold_log"),
     )
-    scored = workspace.save("scored_readings", explained.drop("category"))
-    save_log(explained.where(anomalies.is_subthreshold()), workspace, "subthreshold_log")
     return workspace.save("alarm_comparison", anomalies.alarm_comparison(scored))
 
 
+def _with_status(annotated: DataFrame) -> DataFrame:
+    return annotated.withColumn("status", rules.status()).select(
+        *READING_ID, *MEASURES, "raw_score", "anomaly_score", "anomaly", "status", "category"
+    )
+
+
 def _annotate(scored: DataFrame, cutoff: Column) -> DataFrame:
     verdict, category = anomalies.verdict(cutoff), anomalies.category().alias("category")
     return scored.withColumns(verdict).select(

@@ -65,7 +65,8 @@ def _scaler_of(rows: pa.Table) -> dict:
 def detect_in_whole_silos(features: Series, contamination: float, seed: int = SEED) -> DataFrame:
     """Scale, fit, score and cut in one pass, for silos that are not split into segments.
 
-    Adds ``raw_score`` and the silo's ``cutoff``, and on one row of each silo its ``model``.
+    Adds ``raw_score`` and the silo's ``cutoff``, and on one row of each silo its ``model``. That is
+    an array of one struct, because Arrow would ship all fields of a null struct for every row.
     """
 
     def detect(silo: pa.Table) -> pa.Table:
@@ -74,7 +75,7 @@ def detect_in_whole_silos(features: Series, contamination: float, seed: int = SE
         points = _points(silo, scaler)
         forest = isolation.grow(points, isolation.draw_samples(len(silo), seed), seed)
         scores = isolation.Scorer(forest).raw_scores(points)
-        model = pa.array([scaler | {"forest": isolation.to_bytes(forest)}])
+        model = pa.array([[scaler | {"forest": isolation.to_bytes(forest)}]])
         added = {
             "raw_score": scores,
             "cutoff": np.full(len(silo), np.quantile(scores, contamination)),
@@ -82,8 +83,8 @@ def detect_in_whole_silos(features: Series, contamination: float, seed: int = SE
         }
         return pa.table(dict(zip(silo.column_names, silo.columns)) | added)
 
-    schema = extended(features.rows.schema, f"raw_score double, cutoff double, model {_MODEL}")
-    return per_group(features.rows, features.parts, detect, schema)
+    columns = f"raw_score double, cutoff double, model array<{_MODEL}>"
+    return per_group(features.rows, features.parts, detect, extended(features.rows.schema, columns))
 
 
 def fit_forests(features: Series, scalers: DataFrame, seed: int = SEED) -> DataFrame:

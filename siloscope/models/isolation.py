@@ -1,7 +1,8 @@
 """Growing and evaluating one isolation forest (Liu, Ting and Zhou, 2008) inside a task.
 
 All trees advance together, one level at a time. A forest is an array of nodes in which the
-children of node ``i`` are ``2i + 1`` and ``2i + 2``.
+children of node ``i`` are ``2i + 1`` and ``2i + 2``. No index is ever out of range; ``mode="wrap"``
+only spares NumPy its checks and a copy.
 """
 
 from itertools import pairwise
@@ -28,6 +29,7 @@ NODE = np.dtype(
 _ROWS_PER_BLOCK = 1024
 _ROWS_PER_SUM = 16 * _ROWS_PER_BLOCK
 _PATH_UNIT = 2**30
+_LANES = 32
 
 
 def draw_samples(n_rows: int, seed: int, n_trees: int = N_TREES) -> np.ndarray:
@@ -68,7 +70,9 @@ def grow(points: np.ndarray, samples: np.ndarray, seed: int) -> np.ndarray:
         level["feature"], level["threshold"] = feature, threshold
         inner = feature != LEAF
         left_child = np.where(inner, 2 * np.cumsum(inner) - 2, -2)
-        home = left_child.take(home) + (values > threshold.take(home))
+        goes_right = values > threshold.take(home, mode="wrap")
+        home = left_child.take(home, mode="wrap")
+        home += goes_right
         if not inner.all():
             goes_on = home >= 0
             cells, home = cells[goes_on], home[goes_on]
@@ -113,13 +117,13 @@ def _draw_splits(
     width = points.shape[1]
     feature = random.integers(width, size=len(sizes))
     low, high = np.full(len(sizes), np.inf), np.full(len(sizes), -np.inf)
-    values = points.take(cells + feature.take(home))
+    values = points.take(cells + feature.take(home, mode="wrap"), mode="wrap")
     np.minimum.at(low, home, values)
     np.maximum.at(high, home, values)
 
     is_flat = (low == high) & (sizes > 1)
     if len(nodes := np.flatnonzero(is_flat)):
-        again = np.flatnonzero(is_flat.take(home))
+        again = np.flatnonzero(is_flat.take(home, mode="wrap"))
         again = again[np.argsort(home[again])]
         starts = np.cumsum(sizes[nodes]) - sizes[nodes]
         members = points.take(cells[again] // width, axis=0)
@@ -162,11 +166,17 @@ class Scorer:
             self.thresholds.append((self.n_splits, nodes["threshold"][own]))
             self.n_splits += len(own)
 
+        # Ranks are dealt in turn to lanes, so that a running sum can add whole lanes at a time.
+        self.slots = np.arange((self.n_splits // _LANES + 1) * _LANES).reshape(_LANES, -1).T.ravel()
+
+        # Below the roots, a level holds all left children and then all right ones.
         self.levels = []
         for start, end in pairwise(np.searchsorted(depth, np.arange(height + 1))):
             inner = np.flatnonzero(feature[start:end] != LEAF)
             firsts = np.flatnonzero(np.diff(tree[start + inner], prepend=-1))
-            self.levels.append((inner, rank[start + inner], firsts, tree[start + inner[firsts]]))
+            places = inner // 2 + inner % 2 * ((end - start) // 2) if start else inner
+            splits = self.slots[rank[start + inner]]
+            self.levels.append((places, splits, firsts, tree[start + inner[firsts]]))
 
         leaf = np.flatnonzero(feature == LEAF)
         turns = (node[leaf] + 1 - (1 << depth[leaf])) << (height - depth[leaf])
@@ -182,36 +192,55 @@ class Scorer:
         return -np.exp2(-np.concatenate(paths) / self.typical)
 
     def _total_paths(self, points: np.ndarray) -> np.ndarray:
-        turns = [self._turns(points[rows]) for rows in blocks(len(points), _ROWS_PER_BLOCK)]
-        return sum(path.take(leaves) for path, leaves in zip(self.path, np.hstack(turns)))
-
-    def _above(self, block: np.ndarray) -> np.ndarray:
-        """For each split by rank, the set of the points that are above its threshold.
+        ends = self._ends(points)
+        turns = [self._turns(ends[:, rows]) for rows in blocks(len(points), _ROWS_PER_BLOCK)]
+        total = np.zeros(len(points), np.int64)
+        for path, leaves in zip(self.path, np.hstack(turns)):
+            total += path.take(leaves, mode="wrap")
+        return total
+
+    def _ends(self, points: np.ndarray) -> np.ndarray:
+        """By feature and point, the slot of the first split that the point is not above."""
+        ends = np.empty((len(self.thresholds), len(points)), np.intp)
+        columns = np.fmax(points.T, -np.inf, order="C")
+        for own, values, (first, thresholds) in zip(ends, columns, self.thresholds):
+            order = values.argsort()
+            own[order] = self.slots[first:].take(thresholds.searchsorted(values.take(order)))
+        return ends
+
+    def _above(self, ends: np.ndarray) -> np.ndarray:
+        """For each split by slot, the set of the points that are above its threshold.
 
         A point is in the sets of a feature's first few splits, so all sets are a running sum.
         """
-        word, bit = np.divmod(np.arange(len(block)), 64)
+        word, bit = np.divmod(np.arange(ends.shape[1]), 64)
         bits, n_words = np.uint64(1) << bit.astype(np.uint64), word[-1] + 1
-        everyone = np.add.reduceat(bits, np.arange(0, len(block), 64))
-        changes = np.zeros((self.n_splits + 1, n_words), np.uint64)
-        for values, (first, thresholds) in zip(np.fmax(block.T, -np.inf), self.thresholds):
-            changes[first] += everyone
-            ends = first + thresholds.searchsorted(values)
-            np.subtract.at(changes.ravel(), ends * n_words + word, bits)
-        return np.cumsum(changes, axis=0, out=changes)
-
-    def _turns(self, block: np.ndarray) -> np.ndarray:
+        everyone = np.add.reduceat(bits, np.arange(0, len(bits), 64))
+        sets = np.zeros((len(self.slots), n_words), np.uint64)
+        for cells, (first, _) in zip(ends * n_words + word, self.thresholds):
+            sets[self.slots[first]] += everyone
+            np.subtract.at(sets.ravel(), cells, bits)
+        lanes = sets.reshape(_LANES, -1, n_words)
+        lanes[0, 1:] += lanes.sum(axis=0).cumsum(axis=0)[:-1]
+        for before, lane in pairwise(lanes):
+            lane += before
+        return sets
+
+    def _turns(self, ends: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches, by tree and point."""
-        above = self._above(block)
+        above = self._above(ends)
         n_words = above.shape[1]
         present = ~np.zeros((self.n_trees, n_words), np.uint64)
         turns = np.zeros((self.n_trees, 64 * n_words), np.uint8)
-        for inner, ranks, firsts, trees in self.levels:
-            present = present.take(inner, axis=0)
-            right = present & above.take(ranks, axis=0)
-            present = np.hstack([present ^ right, right]).reshape(-1, n_words)
+        for places, splits, firsts, trees in self.levels:
+            left, right = children = np.empty((2, len(places), n_words), np.uint64)
+            present.take(places, axis=0, out=left, mode="wrap")
+            above.take(splits, axis=0, out=right, mode="wrap")
+            right &= left
+            left ^= right
+            present = children.reshape(-1, n_words)
             turned = np.zeros((self.n_trees, n_words), "<u8")
             turned[trees] = np.bitwise_or.reduceat(right, firsts)
             turns += turns
             turns += np.unpackbits(turned.view(np.uint8), axis=1, bitorder="little")
-        return turns[:, : len(block)]
+        return turns[:, : ends.shape[1]]

@@ -11,8 +11,8 @@ from siloscope.jobs.anomalies import (
     train_fleet_detector,
 )
 from siloscope.models import isolation
-from siloscope.models.detectors import node_table, tree_candidates
-from siloscope.operators.features import FEATURES, feature_table
+from siloscope.models.detectors import detect_in_whole_silos, node_table, tree_candidates
+from siloscope.operators.features import FEATURES, feature_series, feature_table
 from siloscope.plans import anomalies, anomalies_sql, streams, streams_sql
 from siloscope.sources.tables import read_readings
 from tests.awkward import silo
@@ -212,3 +212,9 @@ def test_points_score_alike_alone_and_in_blocks_of_any_size():
         mean_path = np.mean([node["depth"] + typical_depth(node["n_samples"]) for node in ends])
         assert scores[row] == pytest.approx(-(2 ** (-mean_path / typical_depth(256))))
         assert scores[row] == scorer.raw_scores(pool[[row]])[0]
+
+
+def test_scored_readings_hold_no_room_for_a_model_each(rows_of):
+    features = feature_series(rows_of("readings", silo(humidity=[40.0] * 5000)))
+    models = detect_in_whole_silos(features, 0.05).toArrow()["model"]
+    assert models.null_count == 4999 and models.nbytes < 8 * 5000

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from siloscope.jobs.anomalies import compare_with_alarms
+from siloscope.jobs.anomalies import compare_with_alarms, save_log
 from siloscope.operators.anomalies import alarm_comparison
 from siloscope.plans import alerts_sql
 from siloscope.sources.tables import read_readings
@@ -61,3 +61,17 @@ def test_no_log_is_written_without_subthreshold_anomalies(rows_of, workspace):
     result = compare_with_alarms(rows_of("readings", silo(humidity=[40.0] * 9)), workspace)
     assert result.collect() == [(1, 9, 0, 0, 0, 0, 0, None)]
     assert not workspace.table("subthreshold_log").exists()
+
+
+def test_the_log_is_drawn_from_the_same_runs_anomaly_log(rows_of, workspace, monkeypatch):
+    sources = {}
+
+    def recording(found, folder, name="anomaly_log"):
+        sources[name] = {path.split("/")[-3] for path in found.inputFiles()}
+        return save_log(found, folder, name)
+
+    monkeypatch.setattr("siloscope.jobs.anomalies.save_log", recording)
+    for last, logged in [(49.0, [(60,)]), (40.0, [])]:
+        compare_with_alarms(rows_of("readings", silo(humidity=[40.0] * 59 + [last])), workspace)
+        assert workspace.read("subthreshold_log").select("entry_id").collect() == logged
+        assert sources["subthreshold_log"] == {"anomaly_log"}
