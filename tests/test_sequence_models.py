@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -127,6 +128,29 @@ def test_network_gradient_matches_finite_differences():
         assert gradient @ direction == pytest.approx((up - down) / 2e-7, rel=1e-5)
 
 
+def test_predicting_keeps_no_gates_of_earlier_steps():
+    model = RecurrentForecaster(lstm.initial_weights(0), 0, [])
+    history = np.random.default_rng(0).random((128, 72, 2))
+    tracemalloc.start()
+    try:
+        model.predict(history)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    n_gates = 128 * 72 * 4 * (lstm.FIRST_UNITS + lstm.SECOND_UNITS)
+    assert peak < n_gates * model.weights.itemsize
+
+
+@pytest.mark.parametrize(("n_steps", "n_examples"), [(1, 1), (5, 31), (72, 32)])
+def test_the_network_answers_alike_whether_or_not_it_learns(n_steps, n_examples):
+    random = np.random.default_rng(0)
+    weights = random.normal(0, 0.2, lstm.N_WEIGHTS).astype(np.float32)
+    inputs = random.random((n_steps, 2, n_examples))
+    predicted, _ = lstm.forward(weights, inputs, learns=False)
+    assert np.isfinite(predicted).all()
+    np.testing.assert_array_equal(predicted, lstm.forward(weights, inputs)[0])
+
+
 def test_held_out_loss_is_that_of_the_saved_models_predictions(spark, awkward_fleet, segment_rows):
     segment_rows(150)
     history, targets = spelled_out(awkward_fleet, "test")
